@@ -1,0 +1,101 @@
+"""Closer looks at the imbalance: by place, by time and under other assumptions."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tripgap.jobs.monthly import store_route_summaries
+from tripgap.operators import gap, nearby, profiles, timing
+from tripgap.plans.inputs import Inputs, scratch_table
+
+
+def top_pickup_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten cells with the most pickups."""
+    return profiles.top_pickup_cells(Inputs(spark, data_dir).enriched_trips)
+
+
+def top_cell_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supply and demand through the week in the five busiest pickup cells."""
+    return profiles.top_cell_drilldown(Inputs(spark, data_dir).gap_buckets)
+
+
+def trip_time_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips by weekday and by hour of the day."""
+    return profiles.time_histograms(Inputs(spark, data_dir).enriched_trips)
+
+
+def zone_borough_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supply and demand by zone, by borough and for the whole city."""
+    inputs = Inputs(spark, data_dir)
+    return profiles.area_rollup(inputs.enriched_trips, inputs.lookup)
+
+
+def cell_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips between cells beside their return flows, showing the one-sided routes that drain a cell."""
+    return profiles.flow_matrix(profiles.cell_flows(Inputs(spark, data_dir).enriched_trips))
+
+
+def cell_trip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typical and the high fare and duration of trips from each cell."""
+    return profiles.trip_quantiles(Inputs(spark, data_dir).enriched_trips)
+
+
+def served_route_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct routes and route-hours per month and overall, estimated from one stored summary per month."""
+    summaries = scratch_table(spark, "route_summaries")
+    store_route_summaries(summaries, Inputs(spark, data_dir).enriched_trips)
+    return profiles.route_estimates(summaries.read())
+
+
+def parent_cell_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supply and demand in the next larger hexagons, to tell local shortages from wider ones."""
+    return nearby.parent_gap(Inputs(spark, data_dir).cell_totals)
+
+
+def neighbour_surplus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each undersupplied cell's shortfall the spare vehicles around it could cover."""
+    return nearby.neighbour_surplus(Inputs(spark, data_dir).cell_totals)
+
+
+def status_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adjacent cells of equal status merged into regions of shortage, balance or surplus."""
+    return nearby.status_regions(Inputs(spark, data_dir).revenue_loss)
+
+
+def peak_hour_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How consistently each reported cell is short of vehicles in weekday peak hours."""
+    return timing.peak_hour_shortages(Inputs(spark, data_dir).enriched_trips)
+
+
+def lost_revenue_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reported cell's recurring weekly stretches of shortage, priced."""
+    return timing.shortage_windows(Inputs(spark, data_dir).gap_buckets)
+
+
+def monthly_cell_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reported cell's balance from month to month, revealing seasons and changes of status."""
+    return timing.monthly_status(Inputs(spark, data_dir).enriched_trips)
+
+
+def gap_by_dropoff_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the weekly gap changes if supply is counted when a vehicle really becomes free."""
+    return timing.gap_by_dropoff_time(Inputs(spark, data_dir).enriched_trips)
+
+
+def dropoff_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where and when freed vehicles sit idle, judged by the time until the next pickup in their cell."""
+    return timing.dropoff_wait_times(Inputs(spark, data_dir).enriched_trips)
+
+
+def demand_spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holidays, storms and events: days on which a cell's demand is far from usual for that weekday."""
+    return timing.demand_spike_days(Inputs(spark, data_dir).enriched_trips)
+
+
+def revenue_loss_at_local_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shortfall priced at the cell's own mean fare instead of one fare for the whole city."""
+    inputs = Inputs(spark, data_dir)
+    return gap.local_fare_loss(inputs.enriched_trips, inputs.lookup)
+
+
+def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the status counts and the total loss depend on the demand floor and the balanced band."""
+    return gap.threshold_sensitivity(Inputs(spark, data_dir).cell_totals)

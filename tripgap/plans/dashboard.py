@@ -1,0 +1,66 @@
+"""What the dashboard shows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tripgap.jobs import serving
+from tripgap.operators import dashboard, nearby
+from tripgap.plans.inputs import Inputs
+from tripgap.settings import STATUSES
+from tripgap.sources.catalog import Warehouse
+
+
+def publish_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the priced cells with road counts and outlines as a named table, and read it as the dashboard does."""
+    inputs, target = Inputs(spark, data_dir), Warehouse.scratch(spark, "serving")
+    serving.publish_serving_table(target, inputs.revenue_loss, inputs.road_counts)
+    return serving.read_serving_table(target)
+
+
+def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The total estimated loss, and how many cells are under- and oversupplied."""
+    return dashboard.headline_kpis(Inputs(spark, data_dir).revenue_loss)
+
+
+def status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number and share of reported cells in each status."""
+    return dashboard.status_breakdown(Inputs(spark, data_dir).revenue_loss)
+
+
+def borough_loss_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated loss per borough, graded and set against the worst borough."""
+    return dashboard.borough_loss_tiers(Inputs(spark, data_dir).revenue_loss)
+
+
+def borough_filter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The choices of the borough filter, and how many cells each shows per status."""
+    return dashboard.borough_filter_counts(Inputs(spark, data_dir).revenue_loss)
+
+
+def worst_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cell with the largest estimated loss, and its share of the total."""
+    return dashboard.worst_zone(Inputs(spark, data_dir).revenue_loss)
+
+
+def zone_detail_table(
+    spark: SparkSession, data_dir: str, statuses: Sequence[str] = STATUSES, borough: str | None = None
+) -> DataFrame:
+    """The detail table for the chosen statuses and borough, with rates and dollars as display text."""
+    return dashboard.detail_table(Inputs(spark, data_dir).cells_with_roads, statuses, borough)
+
+
+def map_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat map layer: one labelled, coloured hexagon per reported cell."""
+    return dashboard.map_features(Inputs(spark, data_dir).serving_cells)
+
+
+def loss_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raised map layer, in which an undersupplied cell's height shows its loss."""
+    return dashboard.loss_intensity(Inputs(spark, data_dir).cells_with_roads)
+
+
+def hub_catchment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Undersupplied cells within 800 metres of a transit hub: the first places to send vehicles."""
+    inputs = Inputs(spark, data_dir)
+    return nearby.hub_catchment(inputs.revenue_loss, inputs.table("transit_hubs"))

@@ -1,0 +1,70 @@
+"""Supply against demand, from hourly buckets to priced cells, and the jobs that store them."""
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tripgap.jobs import enrichment, warehouse
+from tripgap.jobs.refresh import FullRefresh
+from tripgap.operators import gap
+from tripgap.plans.inputs import Inputs
+from tripgap.sources.catalog import Warehouse
+from tripgap.sources.lookup_csv import write_lookup_csv
+
+
+def demand_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups, mean fare and mean distance per cell and hour of the week."""
+    return gap.demand_buckets(Inputs(spark, data_dir).enriched_trips)
+
+
+def supply_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles freed by a dropoff, per cell and hour of the week in which their trips began."""
+    return gap.supply_buckets(Inputs(spark, data_dir).enriched_trips)
+
+
+def gap_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supply against demand in every cell and hour of the week."""
+    return Inputs(spark, data_dir).gap_buckets
+
+
+def cell_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand, supply and short hours of every cell, including those too quiet to be reported."""
+    return gap.sum_buckets(Inputs(spark, data_dir).gap_buckets)
+
+
+def gap_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells with at least 500 pickups, classified and ranked by their imbalance over the whole period."""
+    return gap.gap_cells(Inputs(spark, data_dir).gap_buckets)
+
+
+def named_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classified cells, each under the name and borough of its primary zone."""
+    inputs = Inputs(spark, data_dir)
+    return gap.named_cells(gap.gap_cells(inputs.gap_buckets), inputs.lookup)
+
+
+def revenue_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main answer: which cells are short of vehicles, and what that is estimated to cost."""
+    return Inputs(spark, data_dir).revenue_loss
+
+
+def temporal_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the imbalance moves through the 168 hours of the week."""
+    return gap.temporal_patterns(Inputs(spark, data_dir).gap_buckets).orderBy(*gap.WEEK_HOUR)
+
+
+def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and test the eight warehouse models as named tables, and report the size and test results of each."""
+    inputs, target = Inputs(spark, data_dir), Warehouse.scratch(spark, "warehouse")
+    write_lookup_csv(inputs.lookup, f"{target.root}/lookup")
+    warehouse.load_lookup(target, f"{target.root}/lookup")
+    trips = enrichment.laid_out_by_day(inputs.enriched_trips.drop("file_month"))
+    target.publish(warehouse.ENRICHED_TRIPS, trips, enrichment.BY_DAY)
+    return warehouse.build_report(target, warehouse.build_models(target))
+
+
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run everything from zone outlines, map extract and raw trips, and return the published cells."""
+    served = FullRefresh(Warehouse.scratch(spark, "full_refresh"), data_dir, run_id=uuid.uuid4().hex).run()
+    measures = [*gap.TOTALS, "supply_demand_ratio", "zone_status", gap.LOSS, "road_segment_count"]
+    return served.select("h3_cell", *gap.NAMES, *measures)

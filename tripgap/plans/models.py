@@ -1,0 +1,41 @@
+"""Models of the fleet and its demand."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tripgap.operators import fleet, forecast, gap, profiles, roads, similarity
+from tripgap.plans.inputs import Inputs
+from tripgap.runtime import cut_lineage
+
+
+def fleet_steady_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the fleet ends up in the long run if vehicles mostly just follow their passengers."""
+    return fleet.steady_state(profiles.cell_flows(Inputs(spark, data_dir).enriched_trips))
+
+
+def fleet_rebalancing_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How to move spare vehicles to undersupplied cells with the least empty driving."""
+    return fleet.rebalancing_moves(gap.classify_cells(Inputs(spark, data_dir).cell_totals))
+
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """December's hourly demand and supply in each busy cell, forecast from the months before, beside the actuals."""
+    return forecast.demand_forecast(Inputs(spark, data_dir).enriched_trips)
+
+
+def expected_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a missed trip is worth in each cell and hour of the week, even where few trips were seen."""
+    inputs = Inputs(spark, data_dir)
+    return forecast.expected_fares(inputs.enriched_trips, inputs.lookup_cells)
+
+
+def cell_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported cells grouped by their weekly rhythm of demand, such as commuter, nightlife and airport cells."""
+    return similarity.cluster_profiles(similarity.weekly_profiles(Inputs(spark, data_dir).gap_buckets))
+
+
+def neighbourhood_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A descriptor vector for each zone, learned from its streets and traffic, and the five zones most like it."""
+    inputs = Inputs(spark, data_dir)
+    zones = cut_lineage(inputs.zones)
+    described = similarity.zone_descriptors(zones, inputs.clean_trips, roads.clip_to_zones(inputs.loaded_streets, zones))
+    return similarity.most_similar(similarity.embed(described))

@@ -1,0 +1,66 @@
+"""Audits of the downloads, the raw trips and the models."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tripgap.operators import downloads, gap, quality, trips
+from tripgap.operators.data_tests import MODEL_TESTS, run_tests
+from tripgap.plans.inputs import Inputs
+
+
+def undersized_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The downloads that failed or are too small to hold a month of trips."""
+    return downloads.undersized_downloads(Inputs(spark, data_dir).table("trip_files")).drop("footer_columns")
+
+
+def schema_drift_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of each downloaded file that changed type, went missing or were added since the first month."""
+    return downloads.drift_by_name(Inputs(spark, data_dir).table("trip_files"))
+
+
+def schema_drift_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type changes in downloaded files by column position, and the files that could not be read."""
+    return downloads.drift_by_position(Inputs(spark, data_dir).table("trip_files"))
+
+
+def model_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The results of the ten tests that guard the staged trips and the cell mart."""
+    inputs = Inputs(spark, data_dir)
+    staged = run_tests("staged_trips", trips.stage_trips(inputs.enriched_trips), MODEL_TESTS["staged_trips"])
+    return staged.unionByName(run_tests("gap_cells", gap.gap_cells(inputs.gap_buckets), MODEL_TESTS["gap_cells"]))
+
+
+def row_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trips are lost to cleaning, and how many more to the lookup."""
+    return quality.row_funnel(Inputs(spark, data_dir).marked_trips)
+
+
+def trip_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values in every trip column, month by month."""
+    return quality.null_profile(Inputs(spark, data_dir).raw_trips, by="file_month")
+
+
+def trip_code_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values of coded trip columns that are not in their lists, with how often each occurs."""
+    return quality.unexpected_codes(Inputs(spark, data_dir).trip_layouts)
+
+
+def unmatched_location_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The location ids that clean trips use but the lookup lacks."""
+    inputs = Inputs(spark, data_dir)
+    return quality.unmatched_location_ids(inputs.clean_trips, inputs.lookup)
+
+
+def unmatched_trip_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most travelled routes that are lost to gaps in the lookup."""
+    inputs = Inputs(spark, data_dir)
+    return quality.unmatched_trip_pairs(inputs.clean_trips, inputs.lookup)
+
+
+def repeated_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip records that were delivered more than once and so inflate demand."""
+    return quality.repeated_trips(Inputs(spark, data_dir).raw_trips)
+
+
+def file_month_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trips of each monthly file are dated in another month, and how many of those are analysed."""
+    return quality.file_month_audit(Inputs(spark, data_dir).marked_trips)

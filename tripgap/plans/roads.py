@@ -1,0 +1,58 @@
+"""Streets against cells and zones: can poor road access explain the shortages?"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tripgap.jobs.serving import update_road_counts
+from tripgap.operators import nearest, roads, zone_files, zones
+from tripgap.operators.gap import LOSS
+from tripgap.plans.inputs import Inputs, scratch_table
+from tripgap.runtime import cut_lineage
+
+
+def road_density_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the streets that touch each reported cell, and store the counts in the revenue table."""
+    inputs, revenue = Inputs(spark, data_dir), scratch_table(spark, "revenue_loss")
+    revenue.replace(inputs.revenue_loss)
+    updated = update_road_counts(revenue, inputs.loaded_streets)
+    return updated.select("h3_cell", "zone_name", "zone_status", LOSS, "road_segment_count")
+
+
+def road_stats_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Road counts compared between undersupplied, balanced and oversupplied cells."""
+    return roads.stats_by_status(Inputs(spark, data_dir).cells_with_roads)
+
+
+def road_access_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether undersupplied cells have about as many roads as oversupplied ones, and how many cells have any."""
+    inputs = Inputs(spark, data_dir)
+    return roads.access_verdict(inputs.cells_with_roads, inputs.loaded_streets)
+
+
+def road_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The box plot of road counts for each status."""
+    return roads.count_distribution(Inputs(spark, data_dir).cells_with_roads)
+
+
+def undersupplied_road_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The undersupplied cells with their road count beside their unmet share and loss."""
+    return roads.undersupplied_report(Inputs(spark, data_dir).cells_with_roads)
+
+
+def road_length_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kilometres of street per square kilometre in every cell of the lookup."""
+    inputs = Inputs(spark, data_dir)
+    return roads.length_density(inputs.lookup_cells, inputs.loaded_streets)
+
+
+def nearest_road_per_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest street to the centre of every cell of the city grid, however far away it is."""
+    inputs = Inputs(spark, data_dir)
+    current = zone_files.current_file(zone_files.inspect_files(inputs.table("zone_files")))
+    cells = cut_lineage(zones.cover_cells(zone_files.file_features(current), "feature_pos"))
+    return nearest.nearest_streets(cells, "h3_cell", inputs.loaded_streets).withColumnRenamed("h3_cell", "h3_index")
+
+
+def streets_clipped_to_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streets cut at zone borders: which zones each one serves, and for what length."""
+    inputs = Inputs(spark, data_dir)
+    return roads.clip_to_zones(inputs.loaded_streets, inputs.zones)

@@ -1,0 +1,31 @@
+"""What the queries compute, restated in plain DuckDB SQL for the tests to compare them with.
+
+The statements are written for clarity and run on small data; many simply try every pair. Each file is one SELECT
+over the input tables. Its ``-- uses:`` line names the other files that it reads as if they were tables.
+"""
+
+from importlib import resources
+
+_USES = "-- uses:"
+
+
+def names() -> list[str]:
+    """The names of all statements, including those that only serve others."""
+    entries = resources.files(__name__).iterdir()
+    return sorted(entry.name.removesuffix(".sql") for entry in entries if entry.name.endswith(".sql"))
+
+
+def _collect(name: str, found: dict[str, str]) -> dict[str, str]:
+    text = (resources.files(__name__) / f"{name}.sql").read_text(encoding="utf-8")
+    for line in text.splitlines():
+        if line.startswith(_USES):
+            for used in line.removeprefix(_USES).split():
+                _collect(used, found)
+    found.setdefault(name, text)
+    return found
+
+
+def statement(name: str) -> str:
+    """The statement ``name``, preceded by all that it uses as common table expressions."""
+    tables = ",\n".join(f"{table} AS MATERIALIZED (\n{text})" for table, text in _collect(name, {}).items())
+    return f"WITH {tables}\nSELECT * FROM {name}"

@@ -1,0 +1,45 @@
+"""The streaming jobs, run over the trip files that the data folder holds now."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tripgap.operators.gap import LOSS, TOTALS
+from tripgap.operators.trips import stage_trips
+from tripgap.plans.inputs import Inputs
+from tripgap.runtime import work_folder
+from tripgap.sources.tables import trip_paths
+from tripgap.streaming import monitors, trips
+from tripgap.streaming.runner import StreamJob
+
+
+def _new_job(spark: SparkSession, name: str) -> StreamJob:
+    return StreamJob(spark, work_folder(spark, name))
+
+
+def stream_trip_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean and enrich trips as they arrive, appending each exactly once, and return the staged table."""
+    job, lookup = _new_job(spark, "stream_enrichment"), Inputs(spark, data_dir).lookup
+    return stage_trips(trips.enrich_arriving_trips(job, trip_paths(data_dir), lookup))
+
+
+def stream_trip_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each trip record once, even if the publisher sends it again much later."""
+    return trips.store_distinct_trips(_new_job(spark, "stream_dedup"), trip_paths(data_dir))
+
+
+def stream_revenue_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep every cell's status and estimated loss up to date while trips arrive."""
+    job, lookup = _new_job(spark, "stream_revenue"), Inputs(spark, data_dir).lookup
+    published = monitors.follow_revenue_loss(job, trip_paths(data_dir), lookup)
+    return published.select("h3_cell", "zone_name", *TOTALS, "supply_demand_ratio", "zone_status", LOSS)
+
+
+def stream_hourly_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep pickups and dropoffs per cell and clock hour, correcting an hour when its late trips arrive."""
+    job, lookup = _new_job(spark, "stream_hourly"), Inputs(spark, data_dir).lookup
+    return monitors.follow_hourly_gap(job, trip_paths(data_dir), lookup)
+
+
+def stream_shortage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep an alert for each run of three or more hours in which a cell loses more vehicles than it receives."""
+    job, lookup = _new_job(spark, "stream_alerts"), Inputs(spark, data_dir).lookup
+    return monitors.follow_shortage_alerts(job, trip_paths(data_dir), lookup)

@@ -1,0 +1,63 @@
+"""Extracting, loading and exporting streets, and the network that they form."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tripgap.functions.geometry import bounds
+from tripgap.jobs import streets as jobs
+from tripgap.operators import network, streets
+from tripgap.plans.inputs import Inputs, scratch_table
+
+_POINT_COUNT = "size(points) AS point_count"
+
+
+def drivable_ways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ways of the whole regional extract that a cab may use, with their class and name."""
+    return streets.drivable_ways(Inputs(spark, data_dir).table("map_ways"))
+
+
+def street_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the city's drivable street lines from the map extract, store them as GeoParquet and read them back."""
+    stored = jobs.store_extract(scratch_table(spark, "streets"), Inputs(spark, data_dir).extracted_streets)
+    return stored.selectExpr("osm_id", "highway", "street_name", _POINT_COUNT, "hex(geometry) AS wkb_hex")
+
+
+def streets_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of the city's drivable streets in each road class."""
+    return streets.count_by_class(Inputs(spark, data_dir).extracted_streets)
+
+
+def street_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load delivered street lines into a table keyed by id, the first row winning, and describe each street."""
+    loaded = jobs.load_streets(scratch_table(spark, "street_table"), Inputs(spark, data_dir).table("street_lines"))
+    described = loaded.selectExpr("osm_id", "row_pos", "highway", "street_name", _POINT_COUNT, "points")
+    return described.withColumns(bounds(F.col("points"))).drop("points")
+
+
+def street_extract_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the map extracts into the street table in date order, the newest version of each street winning."""
+    merged = jobs.merge_extracts(scratch_table(spark, "street_table"), Inputs(spark, data_dir).table("street_lines"))
+    history = ["first_extract", "last_extract", "change_count"]
+    return merged.selectExpr("osm_id", "row_pos", "highway", "street_name", _POINT_COUNT, *history)
+
+
+def street_geojson_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the loaded streets as GeoJSON for web maps, and describe each line as read back from the files."""
+    exported = jobs.export_geojson(scratch_table(spark, "street_geojson"), Inputs(spark, data_dir).loaded_streets)
+    ends = [
+        f"element_at(points, {position}).{axis} AS {end}_{axis}"
+        for end, position in (("start", 1), ("end", -1))
+        for axis in ("lng", "lat")
+    ]
+    return exported.selectExpr("osm_id", "highway", "street_name", "geom_json", _POINT_COUNT, *ends)
+
+
+def road_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the street network into connected pieces, to expose streets that cannot be reached from the rest."""
+    return network.road_components(Inputs(spark, data_dir).extracted_streets)
+
+
+def hub_road_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The street nodes within an 800-metre walk of each transit hub, measured along the streets."""
+    inputs = Inputs(spark, data_dir)
+    return network.hub_reach(inputs.extracted_streets, inputs.table("transit_hubs"))

@@ -1,0 +1,48 @@
+"""Landing, cleaning and enriching trips."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tripgap.jobs import enrichment, landing
+from tripgap.operators import trips
+from tripgap.plans.inputs import Inputs, scratch_table
+from tripgap.runtime import work_folder
+from tripgap.sources.lookup_csv import write_lookup_csv
+from tripgap.sources.tables import trip_paths
+
+
+def land_trip_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every month that has a download of plausible size in its own folder, and report on each month."""
+    inputs = Inputs(spark, data_dir)
+    return landing.land_months(scratch_table(spark, "landed_trips"), inputs.trip_layouts, inputs.table("trip_files"))
+
+
+def normalize_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All raw trips in one set of column types, whichever layout their month came in."""
+    return Inputs(spark, data_dir).raw_trips.drop("file_month")
+
+
+def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips whose times, places, passengers, distance and amounts are believable."""
+    return Inputs(spark, data_dir).clean_trips.drop("file_month")
+
+
+def trip_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the trip job: clean the trips, give both ends a cell, store them by pickup day and read them back."""
+    folder = work_folder(spark, "trip_enrichment")
+    write_lookup_csv(Inputs(spark, data_dir).lookup.select("location_id", "h3_res8"), f"{folder}/lookup")
+    table = enrichment.enrich_trip_files(spark, trip_paths(data_dir), f"{folder}/lookup", f"{folder}/enriched_trips")
+    return table.read().drop(*enrichment.BY_DAY)
+
+
+def staged_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twelve enriched columns that the models use, registered as the view ``staged_trips``."""
+    trips.stage_trips(Inputs(spark, data_dir).enriched_trips).createOrReplaceTempView("staged_trips")
+    return spark.table("staged_trips")
+
+
+def trip_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set aside the trips that enrichment drops, and list their tested columns with every reason."""
+    inputs = Inputs(spark, data_dir)
+    stored = enrichment.quarantine_trips(scratch_table(spark, "trip_quarantine"), inputs.raw_trips, inputs.lookup)
+    tested = ["pulocationid", "dolocationid", "passenger_count", "trip_distance", "fare_amount", "total_amount"]
+    return stored.select("file_month", trips.PICKUP_TIME, trips.DROPOFF_TIME, *tested, "reasons")

@@ -1,0 +1,75 @@
+"""Zone outlines, the lookup and the hexagon grid."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tripgap.jobs import zones as jobs
+from tripgap.operators import grid, zone_files, zones
+from tripgap.plans.inputs import Inputs, scratch_table
+
+
+def zone_file_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the downloaded zone files, store the newest sound one and report on each."""
+    return jobs.land_zone_file(scratch_table(spark, "zone_file"), Inputs(spark, data_dir).table("zone_files"))
+
+
+def zones_to_wgs84(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features of every sound zone file, with the size and bounds of their outlines in degrees."""
+    inspected = zone_files.inspect_files(Inputs(spark, data_dir).table("zone_files"))
+    return zone_files.describe_outlines(zone_files.file_features(inspected))
+
+
+def zone_grid_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the hexagon grid that covers the current zone file, and store it if its size is plausible."""
+    return jobs.build_grid(scratch_table(spark, "grid"), Inputs(spark, data_dir).table("zone_files"))
+
+
+def zone_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The area and the area-weighted centre of every zone outline."""
+    drawn = zones.drawn_features(Inputs(spark, data_dir).table("zone_features"))
+    centres = zones.centroids(drawn, ["feature_pos", "locationid", "area_deg2"])
+    return centres.select("feature_pos", "locationid", "centroid_lng", "centroid_lat", "area_deg2")
+
+
+def zone_cell_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assign each zone to the cell of its centroid, store that lookup as CSV and read it back."""
+    lookup = zones.zone_cell_lookup(Inputs(spark, data_dir).table("zone_features"))
+    return jobs.store_lookup(scratch_table(spark, "zone_lookup"), lookup)
+
+
+def lookup_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many features, zones and cells remain at each step of building the lookup."""
+    return zones.lookup_cardinality(Inputs(spark, data_dir).table("zone_features"))
+
+
+def duplicate_zone_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone features whose id repeats, which would multiply trips if all were kept."""
+    return zones.duplicate_zone_ids(Inputs(spark, data_dir).table("zone_features"))
+
+
+def service_area_outline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dissolve all zones into one outline of the served area and store it as GeoJSON."""
+    features = Inputs(spark, data_dir).table("zone_features")
+    return jobs.store_service_area(scratch_table(spark, "service_area"), features)
+
+
+def cell_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The centre and the six corners of every cell in the lookup."""
+    return grid.cell_corners(Inputs(spark, data_dir).lookup_cells)
+
+
+def node_cell_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cell, and its parent, of every map node in the city box."""
+    return grid.index_nodes(Inputs(spark, data_dir).table("map_nodes"))
+
+
+def borough_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each reported cell's borough label against the borough outline that its centre lies in."""
+    inputs = Inputs(spark, data_dir)
+    located = zones.spatial_boroughs(inputs.lookup_cells, inputs.table("borough_shapes"))
+    return zones.check_borough_labels(inputs.revenue_loss, located)
+
+
+def area_weighted_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups and dropoffs spread over all the cells that their zones cover, not just one cell per zone."""
+    inputs = Inputs(spark, data_dir)
+    return zones.area_weighted_gap(inputs.clean_trips, inputs.zones)

@@ -20,7 +20,7 @@ def inspect_files(downloads: DataFrame, min_bytes: int = MIN_ZONE_FILE_BYTES) ->
 
     Only files that pass the two cheap checks are parsed.
     """
-    size = F.octet_length("payload")
+    size = F.octet_length("payload").cast("long")
     marked = F.contains(F.substring(F.col("payload").cast("binary"), 1, MARKER_WITHIN_BYTES), F.lit(TYPE_MARKER))
     refusal = F.when(~(size >= min_bytes).eqNullSafe(True), "TOO_SMALL").when(~marked, "NO_MARKER")
     parsed = geojson.parse_object(F.col("payload"), "crs: string, features: array<string>")

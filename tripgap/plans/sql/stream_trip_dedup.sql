@@ -1,0 +1,2 @@
+-- uses: normalize_trips
+SELECT DISTINCT * FROM normalize_trips

@@ -1,0 +1,2 @@
+-- uses: staged_trips
+SELECT * FROM staged_trips

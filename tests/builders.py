@@ -38,7 +38,8 @@ def arrow_table(schema: str, rows: list) -> pa.Table:
 
 def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:
     """A DataFrame with the given schema, or with that of the input table so named."""
-    return spark.createDataFrame(arrow_table(SCHEMAS.get(schema, schema), rows))
+    schema = SCHEMAS.get(schema, schema)
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
 def write_parquet(path: Path, schema: str, rows: list) -> str:

@@ -4,6 +4,8 @@ import pytest
 
 from tripgap.session import build_session
 
+pytest.register_assert_rewrite("tests.compare")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -135,7 +135,7 @@ def id_lattice(cell: Column, resolution: int = RESOLUTION) -> tuple[Column, Colu
             position = _centre_child(*position, finer)
         return position
 
-    i, j = on_final_lattice(BASE_POSITION, 0)
+    i, j = map(F.lit, on_final_lattice(BASE_POSITION, 0))
     for level in range(1, resolution + 1):
         digit = F.shiftright(cell, _digit_shift(level)).bitwiseAND(7).cast("int")
         step = F.get(step_array(on_final_lattice(step, level) for step in DIGIT_STEPS), digit)

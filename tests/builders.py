@@ -18,7 +18,12 @@ from tripgap.sources.trip_files import TRIP_COLUMNS
 
 # Cells of the zones 1, 2 and 3. Zone 4 shares the cell of zone 3.
 CELL_A, CELL_B, CELL_C = "882a100d2dfffff", "882a107735fffff", "882a107715fffff"
-LOOKUP = [(1, CELL_A, "Alder", "North"), (2, CELL_B, "Birch", "South"), (3, CELL_C, None, None), (4, CELL_C, "Dill", "East")]
+LOOKUP = [
+    (1, CELL_A, "Alder", "North"),
+    (2, CELL_B, "Birch", "South"),
+    (3, CELL_C, None, None),
+    (4, CELL_C, "Dill", "East"),
+]
 MONDAY = datetime(2023, 5, 1)
 
 TRIP_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in TRIP_COLUMNS.items()) + ", file_month string"
@@ -137,4 +142,6 @@ def ring_area(points: list) -> float:
 
 def polygon_contains(polygon: list, x: float, y: float) -> bool:
     edges = [pair for points in polygon for pair in zip(points, points[1:])]
-    return sum((a[1] > y) != (b[1] > y) and x < a[0] + (b[0] - a[0]) * (y - a[1]) / (b[1] - a[1]) for a, b in edges) % 2 == 1
+    return sum(
+        (a[1] > y) != (b[1] > y) and x < a[0] + (b[0] - a[0]) * (y - a[1]) / (b[1] - a[1]) for a, b in edges
+    ) % 2 == 1

@@ -51,7 +51,10 @@ def test_the_map_labels_missing_names_and_skips_missing_geometry(cells):
 
 
 def test_tiers_begin_above_their_thresholds(cells):
-    assert [(row.borough, row.loss_tier) for row in dashboard.borough_loss_tiers(cells).collect()] == [("All", "HIGH"), ("east", "LOW")]
+    assert [(row.borough, row.loss_tier) for row in dashboard.borough_loss_tiers(cells).collect()] == [
+        ("All", "HIGH"),
+        ("east", "LOW"),
+    ]
 
 
 def test_a_borough_named_all_is_not_the_unfiltered_choice(cells):

@@ -58,7 +58,9 @@ def test_scene(dissolved_scenes, name):
     polygons = dissolved_scenes[name]
     assert [len(polygon) for polygon in polygons] == ring_counts
     assert sum(ring_area(points) for polygon in polygons for points in polygon) == pytest.approx(area * 1e-4)
-    assert all(len(set(points)) == len(points) - 1 and points[0] == points[-1] for polygon in polygons for points in polygon)
+    assert all(
+        len(set(points)) == len(points) - 1 and points[0] == points[-1] for polygon in polygons for points in polygon
+    )
 
 
 @pytest.mark.parametrize("digits", [0, 5])
@@ -79,5 +81,7 @@ def test_the_service_area_is_stored_and_as_large_as_its_zones(spark, small_data_
     outline = json.loads((Path(output.folder) / SERVICE_AREA_FILE).read_text())
     assert outline == json.loads(area.geom_json) and area.feature_count == len(zone_areas)
     assert len(outline["coordinates"]) < len(zone_areas) / 10
-    assert sum(ring_area(points) for polygon in outline["coordinates"] for points in polygon) == pytest.approx(area.area_deg2)
+    assert sum(
+        ring_area(points) for polygon in outline["coordinates"] for points in polygon
+    ) == pytest.approx(area.area_deg2)
     assert area.area_deg2 == pytest.approx(math.fsum(zone_areas), rel=1e-9)

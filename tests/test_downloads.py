@@ -53,7 +53,10 @@ def test_unreadable_files_are_listed_even_without_a_baseline(spark):
 def test_the_latest_sound_download_stands_for_its_month(spark):
     rows = [download(1, "2023-01", None, day=2), download(2, "2023-01", None, day=2), download(3, "2023-01", None)]
     rows += [download(4, "2023-01", None, 9_999_999, day=3), download(5, "2023-02", None, None)]
-    assert tuples(downloads.month_verdicts(frame(spark, "trip_files", rows))) == [("2023-01", 4, 1, 2), ("2023-02", 1, 1, None)]
+    assert tuples(downloads.month_verdicts(frame(spark, "trip_files", rows))) == [
+        ("2023-01", 4, 1, 2),
+        ("2023-02", 1, 1, None),
+    ]
 
 
 def test_a_folder_of_files_is_audited_from_their_footers(spark, tmp_path):

@@ -40,7 +40,11 @@ def test_means_round_half_up_on_the_decimal_digits(spark, values, mean):
 
 def test_bucket_rates_are_null_without_demand_and_never_negative(spark):
     counts = frame(spark, COUNTS, [("a", 0, 0, 0, 3), ("a", 0, 1, 4, 0), ("a", 0, 2, 1, 42)])
-    assert [row[5:] for row in tuples(gap.add_bucket_rates(counts))] == [(3, None, None), (-4, 0.0, 1.0), (41, 42.0, 0.0)]
+    assert [row[5:] for row in tuples(gap.add_bucket_rates(counts))] == [
+        (3, None, None),
+        (-4, 0.0, 1.0),
+        (41, 42.0, 0.0),
+    ]
 
 
 def test_cell_rates_come_from_totals_and_not_from_bucket_rates(spark):
@@ -61,24 +65,38 @@ def test_status_and_price_follow_the_rounded_rates(spark):
         (3 * 10**12, 2 * 10**12): ("UNDERSUPPLIED", 18_498_150_000_000.0, 999_900_000_000.0),
     }
     totals = frame(spark, TOTALS, [("a", *counts) for counts in [*expected, (499, 0)]])
-    priced = tuples(gap.price_cells(gap.classify_cells(totals)), *gap.TOTALS, "zone_status", gap.LOSS, "estimated_unmet_trips")
+    priced = tuples(
+        gap.price_cells(gap.classify_cells(totals)), *gap.TOTALS, "zone_status", gap.LOSS, "estimated_unmet_trips"
+    )
     assert {row[:2]: row[2:] for row in priced} == expected
 
 
 def test_tied_cells_share_a_rank_and_leave_a_gap(spark):
     totals = frame(spark, TOTALS, [("a", 1_000, 500), ("b", 1_000, 500), ("c", 600, 300), ("d", 9_000, 9_000)])
-    assert tuples(gap.rank_cells(gap.classify_cells(totals)), "h3_cell", "gap_rank") == [("a", 1), ("b", 1), ("c", 3), ("d", 4)]
+    assert tuples(gap.rank_cells(gap.classify_cells(totals)), "h3_cell", "gap_rank") == [
+        ("a", 1),
+        ("b", 1),
+        ("c", 3),
+        ("d", 4),
+    ]
 
 
 def test_a_cell_is_named_by_its_smallest_zone_even_if_that_has_no_name(spark):
     cells = frame(spark, "h3_cell string", [(CELL_A,), (CELL_C,), ("unlisted",)])
-    assert tuples(gap.add_names(cells, lookup(spark))) == [(CELL_A, "Alder", "North"), (CELL_C, None, None), ("unlisted", None, None)]
+    assert tuples(gap.add_names(cells, lookup(spark))) == [
+        (CELL_A, "Alder", "North"),
+        (CELL_C, None, None),
+        ("unlisted", None, None),
+    ]
 
 
 def test_gap_rules_can_be_changed(spark):
     trips = enriched(spark, [trip(1, 2)] * 4 + [trip(2, 1)] * 3)
     priced = gap.revenue_loss_of_trips(trips, lookup(spark), GapRules(min_demand=1, balanced_to=1.5, fare_usd=7.25))
-    assert tuples(priced, "zone_name", "zone_status", gap.LOSS) == [("Alder", "UNDERSUPPLIED", 7.25), ("Birch", "BALANCED", 0.0)]
+    assert tuples(priced, "zone_name", "zone_status", gap.LOSS) == [
+        ("Alder", "UNDERSUPPLIED", 7.25),
+        ("Birch", "BALANCED", 0.0),
+    ]
 
 
 def test_counting_both_ends_at_once_equals_joining_them(spark, small_data_dir):
@@ -91,7 +109,9 @@ def test_counting_both_ends_at_once_equals_joining_them(spark, small_data_dir):
 def test_data_tests_find_planted_faults_and_a_null_breaks_only_not_null(spark):
     rows = [(0.0, 0.0, "BALANCED"), (None, None, None), (-41.0, -0.1, "balanced"), (1.5, 7.0, "OVERSUPPLIED")]
     cells = frame(spark, "unmet_demand_rate double, supply_demand_ratio double, zone_status string", rows)
-    assert tuples(run_tests("gap_cells", cells, MODEL_TESTS["gap_cells"]), "column_name", "test_name", "failing_rows", "passed") == [
+    assert tuples(
+        run_tests("gap_cells", cells, MODEL_TESTS["gap_cells"]), "column_name", "test_name", "failing_rows", "passed"
+    ) == [
         ("supply_demand_ratio", "in_range", 1, False),
         ("supply_demand_ratio", "not_null", 1, False),
         ("unmet_demand_rate", "in_range", 2, False),

@@ -29,7 +29,10 @@ def test_distances_equal_those_of_floyd_warshall(spark, block_edges):
     for via in range(size):
         apart = np.minimum(apart, apart[:, [via]] + apart[[via]])
     seeds = [(1, 0, 3.0), (1, 1, 0.5), (2, 2, 1.0), (2, size - 1, 2.0)]
-    best = {source: np.min([apart[node] + start for own, node, start in seeds if own == source], axis=0) for source in (1, 2)}
+    best = {
+        source: np.min([apart[node] + start for own, node, start in seeds if own == source], axis=0)
+        for source in (1, 2)
+    }
 
     schema = "source bigint, node bigint, next_node bigint, length double, locality bigint"
     found = graphs.bounded_distances(
@@ -38,7 +41,9 @@ def test_distances_equal_those_of_floyd_warshall(spark, block_edges):
         limit,
         block_edges,
     )
-    assert tuples(found) == [(source, node, far) for source in best for node, far in enumerate(best[source]) if far <= limit]
+    assert tuples(found) == [
+        (source, node, far) for source in best for node, far in enumerate(best[source]) if far <= limit
+    ]
 
 
 @pytest.mark.parametrize("block_edges", [30, graphs.BLOCK_EDGES])
@@ -50,7 +55,9 @@ def test_stationary_shares_solve_their_linear_system(spark, block_edges):
     moves = [(f"v{a:02}", f"v{b:02}", chances[a, b]) for a, b in zip(*chances.nonzero())]
     found = graphs.stationary_shares(
         frame(spark, "src string, dst string, chance double", moves),
-        frame(spark, "vertex string, chance double", [(f"v{vertex:02}", chance) for vertex, chance in enumerate(restarts)]),
+        frame(
+            spark, "vertex string, chance double", [(f"v{vertex:02}", chance) for vertex, chance in enumerate(restarts)]
+        ),
         block_edges=block_edges,
     )
     assert [share for _, share in tuples(found)] == pytest.approx(visits / visits.sum(), abs=1e-12)

@@ -7,7 +7,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import CELL_A, CELL_B, CELL_C, NARROW_TRIP_SCHEMA, TRIP_SCHEMA, enriched, frame, lookup, trip, tuples, write_parquet
+from tests.builders import (
+    CELL_A,
+    CELL_B,
+    CELL_C,
+    NARROW_TRIP_SCHEMA,
+    TRIP_SCHEMA,
+    enriched,
+    frame,
+    lookup,
+    trip,
+    tuples,
+    write_parquet,
+)
 from tests.compare import assert_same_rows, run_sql
 from tests.test_downloads import download
 from tripgap.jobs import enrichment, landing, monthly, refresh, warehouse
@@ -32,7 +44,11 @@ def test_a_failed_write_leaves_the_last_complete_state(spark, tmp_path):
         table.read()
     table.replace(spark.range(3))
     with pytest.raises(Exception, match="half way"):
-        table.replace(spark.range(0, 100, 1, 4).select(F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error("half way")).alias("id")))
+        table.replace(
+            spark.range(0, 100, 1, 4).select(
+                F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error("half way")).alias("id")
+            )
+        )
     with pytest.raises(Stop), table.replacing() as folder:
         spark.range(5).write.parquet(folder)
         stop()
@@ -71,16 +87,25 @@ def test_landing_replaces_only_the_sound_months_asked_for(spark, tmp_path):
             frame(spark, TRIP_SCHEMA, [trip(file_month=month) for month in months[:2]] * copies),
             frame(spark, NARROW_TRIP_SCHEMA, [trip(file_month=month) for month in (*months[1:], "2023-04")] * copies),
         ]
-        log = frame(spark, "trip_files", [download(n, month, None, size) for n, (month, size) in enumerate(zip(months, sizes))])
+        log = frame(
+            spark, "trip_files", [download(n, month, None, size) for n, (month, size) in enumerate(zip(months, sizes))]
+        )
         return tuples(landing.land_months(table, layouts, log, *period, min_bytes=10))
 
-    assert land(1, [10, 10, 9]) == [("2023-01", 1, 0, 0, 1), ("2023-02", 1, 0, 1, 2), ("2023-03", 1, 1, None, 0), ("2023-04", 0, 0, None, 0)]
+    assert land(1, [10, 10, 9]) == [
+        ("2023-01", 1, 0, 0, 1),
+        ("2023-02", 1, 0, 1, 2),
+        ("2023-03", 1, 1, None, 0),
+        ("2023-04", 0, 0, None, 0),
+    ]
     assert land(2, [10, 10, 10], "2023-01") == [("2023-01", 1, 0, 0, 2)]
     assert land(3, [10, None, 10], "2023-02", "2023-03") == [("2023-02", 1, 1, None, 2), ("2023-03", 1, 0, 2, 3)]
     assert tuples(landing.read_landed(table).groupBy("file_month").count()) == list(zip(months, [2, 2, 3]))
     february = table.folders(["2023-02"])
     assert all(folder.endswith("year=2023/month=02") for folder in february)
-    assert [str(pq.read_table(folder).schema.field("passenger_count").type) for folder in february] == ["double", "int64"]
+    assert [
+        str(pq.read_table(folder).schema.field("passenger_count").type) for folder in february
+    ] == ["double", "int64"]
 
 
 def test_the_trip_job_partitions_by_day_sorts_by_cell_and_replaces_everything(spark, tmp_path):
@@ -90,13 +115,21 @@ def test_the_trip_job_partitions_by_day_sorts_by_cell_and_replaces_everything(sp
     table = enrichment.enrich_trip_files(spark, [may, june], str(tmp_path / "lookup"), str(tmp_path / "out"))
     assert [table.note[f"{step}_rows"] for step in ("raw", "clean", "enriched", "unmapped")] == [6, 5, 4, 1]
     day = pq.read_table(Path(table.folder) / "pickup_day=2023-05-01").to_pydict()
-    assert list(zip(day["h3_pickup_res8"], day["h3_dropoff_res8"])) == [(CELL_A, CELL_C), (CELL_A, CELL_B), (CELL_B, CELL_A)]
-    assert enrichment.enrich_trip_files(spark, [june], str(tmp_path / "lookup"), str(tmp_path / "out")).read().count() == 1
+    assert list(zip(day["h3_pickup_res8"], day["h3_dropoff_res8"])) == [
+        (CELL_A, CELL_C),
+        (CELL_A, CELL_B),
+        (CELL_B, CELL_A),
+    ]
+    assert enrichment.enrich_trip_files(
+        spark, [june], str(tmp_path / "lookup"), str(tmp_path / "out")
+    ).read().count() == 1
 
 
 def test_a_month_delivered_again_replaces_its_earlier_contribution(spark, tmp_path, monkeypatch):
     def deliver(month: str, trips: list) -> None:
-        monthly.merge_delivery(StoredTable(spark, str(tmp_path)), month, frame(spark, TRIP_SCHEMA, trips), lookup(spark))
+        monthly.merge_delivery(
+            StoredTable(spark, str(tmp_path)), month, frame(spark, TRIP_SCHEMA, trips), lookup(spark)
+        )
 
     deliver("2023-06", [trip(1, 3)])
     deliver("2023-05", [trip(1, 2)] * 2)
@@ -112,7 +145,11 @@ def test_route_summaries_merge_across_separately_stored_months(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     for month, routes in (("2023-05", [(3, 3)]), ("2023-06", [(1, 2), (2, 1)]), ("2023-05", [(1, 2), (1, 2)])):
         monthly.store_route_summaries(table, enriched(spark, [trip(*route, file_month=month) for route in routes]))
-    assert tuples(profiles.route_estimates(table.read())) == [("2023-05", 2, 1, 1), ("2023-06", 2, 2, 2), ("all", 4, 2, 2)]
+    assert tuples(profiles.route_estimates(table.read())) == [
+        ("2023-05", 2, 1, 1),
+        ("2023-06", 2, 2, 2),
+        ("all", 4, 2, 2),
+    ]
 
 
 def test_a_failed_test_stops_only_the_models_that_depend_on_it(spark, tmp_path, monkeypatch):
@@ -121,7 +158,9 @@ def test_a_failed_test_stops_only_the_models_that_depend_on_it(spark, tmp_path,
     trips = enriched(spark, [trip()] * 500)
 
     target.publish(warehouse.ENRICHED_TRIPS, trips.withColumn("day_of_week", F.lit(7)))
-    assert [(each.model, each.tests_failed) for each in warehouse.build_models(target) if each.built] == [("staged_trips", 1)]
+    assert [(each.model, each.tests_failed) for each in warehouse.build_models(target) if each.built] == [
+        ("staged_trips", 1)
+    ]
 
     target.publish(warehouse.ENRICHED_TRIPS, trips)
     monkeypatch.setitem(data_tests.MODEL_TESTS, "gap_cells", (data_tests.InRange("unmet_demand_rate", 0, 0.5),))
@@ -133,7 +172,9 @@ def test_a_failed_test_stops_only_the_models_that_depend_on_it(spark, tmp_path,
 
 def test_a_full_refresh_equals_the_marts_on_its_own_lookup_and_streets(spark, data_dir, tmp_path):
     pq.write_table(run_sql(data_dir, sql.statement("zone_cell_lookup")), tmp_path / "zone_lookup.parquet")
-    lines = streets.street_extraction(spark, data_dir).selectExpr("osm_id AS row_pos", "osm_id", "highway", "unhex(wkb_hex) AS geom_wkb")
+    lines = streets.street_extraction(spark, data_dir).selectExpr(
+        "osm_id AS row_pos", "osm_id", "highway", "unhex(wkb_hex) AS geom_wkb"
+    )
     pq.write_table(lines.toArrow(), tmp_path / "street_lines.parquet")
     for name in ("trips.parquet", "trips_legacy.parquet"):
         (tmp_path / name).symlink_to(Path(data_dir) / name)
@@ -153,7 +194,11 @@ def test_a_stopped_refresh_resumes_without_redoing_finished_stages(spark, small_
 
     for output in outputs:
         with monkeypatch.context() as patched, pytest.raises(Stop):
-            patched.setattr(StoredTable, "commit", lambda table, *a, **k: (stop if table.path.endswith(output) else commit)(table, *a, **k))
+            patched.setattr(
+                StoredTable,
+                "commit",
+                lambda table, *a, **k: (stop if table.path.endswith(output) else commit)(table, *a, **k),
+            )
             start(f"before_{output}")
     resumed = tuples(start("resumed"))
     assert [len(list((tmp_path / output / "_commits").glob("0*.json"))) for output in outputs] == [1] * len(outputs)

@@ -49,7 +49,11 @@ def test_route_estimates_are_within_five_percent(spark, data_dir, pickups):
     periods = dict(list(trips.groupby("file_month"))) | {"all": trips}
     route = ["pulocationid", "dolocationid"]
     expected = [
-        (period, len(rows), *[pytest.approx(rows.groupby(keys).ngroups, rel=0.05) for keys in (route, [*route, "hour"])])
+        (
+            period,
+            len(rows),
+            *[pytest.approx(rows.groupby(keys).ngroups, rel=0.05) for keys in (route, [*route, "hour"])],
+        )
         for period, rows in periods.items()
     ]
     assert tuples(analysis.served_route_estimates(spark, data_dir)) == expected
@@ -66,7 +70,9 @@ def test_the_forecast_beats_the_weekly_mean_on_the_held_out_month(spark, data_di
         counted = test.groupby(["h3_cell", test["tpep_pickup_datetime"].dt.floor("h")])[side].sum()
         actual = counted.reindex(zip(rows["h3_cell"], rows["hour_start"]), fill_value=0).to_numpy()
         weekly = train.groupby(["h3_cell", *WEEK_HOUR])[side].sum()
-        baseline = weekly.reindex(zip(rows["h3_cell"], hours.dayofweek, hours.hour), fill_value=0) / days[hours.dayofweek].to_numpy()
+        baseline = weekly.reindex(
+            zip(rows["h3_cell"], hours.dayofweek, hours.hour), fill_value=0
+        ) / days[hours.dayofweek].to_numpy()
         assert (rows[f"actual_{side}"] == actual).all() and (rows[f"forecast_{side}"] >= 0).all()
         assert ((rows[f"forecast_{side}"] - actual) ** 2).mean() < ((baseline - actual) ** 2).mean()
 
@@ -80,19 +86,25 @@ def test_expected_fares_beat_the_cell_mean_on_the_held_out_month(spark, data_dir
     assert len(scored) == len(test) == rows["test_trips"].sum()
     np.testing.assert_allclose(scored["test_mean_fare"], buckets.transform("mean"))
     baseline = scored["h3_cell"].map(train.groupby("h3_cell")["fare_amount"].mean()).fillna(train["fare_amount"].mean())
-    assert ((scored["expected_fare"] - scored["fare_amount"]) ** 2).mean() < ((baseline - scored["fare_amount"]) ** 2).mean()
+    assert ((scored["expected_fare"] - scored["fare_amount"]) ** 2).mean() < (
+        (baseline - scored["fare_amount"]) ** 2
+    ).mean()
 
 
 def test_models_learn_nothing_from_the_held_out_month(spark, small_data_dir):
     inputs = Inputs(spark, small_data_dir)
     both = inputs.enriched_trips, inputs.enriched_trips.filter("tpep_pickup_datetime < TIMESTAMP_NTZ'2023-12-01'")
     assert_same_rows(*[forecast.demand_forecast(trips).drop("actual_demand", "actual_supply") for trips in both])
-    assert_same_rows(*[forecast.expected_fares(trips, inputs.lookup_cells).drop("test_trips", "test_mean_fare") for trips in both])
+    assert_same_rows(
+        *[forecast.expected_fares(trips, inputs.lookup_cells).drop("test_trips", "test_mean_fare") for trips in both]
+    )
 
 
 def test_every_cell_is_nearest_to_the_mean_of_its_own_cluster(spark, data_dir, pickups):
     rows = models.cell_profile_clusters(spark, data_dir).toArrow().to_pandas().set_index("h3_cell").sort_index()
-    counts = pickups.pivot_table("demand", "h3_cell", WEEK_HOUR, "sum", fill_value=0).loc[lambda week: week.sum(axis=1) >= 500]
+    counts = pickups.pivot_table("demand", "h3_cell", WEEK_HOUR, "sum", fill_value=0).loc[
+        lambda week: week.sum(axis=1) >= 500
+    ]
     profiles = counts.div(counts.sum(axis=1), axis=0)
     centres = profiles.groupby(rows["cluster_id"]).mean().to_numpy()
     distances = np.linalg.norm(profiles.to_numpy()[:, None] - centres, axis=2)
@@ -103,14 +115,21 @@ def test_every_cell_is_nearest_to_the_mean_of_its_own_cluster(spark, data_dir, p
 
 def test_few_distinct_profiles_each_get_their_own_cluster(spark):
     rows = [("a", 500, [1.0, 0.0]), ("b", 500, [0.5, 0.5]), ("c", 700, [1.0, 0.0])]
-    clustered = similarity.cluster_profiles(frame(spark, "h3_cell string, total_demand_trips bigint, profile array<double>", rows))
+    clustered = similarity.cluster_profiles(
+        frame(spark, "h3_cell string, total_demand_trips bigint, profile array<double>", rows)
+    )
     assert tuples(clustered) == [("a", 500, 0, 0.0), ("b", 500, 1, 0.0), ("c", 700, 0, 0.0)]
 
 
-@pytest.mark.parametrize("spare", [[3, 2, 2, -1, -2, -2, -1], [1, 2, 1, 1, -3, -1, -3], [2, 2, 3, -1, -4, -2], [5, 1], [-2]])
+@pytest.mark.parametrize(
+    "spare", [[3, 2, 2, -1, -2, -2, -1], [1, 2, 1, 1, -3, -1, -3], [2, 2, 3, -1, -4, -2], [5, 1], [-2]]
+)
 def test_moves_cost_no_more_than_the_best_of_all_assignments(spark, spare):
     spots = np.random.default_rng(len(spare)).integers(-20, 20, (len(spare), 2)) + [-2400, -2050]
-    rows = [(*spot, "UNDERSUPPLIED" if extra < 0 else "OVERSUPPLIED", 10, 10 + extra) for spot, extra in zip(spots.tolist(), spare)]
+    rows = [
+        (*spot, "UNDERSUPPLIED" if extra < 0 else "OVERSUPPLIED", 10, 10 + extra)
+        for spot, extra in zip(spots.tolist(), spare)
+    ]
     schema = "i bigint, j bigint, zone_status string, total_demand_trips bigint, total_supply_trips bigint"
     cells = grid.add_cell_id(frame(spark, schema, [*rows, (-2370, -2020, "BALANCED", 100, 109)])).drop("i", "j")
     listed = {row.h3_cell: row for row in grid.add_centres(cells).filter("zone_status != 'BALANCED'").collect()}

@@ -62,10 +62,21 @@ def test_an_update_adds_the_column_and_leaves_no_stale_count(spark, hexagon, tmp
 
 
 def test_streets_are_cut_at_borders_and_holes(spark):
-    outlines = [multi_polygon([box(0, 0, 4, 4), box(1, 1, 3, 3)], [box(9, 0, 10, 4)]), multi_polygon([box(4, 0, 8, 4)[::-1]])]
-    lines = [[(-1, 2), (11, 2)], [(4, -1), (4, 5)], [(8, 4), (8.5, 5)], [(5, 1), (6, 1), (6, 1), (5, 1)], [(-1, -1), (2, 2)]]
+    outlines = [
+        multi_polygon([box(0, 0, 4, 4), box(1, 1, 3, 3)], [box(9, 0, 10, 4)]),
+        multi_polygon([box(4, 0, 8, 4)[::-1]]),
+    ]
+    lines = [
+        [(-1, 2), (11, 2)],
+        [(4, -1), (4, 5)],
+        [(8, 4), (8.5, 5)],
+        [(5, 1), (6, 1), (6, 1), (5, 1)],
+        [(-1, -1), (2, 2)],
+    ]
     clipped = roads.clip_to_zones(
-        streets(spark, [[place(*spot) for spot in line] for line in lines]), zones.distinct_zones(features(spark, outlines))
+        streets(spark, [[place(*spot) for spot in line] for line in lines]), zones.distinct_zones(
+            features(spark, outlines)
+        )
     )
 
     def metres(*stretches):
@@ -96,7 +107,9 @@ def test_the_nearest_street_is_found_at_any_distance(spark):
     places = frame(spark, "spot int, lng double, lat double", [(number, *spot) for number, spot in enumerate(spots)])
     found = tuples(nearest.nearest_streets(places, "spot", streets(spark, lines)), "spot", "osm_id", "distance_m")
     distances = np.array([[flat_distance_m(spot, line) for line in lines] for spot in spots])
-    assert [row[1] for row in found] == (distances <= distances.min(axis=1, keepdims=True) + 0.001).argmax(axis=1).tolist()
+    assert [row[1] for row in found] == (
+        distances <= distances.min(axis=1, keepdims=True) + 0.001
+    ).argmax(axis=1).tolist()
     assert [row[2] for row in found] == pytest.approx(distances.min(axis=1), abs=1e-6)
 
 
@@ -113,7 +126,9 @@ def test_hubs_pair_with_centres_in_reach_and_measure_to_the_border(spark, hexago
     assert tuples(paired, "hub_id", "revenue_loss", "distance_meters") == [(0, 3, 0), (1, 3, to_border)]
 
 
-@pytest.mark.parametrize("name", ["road_length_density", "streets_clipped_to_zones", "hub_catchment", "road_components"])
+@pytest.mark.parametrize(
+    "name", ["road_length_density", "streets_clipped_to_zones", "hub_catchment", "road_components"]
+)
 def test_results_are_the_same_when_no_side_is_small_enough_to_broadcast(spark, small_data_dir, monkeypatch, name):
     monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 0)
     assert_same_rows(all_queries()[name](spark, small_data_dir), run_sql(small_data_dir, sql.statement(name)))

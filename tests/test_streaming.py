@@ -9,7 +9,17 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from tests.builders import CELL_A, MONDAY, NARROW_TRIP_SCHEMA, TRIP_SCHEMA, enriched, lookup, trip, tuples, write_parquet
+from tests.builders import (
+    CELL_A,
+    MONDAY,
+    NARROW_TRIP_SCHEMA,
+    TRIP_SCHEMA,
+    enriched,
+    lookup,
+    trip,
+    tuples,
+    write_parquet,
+)
 from tests.compare import assert_same_rows
 from tests.test_jobs import Stop, stop
 from tripgap.operators import timing
@@ -128,7 +138,9 @@ def test_alerts_do_not_depend_on_the_order_of_arrival(spark, feed):
         routes = random.choice([1, 1, 1, 2, 3], 150).tolist(), random.choice([1, 2, 3], 150).tolist()
         feed.send([trip(*route, hour(first_hour + int(random.integers(40)))) for route in zip(*routes)])
         alerts = monitors.follow_shortage_alerts(feed.job, feed.locations, lookup(spark))
-    assert_same_rows(alerts, timing.shortage_alerts(timing.hourly_gap(timing.hourly_counts(enriched(spark, feed.sent)))))
+    assert_same_rows(
+        alerts, timing.shortage_alerts(timing.hourly_gap(timing.hourly_counts(enriched(spark, feed.sent))))
+    )
 
 
 def test_a_running_stream_publishes_without_being_stopped(spark, feed):
@@ -137,7 +149,9 @@ def test_a_running_stream_publishes_without_being_stopped(spark, feed):
 
     def wait_for_demand(trips: int) -> None:
         deadline = time.monotonic() + 120
-        while not ((table := job.table(monitors.HOURLY_GAP)).exists and tuples(table.read(), "demand_trips")[-1] == (trips,)):
+        while not (
+            (table := job.table(monitors.HOURLY_GAP)).exists and tuples(table.read(), "demand_trips")[-1] == (trips,)
+        ):
             assert time.monotonic() < deadline and not running.done()
             time.sleep(0.5)
 
@@ -157,7 +171,12 @@ def test_months_are_ingested_once_in_any_order_and_layout(spark, tmp_path):
     inbox, job = tmp_path / "2020-01" / "in box", StreamJob(spark, str(tmp_path / "job"), files_per_batch=2)
 
     def counts() -> list:
-        return tuples(ingest.month_summary(ingest.ingest_months(job, str(inbox))), "file_month", "trip_rows", "rows_with_passengers")
+        return tuples(
+            ingest.month_summary(ingest.ingest_months(job, str(inbox))),
+            "file_month",
+            "trip_rows",
+            "rows_with_passengers",
+        )
 
     inbox.mkdir(parents=True)
     assert counts() == []

@@ -45,20 +45,38 @@ def test_anything_but_one_whole_finite_line_is_unreadable(spark):
 
 
 def test_ways_become_whole_lines_or_are_skipped(spark):
-    places = {1: LINE[0], 2: LINE[0], 3: LINE[1], 4: (-75.0, 40.0), 5: (-74.26, 40.49), 6: (-74.27, 41.0), 7: (-73.0, 41.0)}
+    places = {
+        1: LINE[0],
+        2: LINE[0],
+        3: LINE[1],
+        4: (-75.0, 40.0),
+        5: (-74.26, 40.49),
+        6: (-74.27, 41.0),
+        7: (-73.0, 41.0),
+    }
     paths = {1: [1, 2, 3, 3, 1], 2: [4, 5], 3: [4, 7], 4: [4, 6], 5: [1, 2], 6: [1, 99, 3], 7: []}
     ways = [(way, {"highway": "trunk_link"}) for way in paths]
-    for way, tags in enumerate([None, {}, {"highway": "Trunk"}, {"highway": "trunk "}, {"highway": "footway"}], start=10):
+    for way, tags in enumerate(
+        [None, {}, {"highway": "Trunk"}, {"highway": "trunk "}, {"highway": "footway"}], start=10
+    ):
         ways.append((way, tags))
         paths[way] = [1, 3]
     way_nodes = [(way, position, node) for way, path in paths.items() for position, node in enumerate(path)][::-1]
     nodes = [(node, *spot) for node, spot in places.items()]
-    found = streets.extract_streets(frame(spark, "map_ways", ways), frame(spark, "way_nodes", way_nodes), frame(spark, "map_nodes", nodes))
-    assert tuples(found, "osm_id", "points") == [(1, [*LINE, LINE[0]]), (2, [places[4], places[5]]), (3, [places[4], places[7]])]
+    found = streets.extract_streets(
+        frame(spark, "map_ways", ways), frame(spark, "way_nodes", way_nodes), frame(spark, "map_nodes", nodes)
+    )
+    assert tuples(found, "osm_id", "points") == [
+        (1, [*LINE, LINE[0]]),
+        (2, [places[4], places[5]]),
+        (3, [places[4], places[7]]),
+    ]
 
 
 def test_extracted_streets_equal_lines_built_one_by_one(spark, data_dir):
-    nodes = run_sql(data_dir, sql.statement("street_nodes") + " WHERE is_new_point ORDER BY osm_id, node_pos").to_pylist()
+    nodes = run_sql(
+        data_dir, sql.statement("street_nodes") + " WHERE is_new_point ORDER BY osm_id, node_pos"
+    ).to_pylist()
     expected = []
     for street, rows in groupby(nodes, lambda row: (row["osm_id"], row["highway"], row["street_name"])):
         points = [(row["lng"], row["lat"]) for row in rows]
@@ -68,7 +86,9 @@ def test_extracted_streets_equal_lines_built_one_by_one(spark, data_dir):
 
 def test_the_extract_is_geoparquet_and_a_rerun_replaces_it(spark, tmp_path):
     output = StoredTable(spark, str(tmp_path / "with space"))
-    loaded = streets.loaded_streets(frame(spark, "street_lines", [street_row(1, 1, LINE), street_row(2, 2, LINE, None)]))
+    loaded = streets.loaded_streets(
+        frame(spark, "street_lines", [street_row(1, 1, LINE), street_row(2, 2, LINE, None)])
+    )
     assert tuples(jobs.store_extract(output, loaded), "street_name", "points") == [("Main", LINE), (None, LINE)]
     written = pq.read_table(output.folder)
     geo = json.loads(written.schema.metadata[b"geo"])
@@ -83,7 +103,9 @@ def test_the_extract_is_geoparquet_and_a_rerun_replaces_it(spark, tmp_path):
 
 def test_the_first_readable_row_of_a_street_wins_for_good(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
-    first = frame(spark, "street_lines", [street_row(5, 1, LINE), street_row(3, 1, LINE, month=9), street_row(2, 1, None)])
+    first = frame(
+        spark, "street_lines", [street_row(5, 1, LINE), street_row(3, 1, LINE, month=9), street_row(2, 1, None)]
+    )
     later = frame(spark, "street_lines", [street_row(0, 1, LINE), street_row(7, 2, LINE)])
     assert tuples(jobs.load_streets(table, first), "osm_id", "row_pos") == [(1, 3)]
     for _ in range(2):
@@ -114,7 +136,9 @@ def test_extracts_replace_streets_and_count_real_changes(spark, tmp_path):
 
 def test_exported_streets_are_one_feature_per_line_with_names_intact(spark, tmp_path):
     names = [None, "", " ", 'The "Way"\\', "two\nlines", "大通り"]
-    loaded = streets.loaded_streets(frame(spark, "street_lines", [street_row(n, n, LINE, name) for n, name in enumerate(names)]))
+    loaded = streets.loaded_streets(
+        frame(spark, "street_lines", [street_row(n, n, LINE, name) for n, name in enumerate(names)])
+    )
     output = StoredTable(spark, str(tmp_path))
     assert tuples(jobs.export_geojson(output, loaded), "osm_id", "street_name") == list(enumerate(names))
     lines = [json.loads(line) for file in Path(output.folder).glob("part-*") for line in file.read_bytes().splitlines()]
@@ -126,4 +150,6 @@ def test_the_export_keeps_every_point_of_every_street(spark, data_dir):
     loaded = {row["osm_id"]: row["points"] for row in run_sql(data_dir, sql.statement("loaded_streets")).to_pylist()}
     exported = queries.street_geojson_export(spark, data_dir).collect()
     assert {row.osm_id: json.loads(row.geom_json)["coordinates"] for row in exported} == loaded
-    assert all(list(row[4:]) == [len(loaded[row.osm_id]), *loaded[row.osm_id][0], *loaded[row.osm_id][-1]] for row in exported)
+    assert all(
+        list(row[4:]) == [len(loaded[row.osm_id]), *loaded[row.osm_id][0], *loaded[row.osm_id][-1]] for row in exported
+    )

@@ -24,7 +24,9 @@ NO_FLOOR = GapRules(min_demand=1)
 )
 def test_shortage_windows_wrap_around_the_week(spark, short_hours, runs):
     buckets = gap.add_bucket_rates(frame(spark, COUNTS, [("a", *divmod(hour, 24), 3, 1) for hour in short_hours]))
-    found = tuples(timing.shortage_windows(buckets, NO_FLOOR), "start_day", "start_hour", "window_hours", "window_loss_usd")
+    found = tuples(
+        timing.shortage_windows(buckets, NO_FLOOR), "start_day", "start_hour", "window_hours", "window_loss_usd"
+    )
     assert found == [(*run, run[2] * 37.0) for run in runs]
 
 

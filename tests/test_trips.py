@@ -83,14 +83,20 @@ def test_cleaning_rules_can_be_changed(spark):
 
 
 def test_both_ends_count_in_the_hour_of_the_pickup(spark):
-    rows = enriched(spark, [trip(at=MONDAY - timedelta(minutes=10), seconds=1_200), trip(at=datetime(2023, 3, 12, 2, 30))])
+    rows = enriched(
+        spark, [trip(at=MONDAY - timedelta(minutes=10), seconds=1_200), trip(at=datetime(2023, 3, 12, 2, 30))]
+    )
     buckets = tuples(rows, "h3_pickup_res8", "h3_dropoff_res8", "day_of_week", "hour_of_day")
     assert buckets == [(CELL_A, CELL_B, 6, 2), (CELL_A, CELL_B, 6, 23)]
 
 
 def test_months_of_different_layouts_read_as_one_table(spark, tmp_path):
-    write_parquet(tmp_path / "year=2023/month=01/a.parquet", TRIP_SCHEMA, [trip(passenger_count=1.5, airport_fee=1.0)] * 2)
-    write_parquet(tmp_path / "year=2023/month=02/a.parquet", NARROW_TRIP_SCHEMA, [trip(passenger_count=3, airport_fee=2.0)])
+    write_parquet(
+        tmp_path / "year=2023/month=01/a.parquet", TRIP_SCHEMA, [trip(passenger_count=1.5, airport_fee=1.0)] * 2
+    )
+    write_parquet(
+        tmp_path / "year=2023/month=02/a.parquet", NARROW_TRIP_SCHEMA, [trip(passenger_count=3, airport_fee=2.0)]
+    )
     write_parquet(tmp_path / "year=2023/month=03/a.parquet", TRIP_SCHEMA.replace(", airport_fee double", ""), [trip()])
     rows = read_trip_months(spark, str(tmp_path), ["2023-01", "2023-02", "2023-03"])
     assert dict(rows.dtypes) == TRIP_COLUMNS
@@ -112,7 +118,10 @@ def test_a_file_without_a_tested_column_is_refused(cases):
 def test_unexpected_codes_read_alike_in_every_layout(spark):
     wide = [trip(ratecodeid=code) for code in (99.0, 1.5, NAN, math.inf, 1e18, -0.0, None, 6.0)]
     narrow = [trip(ratecodeid=99, store_and_fwd_flag="y "), trip(ratecodeid=10**18 - 1, vendorid=10**18)]
-    layouts = [frame(spark, TRIP_SCHEMA, wide), frame(spark, TRIP_SCHEMA.replace("ratecodeid double", "RatecodeID bigint"), narrow)]
+    layouts = [
+        frame(spark, TRIP_SCHEMA, wide),
+        frame(spark, TRIP_SCHEMA.replace("ratecodeid double", "RatecodeID bigint"), narrow),
+    ]
     assert tuples(quality.unexpected_codes(layouts)) == [
         ("ratecodeid", "0", 1),
         ("ratecodeid", "99", 2),
@@ -124,7 +133,9 @@ def test_unexpected_codes_read_alike_in_every_layout(spark):
 
 
 def test_null_profile_tells_nulls_from_nans_and_empty_text(spark):
-    rows = frame(spark, "month string, amount double, flag string", [("a", NAN, ""), ("a", None, "N"), ("b", 1.0, None)])
+    rows = frame(
+        spark, "month string, amount double, flag string", [("a", NAN, ""), ("a", None, "N"), ("b", 1.0, None)]
+    )
     assert tuples(quality.null_profile(rows, by="month")) == [
         ("a", "amount", 2, 1, 1, False),
         ("a", "flag", 2, 0, 0, True),
@@ -136,7 +147,9 @@ def test_null_profile_tells_nulls_from_nans_and_empty_text(spark):
 def test_copies_may_hold_nulls_and_nans_but_refunds_are_not_copies(spark):
     copies = [trip(tip_amount=NAN, file_month=month) for month in ("2023-07", "2022-12", "2023-07")]
     rows = frame(spark, TRIP_SCHEMA, [*copies, trip(tip_amount=NAN, fare_amount=-10.0)])
-    assert tuples(quality.repeated_trips(rows), "copies", "first_file_month", "last_file_month") == [(3, "2022-12", "2023-07")]
+    assert tuples(quality.repeated_trips(rows), "copies", "first_file_month", "last_file_month") == [
+        (3, "2022-12", "2023-07")
+    ]
 
 
 def test_unmatched_ends_are_counted_per_end_and_per_route(spark):

@@ -80,7 +80,9 @@ def test_mercator_files_are_converted_and_unknown_systems_rejected(spark):
 def test_a_grid_of_implausible_size_is_returned_but_not_stored(spark, tmp_path):
     output = StoredTable(spark, str(tmp_path))
     whole = jobs.build_grid(output, downloads(spark, [zone_file([multi_polygon([box(0, 0, 6, 6)])] * 2)]), (40, 50), 0)
-    holed = jobs.build_grid(output, downloads(spark, [zone_file([multi_polygon([box(0, 0, 6, 6), box(1, 1, 5, 5)])])]), (40, 50), 0)
+    holed = jobs.build_grid(
+        output, downloads(spark, [zone_file([multi_polygon([box(0, 0, 6, 6), box(1, 1, 5, 5)])])]), (40, 50), 0
+    )
     assert whole.first().size_ok and not holed.first().size_ok
     assert set(tuples(holed, "h3_index")) < set(tuples(whole, "h3_index"))
     assert tuples(output.read()) == tuples(whole.drop("size_ok"))
@@ -91,7 +93,9 @@ def test_centroids_subtract_holes_whichever_way_rings_run(spark):
     outlines = [multi_polygon([shell, hole], [island]), multi_polygon([island[::-1]], [shell[:0:-1], hole[::-1]])]
     drawn = zones.drawn_features(features(spark, outlines))
     expected = (16e-4, *place((16 * 2 - 2 * 1 + 2 * 9.5) / 16, 2))
-    assert [row[1:] for row in tuples(zones.centroids(drawn, ["feature_pos", "area_deg2"]))] == [pytest.approx(expected, abs=1e-12)] * 2
+    assert [row[1:] for row in tuples(zones.centroids(drawn, ["feature_pos", "area_deg2"]))] == [
+        pytest.approx(expected, abs=1e-12)
+    ] * 2
 
 
 def test_a_zone_is_the_first_usable_feature_of_its_id(spark):
@@ -105,7 +109,20 @@ def test_a_zone_is_the_first_usable_feature_of_its_id(spark):
 
 
 def test_the_lookup_survives_csv_with_any_names(spark, tmp_path):
-    names = [None, "", " ", " padded ", "a,b", '"quoted"', '""', 'back\\"slash\\', "two\r\nlines", "Café 北", "null", "#1"]
+    names = [
+        None,
+        "",
+        " ",
+        " padded ",
+        "a,b",
+        '"quoted"',
+        '""',
+        'back\\"slash\\',
+        "two\r\nlines",
+        "Café 北",
+        "null",
+        "#1",
+    ]
     rows = [(number, CELL_A, name, name) for number, name in enumerate(names)]
     assert tuples(jobs.store_lookup(StoredTable(spark, str(tmp_path)), frame(spark, "zone_lookup", rows))) == rows
 
@@ -118,7 +135,14 @@ def test_a_lookup_may_have_only_ids_and_cells(spark, tmp_path):
 @pytest.mark.parametrize("borders_inside", [True, False])
 def test_points_on_a_border_are_inside_only_on_request(spark, borders_inside):
     outline = multi_polygon([ring((0, 0), (8, 0), (8, 4), (4, 8), (0, 4)), box(1, 1, 2, 2)], [box(20, 0, 21, 1)])
-    inside, outside = [(4, 4), (0.5, 1), (0.5, 2), (20.5, 0.5)], [(-1, 0), (-1, 4), (1.5, 1.5), (3, 8), (10, 0.5), (10, 0)]
+    inside, outside = [(4, 4), (0.5, 1), (0.5, 2), (20.5, 0.5)], [
+        (-1, 0),
+        (-1, 4),
+        (1.5, 1.5),
+        (3, 8),
+        (10, 0.5),
+        (10, 0),
+    ]
     border = [(0, 0), (3, 0), (8, 2), (6, 6), (4, 8), (1.5, 2), (0, 3)]
     points = frame(spark, "lng double, lat double", [place(*spot) for spot in inside + outside + border])
     edges = spatial.outline_edges(zones.add_outlines(features(spark, [outline])), ["feature_pos"])
@@ -129,7 +153,9 @@ def test_points_on_a_border_are_inside_only_on_request(spark, borders_inside):
 def test_of_two_boroughs_around_a_cell_the_smaller_id_wins(spark):
     around = multi_polygon([box(-5, 0, 5, 10)])
     boroughs = frame(spark, "borough_shapes", [(3, "Later", around), (2, "Earlier", around), (1, "Unreadable", "{")])
-    assert tuples(zones.spatial_boroughs(frame(spark, "h3_cell string", [(CELL_A,)]), boroughs)) == [(CELL_A, "Earlier")]
+    assert tuples(zones.spatial_boroughs(frame(spark, "h3_cell string", [(CELL_A,)]), boroughs)) == [
+        (CELL_A, "Earlier")
+    ]
 
 
 def clipped_area(points: list, corners: list) -> float:
@@ -157,7 +183,9 @@ def test_area_weights_match_polygon_clipping(spark, small_data_dir):
     pickups, dropoffs = map(Counter, zip(*[route for route in routes if set(route) <= set(shapes)]))
     cells, demand, supply = rows(sql.statement("city_cells")), Counter(), Counter()
     for zone in pickups + dropoffs:
-        polygons = shapes[zone]["coordinates"] if shapes[zone]["type"] == "MultiPolygon" else [shapes[zone]["coordinates"]]
+        polygons = shapes[zone]["coordinates"] if shapes[zone]["type"] == "MultiPolygon" else [
+            shapes[zone]["coordinates"]
+        ]
         rings = [(-1 if position else 1, points) for polygon in polygons for position, points in enumerate(polygon)]
         lngs, lats = zip(*[point for _, points in rings for point in points])
         west, east, south, north = min(lngs) - 0.01, max(lngs) + 0.01, min(lats) - 0.01, max(lats) + 0.01

@@ -33,7 +33,9 @@ def count_losses(trips: DataFrame, lookup: DataFrame, rules: CleaningRules) -> d
     They take a narrow pass of their own: metrics observed during the write would count retried tasks twice.
     """
     counts = row_funnel(trip_ops.mark_trips(trips, lookup, rules)).first().asDict()
-    log.info("Trips: %(raw_rows)d raw, %(clean_rows)d clean, %(enriched_rows)d enriched, %(unmapped_rows)d unmapped", counts)
+    log.info(
+        "Trips: %(raw_rows)d raw, %(clean_rows)d clean, %(enriched_rows)d enriched, %(unmapped_rows)d unmapped", counts
+    )
     return counts
 
 

@@ -82,7 +82,9 @@ def demand_forecast(trips: DataFrame, periods: Periods = Periods(), rules: GapRu
     )
     busy = history.groupBy("h3_cell").agg(F.sum("demand_sum").alias("pickups"))
     week = _whole_weeks(busy.filter(F.col("pickups") >= rules.min_demand)).join(history, BUCKET, "left").fillna(0)
-    week = week.repartition("h3_cell").withColumn("days", F.greatest(periods.training_days(F.col("day_of_week")), F.lit(1)))
+    week = week.repartition("h3_cell").withColumn(
+        "days", F.greatest(periods.training_days(F.col("day_of_week")), F.lit(1))
+    )
     for side in sides:
         week = _add_weekly_forecast(week, side)
 

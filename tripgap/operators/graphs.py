@@ -64,7 +64,9 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
             break
         edges = links
         for end in ("src", "dst"):
-            edges = edges.join(labels.withColumnRenamed("vertex", end), end).withColumn(end, F.col("label")).drop("label")
+            edges = edges.join(labels.withColumnRenamed("vertex", end), end).withColumn(
+                end, F.col("label")
+            ).drop("label")
 
     labels = passes.pop()
     for earlier in reversed(passes):

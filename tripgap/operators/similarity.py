@@ -50,7 +50,7 @@ def _cluster_centres(vectors: DataFrame, clusters: int) -> list[list[float]]:
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
-    """Divide ``weekly_profiles`` into clusters, numbered by their first cell, with each one's distance to its centre."""
+    """Divide ``weekly_profiles`` into clusters, numbered by their first cell, with distances to the centres."""
     profiles = cut_lineage(profiles)
     # With no more distinct profiles than clusters, each is a centre and nothing is left to fit.
     centres = [row["profile"] for row in profiles.select("profile").distinct().take(clusters + 1)]
@@ -134,7 +134,9 @@ def most_similar(embedded: DataFrame, count: int = 5, block_vectors: int = BLOCK
 
     def dealt(own: str, other: str):
         own_block, each_block = f"int(pmod(xxhash64(location_id), {blocks}))", f"explode(sequence(0, {blocks - 1}))"
-        rows = embedded.selectExpr("location_id AS id", "embedding AS unit", f"{own_block} {own}", f"{each_block} {other}")
+        rows = embedded.selectExpr(
+            "location_id AS id", "embedding AS unit", f"{own_block} {own}", f"{each_block} {other}"
+        )
         return rows.groupBy("asking", "offered")
 
     def best_in_block(asking: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:

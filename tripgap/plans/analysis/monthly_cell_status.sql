@@ -4,7 +4,8 @@ WITH months AS (
         h3_cell, date_trunc('month', tpep_pickup_datetime) AS first_day,
         sum(demand)::BIGINT AS d, sum(supply)::BIGINT AS s,
         (20000 * s + d) // nullif(2 * d, 0) AS ratio,
-        CASE WHEN ratio < 9000 THEN 'UNDERSUPPLIED' WHEN ratio <= 11000 THEN 'BALANCED' WHEN d > 0 THEN 'OVERSUPPLIED' END
+        CASE WHEN ratio < 9000 THEN 'UNDERSUPPLIED' WHEN ratio <= 11000 THEN 'BALANCED'
+            WHEN d > 0 THEN 'OVERSUPPLIED' END
             AS status
     FROM trip_ends SEMI JOIN gap_cells USING (h3_cell)
     GROUP BY h3_cell, first_day

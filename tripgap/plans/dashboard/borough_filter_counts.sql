@@ -2,7 +2,8 @@
 WITH choices AS (
     SELECT 0 AS option_pos, 'All' AS borough_option
     UNION ALL
-    SELECT row_number() OVER (ORDER BY borough)::INT, borough FROM named_cells WHERE borough IS NOT NULL GROUP BY borough
+    SELECT row_number() OVER (ORDER BY borough)::INT, borough
+    FROM named_cells WHERE borough IS NOT NULL GROUP BY borough
 )
 SELECT
     *,

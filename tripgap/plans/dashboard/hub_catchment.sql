@@ -13,7 +13,9 @@ WITH flat AS (
 )
 SELECT
     hub_id, hub_name, h3_cell, zone_name, borough, (loss_cents + 50) // 100 AS revenue_loss,
-    if(min(x * dy - y * dx) >= 0, 0, round(6371008.8 * radians(min(sqrt(pow(x + t * dx, 2) + pow(y + t * dy, 2))))))::BIGINT
+    if(
+        min(x * dy - y * dx) >= 0, 0, round(6371008.8 * radians(min(sqrt(pow(x + t * dx, 2) + pow(y + t * dy, 2)))))
+    )::BIGINT
         AS distance_meters
 FROM flat
 JOIN priced_cells USING (h3_cell)

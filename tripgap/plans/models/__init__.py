@@ -37,5 +37,7 @@ def neighbourhood_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A descriptor vector for each zone, learned from its streets and traffic, and the five zones most like it."""
     inputs = Inputs(spark, data_dir)
     zones = cut_lineage(inputs.zones)
-    described = similarity.zone_descriptors(zones, inputs.clean_trips, roads.clip_to_zones(inputs.loaded_streets, zones))
+    described = similarity.zone_descriptors(
+        zones, inputs.clean_trips, roads.clip_to_zones(inputs.loaded_streets, zones)
+    )
     return similarity.most_similar(similarity.embed(described))

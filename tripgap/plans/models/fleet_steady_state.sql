@@ -8,7 +8,8 @@ fleet AS (
     UNION ALL
     SELECT max(moves) OVER () + 1, h3_cell, followed + demand_share * (1 - sum(followed) OVER ())
     FROM (
-        SELECT demand.h3_cell, demand_share, max(moves) AS moves, coalesce(sum(0.85 * share * origin_share), 0) AS followed
+        SELECT demand.h3_cell, demand_share, max(moves) AS moves,
+            coalesce(sum(0.85 * share * origin_share), 0) AS followed
         FROM demand
         LEFT JOIN cell_flow_matrix ON to_cell = demand.h3_cell
         LEFT JOIN fleet ON fleet.h3_cell = from_cell

@@ -1,7 +1,9 @@
 -- uses: raw_trips
 SELECT column_name, bad_value, count(*) AS row_count
 FROM (
-    SELECT column_name, if(code = floor(code) AND abs(code) < 1e18, try_cast(code AS BIGINT)::VARCHAR, 'other') AS bad_value
+    SELECT
+        column_name,
+        if(code = floor(code) AND abs(code) < 1e18, try_cast(code AS BIGINT)::VARCHAR, 'other') AS bad_value
     FROM (SELECT vendorid, ratecodeid, payment_type FROM raw_trips)
     UNPIVOT (code FOR column_name IN (vendorid, ratecodeid, payment_type))
     WHERE code NOT IN (1, 2) AND (column_name = 'vendorid' OR code NOT IN (3, 4, 5, 6))

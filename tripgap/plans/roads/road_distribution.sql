@@ -5,7 +5,8 @@ SELECT
 FROM (
     SELECT *, list_filter(counts, lambda n: n BETWEEN 2.5 * q[1] - 1.5 * q[3] AND 2.5 * q[3] - 1.5 * q[1]) AS ordinary
     FROM (
-        SELECT zone_status, list(road_segment_count) AS counts, quantile_cont(road_segment_count, [0.25, 0.5, 0.75]) AS q
+        SELECT zone_status, list(road_segment_count) AS counts,
+            quantile_cont(road_segment_count, [0.25, 0.5, 0.75]) AS q
         FROM cells_with_roads
         GROUP BY ALL
     )

@@ -13,7 +13,9 @@ triangles AS (
         h3_cell,
         list_transform(
             [[lng, lat], [px, py], [qx, qy]],
-            lambda p: [cos(radians(p[2])) * cos(radians(p[1])), cos(radians(p[2])) * sin(radians(p[1])), sin(radians(p[2]))]
+            lambda p: [
+                cos(radians(p[2])) * cos(radians(p[1])), cos(radians(p[2])) * sin(radians(p[1])), sin(radians(p[2]))
+            ]
         ) AS v,
         list_distance(v[1], v[2]) AS a, list_distance(v[2], v[3]) AS b, list_distance(v[3], v[1]) AS c
     FROM lookup_sides

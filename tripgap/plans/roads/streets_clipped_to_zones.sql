@@ -12,7 +12,8 @@ cuts AS (
     UNION
     SELECT pairs.*, ((px - x) * (qy - py) - (py - y) * (qx - px)) / (dx * (qy - py) - dy * (qx - px)) AS t
     FROM pairs JOIN edges USING (location_id)
-    WHERE t BETWEEN 0 AND 1 AND ((px - x) * dy - (py - y) * dx) / (dx * (qy - py) - dy * (qx - px)) BETWEEN -1e-9 AND 1 + 1e-9
+    WHERE t BETWEEN 0 AND 1
+        AND ((px - x) * dy - (py - y) * dx) / (dx * (qy - py) - dy * (qx - px)) BETWEEN -1e-9 AND 1 + 1e-9
 ),
 pieces AS (
     SELECT

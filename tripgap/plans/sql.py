@@ -1,22 +1,32 @@
 """What the queries compute, restated in plain DuckDB SQL for the tests to compare them with.
 
-The statements are written for clarity and run on small data; many simply try every pair. Each file is one SELECT
-over the input tables. Its ``-- uses:`` line names the other files that it reads as if they were tables.
+Each statement is a ``.sql`` file beside the query of the same name: one SELECT over the input tables, whose
+``-- uses:`` line names the other files that it reads as if they were tables. The statements are written for clarity
+and run on small data; many simply try every pair.
 """
 
+from functools import cache
 from importlib import resources
+from importlib.resources.abc import Traversable
+
+from tripgap.plans.registry import TOPICS
 
 _USES = "-- uses:"
 
 
+@cache
+def _files() -> dict[str, Traversable]:
+    entries = (entry for topic in TOPICS for entry in resources.files(topic).iterdir())
+    return {entry.name.removesuffix(".sql"): entry for entry in entries if entry.name.endswith(".sql")}
+
+
 def names() -> list[str]:
     """The names of all statements, including those that only serve others."""
-    entries = resources.files(__name__).iterdir()
-    return sorted(entry.name.removesuffix(".sql") for entry in entries if entry.name.endswith(".sql"))
+    return sorted(_files())
 
 
 def _collect(name: str, found: dict[str, str]) -> dict[str, str]:
-    text = (resources.files(__name__) / f"{name}.sql").read_text(encoding="utf-8")
+    text = _files()[name].read_text(encoding="utf-8")
     for line in text.splitlines():
         if line.startswith(_USES):
             for used in line.removeprefix(_USES).split():

@@ -16,7 +16,8 @@ numbers AS (
         * EXCLUDE (text, words),
         list_transform(
             words[2:],
-            lambda bits: if(bits >> 63 = 1, -1, 1) * ((bits & 4503599627370495) / pow(2, 52) + sign((bits >> 52) & 2047))
+            lambda bits: if(bits >> 63 = 1, -1, 1)
+                * ((bits & 4503599627370495) / pow(2, 52) + sign((bits >> 52) & 2047))
                 * pow(2, greatest((bits >> 52) & 2047, 1)::INT - 1023)
         ) AS flat
     FROM big_endian

@@ -18,7 +18,8 @@ SELECT
             WHEN 'MultiPolygon' THEN (feature -> '$.geometry.coordinates')::DOUBLE[][][][]
         END,
         lambda polygon: list_transform(polygon, lambda ring: list_transform(
-            ring, lambda p: if(crs LIKE '%3857', [degrees(p[1] / 6378137), degrees(2 * atan(exp(p[2] / 6378137))) - 90], p)
+            ring,
+            lambda p: if(crs LIKE '%3857', [degrees(p[1] / 6378137), degrees(2 * atan(exp(p[2] / 6378137))) - 90], p)
         ))
     ) AS outline
 FROM listed

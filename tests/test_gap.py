@@ -106,6 +106,11 @@ def test_counting_both_ends_at_once_equals_joining_them(spark, small_data_dir):
     assert tuple(joined.agg(F.sum("demand_trips"), F.sum("supply_trips")).first()) == (trips.count(),) * 2
 
 
+def test_totals_from_routes_equal_totals_from_single_trips(spark, small_data_dir):
+    inputs = Inputs(spark, small_data_dir)
+    assert_same_rows(gap.cell_totals(inputs.routes), gap.cell_totals(inputs.enriched_trips))
+
+
 def test_data_tests_find_planted_faults_and_a_null_breaks_only_not_null(spark):
     rows = [(0.0, 0.0, "BALANCED"), (None, None, None), (-41.0, -0.1, "balanced"), (1.5, 7.0, "OVERSUPPLIED")]
     cells = frame(spark, "unmet_demand_rate double, supply_demand_ratio double, zone_status string", rows)

@@ -167,6 +167,9 @@ def test_a_failed_test_stops_only_the_models_that_depend_on_it(spark, tmp_path,
     report = warehouse.build_report(target, warehouse.build_models(target))
     assert tuples(report.filter("row_count IS NULL"), "model") == [("named_cells",), ("revenue_loss",)]
     assert tuples(report.filter("tests_failed > 0"), "model") == [("gap_cells",)]
+    assert tuples(target.table("gap_cells_failures"), "h3_cell", "failed_tests") == [
+        (CELL_A, "unmet_demand_rate in_range")
+    ]
     assert spark.catalog.getTable("failing.staged_trips").tableType == "VIEW"
 
 
@@ -205,6 +208,6 @@ def test_a_stopped_refresh_resumes_without_redoing_finished_stages(spark, small_
     assert resumed and resumed == tuples(start("finished")) == tuples(start("finished", "second"))
 
     monkeypatch.setitem(data_tests.MODEL_TESTS, "staged_trips", (data_tests.InRange("hour_of_day", 0, 1),))
-    with pytest.raises(refresh.DataTestFailure):
+    with pytest.raises(warehouse.DataTestFailure):
         start("finished", "third")
     assert StoredTable(spark, str(tmp_path / "serving_cells")).note == {"run_id": "second"}

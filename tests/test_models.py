@@ -1,17 +1,17 @@
 """Estimates and learned models, judged by the laws they must keep and by held-out accuracy."""
 
-from datetime import datetime
-from itertools import permutations
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from tests.builders import frame, great_circle_m, tuples
+from tests.builders import CELL_A, CELL_B, MONDAY, enriched, frame, trip, tuples
 from tests.compare import assert_same_rows, run_sql
-from tripgap.operators import fleet, forecast, grid, similarity
+from tripgap.operators import confidence, forecast, similarity
 from tripgap.plans import analysis, models, sql
 from tripgap.plans.inputs import Inputs
+from tripgap.settings import GapRules
 
 DECEMBER = datetime(2023, 12, 1)
 WEEK_HOUR = ["day_of_week", "hour_of_day"]
@@ -121,36 +121,6 @@ def test_few_distinct_profiles_each_get_their_own_cluster(spark):
     assert tuples(clustered) == [("a", 500, 0, 0.0), ("b", 500, 1, 0.0), ("c", 700, 0, 0.0)]
 
 
-@pytest.mark.parametrize(
-    "spare", [[3, 2, 2, -1, -2, -2, -1], [1, 2, 1, 1, -3, -1, -3], [2, 2, 3, -1, -4, -2], [5, 1], [-2]]
-)
-def test_moves_cost_no_more_than_the_best_of_all_assignments(spark, spare):
-    spots = np.random.default_rng(len(spare)).integers(-20, 20, (len(spare), 2)) + [-2400, -2050]
-    rows = [
-        (*spot, "UNDERSUPPLIED" if extra < 0 else "OVERSUPPLIED", 10, 10 + extra)
-        for spot, extra in zip(spots.tolist(), spare)
-    ]
-    schema = "i bigint, j bigint, zone_status string, total_demand_trips bigint, total_supply_trips bigint"
-    cells = grid.add_cell_id(frame(spark, schema, [*rows, (-2370, -2020, "BALANCED", 100, 109)])).drop("i", "j")
-    listed = {row.h3_cell: row for row in grid.add_centres(cells).filter("zone_status != 'BALANCED'").collect()}
-
-    def metres(start, end):
-        return great_circle_m(listed[start][-2:], listed[end][-2:])
-
-    offered = [cell for cell, row in listed.items() for _ in range(row.total_supply_trips - 10)]
-    needed = [cell for cell, row in listed.items() for _ in range(10 - row.total_supply_trips)]
-    fewer, more = sorted((offered, needed), key=len)
-    moves = fleet.rebalancing_moves(cells).collect()
-    for move in moves:
-        assert move.vehicles > 0 and move.distance_m == pytest.approx(metres(move.from_cell, move.to_cell))
-    assert sum(move.vehicles for move in moves) == len(fewer)
-    for cell in listed:
-        assert sum(move.vehicles for move in moves if move.from_cell == cell) <= offered.count(cell)
-        assert sum(move.vehicles for move in moves if move.to_cell == cell) <= needed.count(cell)
-    least = min(sum(map(metres, fewer, chosen)) for chosen in set(permutations(more, len(fewer))))
-    assert sum(move.vehicles * move.distance_m for move in moves) == pytest.approx(least)
-
-
 @pytest.mark.parametrize("block_vectors", [4, similarity.BLOCK_VECTORS])
 def test_the_most_similar_zones_equal_those_of_a_full_comparison(spark, block_vectors):
     vectors = np.random.default_rng(4).normal(size=(25, 3))
@@ -170,3 +140,42 @@ def test_similar_zones_predict_a_figure_that_the_embedding_never_saw(spark, data
     own = [destinations.get(row.location_id, 0) for row in rows]
     of_similar = [np.mean([destinations.get(zone, 0) for zone in row.similar_zones]) for row in rows]
     assert np.corrcoef(own, of_similar)[0, 1] > 0.7
+
+
+def test_each_month_of_the_backtest_scores_a_forecast_made_for_that_month_alone(spark, small_data_dir):
+    trips, rules = Inputs(spark, small_data_dir).enriched_trips, GapRules(min_demand=100)
+    scores = {
+        (row.test_from.month, row.side): row for row in forecast.forecast_backtest(trips, 3, rules=rules).collect()
+    }
+    assert sorted(scores) == [(month, side) for month in (10, 11, 12) for side in forecast.SIDES]
+    october = forecast.Periods(test_from=date(2023, 10, 1), test_until=date(2023, 11, 1))
+    rows = forecast.demand_forecast(trips, october, rules).toArrow().to_pandas()
+    for side in forecast.SIDES:
+        score, errors = scores[10, side], rows[f"forecast_{side}"] - rows[f"actual_{side}"]
+        assert (score.cell_hours, score.actual_trips) == (len(rows), rows[f"actual_{side}"].sum())
+        assert score.forecast_rmse == pytest.approx(np.sqrt((errors**2).mean()))
+
+
+def test_the_forecast_has_skill_in_every_month_of_the_backtest(spark, data_dir):
+    skills = [row.skill for row in models.forecast_backtest(spark, data_dir).collect()]
+    assert len(skills) == 12 and min(skills) > 0
+
+
+def test_confidence_intervals_agree_with_the_standard_error_of_a_ratio(spark, data_dir, ends):
+    rows = models.status_confidence(spark, data_dir).toArrow()
+    observed = ["h3_cell", "zone_status", "supply_demand_ratio"]
+    assert_same_rows(rows.select(observed), run_sql(data_dir, sql.statement("gap_cells")).select(observed))
+    days = ends.groupby(["h3_cell", ends["tpep_pickup_datetime"].dt.date])[["demand", "supply"]].sum()
+    for row in rows.to_pylist():
+        own = days.loc[row["h3_cell"]]
+        error = np.linalg.norm(own["supply"] - row["supply_demand_ratio"] * own["demand"]) / own["demand"].sum()
+        assert row["ratio_low"] < row["supply_demand_ratio"] < row["ratio_high"]
+        assert row["ratio_high"] - row["ratio_low"] == pytest.approx(2 * 1.96 * error, rel=0.25)
+
+
+def test_a_status_that_rests_on_one_day_is_unsure(spark):
+    steady = [trip(zone, zone, MONDAY + timedelta(day)) for day in range(20) for zone in (1, 2)]
+    trips = enriched(spark, steady + [trip(1, 3)] * 20)
+    agreement = dict(tuples(confidence.status_confidence(trips, GapRules(min_demand=1)), "h3_cell", "status_agreement"))
+    # A resample lacks any given day with the chance 1/e.
+    assert agreement == {CELL_A: pytest.approx(1 - 1 / np.e, abs=0.1), CELL_B: 1.0}

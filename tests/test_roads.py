@@ -130,5 +130,6 @@ def test_hubs_pair_with_centres_in_reach_and_measure_to_the_border(spark, hexago
     "name", ["road_length_density", "streets_clipped_to_zones", "hub_catchment", "road_components"]
 )
 def test_results_are_the_same_when_no_side_is_small_enough_to_broadcast(spark, small_data_dir, monkeypatch, name):
-    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_FILE_BYTES", 0)
     assert_same_rows(all_queries()[name](spark, small_data_dir), run_sql(small_data_dir, sql.statement(name)))

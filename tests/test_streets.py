@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.builders import frame, street_row, tuples, wkb
-from tests.compare import run_sql
+from tests.compare import assert_same_rows, run_sql
 from tripgap.functions.wkb import decode_line, encode_line
 from tripgap.jobs import streets as jobs
 from tripgap.operators import streets
@@ -40,10 +40,33 @@ def test_anything_but_one_whole_finite_line_is_unreadable(spark):
     damaged += [wkb(LINE, kind=1002), b"\x02" + wkb(LINE, ">")[1:], wkb(LINE)[:5] + b"\x02\0\0\xf0" + wkb(LINE)[9:]]
     damaged += [wkb([(0, 0), (math.nan, 1)]), wkb([(0, -math.inf), (1, 1)], ">")]
     rows = [street_row(number, number, content) for number, content in enumerate([*damaged, wkb(LINE, ">")])]
-    assert tuples(streets.readable_lines(frame(spark, "street_lines", rows).coalesce(1)), "points") == [(LINE,)]
+    lines = frame(spark, "street_lines", rows).coalesce(1)
+    assert tuples(streets.decode_lines(lines), "points") == [(LINE,)] + [(None,)] * len(damaged)
+    assert tuples(streets.loaded_streets(lines), "points") == [(LINE,)]
     assert streets.readable_lines(frame(spark, "street_lines", rows[:-1])).isEmpty()
 
 
+def test_every_row_that_is_not_loaded_is_quarantined_with_its_reason(spark, tmp_path):
+    # Made-up damage, one kind per row.
+    reasons = {
+        "superseded": wkb(OTHER_LINE),
+        "missing": None,
+        "cut_short": wkb(LINE, ">")[:-1],
+        "surplus_bytes": wkb(LINE) + b"\0",
+        "not_a_line": wkb(LINE, kind=1),
+        "too_few_points": wkb(LINE[:1]),
+        "not_finite": wkb([*LINE * 1_000, (0, math.inf)]),
+    }
+    lines = frame(spark, "street_lines", [street_row(n, 1, line) for n, line in enumerate([LINE, *reasons.values()])])
+    stored = jobs.quarantine_lines(StoredTable(spark, str(tmp_path)), lines)
+    assert dict(tuples(stored, "reason", "geom_wkb")) == reasons
+
+
+def test_loaded_and_quarantined_rows_make_up_all_delivered_rows(spark, data_dir):
+    left_out = f"SELECT row_pos FROM street_lines EXCEPT SELECT row_pos FROM ({sql.statement('loaded_streets')})"
+    assert_same_rows(queries.street_line_quarantine(spark, data_dir).select("row_pos"), run_sql(data_dir, left_out))
+
+
 def test_ways_become_whole_lines_or_are_skipped(spark):
     places = {
         1: LINE[0],

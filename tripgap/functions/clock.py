@@ -8,7 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HOURS_PER_WEEK = 168
+MINUTES_PER_DAY = 1_440
 SECONDS_PER_DAY = 86_400
+SECONDS_PER_HOUR = 3_600
 
 _ORIGIN = "TIMESTAMP_NTZ'0001-01-01 00:00:00'"
 
@@ -23,9 +25,14 @@ def seconds_between(start: Column, end: Column) -> Column:
     return second_number(end) - second_number(start)
 
 
+def minute_number(time: Column) -> Column:
+    """Numbers the clock minutes consecutively, from a midnight."""
+    return F.call_function("div", second_number(time), F.lit(60))
+
+
 def hour_number(time: Column) -> Column:
     """Numbers the clock hours consecutively; ``hour_start`` is the inverse."""
-    return F.call_function("div", second_number(time), F.lit(3_600))
+    return F.call_function("div", second_number(time), F.lit(SECONDS_PER_HOUR))
 
 
 def hour_start(number: Column) -> Column:

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripgap.functions.numbers import clamp
+from tripgap.functions.numbers import array_sum, clamp
 from tripgap.settings import Box
 
 EARTH_RADIUS_M = 6_371_008.8
@@ -83,12 +83,6 @@ def bounds(points: Column) -> dict[str, Column]:
     }
 
 
-def bounds_overlap(points: Column, box: Box) -> Column:
-    """Whether the bounding box of ``points`` overlaps or touches ``box``."""
-    west, south, east, north = bounds(points).values()
-    return (west <= box.east) & (east >= box.west) & (south <= box.north) & (north >= box.south)
-
-
 def vertices(outline: Column) -> Column:
     """The points of all rings of an outline."""
     return F.flatten(F.flatten(outline))
@@ -106,11 +100,6 @@ def point_pairs(line: Column) -> Column:
     return zipped.cast("array<struct<start:struct<lng:double,lat:double>,end:struct<lng:double,lat:double>>>")
 
 
-def array_sum(values: Column) -> Column:
-    """The sum of an array of doubles."""
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
-
-
 def signed_area(ring: Column) -> Column:
     """A ring's plane area in square degrees, positive if it runs anticlockwise. It need not be closed."""
     apex = F.get(ring, 0)

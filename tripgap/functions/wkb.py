@@ -1,6 +1,7 @@
 """WKB LineStrings to and from point arrays.
 
-Spark has no function that reads bytes as doubles, so these are Arrow functions that convert a batch at a time.
+Whether bytes are a sound line is a plain column expression. But Spark has no function that reads bytes as doubles,
+so the conversions are Arrow functions that handle a batch at a time.
 """
 
 import numpy as np
@@ -15,6 +16,33 @@ _LINE_STRING = 2
 _LITTLE_ENDIAN = 1
 _HEADER = np.dtype([("order", "u1"), ("kind", "<u4"), ("count", "<u4")])
 
+# In hex digits: how a two-dimensional LineString begins, and a double whose exponent is all ones (NaN or infinite).
+_LITTLE_ENDIAN_START, _LITTLE_ENDIAN_NOT_FINITE = "0102000000", ".{12}F.[7F]F"
+_BIG_ENDIAN_START, _BIG_ENDIAN_NOT_FINITE = "0000000002", "[7F]FF"
+
+
+def line_defect(wkb: Column) -> Column:
+    """Why the bytes are not exactly one two-dimensional LineString of two or more finite points; null if they are."""
+    size, start = F.length(wkb), F.hex(F.substring(wkb, 1, 5))
+    little_endian = start == _LITTLE_ENDIAN_START
+    backwards = F.concat(*[F.substring(wkb, position, 1) for position in (9, 8, 7, 6)])
+    count = F.conv(F.hex(F.when(little_endian, backwards).otherwise(F.substring(wkb, 6, 4))), 16, 10).cast("long")
+    announced = count * _POINT_BYTES + _HEADER_BYTES
+
+    def has_double(pattern: str) -> Column:
+        return F.hex(wkb).rlike(rf"\A.{{{2 * _HEADER_BYTES}}}(?:.{{16}})*?{pattern}")
+
+    return (
+        F.when(wkb.isNull(), "missing")
+        .when(size < _HEADER_BYTES, "cut_short")
+        .when(~start.isin(_LITTLE_ENDIAN_START, _BIG_ENDIAN_START), "not_a_line")
+        .when(size < announced, "cut_short")
+        .when(size > announced, "surplus_bytes")
+        .when(size < _HEADER_BYTES + 2 * _POINT_BYTES, "too_few_points")
+        .when(little_endian & has_double(_LITTLE_ENDIAN_NOT_FINITE), "not_finite")
+        .when(~little_endian & has_double(_BIG_ENDIAN_NOT_FINITE), "not_finite")
+    )
+
 
 def _joined_bytes(values: pa.Array) -> np.ndarray:
     """The contents of a binary array without nulls, end to end."""
@@ -23,25 +51,15 @@ def _joined_bytes(values: pa.Array) -> np.ndarray:
 
 
 def _decode(wkb: pa.Array) -> pa.Array:
-    sizes = pc.binary_length(wkb).fill_null(0).to_numpy()
-    padded = pc.if_else(sizes >= _HEADER_BYTES, wkb, pa.scalar(bytes(_HEADER_BYTES), wkb.type))
-    header = _joined_bytes(pc.binary_slice(padded, 0, _HEADER_BYTES)).view(_HEADER)
-    swapped = header["order"] != _LITTLE_ENDIAN
-    header = np.where(swapped, header.byteswap(), header)
-    counts = header["count"].astype(np.int64)
-    complete = (header["order"] <= _LITTLE_ENDIAN) & (header["kind"] == _LINE_STRING) & (counts >= 2)
-    complete &= sizes == _HEADER_BYTES + _POINT_BYTES * counts
-    counts *= complete
-
-    bodies = pc.binary_replace_slice(wkb.filter(complete), 0, _HEADER_BYTES, b"")
-    places = _joined_bytes(bodies).view("<f8").reshape(-1, 2)
-    places = np.where(np.repeat(swapped, counts)[:, None], places.byteswap(), places)
-    owners = np.repeat(np.arange(len(wkb)), counts)
-    complete[owners[~np.isfinite(places).all(axis=1)]] = False
-
+    """Every value is either null or a sound line."""
+    lines = wkb.drop_null()
+    counts = (pc.binary_length(wkb).fill_null(_HEADER_BYTES).to_numpy() - _HEADER_BYTES) // _POINT_BYTES
+    big_endian = _joined_bytes(pc.binary_slice(lines, 0, 1)) != _LITTLE_ENDIAN
+    places = _joined_bytes(pc.binary_replace_slice(lines, 0, _HEADER_BYTES, b"")).view("<f8").reshape(-1, 2)
+    places = np.where(np.repeat(big_endian, counts[counts > 0])[:, None], places.byteswap(), places)
     points = pa.StructArray.from_arrays([places[:, 0], places[:, 1]], names=["lng", "lat"])
     offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, points, mask=pa.array(~complete))
+    return pa.ListArray.from_arrays(offsets, points, mask=wkb.is_null())
 
 
 def _encode(lines: pa.Array) -> pa.Array:
@@ -60,11 +78,8 @@ def _encode(lines: pa.Array) -> pa.Array:
 
 
 def decode_line(wkb: Column) -> Column:
-    """The points of a two-dimensional LineString in either byte order.
-
-    Null unless the bytes are exactly one such line, of two or more finite points.
-    """
-    return F.arrow_udf(_decode, "array<struct<lng:double,lat:double>>")(wkb)
+    """The points of a LineString in either byte order; null if it has a ``line_defect``."""
+    return F.arrow_udf(_decode, "array<struct<lng:double,lat:double>>")(F.when(line_defect(wkb).isNull(), wkb))
 
 
 def encode_line(line: Column) -> Column:

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tripgap.operators import trips as trip_ops
 from tripgap.operators.quality import row_funnel
 from tripgap.operators.trips import DROPOFF_CELL, PICKUP_CELL
+from tripgap.runtime import run_together
 from tripgap.settings import CleaningRules
 from tripgap.sources.lookup_csv import read_lookup_csv
-from tripgap.sources.stored import StoredTable
+from tripgap.sources.stored import WHOLE, StoredTable
 from tripgap.sources.trip_files import read_trip_files
 
 log = logging.getLogger(__name__)
@@ -18,13 +19,17 @@ log = logging.getLogger(__name__)
 BY_DAY = ("pickup_day",)
 
 
-def laid_out_by_day(enriched: DataFrame) -> DataFrame:
-    """Arrange trips for a table partitioned ``BY_DAY`` whose row groups can be skipped by cell.
+def gathered_by_day(enriched: DataFrame) -> DataFrame:
+    """Bring each day's trips together, so that a table partitioned ``BY_DAY`` gets few, large files. Also for streams.
 
     A rebalance, unlike a repartition, splits a day that is too large for one task and merges small ones.
     """
-    days = trip_ops.with_pickup_day(enriched).hint("rebalance", *BY_DAY)
-    return days.sortWithinPartitions(*BY_DAY, PICKUP_CELL, DROPOFF_CELL)
+    return trip_ops.with_pickup_day(enriched).hint("rebalance", *BY_DAY)
+
+
+def laid_out_by_day(enriched: DataFrame) -> DataFrame:
+    """``gathered_by_day`` and sorted by both cells, so that readers can skip row groups by cell."""
+    return gathered_by_day(enriched).sortWithinPartitions(*BY_DAY, PICKUP_CELL, DROPOFF_CELL)
 
 
 def count_losses(trips: DataFrame, lookup: DataFrame, rules: CleaningRules) -> dict:
@@ -46,10 +51,14 @@ def enrich_trip_files(
 
     The returned table's ``note`` holds the row counts of each step.
     """
-    trips, lookup = read_trip_files(spark, inputs), read_lookup_csv(spark, lookup_csv)
-    table = StoredTable(spark, output)
-    enriched = trip_ops.enrich_trips(trips, lookup, rules)
-    table.replace(laid_out_by_day(enriched), BY_DAY, note=count_losses(trips, lookup, rules))
+    trips, lookup = run_together(
+        spark, lambda: read_trip_files(spark, inputs), lambda: read_lookup_csv(spark, lookup_csv)
+    )
+    table, enriched = StoredTable(spark, output), laid_out_by_day(trip_ops.enrich_trips(trips, lookup, rules))
+    load, counts = run_together(
+        spark, lambda: table.write_load(enriched, BY_DAY), lambda: count_losses(trips, lookup, rules)
+    )
+    table.commit({WHOLE: [load]}, enriched.schema, note=counts)
     return table
 
 

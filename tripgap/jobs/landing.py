@@ -1,12 +1,13 @@
 """Landing raw trips, one folder per month, so that a rerun or a backfill replaces only its own months."""
 
-from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripgap.operators.downloads import month_verdicts
+from tripgap.runtime import run_together
 from tripgap.settings import MIN_TRIP_FILE_BYTES
 from tripgap.sources import files
 from tripgap.sources.stored import StoredTable
@@ -48,11 +49,9 @@ def land_months(
     period = _in_period(first, last)
     verdicts = month_verdicts(log.filter(period), min_bytes)
     sound = [row["file_month"] for row in verdicts.filter("landed_download_id IS NOT NULL").collect()]
-    written = defaultdict(list)
-    for trips in layouts if sound else ():
-        for month, folder in write_months(landing, trips.filter(F.col("file_month").isin(sound))).items():
-            written[month].append(folder)
-    landing.commit(landing.parts | {month: written[month] for month in sound})
+    accepted = [trips.filter(F.col("file_month").isin(sound)) for trips in layouts if sound]
+    written = run_together(landing.spark, *[partial(write_months, landing, trips) for trips in accepted])
+    landing.commit(landing.parts | {month: [each[month] for each in written if month in each] for month in sound})
 
     read_back = landing.spark.read.schema("file_month string").parquet(*landing.folders())
     months = read_back.withColumn("landed", F.lit(True))

@@ -4,13 +4,15 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from tripgap.jobs import enrichment, serving, warehouse as models
+from tripgap.jobs import enrichment, serving
+from tripgap.jobs import warehouse as models
 from tripgap.jobs.streets import store_extract
 from tripgap.jobs.zones import store_lookup
-from tripgap.operators.roads import road_counts
+from tripgap.operators.roads import add_road_counts, road_counts
 from tripgap.operators.streets import extract_streets
 from tripgap.operators.trips import enrich_trips
 from tripgap.operators.zones import zone_cell_lookup
+from tripgap.runtime import run_together
 from tripgap.settings import CleaningRules, GapRules
 from tripgap.sources.catalog import Warehouse
 from tripgap.sources.geoparquet import read_geoparquet
@@ -20,10 +22,6 @@ from tripgap.sources.trip_files import read_trip_files
 log = logging.getLogger(__name__)
 
 
-class DataTestFailure(RuntimeError):
-    """A model broke a data test, so nothing was published."""
-
-
 class FullRefresh:
     """One run of all stages on the input tables in ``data_dir``.
 
@@ -44,11 +42,18 @@ class FullRefresh:
         self.note = {"run_id": run_id}
 
     def run(self) -> DataFrame:
-        """Run the unfinished stages in dependency order and return the served cells."""
-        self.build_lookup()
-        self.extract_streets()
-        self.enrich_trips()
-        self.build_marts()
+        """Run the unfinished stages in dependency order and return the served cells.
+
+        Streets and trips meet only in the last stage, so until then they are worked on side by side. If a data test
+        fails, ``DataTestFailure`` is raised and the serving table stays as it was.
+        """
+
+        def from_trips() -> None:
+            self.build_lookup()
+            self.enrich_trips()
+            self.build_marts()
+
+        run_together(self.spark, from_trips, self.extract_streets)
         self.publish()
         return serving.read_serving_table(self.warehouse)
 
@@ -73,16 +78,15 @@ class FullRefresh:
 
     def build_marts(self) -> None:
         if self._is_pending("tested_marts"):
-            failed = [each.model for each in models.build_models(self.warehouse, self.rules) if each.tests_failed]
-            if failed:
-                raise DataTestFailure(f"Data tests failed on {', '.join(failed)}.")
+            models.require_passed(models.build_models(self.warehouse, self.rules))
             self.warehouse.stored("tested_marts").commit({}, note=self.note)
 
     def publish(self) -> None:
         if self._is_pending(serving.SERVING_TABLE):
-            revenue = self.warehouse.stored("revenue_loss").read()
+            revenue = self.warehouse.stored(models.REVENUE_LOSS).read()
             streets = read_geoparquet(self.spark, self.warehouse.stored("streets").folder)
-            serving.publish_serving_table(self.warehouse, revenue, road_counts(revenue, streets), self.note)
+            cells = add_road_counts(revenue, road_counts(revenue, streets))
+            serving.publish_serving_table(self.warehouse, cells, self.note)
         else:
             self.warehouse.register(serving.SERVING_TABLE)
 

@@ -25,11 +25,9 @@ def update_road_counts(revenue: StoredTable, streets: DataFrame) -> DataFrame:
     return updated
 
 
-def publish_serving_table(
-    warehouse: Warehouse, revenue: DataFrame, road_counts: DataFrame, note: dict | None = None
-) -> None:
-    """Replace the named serving table with the revenue mart, its road counts and its hexagon outlines."""
-    warehouse.publish(SERVING_TABLE, dashboard.serving_cells(roads.add_road_counts(revenue, road_counts)), note=note)
+def publish_serving_table(warehouse: Warehouse, cells: DataFrame, note: dict | None = None) -> None:
+    """Replace the named serving table with priced ``cells`` that have road counts, adding their hexagon outlines."""
+    warehouse.publish(SERVING_TABLE, dashboard.serving_cells(cells), note=note)
 
 
 def read_serving_table(warehouse: Warehouse) -> DataFrame:

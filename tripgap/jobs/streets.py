@@ -37,6 +37,12 @@ def load_streets(table: StoredTable, lines: DataFrame, recreate: bool = True) ->
     return loaded
 
 
+def quarantine_lines(table: StoredTable, lines: DataFrame) -> DataFrame:
+    """Store every delivered row that ``load_streets`` leaves out, whole and with its reason, and read them back."""
+    table.replace(street_ops.rejected_lines(lines))
+    return table.read()
+
+
 def merge_extract(table: StoredTable, lines: DataFrame) -> None:
     """Upsert delivered lines into the street table, the newest version winning. It changes whole or not at all."""
     table.replace(street_ops.merge_versions(table.read() if table.exists else None, lines))

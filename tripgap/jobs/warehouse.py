@@ -8,8 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tripgap.operators import gap
-from tripgap.operators.data_tests import MODEL_TESTS, run_tests
+from tripgap.operators.data_tests import MODEL_TESTS, failing_rows, run_tests
 from tripgap.operators.trips import HAS_BOTH_CELLS, STAGED_COLUMNS
+from tripgap.runtime import run_together
 from tripgap.settings import GapRules
 from tripgap.sources.catalog import Warehouse
 from tripgap.sources.lookup_csv import read_lookup_csv
@@ -19,6 +20,11 @@ log = logging.getLogger(__name__)
 ENRICHED_TRIPS = "enriched_trips"
 ZONE_LOOKUP = "zone_lookup"
 STAGED_TRIPS = "staged_trips"
+REVENUE_LOSS = "revenue_loss"
+
+
+class DataTestFailure(RuntimeError):
+    """A model broke a data test, so what depends on it was not rebuilt."""
 
 
 class Outcome(NamedTuple):
@@ -34,16 +40,28 @@ class Outcome(NamedTuple):
         return self.built and not self.tests_failed
 
 
-def _table_models(rules: GapRules) -> list[tuple[str, Callable[..., DataFrame], list[str]]]:
-    """Each table's name, the operator that makes it and that operator's inputs, in dependency order."""
+class Model(NamedTuple):
+    """A table, the operator that makes it, and the names of that operator's inputs."""
+
+    name: str
+    operator: Callable[..., DataFrame]
+    inputs: list[str]
+
+
+def _layers(rules: GapRules) -> list[list[Model]]:
+    """The tables in dependency order. Those of one layer need only earlier layers."""
     return [
-        ("demand_buckets", gap.demand_buckets, [STAGED_TRIPS]),
-        ("supply_buckets", gap.supply_buckets, [STAGED_TRIPS]),
-        ("gap_buckets", gap.join_buckets, ["demand_buckets", "supply_buckets"]),
-        ("gap_cells", partial(gap.gap_cells, rules=rules), ["gap_buckets"]),
-        ("named_cells", gap.named_cells, ["gap_cells", ZONE_LOOKUP]),
-        ("revenue_loss", partial(gap.revenue_loss, rules=rules), ["named_cells"]),
-        ("temporal_patterns", gap.temporal_patterns, ["gap_buckets"]),
+        [
+            Model("demand_buckets", gap.demand_buckets, [STAGED_TRIPS]),
+            Model("supply_buckets", gap.supply_buckets, [STAGED_TRIPS]),
+        ],
+        [Model("gap_buckets", gap.join_buckets, ["demand_buckets", "supply_buckets"])],
+        [
+            Model("gap_cells", partial(gap.gap_cells, rules=rules), ["gap_buckets"]),
+            Model("temporal_patterns", gap.temporal_patterns, ["gap_buckets"]),
+        ],
+        [Model("named_cells", gap.named_cells, ["gap_cells", ZONE_LOOKUP])],
+        [Model(REVENUE_LOSS, partial(gap.revenue_loss, rules=rules), ["named_cells"])],
     ]
 
 
@@ -53,28 +71,40 @@ def load_lookup(warehouse: Warehouse, lookup_csv: str) -> DataFrame:
 
 
 def _tested(warehouse: Warehouse, model: str) -> Outcome:
+    """Run a model's tests. The rows that break any are published as ``<model>_failures``, to be looked into."""
     tests = MODEL_TESTS.get(model, ())
     failures = run_tests(model, warehouse.table(model), tests).filter("NOT passed").collect() if tests else []
     for failure in failures:
         log.error("%(failing_rows)d rows of %(model)s break %(test_name)s on %(column_name)s", failure.asDict())
+    if failures:
+        warehouse.publish(f"{model}_failures", failing_rows(warehouse.table(model), *tests))
     return Outcome(model, True, len(tests), len(failures))
 
 
+def _build(warehouse: Warehouse, model: Model, earlier: list[Outcome]) -> Outcome:
+    if not all(outcome.sound for outcome in earlier if outcome.model in model.inputs):
+        log.warning("%s is skipped because of a failed test upstream", model.name)
+        return Outcome(model.name, built=False)
+    warehouse.publish(model.name, model.operator(*map(warehouse.table, model.inputs)))
+    return _tested(warehouse, model.name)
+
+
 def build_models(warehouse: Warehouse, rules: GapRules = GapRules()) -> list[Outcome]:
     """Register the staging view and rebuild the seven tables. A failed test stops every model that depends on it."""
     source = warehouse.full_name(ENRICHED_TRIPS)
     warehouse.register_view(STAGED_TRIPS, f"SELECT {', '.join(STAGED_COLUMNS)} FROM {source} WHERE {HAS_BOTH_CELLS}")
     outcomes = [_tested(warehouse, STAGED_TRIPS)]
-    for model, operator, inputs in _table_models(rules):
-        if all(outcome.sound for outcome in outcomes if outcome.model in inputs):
-            warehouse.publish(model, operator(*map(warehouse.table, inputs)))
-            outcomes.append(_tested(warehouse, model))
-        else:
-            log.warning("%s is skipped because of a failed test upstream", model)
-            outcomes.append(Outcome(model, built=False))
+    for layer in _layers(rules):
+        outcomes += run_together(warehouse.spark, *[partial(_build, warehouse, model, outcomes) for model in layer])
     return outcomes
 
 
+def require_passed(outcomes: list[Outcome]) -> None:
+    """Raise ``DataTestFailure`` if any model broke a test."""
+    if failed := [outcome.model for outcome in outcomes if outcome.tests_failed]:
+        raise DataTestFailure(f"Data tests failed on {', '.join(failed)}; the rows are in <model>_failures.")
+
+
 def build_report(warehouse: Warehouse, outcomes: list[Outcome]) -> DataFrame:
     """One row per model with its stored ``row_count``, null if it was skipped, and its test results."""
 

@@ -66,9 +66,10 @@ MODEL_TESTS: dict[str, tuple[DataTest, ...]] = {
 }
 
 
-def failing_rows(rows: DataFrame, test: DataTest) -> DataFrame:
-    """The rows that break a test, for finding out why it failed."""
-    return rows.filter(test.broken())
+def failing_rows(rows: DataFrame, *tests: DataTest) -> DataFrame:
+    """The rows that break any of the tests, whole, with those that they break listed in ``failed_tests``."""
+    failed = F.concat_ws(",", *[F.when(test.broken(), f"{test.column} {test.name}") for test in tests])
+    return rows.withColumn("failed_tests", failed).filter("failed_tests != ''")
 
 
 def run_tests(model: str, rows: DataFrame, tests: Sequence[DataTest]) -> DataFrame:

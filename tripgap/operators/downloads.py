@@ -34,24 +34,31 @@ def _beside_baseline(log: DataFrame) -> DataFrame:
     return log.withColumn("baseline", log.filter("footer_columns IS NOT NULL").agg(earliest).scalar())
 
 
-def _last_entry_named(columns: str) -> Column:
-    return F.expr(f"try_element_at(filter({columns}, entry -> entry.col_name = col_name), -1)")
-
-
 def drift_by_name(log: DataFrame) -> DataFrame:
     """The columns of each download that changed type, went missing or were added, by their exact names."""
     differing = _beside_baseline(log).filter("footer_columns != baseline")
-    names = differing.selectExpr("*", "explode(array_union(baseline.col_name, footer_columns.col_name)) AS col_name")
-    entries = names.withColumns({"before": _last_entry_named("baseline"), "now": _last_entry_named("footer_columns")})
-    drift = F.when(F.isnull("before"), "ADDED").when(F.isnull("now"), "MISSING").otherwise("TYPE_CHANGED")
-    return entries.filter("before IS DISTINCT FROM now").select(
+    # The lists are reversed so that a search finds the last entry of a repeated name.
+    lists = differing.selectExpr(
+        "download_id",
+        "file_month",
+        "reverse(baseline.col_name) AS baseline_names",
+        "reverse(baseline.col_type) AS baseline_types",
+        "reverse(footer_columns.col_name) AS file_names",
+        "reverse(footer_columns.col_type) AS file_types",
+    )
+    in_baseline, in_file = (F.array_position(f"{side}_names", F.col("col_name")) for side in ("baseline", "file"))
+    baseline_type = F.get("baseline_types", in_baseline.cast("int") - 1)
+    file_type = F.get("file_types", in_file.cast("int") - 1)
+    drift = F.when(in_baseline == 0, "ADDED").when(in_file == 0, "MISSING")
+    compared = lists.withColumn("col_name", F.explode(F.array_union("baseline_names", "file_names"))).select(
         "download_id",
         "file_month",
         "col_name",
-        drift.alias("drift"),
-        F.col("before.col_type").alias("baseline_type"),
-        F.col("now.col_type").alias("file_type"),
+        drift.when(~baseline_type.eqNullSafe(file_type), "TYPE_CHANGED").alias("drift"),
+        baseline_type.alias("baseline_type"),
+        file_type.alias("file_type"),
     )
+    return compared.filter("drift IS NOT NULL")
 
 
 def drift_by_position(log: DataFrame) -> DataFrame:

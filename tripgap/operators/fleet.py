@@ -1,15 +1,18 @@
-"""Where the fleet drifts to by itself, and how to move it back."""
+"""How the fleet is used: where it drifts to, how many vehicles are busy, and what keeps others from serving.
+
+Trips are counted before anything is sorted, and every window covers one hour, one day or one route of those counts.
+"""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripgap.functions.geometry import EARTH_RADIUS_M, unit_vector
-from tripgap.operators import graphs, grid
-from tripgap.operators.gap import all_cells
-from tripgap.runtime import cut_lineage
-from tripgap.settings import BALANCED
+from tripgap.functions import clock
+from tripgap.functions.clock import MINUTES_PER_DAY, SECONDS_PER_HOUR
+from tripgap.operators import graphs
+from tripgap.operators.gap import all_cells, count_by_cell
+from tripgap.operators.timing import at_own_time
+from tripgap.operators.trips import DROPOFF_CELL, PICKUP_CELL, PICKUP_TIME, ROUTE, duration_s
+from tripgap.runtime import compute_once, cut_lineage
 
 # The chance that a vehicle's next move is a trip from where it stands, rather than a drive to wherever demand is.
 FOLLOW_CHANCE = 0.85
@@ -31,68 +34,83 @@ def steady_state(flows: DataFrame, follow: float = FOLLOW_CHANCE, block_edges: i
     )
 
 
-def _metres(place: np.ndarray, places: np.ndarray) -> np.ndarray:
-    return 2 * EARTH_RADIUS_M * np.arcsin(np.linalg.norm(places - place, axis=-1) / 2)
+def vehicles_in_service(clean: DataFrame) -> DataFrame:
+    """Per clock hour: the trips under way in it, and the most and the mean number of them at one time.
+
+    A trip occupies its vehicle from its first whole second up to, not including, its last. Trips are cut at the
+    hours, so each hour's running count starts from zero and has at most 3,601 steps.
+    """
+    hour = SECONDS_PER_HOUR
+    spans = compute_once(clean, **dict(zip(("start", "stop"), at_own_time(clock.second_number)))).filter("start < stop")
+    pieces = spans.selectExpr("start", "stop", f"explode(sequence(start div {hour}, (stop - 1) div {hour})) AS hour")
+    begins, ends = f"greatest(start - hour * {hour}, 0)", f"least(stop - hour * {hour}, {hour})"
+    steps = pieces.selectExpr("hour", f"stack(2, {begins}, 1, {ends}, -1) AS (second, step)")
+    changes = steps.groupBy("hour", "second").agg(F.expr("sum(step) AS change"), F.expr("count_if(step > 0) AS begun"))
+    counted = changes.withColumn("occupied", F.sum("change").over(Window.partitionBy("hour").orderBy("second")))
+    hours = counted.groupBy("hour").agg(
+        clock.hour_start(F.col("hour")).alias("hour_start"),
+        F.sum("begun").alias("trips_under_way"),
+        F.max("occupied").alias("peak_vehicles"),
+        F.expr(f"-sum(change * second) / {hour} AS mean_vehicles"),
+    )
+    return hours.drop("hour")
+
+
+def local_pickup_cover(trips: DataFrame) -> DataFrame:
+    """Per cell, how many pickups a vehicle that was freed there earlier in the day could have taken.
+
+    Each day starts without vehicles, and one that is freed waits until midnight; events of the same minute count as
+    simultaneous. The other pickups need ``empty_arrivals``, as many as the day's deepest running deficit, and what
+    is left at midnight are ``empty_departures``. So a cell can balance over the day and still cause empty driving.
+    """
+    minutes = count_by_cell(trips, minute=at_own_time(clock.minute_number))
+    dated = minutes.selectExpr("*", f"minute div {MINUTES_PER_DAY} AS day")
+    deficit = F.expr("sum(demand_trips - supply_trips)").over(Window.partitionBy("day", "h3_cell").orderBy("minute"))
+    sums = [F.sum(name).alias(name) for name in ("demand_trips", "supply_trips")]
+    days = dated.withColumn("deficit", deficit).groupBy("day", "h3_cell").agg(*sums, F.max("deficit").alias("deepest"))
+    cells = days.groupBy("h3_cell").agg(*sums, F.expr("sum(greatest(deepest, 0)) AS empty_arrivals"))
+    return cells.selectExpr(
+        "*",
+        "supply_trips + empty_arrivals - demand_trips AS empty_departures",
+        "try_divide(demand_trips - empty_arrivals, demand_trips) AS local_share",
+    )
 
 
-def _cheapest_shipments(origins: np.ndarray, loads: np.ndarray, ends: np.ndarray, room: np.ndarray) -> list[dict]:
-    """Ship all ``loads`` into ``room`` at least total distance; returns, per end, the amount from each origin.
+def congestion_delay(trips: DataFrame, min_trips: int = 10) -> DataFrame:
+    """Per pickup cell and hour of the day: the mean speed, and the vehicle hours that slow traffic takes from supply.
 
-    Successive shortest paths: each load takes the cheapest chain of swaps that finishes at an end with room left.
-    Prices on the full ends keep every step of that search non-negative, so it can be Dijkstra's.
+    Each route is held against its own quickest hour with at least ``min_trips``, so long and short routes compare
+    fairly. ``judged_trips`` are those on a route that has such an hour.
     """
-    received = [{} for _ in ends]
-    price, room = np.zeros(len(ends)), room.copy()
-    for origin, load in enumerate(loads):
-        while load:
-            cost = _metres(origins[origin], ends) + price
-            sender, freed = np.full(len(ends), origin), np.full(len(ends), -1)
-            unsettled = np.ones(len(ends), bool)
-            while not room[end := int(np.where(unsettled, cost, np.inf).argmin())]:
-                unsettled[end] = False
-                for other in received[end]:
-                    instead = _metres(origins[other], ends) + price
-                    instead += cost[end] - instead[end]
-                    better = unsettled & (instead < cost)
-                    cost[better], sender[better], freed[better] = instead[better], other, end
-            price += np.where(unsettled, 0.0, cost[end] - cost)
-            chain = [end]
-            while freed[chain[-1]] >= 0:
-                chain.append(freed[chain[-1]])
-            amount = min(load, room[end], *(received[freed[step]][sender[step]] for step in chain[:-1]))
-            for step in chain:
-                received[step][sender[step]] = received[step].get(sender[step], 0) + amount
-            for step in chain[:-1]:
-                if left := received[freed[step]].pop(sender[step]) - amount:
-                    received[freed[step]][sender[step]] = left
-            load, room[end] = load - amount, room[end] - amount
-    return received
-
-
-def _plan_moves(cells: pd.DataFrame) -> pd.DataFrame:
-    cells = cells.sort_values("h3_cell")
-    offers, needs = cells[cells["spare"] > 0], cells[cells["spare"] < 0]
-    # The side with the smaller total is served in full.
-    origins, ends = (offers, needs) if cells["spare"].sum() <= 0 else (needs, offers)
-    here, there = (side[["x", "y", "z"]].to_numpy() for side in (origins, ends))
-    received = _cheapest_shipments(here, origins["spare"].abs().to_numpy(), there, ends["spare"].abs().to_numpy())
-    moves = [
-        (origins["h3_cell"].iat[origin], ends["h3_cell"].iat[end], amount, _metres(here[origin], there[end]))
-        for end, amounts in enumerate(received)
-        for origin, amount in amounts.items()
-    ]
-    pair = ["from_cell", "to_cell"] if origins is offers else ["to_cell", "from_cell"]
-    return pd.DataFrame(moves, columns=[*pair, "vehicles", "distance_m"])
-
-
-def rebalancing_moves(classified: DataFrame) -> DataFrame:
-    """Moves from oversupplied to undersupplied cells that cover as much need as they can with the least driving.
-
-    Spark reduces the trips to one number per cell. The transport problem on those numbers couples all cells and is
-    solved exactly in one task, whose memory grows with the number of cells and not with their pairs or the trips.
+    route_hours = trips.groupBy(*ROUTE, F.col(PICKUP_CELL).alias("h3_cell"), "hour_of_day").agg(
+        F.count("*").alias("trips"), F.sum("trip_distance").alias("miles"), F.sum(duration_s()).alias("seconds")
+    )
+    pace = F.try_divide("seconds", "miles")
+    free_pace = F.min(F.when(F.col("trips") >= min_trips, pace)).over(Window.partitionBy(*ROUTE))
+    delay_s = F.greatest(pace - F.col("free_pace"), F.lit(0.0)) * F.col("miles")
+    cell_hours = route_hours.withColumn("free_pace", free_pace).groupBy("h3_cell", "hour_of_day")
+    return cell_hours.agg(
+        F.sum("trips").alias("trip_count"),
+        F.try_divide(F.sum("miles") * SECONDS_PER_HOUR, F.sum("seconds")).alias("mean_mph"),
+        F.expr("sum(nvl2(free_pace, trips, 0)) AS judged_trips"),
+        (F.sum(delay_s) / SECONDS_PER_HOUR).alias("delay_hours"),
+    )
+
+
+def poolable_trips(trips: DataFrame, slot_minutes: int = 10) -> DataFrame:
+    """Per pickup cell, the vehicles saved if parties that leave for the same cell in the same slot shared four seats.
+
+    Parties are never split. Counting them by size is enough to seat them best, so no trips are paired: each party of
+    three or more has its own vehicle, singles fill the seats beside threes, and all others fill vehicles exactly.
     """
-    unbalanced = grid.add_centres(classified.filter(F.col("zone_status") != BALANCED))
-    vector = [axis.alias(name) for name, axis in zip("xyz", unit_vector(F.col("lng"), F.col("lat")))]
-    cells = unbalanced.select("h3_cell", F.expr("total_supply_trips - total_demand_trips AS spare"), *vector)
-    schema = "from_cell string, to_cell string, vehicles bigint, distance_m double"
-    return cells.groupBy().applyInPandas(_plan_moves, schema)
+    slot = F.call_function("div", clock.minute_number(F.col(PICKUP_TIME)), F.lit(slot_minutes))
+    party = F.floor("passenger_count")
+    departures = trips.groupBy(F.col(PICKUP_CELL).alias("h3_cell"), DROPOFF_CELL, slot).agg(
+        F.count("*").alias("parties"),
+        *[F.count_if(party == size).alias(name) for size, name in enumerate(("singles", "pairs", "threes"), start=1)],
+    )
+    vehicles = "parties - singles - pairs + (2 * pairs + greatest(singles - threes, 0) + 3) div 4"
+    cells = departures.groupBy("h3_cell").agg(
+        F.expr("sum(parties) AS demand_trips"), F.expr(f"sum(parties - ({vehicles})) AS vehicles_saved")
+    )
+    return cells.selectExpr("*", "vehicles_saved / demand_trips AS saved_share")

@@ -1,7 +1,9 @@
 """Predictions per cell and hour, learned from counts and sums so that training is one aggregation of the trips."""
 
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, fields
 from datetime import date, timedelta
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +14,8 @@ from tripgap.operators.trips import PICKUP_CELL, PICKUP_TIME
 from tripgap.runtime import cut_lineage
 from tripgap.settings import CleaningRules, GapRules
 
+SIDES = ("demand", "supply")
+
 # Corrections to a cell's fare, coarse to fine. Each counts half once its group has this many trips.
 FARE_EFFECTS = (
     (("hour_of_day",), 400),
@@ -29,10 +33,14 @@ class Periods:
     test_from: date = date(2023, 12, 1)
     test_until: date = date(2024, 1, 1)
 
-    def training_days(self, weekday: Column) -> Column:
-        """How often a weekday (Monday is 0) occurs in the training period."""
+    def training_days(self) -> list[int]:
+        """How often each weekday, from Monday on, occurs in the training period."""
         days = [(self.train_from + timedelta(n)).weekday() for n in range((self.test_from - self.train_from).days)]
-        return F.get(F.lit([days.count(day) for day in range(7)]), weekday)
+        return [days.count(day) for day in range(7)]
+
+    def month_earlier(self) -> "Periods":
+        """The periods that test on the month before, or on the start of this month if the test begins later."""
+        return Periods(self.train_from, (self.test_from - timedelta(1)).replace(day=1), self.test_from)
 
     def select(self, trips: DataFrame) -> DataFrame:
         """The trips of both periods, with their pickup ``day`` and ``in_training``."""
@@ -43,23 +51,23 @@ class Periods:
         )
 
 
-def _whole_weeks(cells: DataFrame) -> DataFrame:
-    days = cells.selectExpr("h3_cell", "explode(sequence(0, 6)) AS day_of_week")
+def _whole_weeks(rows: DataFrame) -> DataFrame:
+    days = rows.selectExpr("*", "explode(sequence(0, 6)) AS day_of_week")
     return days.selectExpr("*", "explode(sequence(0, 23)) AS hour_of_day")
 
 
 def _add_weekly_forecast(week: DataFrame, side: str) -> DataFrame:
-    """Add ``forecast_<side>``: the mean for the hour of the week, drawn towards a smoother curve as far as it is noise.
+    """Add ``usual_<side>``, the mean for the hour of the week, and ``forecast_<side>``, that mean less its noise.
 
-    The smooth curve is the weekday's level times the cell's daily shape on workdays or at weekends. How much of the
-    departures from it is real is judged per cell, by comparing them with the counting noise (James-Stein).
+    The mean is drawn towards a smooth curve: the weekday's level times the cell's daily shape on workdays or at
+    weekends. How much of the departures from it is real is judged per cell, against the counting noise (James-Stein).
     """
     total, squares, days = F.col(f"{side}_sum"), F.col(f"{side}_squares"), F.col("days")
     mean, smooth = F.col("mean"), F.col("smooth")
-    cell, weekend = Window.partitionBy("h3_cell"), F.col("day_of_week") >= 5
+    cell, weekend = Window.partitionBy("h3_cell", "fold"), F.col("day_of_week") >= 5
 
     def summed(*keys: str | Column) -> Column:
-        return F.sum(mean).over(Window.partitionBy("h3_cell", *keys))
+        return F.sum(mean).over(Window.partitionBy("h3_cell", "fold", *keys))
 
     shape = F.try_divide(summed(weekend, "hour_of_day"), summed(weekend))
     noise = F.sum(F.least(mean, squares / days - mean * mean) / days).over(cell)
@@ -68,34 +76,72 @@ def _add_weekly_forecast(week: DataFrame, side: str) -> DataFrame:
         week.withColumn("mean", total / days)
         .withColumn("smooth", F.coalesce(summed("day_of_week") * shape, F.lit(0.0)))
         .withColumn(f"forecast_{side}", F.round(smooth + (mean - smooth) * real_share, 9))
-        .drop("mean", "smooth")
+        .withColumnRenamed("mean", f"usual_{side}")
+        .drop("smooth")
     )
 
 
-def demand_forecast(trips: DataFrame, periods: Periods = Periods(), rules: GapRules = GapRules()) -> DataFrame:
-    """Forecast and actual pickups and dropoffs for every hour of the test period, in cells busy enough to report."""
-    sides = ("demand", "supply")
-    hours = cut_lineage(count_by_cell(periods.select(trips), "in_training", "day", *WEEK_HOUR))
-    history = hours.filter("in_training").groupBy(*BUCKET).agg(
-        *[F.expr(f"sum({side}_trips) AS {side}_sum") for side in sides],
-        *[F.expr(f"sum(pow({side}_trips, 2)) AS {side}_squares") for side in sides],
-    )
-    busy = history.groupBy("h3_cell").agg(F.sum("demand_sum").alias("pickups"))
-    week = _whole_weeks(busy.filter(F.col("pickups") >= rules.min_demand)).join(history, BUCKET, "left").fillna(0)
-    week = week.repartition("h3_cell").withColumn(
-        "days", F.greatest(periods.training_days(F.col("day_of_week")), F.lit(1))
+def _forecast_folds(trips: DataFrame, folds: Sequence[Periods], rules: GapRules) -> DataFrame:
+    """Actual, usual and forecast counts for each ``fold``, busy cell and test hour. All folds share one scan."""
+    day = F.col(PICKUP_TIME).cast("date")
+    start, stop = min(fold.train_from for fold in folds), max(fold.test_until for fold in folds)
+    hours = cut_lineage(count_by_cell(trips.filter((day >= start) & (day < stop)), day.alias("day"), *WEEK_HOUR))
+
+    def of_fold(value: Callable[[Periods], object]) -> Column:
+        return F.get(F.lit([value(fold) for fold in folds]), "fold")
+
+    train_from, test_from, test_until = (of_fold(attrgetter(each.name)) for each in fields(Periods))
+    in_folds = hours.selectExpr("*", f"explode(sequence(0, {len(folds) - 1})) AS fold")
+    training = in_folds.filter((F.col("day") >= train_from) & (F.col("day") < test_from))
+    history = training.groupBy("fold", *BUCKET).agg(
+        *[F.expr(f"sum({side}_trips) AS {side}_sum") for side in SIDES],
+        *[F.expr(f"sum(pow({side}_trips, 2)) AS {side}_squares") for side in SIDES],
     )
-    for side in sides:
+    cells = history.groupBy("fold", "h3_cell").agg(F.sum("demand_sum").alias("pickups"))
+    busy = _whole_weeks(cells.filter(F.col("pickups") >= rules.min_demand))
+    week = busy.join(history, ["fold", *BUCKET], "left").fillna(0).repartition("h3_cell", "fold")
+    week = week.withColumn("days", F.greatest(F.get(of_fold(Periods.training_days), "day_of_week"), F.lit(1)))
+    for side in SIDES:
         week = _add_weekly_forecast(week, side)
 
-    test_days = F.sequence(F.lit(periods.test_from), F.lit(periods.test_until - timedelta(1)))
-    ahead = week.withColumn("day", F.explode(test_days)).filter("weekday(day) = day_of_week")
-    return ahead.join(hours.filter("NOT in_training"), [*BUCKET, "day"], "left").selectExpr(
+    ahead = week.withColumn("day", F.explode(F.sequence(test_from, F.date_sub(test_until, 1))))
+    tested = ahead.filter("weekday(day) = day_of_week").join(hours, [*BUCKET, "day"], "left")
+    return tested.withColumn("test_from", test_from).selectExpr(
+        "test_from",
         "h3_cell",
         "CAST(day AS timestamp_ntz) + INTERVAL '1' HOUR * hour_of_day AS hour_start",
-        *[f"coalesce({side}_trips, 0) AS actual_{side}" for side in sides],
-        *[f"forecast_{side}" for side in sides],
+        *[f"coalesce({side}_trips, 0) AS actual_{side}" for side in SIDES],
+        *[f"{kind}_{side}" for kind in ("forecast", "usual") for side in SIDES],
+    )
+
+
+def demand_forecast(trips: DataFrame, periods: Periods = Periods(), rules: GapRules = GapRules()) -> DataFrame:
+    """Forecast and actual pickups and dropoffs for every hour of the test period, in cells busy enough to report."""
+    return _forecast_folds(trips, [periods], rules).drop("test_from", *[f"usual_{side}" for side in SIDES])
+
+
+def forecast_backtest(
+    trips: DataFrame, months: int = 6, periods: Periods = Periods(), rules: GapRules = GapRules()
+) -> DataFrame:
+    """How well ``demand_forecast`` would have done in each of the last ``months``, knowing only the time before.
+
+    ``skill`` is the share of the squared error of the plain weekly mean that the forecast avoids.
+    """
+    folds = [periods]
+    while len(folds) < months:
+        folds.append(folds[-1].month_earlier())
+    columns = ", ".join(f"'{side}', actual_{side}, forecast_{side}, usual_{side}" for side in SIDES)
+    sides = _forecast_folds(trips, folds, rules).selectExpr(
+        "test_from", f"stack({len(SIDES)}, {columns}) AS (side, actual, forecast, usual)"
+    )
+    scores = sides.groupBy("test_from", "side").agg(
+        F.expr("count(*) AS cell_hours"),
+        F.expr("sum(actual) AS actual_trips"),
+        F.expr("sum(forecast) AS forecast_trips"),
+        F.expr("sqrt(avg(pow(forecast - actual, 2))) AS forecast_rmse"),
+        F.expr("sqrt(avg(pow(usual - actual, 2))) AS weekly_mean_rmse"),
     )
+    return scores.selectExpr("*", "1 - pow(try_divide(forecast_rmse, weekly_mean_rmse), 2) AS skill")
 
 
 def _fare_prior(buckets: DataFrame) -> tuple[float | None, float]:
@@ -130,7 +176,8 @@ def expected_fares(
         )
     )
     overall, prior_trips = _fare_prior(buckets)
-    fitted = _whole_weeks(cells).join(buckets, BUCKET, "left").fillna(0, ["trips", "fares", "test_trips"])
+    fitted = _whole_weeks(cells.select("h3_cell")).join(buckets, BUCKET, "left")
+    fitted = fitted.fillna(0, ["trips", "fares", "test_trips"])
     fitted = fitted.withColumn("fit", F.lit(overall).cast("double")).filter("fit IS NOT NULL")
     for keys, half_at in ((("h3_cell",), prior_trips), *FARE_EFFECTS):
         group = Window.partitionBy(*keys)

@@ -33,16 +33,23 @@ def by_loss() -> list[Column]:
     return [F.desc(LOSS), F.asc("h3_cell")]
 
 
+def _both_ends(trips: DataFrame) -> DataFrame:
+    return trips.selectExpr("*", "explode(array(true, false)) AS at_pickup")
+
+
 def count_both_ends(trips: DataFrame, *shared: str | Column, **per_end: tuple[Column, Column]) -> DataFrame:
     """Count each trip as ``demand_trips`` at its pickup and as ``supply_trips`` at its dropoff, in one scan.
 
     Groups are formed by the ``per_end`` keys, each a pair of pickup value and dropoff value, and the ``shared`` ones.
+    A row that has a ``trip_count``, as routes do, stands for that many trips.
     """
     at_pickup = F.col("at_pickup")
     keys = [F.when(at_pickup, pickup).otherwise(dropoff).alias(name) for name, (pickup, dropoff) in per_end.items()]
-    ends = trips.selectExpr("*", "explode(array(true, false)) AS at_pickup")
-    return ends.groupBy(*keys, *shared).agg(
-        F.count_if(at_pickup).alias("demand_trips"), F.count_if(~at_pickup).alias("supply_trips")
+    weight = "trip_count" if "trip_count" in trips.columns else "1L"
+    groups = _both_ends(trips).groupBy(*keys, *shared)
+    return groups.agg(
+        F.expr(f"sum(if(at_pickup, {weight}, 0L)) AS demand_trips"),
+        F.expr(f"sum(if(at_pickup, 0L, {weight})) AS supply_trips"),
     )
 
 
@@ -101,7 +108,7 @@ def as_totals(counts: DataFrame) -> DataFrame:
 
 
 def cell_totals(trips: DataFrame) -> DataFrame:
-    """Each cell's pickups and dropoffs over the whole period."""
+    """Each cell's pickups and dropoffs over the whole period, from enriched trips or from routes with cells."""
     return as_totals(count_by_cell(trips))
 
 
@@ -201,7 +208,7 @@ def revenue_loss(named: DataFrame, rules: GapRules = GapRules()) -> DataFrame:
 
 
 def revenue_loss_of_trips(trips: DataFrame, lookup: DataFrame, rules: GapRules = GapRules()) -> DataFrame:
-    """``revenue_loss`` straight from enriched trips. It needs no buckets, so none are formed."""
+    """``revenue_loss`` straight from enriched trips or routes with cells. It needs no buckets, so none are formed."""
     return revenue_loss(rank_cells(add_names(classify_cells(cell_totals(trips), rules), lookup)), rules)
 
 
@@ -249,13 +256,13 @@ def threshold_sensitivity(
     )
 
 
-def local_fare_loss(trips: DataFrame, lookup: DataFrame, rules: GapRules = GapRules()) -> DataFrame:
+def local_fare_loss(routes: DataFrame, lookup: DataFrame, rules: GapRules = GapRules()) -> DataFrame:
     """Each undersupplied cell's loss at the citywide fare and at the mean fare of its own pickups."""
-    ends = trips.selectExpr(PICKUP_CELL, DROPOFF_CELL, "fare_amount", "explode(array(true, false)) AS at_pickup")
-    totals = ends.groupBy(F.expr(f"if(at_pickup, {PICKUP_CELL}, {DROPOFF_CELL})").alias("h3_cell")).agg(
-        F.expr("count_if(at_pickup) AS total_demand_trips"),
-        F.expr("count_if(NOT at_pickup) AS total_supply_trips"),
-        F.expr("avg(fare_amount) FILTER (WHERE at_pickup) AS mean_fare"),
+    cells = _both_ends(routes).groupBy(F.expr(f"if(at_pickup, {PICKUP_CELL}, {DROPOFF_CELL})").alias("h3_cell"))
+    totals = cells.agg(
+        F.expr("sum(if(at_pickup, trip_count, 0)) AS total_demand_trips"),
+        F.expr("sum(if(at_pickup, 0, trip_count)) AS total_supply_trips"),
+        F.expr("try_divide(sum(if(at_pickup, total_fare_usd, 0)), sum(if(at_pickup, trip_count, 0))) AS mean_fare"),
     )
     short = price_cells(classify_cells(totals, rules).filter(is_undersupplied()), rules)
     return add_names(short, lookup).selectExpr(

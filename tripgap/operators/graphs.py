@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from tripgap.runtime import broadcast_if_small, cut_and_measure, cut_lineage
 
-# Edges that one task holds at a time: some tens of megabytes as arrays.
-BLOCK_EDGES = 1_000_000
+# Edges that one task holds at a time: about ten megabytes as arrays, and a second's work.
+BLOCK_EDGES = 250_000
 
 
 def _block_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,30 +98,35 @@ def bounded_distances(links: DataFrame, seeds: DataFrame, limit: float, block_ed
     """The least ``distance`` from each ``source`` to every ``node`` that it reaches within ``limit``.
 
     ``seeds`` gives the starting distances, one row per source and node. ``links`` lists per source the two-way
-    links (``node``, ``next_node``, ``length``) open to it, with a ``locality`` that is similar for links that
-    paths tend to use together. Blocks follow that order, so few paths leave their block and few passes are needed.
+    links (``node``, ``next_node``, ``length``) open to it. If each source's links fit a block, one pass is enough.
+    Otherwise blocks follow ``locality``, a value that is similar for links that paths tend to use together, so that
+    few paths leave their block and few passes are needed.
     """
     vertex = ["source", "node"]
-    links, size = cut_and_measure(links)
-    blocks = max(1, math.ceil(size / block_edges))
-    dealt = links.repartitionByRange(blocks, "source", "locality", "node", "next_node")
-    links = cut_lineage(dealt.select(F.spark_partition_id().alias("block"), *vertex, "next_node", "length"))
-    members = links.selectExpr("block AS entered", "source", "explode(array(node, next_node)) AS node").distinct()
+    as_entries = {name: f"entry_{name}" for name in vertex}
+    seeds = seeds.select(*vertex, "distance")
 
     def relax(block_links: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
         return _relax_block(block_links, entries, limit)
 
-    best = frontier = seeds.select(*vertex, "distance")
+    size, largest = links.groupBy("source").count().agg(F.sum("count"), F.max("count")).first()
+    if not size or largest <= block_edges:
+        by_source = links.select(*vertex, "next_node", "length").groupBy("source")
+        entries = seeds.withColumnsRenamed(as_entries).groupBy("entry_source")
+        return by_source.cogroup(entries).applyInPandas(relax, seeds.schema)
+
+    dealt = links.repartitionByRange(math.ceil(size / block_edges), "source", "locality", "node", "next_node")
+    links = cut_lineage(dealt.select(F.spark_partition_id().alias("block"), *vertex, "next_node", "length"))
+    members = links.selectExpr("block AS entered", "source", "explode(array(node, next_node)) AS node").distinct()
+    best = frontier = seeds
     while True:
-        entries = frontier.join(members, vertex).withColumnsRenamed({name: f"entry_{name}" for name in vertex})
+        entries = frontier.join(members, vertex).withColumnsRenamed(as_entries)
         open_links = links.join(entries.select("entered").distinct(), F.expr("block = entered"), "left_semi")
         reached = open_links.groupBy("block").cogroup(entries.groupBy("entered")).applyInPandas(relax, best.schema)
         offers = best.withColumn("before", F.col("distance")).unionByName(reached, allowMissingColumns=True)
         merged = offers.groupBy(*vertex).agg(
             F.min("distance").alias("distance"), F.expr("min(distance) IS DISTINCT FROM min(before) AS improved")
         )
-        if blocks == 1:
-            return merged.drop("improved")
         merged, improvements = cut_and_measure(merged, F.count_if("improved"))
         best, frontier = merged.drop("improved"), merged.filter("improved").drop("improved")
         if not improvements:

@@ -21,6 +21,13 @@ def add_lattice(cells: DataFrame, resolution: int = RESOLUTION) -> DataFrame:
     return compute_once(numbered, i=i, j=j).drop("cell_number")
 
 
+def add_steps_apart(rows: DataFrame, first: str, second: str) -> DataFrame:
+    """Add ``steps_apart``: how many cells one passes from the cell ``first`` to ``second``; null without both."""
+    start = add_lattice(rows.withColumn("h3_cell", F.col(first))).withColumnsRenamed({"i": "start_i", "j": "start_j"})
+    steps = hexgrid.step_count(F.expr("i - start_i"), F.expr("j - start_j")).cast("int")
+    return add_lattice(start.withColumn("h3_cell", F.col(second))).select(*rows.columns, steps.alias("steps_apart"))
+
+
 def add_cell_id(rows: DataFrame, name: str = "h3_cell", resolution: int = RESOLUTION) -> DataFrame:
     """Add the id of the cell at ``i`` and ``j``.
 

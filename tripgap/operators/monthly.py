@@ -10,16 +10,21 @@ from tripgap.operators.gap import BUCKET, WEEK_HOUR, add_gap, count_by_cell
 
 
 def merge_month(stored: DataFrame | None, month: str, trips: DataFrame) -> DataFrame:
-    """The gap table once the enriched ``trips`` have replaced whatever ``month`` contributed before."""
-    shares = count_by_cell(trips, *WEEK_HOUR).withColumn("file_month", F.lit(month))
+    """The gap table once the enriched ``trips`` have replaced whatever ``month`` contributed before.
+
+    Known buckets are updated, new ones are inserted, and one that only ``month`` had filled may disappear.
+    """
+    contribution = F.struct(F.lit(month).alias("file_month"), "demand_trips", "supply_trips")
+    buckets = count_by_cell(trips, *WEEK_HOUR).select(*BUCKET, F.array(contribution).alias("contributions"))
     if stored is not None:
-        earlier = stored.select(*BUCKET, F.inline("contributions"))
-        shares = earlier.filter(F.col("file_month") != month).unionByName(shares)
-    buckets = shares.groupBy(*BUCKET).agg(
-        F.sum("demand_trips").alias("demand_trips"),
-        F.sum("supply_trips").alias("supply_trips"),
-        F.collect_list(F.struct("file_month", "demand_trips", "supply_trips")).alias("contributions"),
-    )
-    return add_gap(buckets).selectExpr(
+        others = F.filter("contributions", lambda each: each["file_month"] != month)
+        both = stored.select(*BUCKET, others.alias("others")).join(buckets, BUCKET, "full")
+        merged = "concat(coalesce(others, array()), coalesce(contributions, array())) AS contributions"
+        buckets = both.selectExpr(*BUCKET, merged).filter("size(contributions) > 0")
+    totals = [
+        f"aggregate(contributions.{side}, 0L, (total, trips) -> total + trips) AS {side}"
+        for side in ("demand_trips", "supply_trips")
+    ]
+    return add_gap(buckets.selectExpr(*BUCKET, *totals, "contributions")).selectExpr(
         "*", "size(contributions) AS source_months", "array_max(contributions.file_month) AS last_file_month"
     )

@@ -1,30 +1,54 @@
-"""The street network as a graph. Streets meet only at a shared node, and one-way rules are ignored."""
+"""The street network as a graph, in which extracted streets meet only at a shared node."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripgap.functions.geometry import great_circle_m
-from tripgap.operators import graphs, spatial
+from tripgap.functions.geometry import great_circle_m, in_box
+from tripgap.operators import graphs, grid, spatial
 from tripgap.operators.nearby import hub_centres
 from tripgap.runtime import broadcast_if_small, cut_lineage
-from tripgap.settings import WALK_RADIUS_M
+from tripgap.settings import CITY_BOX, WALK_RADIUS_M, Box
 
 # How far from a hub's entrance one may step onto the street network.
 ENTRY_RADIUS_M = 200.0
 
+KM_PER_MILE = 1.609344
 
-def road_components(streets: DataFrame, block_edges: int = graphs.BLOCK_EDGES) -> DataFrame:
-    """Each extracted street with the connected piece that it belongs to, and whether that is the largest piece."""
-    streets = cut_lineage(streets.select("osm_id", F.col("nodes.node_id").alias("node_ids")))
-    visits = streets.select("osm_id", F.explode("node_ids").alias("node_id"))
+# The city's general speed limit, for streets whose tags give none.
+DEFAULT_LIMIT_KMH = 25 * KM_PER_MILE
+
+
+def _steps(streets: DataFrame) -> DataFrame:
+    """Each ``node`` of each street with its ``position`` and place, and the link on from it, null at the end."""
+    zipped = "arrays_zip(nodes, slice(nodes, 2, size(nodes)), sequence(0, size(nodes) - 1))"
+    pairs = streets.selectExpr("osm_id", f"inline({zipped}) AS (here, next, position)")
+    steps = pairs.selectExpr(
+        "osm_id",
+        "position",
+        "here.node_id AS node",
+        "here.lng AS lng",
+        "here.lat AS lat",
+        "next.node_id AS next_node",
+        "next.lng AS next_lng",
+        "next.lat AS next_lat",
+    )
+    return steps.withColumn("length", great_circle_m(*map(F.col, ("lng", "lat", "next_lng", "next_lat"))))
+
+
+def _shared_nodes(visits: DataFrame) -> DataFrame:
+    """Each ``node`` that more than one street visits, with the least ``osm_id`` among them as ``first_street``."""
+    nodes = visits.groupBy("node").agg(F.min("osm_id").alias("first_street"), F.max("osm_id").alias("last_street"))
+    return broadcast_if_small(nodes.filter("first_street < last_street").drop("last_street"))
+
+
+def road_components(streets: DataFrame, way_nodes: DataFrame, block_edges: int = graphs.BLOCK_EDGES) -> DataFrame:
+    """Each street with its connected piece, and whether that is the largest. One-way rules are ignored."""
+    visits = cut_lineage(way_nodes.join(streets, "osm_id", "left_semi").selectExpr("osm_id", "node_id AS node"))
     # Linking every street at a junction to one of them connects the same streets as linking all pairs would.
-    nodes = visits.groupBy("node_id").agg(F.min("osm_id").alias("dst"), F.max("osm_id").alias("last"))
-    junctions = broadcast_if_small(nodes.filter("dst < last").drop("last"))
-    links = visits.join(junctions, "node_id").selectExpr("osm_id AS src", "dst")
+    links = visits.join(_shared_nodes(visits), "node").selectExpr("osm_id AS src", "first_street AS dst")
     found = graphs.connected_components(links, block_edges).withColumnRenamed("vertex", "osm_id")
-    members = cut_lineage(
-        streets.join(found, "osm_id", "left").selectExpr("osm_id", "coalesce(component, osm_id) AS component_id")
-    )
+    labelled = visits.select("osm_id").distinct().join(found, "osm_id", "left")
+    members = cut_lineage(labelled.selectExpr("osm_id", "coalesce(component, osm_id) AS component_id"))
     sizes = broadcast_if_small(members.groupBy("component_id").agg(F.count("*").alias("component_streets")))
     main = sizes.agg(F.expr("min_by(component_id, struct(-component_streets, component_id))")).scalar()
     return members.join(sizes, "component_id").select(
@@ -43,21 +67,64 @@ def hub_reach(
 
     No walk is shorter than the straight line, so each hub is given only the links that start within its radius.
     """
-    steps = streets.selectExpr("inline(arrays_zip(nodes, slice(nodes, 2, size(nodes)))) AS (here, next)")
-    nodes = steps.selectExpr("here.node_id AS node", "here.lng AS lng", "here.lat AS lat", "next")
-    near = spatial.within_radius(nodes, hub_centres(hubs).drop("hub_name"), radius_m + 0.001)
+    near = spatial.within_radius(_steps(streets), hub_centres(hubs).drop("hub_name"), radius_m + 0.001)
+    # Walks run outwards, so they mostly stay within one direction from the hub.
+    direction = "atan2(lat - centre_lat, lng - centre_lng) AS locality"
     around_hubs = cut_lineage(
-        near.select(
-            F.col("hub_id").alias("source"),
-            "node",
-            "straight_m",
-            F.col("next.node_id").alias("next_node"),
-            great_circle_m(*map(F.col, ("lng", "lat", "next.lng", "next.lat"))).alias("length"),
-            # Walks run outwards, so they mostly stay within one direction from the hub.
-            F.expr("atan2(lat - centre_lat, lng - centre_lng) AS locality"),
-        ).distinct()
+        near.selectExpr("hub_id AS source", "node", "straight_m", "next_node", "length", direction).distinct()
     )
     entries = around_hubs.filter(F.col("straight_m") <= min(entry_m, radius_m)).groupBy("source", "node")
     seeds = entries.agg(F.min("straight_m").alias("distance"))
     walks = graphs.bounded_distances(around_hubs.filter("next_node IS NOT NULL"), seeds, radius_m, block_edges)
     return walks.selectExpr("source AS hub_id", "node AS node_id", "distance AS walk_m")
+
+
+def _speed_limit_kmh(text: Column) -> Column:
+    """A ``maxspeed`` tag, which is a number of km/h or one followed by ``mph``; null for anything else."""
+    number = F.regexp_extract(text, r"\A([1-9][0-9]{0,2})(?: ?mph)?\z", 1).try_cast("double")
+    return number * F.when(text.endswith("mph"), KM_PER_MILE).otherwise(1.0)
+
+
+def street_blocks(streets: DataFrame, ways: DataFrame, default_limit_kmh: float = DEFAULT_LIMIT_KMH) -> DataFrame:
+    """Split each street wherever it meets another, and give each block its end nodes, length and driving time.
+
+    A mapper may draw an avenue as one way or as fifty. Blocks do not depend on that, and are what a router needs.
+    """
+    steps = cut_lineage(_steps(streets).select("osm_id", "position", "node", "next_node", "length"))
+    links = steps.filter("next_node IS NOT NULL").join(_shared_nodes(steps), "node", "left")
+    junctions_passed = F.count_if(F.expr("first_street IS NOT NULL AND position > 0"))
+    along_street = Window.partitionBy("osm_id").orderBy("position")
+    numbered = links.withColumn("block_no", junctions_passed.over(along_street).cast("int"))
+    blocks = numbered.groupBy("osm_id", "block_no").agg(
+        F.min_by("node", "position").alias("from_node"),
+        F.max_by("next_node", "position").alias("to_node"),
+        F.sum("length").alias("length_m"),
+    )
+    tags = F.col("tags")
+    direction = F.when(tags["oneway"].isin("yes", "true", "1"), "forward").when(tags["oneway"] == "-1", "backward")
+    rules = ways.select(
+        "osm_id",
+        tags["highway"].alias("highway"),
+        direction.otherwise("both").alias("direction"),
+        F.coalesce(_speed_limit_kmh(tags["maxspeed"]), F.lit(default_limit_kmh)).alias("limit_kmh"),
+    )
+    return blocks.join(rules, "osm_id").selectExpr("*", "length_m / (limit_kmh / 3.6D) AS drive_s")
+
+
+def junction_density(streets: DataFrame, box: Box = CITY_BOX) -> DataFrame:
+    """Junctions and dead ends in each cell of ``box`` that has any: how well its streets connect, not how many.
+
+    A node's arms are the distinct nodes next to it. A junction has three or more and a dead end has one.
+    """
+    ends = _steps(streets).filter("node != next_node")
+    arms = ends.selectExpr(
+        "stack(2, node, lng, lat, next_node, next_node, next_lng, next_lat, node) AS (node, lng, lat, arm)"
+    )
+    lng, lat = F.col("lng"), F.col("lat")
+    nodes = arms.filter(in_box(lng, lat, box)).groupBy("node", "lng", "lat").agg(F.count_distinct("arm").alias("arms"))
+    cells = grid.index_points(nodes.filter("arms != 2"), lng, lat).groupBy("h3_cell")
+    return cells.agg(
+        F.expr("count_if(arms > 2) AS junctions"),
+        F.expr("count_if(arms = 1) AS dead_ends"),
+        F.expr("avg(arms) FILTER (WHERE arms > 2) AS mean_junction_arms"),
+    )

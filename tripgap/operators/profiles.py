@@ -1,4 +1,7 @@
-"""Where and when trips happen: busiest cells, histograms, flows, roll-ups and sketches."""
+"""Where and when trips happen: busiest cells, histograms, flows, roll-ups and sketches.
+
+``trips`` are enriched trips, and ``routes`` are ``count_routes`` of the clean trips with their cells added.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,22 +26,38 @@ def _busiest(cells: DataFrame, count: int) -> DataFrame:
     return top_rows(cells, [F.desc("pickups"), F.asc("h3_cell")], count, "cell_rank")
 
 
-def top_pickup_cells(trips: DataFrame, count: int = 10) -> DataFrame:
+def top_pickup_cells(routes: DataFrame, count: int = 10) -> DataFrame:
     """The cells with the most pickups."""
-    return _busiest(trips.groupBy(F.col(PICKUP_CELL).alias("h3_cell")).agg(F.count("*").alias("pickups")), count)
+    cells = routes.groupBy(F.col(PICKUP_CELL).alias("h3_cell")).agg(F.sum("trip_count").alias("pickups"))
+    return _busiest(cells, count)
 
 
-def top_cell_drilldown(buckets: DataFrame, count: int = 5) -> DataFrame:
-    """The gap buckets of the busiest pickup cells, numbered in reading order.
+def _weeks_of_busiest(buckets: DataFrame, measures: list[str], count: int) -> DataFrame:
+    """The buckets of the cells with the most ``demand_trips``, with each cell's ``cell_rank``.
 
     Each cell carries its week of at most 168 buckets through the ranking, so the trips are scanned only once.
     """
-    measures = ["demand_trips", "supply_trips", "bucket_supply_demand_ratio"]
     weeks = buckets.groupBy("h3_cell").agg(
         F.sum("demand_trips").alias("pickups"), F.collect_list(F.struct(*WEEK_HOUR, *measures)).alias("week")
     )
     shown = _busiest(weeks.filter("pickups > 0"), count).select("h3_cell", "cell_rank", F.inline("week"))
-    return shown.select(*BUCKET, "cell_rank", *measures, F.row_number().over(Window.orderBy(*BUCKET)).alias("row_no"))
+    return shown.select(*BUCKET, "cell_rank", *measures)
+
+
+def top_cell_drilldown(buckets: DataFrame, count: int = 5) -> DataFrame:
+    """The gap buckets of the busiest pickup cells, numbered in reading order."""
+    shown = _weeks_of_busiest(buckets, ["demand_trips", "supply_trips", "bucket_supply_demand_ratio"], count)
+    return shown.withColumn("row_no", F.row_number().over(Window.orderBy(*BUCKET)))
+
+
+def origin_buckets(trips: DataFrame, count: int = 5) -> DataFrame:
+    """The pickups of the busiest cells per hour of the week, split by whether the vehicle stays in the cell."""
+    buckets = trips.groupBy(F.col(PICKUP_CELL).alias("h3_cell"), *WEEK_HOUR).agg(
+        F.count("*").alias("demand_trips"),
+        F.count_if(F.col(PICKUP_CELL) == F.col(DROPOFF_CELL)).alias("staying_trips"),
+    )
+    shown = _weeks_of_busiest(buckets, ["demand_trips", "staying_trips"], count)
+    return shown.selectExpr("*", "demand_trips - staying_trips AS leaving_trips")
 
 
 def time_histograms(trips: DataFrame) -> DataFrame:
@@ -47,12 +66,12 @@ def time_histograms(trips: DataFrame) -> DataFrame:
     return stacked.groupBy("dimension", "slot").agg(F.sum("count").alias("trip_count"))
 
 
-def area_rollup(trips: DataFrame, lookup: DataFrame) -> DataFrame:
+def area_rollup(routes: DataFrame, lookup: DataFrame) -> DataFrame:
     """Supply and demand by zone, by borough and for the city. Zones that share a cell stay apart here."""
     areas = F.expr(
         "stack(3, 'zone', string(location_id), 'borough', coalesce(borough, 'Unknown'), 'city', 'All')"
     ).alias("area_level", "area_key")
-    zones = count_by_zone(trips).join(lookup, "location_id").select(areas, "demand_trips", "supply_trips")
+    zones = count_by_zone(routes).join(lookup, "location_id").select(areas, "demand_trips", "supply_trips")
     demand, supply = F.sum("demand_trips"), F.sum("supply_trips")
     return zones.groupBy("area_level", "area_key").agg(
         demand.alias("demand_trips"),
@@ -61,10 +80,11 @@ def area_rollup(trips: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def cell_flows(trips: DataFrame) -> DataFrame:
+def cell_flows(routes: DataFrame) -> DataFrame:
     """Trips and their mean duration for each ordered pair of cells that has any."""
-    pairs = trips.groupBy(F.col(PICKUP_CELL).alias("from_cell"), F.col(DROPOFF_CELL).alias("to_cell"))
-    return pairs.agg(F.count("*").alias("trip_count"), F.avg(duration_s()).alias("mean_duration_s"))
+    trips = F.sum("trip_count")
+    pairs = routes.groupBy(F.col(PICKUP_CELL).alias("from_cell"), F.col(DROPOFF_CELL).alias("to_cell"))
+    return pairs.agg(trips.alias("trip_count"), (F.sum("total_duration_s") / trips).alias("mean_duration_s"))
 
 
 def flow_matrix(flows: DataFrame) -> DataFrame:

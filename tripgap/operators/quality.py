@@ -3,13 +3,22 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripgap.functions.clock import month_start, month_text
-from tripgap.functions.numbers import percent
+from tripgap.functions.numbers import array_sum, percent
 from tripgap.operators.profiles import top_rows
-from tripgap.operators.trips import DROPOFF_CELL, HAS_BOTH_CELLS, PICKUP_CELL, PICKUP_TIME, add_cells
+from tripgap.operators.trips import (
+    DROPOFF_CELL,
+    HAS_BOTH_CELLS,
+    PICKUP_CELL,
+    PICKUP_TIME,
+    ROUTE,
+    add_cells,
+    count_routes,
+    duration_s,
+)
 from tripgap.sources.trip_files import TRIP_COLUMNS
 
 # The codes that the publisher's data dictionary defines.
@@ -20,6 +29,14 @@ ACCEPTED_CODES = {
     "store_and_fwd_flag": ("Y", "N"),
 }
 
+# Each measure whose drift is watched is cut into this many equal bins, from 0 to the given value.
+DRIFT_BINS = 10
+DRIFT_RANGES = {"fare_amount": 80, "tip_amount": 20, "trip_distance": 20, "duration_s": 3_600, "passenger_count": 10}
+
+# The customary readings of a population stability index.
+SHIFTED_FROM = 0.1
+CHANGED_FROM = 0.25
+
 
 def row_funnel(marked: DataFrame) -> DataFrame:
     """One row that accounts for the ``mark_trips`` lost to cleaning and to the lookup, from a single pass."""
@@ -63,6 +80,39 @@ def null_profile(rows: DataFrame, by: str) -> DataFrame:
     return profiled.select(by, F.inline("profiles")).withColumn("passed", F.col("null_count") == 0)
 
 
+def value_drift(trips: DataFrame) -> DataFrame:
+    """How far each measure's distribution in a ``file_month`` is from that in the file before it.
+
+    A file can keep its schema and still change its meaning, say from miles to kilometres. ``stability_index`` is the
+    population stability index over the bins, plus one each for low, high and missing values. Every bin starts from
+    half a row, so that an empty one does not make the index infinite.
+    """
+    missing = DRIFT_BINS + 2
+    bins = ", ".join(
+        f"'{name}', coalesce(width_bucket(double({name}), 0, {high}, {DRIFT_BINS}), {missing})"
+        for name, high in DRIFT_RANGES.items()
+    )
+    measured = trips.withColumn("duration_s", duration_s())
+    binned = measured.selectExpr("file_month", f"stack({len(DRIFT_RANGES)}, {bins}) AS (measure, bin)")
+    counts = binned.groupBy("file_month", "measure", "bin").count()
+    files = counts.groupBy("file_month", "measure").agg(
+        F.expr("map_from_entries(collect_list(struct(bin, count))) AS by_bin"), F.sum("count").alias("row_count")
+    )
+    share = f"(coalesce(by_bin[bin], 0) + 0.5D) / (row_count + {(missing + 1) / 2}D)"
+    history = Window.partitionBy("measure").orderBy("file_month")
+    paired = files.selectExpr("*", f"transform(sequence(0, {missing}), bin -> {share}) AS shares").withColumns(
+        {"previous_month": F.lag("file_month").over(history), "earlier": F.lag("shares").over(history)}
+    )
+    terms = F.zip_with("shares", "earlier", lambda now, before: (now - before) * F.log(now / before))
+    index = F.col("stability_index")
+    verdict = F.when(index >= CHANGED_FROM, "CHANGED").when(index >= SHIFTED_FROM, "SHIFTED").otherwise("STABLE")
+    return (
+        paired.filter("previous_month IS NOT NULL")
+        .select("file_month", "previous_month", "measure", array_sum(terms).alias("stability_index"))
+        .withColumn("verdict", verdict)
+    )
+
+
 def _code_text(value: Column, kind: str) -> Column:
     """A code as text. Whole numbers read the same whatever type their file gave them; the rest are ``other``."""
     if kind == "string":
@@ -101,8 +151,7 @@ def repeated_trips(trips: DataFrame) -> DataFrame:
 
 
 def _unmapped_routes(clean: DataFrame, lookup: DataFrame) -> DataFrame:
-    routes = clean.groupBy("pulocationid", "dolocationid").agg(F.count("*").alias("trip_count"))
-    return add_cells(routes, lookup, "left").filter(f"NOT ({HAS_BOTH_CELLS})")
+    return add_cells(count_routes(clean), lookup, "left").filter(f"NOT ({HAS_BOTH_CELLS})")
 
 
 def unmatched_location_ids(clean: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -117,5 +166,5 @@ def unmatched_location_ids(clean: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def unmatched_trip_pairs(clean: DataFrame, lookup: DataFrame, count: int = 10) -> DataFrame:
     """The most travelled routes that are lost because the lookup lacks one of their ends."""
-    routes = _unmapped_routes(clean, lookup).drop(PICKUP_CELL, DROPOFF_CELL)
+    routes = _unmapped_routes(clean, lookup).select(*ROUTE, "trip_count")
     return top_rows(routes, [F.desc("trip_count"), F.asc("pulocationid"), F.asc("dolocationid")], count, "pair_rank")

@@ -2,7 +2,7 @@
 
 import math
 from functools import reduce
-from operator import add
+from operator import or_
 
 import numpy as np
 import pandas as pd
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripgap.functions.clock import HOURS_PER_WEEK
-from tripgap.functions.geometry import array_sum
+from tripgap.functions.numbers import array_sum
 from tripgap.operators.gap import all_cells
 from tripgap.operators.trips import PICKUP_TIME
 from tripgap.runtime import cut_and_measure, cut_lineage
@@ -98,7 +98,7 @@ def zone_descriptors(zones: DataFrame, clean: DataFrame, clipped: DataFrame) ->
 
     kind = F.regexp_replace("highway", "_link$", "")
     groups = [kind.isin(*classes) for classes in ROAD_GROUPS.values()]
-    groups.append(reduce(add, [group.cast("int") for group in groups]) == 0)
+    groups.append(~reduce(or_, groups))
     metres = F.array(*[F.sum(F.when(group, F.col("inside_m")).otherwise(0.0)) for group in groups])
     streets = clipped.groupBy("location_id").agg(metres.alias("metres"))
     densities = F.transform(
@@ -124,40 +124,61 @@ def embed(described: DataFrame, dimensions: int = 8) -> DataFrame:
     return Pipeline(stages=steps).fit(rows).transform(rows).select(*others, vector_to_array("unit").alias("embedding"))
 
 
-def most_similar(embedded: DataFrame, count: int = 5, block_vectors: int = BLOCK_VECTORS) -> DataFrame:
-    """Add each zone's ``count`` most ``similar_zones`` and their cosine ``similarities``, best first.
-
-    The search is exact. Each task multiplies one block of vectors by another and passes on only the best few.
-    """
-    embedded, size = cut_and_measure(embedded)
-    blocks = max(1, math.ceil(size / block_vectors))
+def _best_in_blocks(asking: DataFrame, offered: DataFrame, count: int) -> DataFrame:
+    """Each asking zone's ``count`` best matches among the offered zones of the blocks that it is listed under."""
 
-    def dealt(own: str, other: str):
-        own_block, each_block = f"int(pmod(xxhash64(location_id), {blocks}))", f"explode(sequence(0, {blocks - 1}))"
-        rows = embedded.selectExpr(
-            "location_id AS id", "embedding AS unit", f"{own_block} {own}", f"{each_block} {other}"
-        )
-        return rows.groupBy("asking", "offered")
-
-    def best_in_block(asking: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
-        if asking.empty or offered.empty:
-            return pd.DataFrame()
-        offered = offered.sort_values("id")
-        cosines = np.round(np.stack(asking["unit"]) @ np.stack(offered["unit"]).T, 12)
+    def search(askers: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        others = others.sort_values("other")
+        cosines = np.round(np.stack(askers["embedding"]) @ np.stack(others["other_embedding"]).T, 12)
         best = np.argsort(-cosines, axis=1, kind="stable")[:, : count + 1]
         return pd.DataFrame(
             {
-                "location_id": np.repeat(asking["id"].to_numpy(), best.shape[1]),
-                "other": offered["id"].to_numpy()[best].ravel(),
+                "location_id": np.repeat(askers["location_id"].to_numpy(), best.shape[1]),
+                "other": others["other"].to_numpy()[best].ravel(),
                 "cosine": np.take_along_axis(cosines, best, axis=1).ravel(),
             }
         )
 
-    compared = dealt("asking", "offered").cogroup(dealt("offered", "asking"))
-    found = compared.applyInPandas(best_in_block, "location_id bigint, other bigint, cosine double")
+    # Askers are grouped by their own block too, so that a block that many visit is still searched in bounded steps.
+    visits = asking.selectExpr("home AS visitors", "block").distinct()
+    copies = offered.join(visits, "block").selectExpr(
+        "visitors", "block AS visited", "location_id AS other", "embedding AS other_embedding"
+    )
+    groups = asking.groupBy("home", "block").cogroup(copies.groupBy("visitors", "visited"))
+    found = groups.applyInPandas(search, "location_id bigint, other bigint, cosine double")
     place = F.row_number().over(Window.partitionBy("location_id").orderBy(F.desc("cosine"), "other"))
-    ranked = found.filter("other != location_id").withColumn("place", place).filter(F.col("place") <= count)
-    lists = ranked.groupBy("location_id").agg(F.expr("sort_array(collect_list(struct(place, other, cosine))) AS best"))
+    return found.filter("other != location_id").withColumn("place", place).filter(F.col("place") <= count)
+
+
+def _blocks_in_reach(zones: DataFrame, matches: DataFrame, count: int) -> DataFrame:
+    """Each zone under every block that could hold a better match than the ``matches`` that it has so far.
+
+    Two vectors are at least as far apart as their first components, and each block covers a range of those.
+    """
+    worst = F.when(F.count("*") == count, F.min("cosine")).alias("worst")
+    known = zones.join(matches.groupBy("location_id").agg(worst), "location_id", "left")
+    reach = F.expr("sqrt(2.000000001D - 2 * coalesce(worst, -1))")
+    ranges = zones.groupBy("block").agg(F.expr("min(embedding[0]) AS low"), F.expr("max(embedding[0]) AS high"))
+    placed = known.withColumns({"reach": reach, "ranges": ranges.agg(F.collect_list(F.struct("*"))).scalar()})
+    near = "filter(ranges, each -> embedding[0] BETWEEN each.low - reach AND each.high + reach)"
+    return placed.selectExpr("location_id", "embedding", "home", f"explode({near}.block) AS block")
+
+
+def most_similar(embedded: DataFrame, count: int = 5, block_vectors: int = BLOCK_VECTORS) -> DataFrame:
+    """Add each zone's ``count`` most ``similar_zones`` and their cosine ``similarities``, best first.
+
+    The search is exact. Zones are cut into blocks along their first component and search their own block first.
+    What they find there rules out all blocks but those nearby.
+    """
+    embedded, size = cut_and_measure(embedded)
+    blocks = max(1, math.ceil(size / block_vectors))
+    dealt = embedded.repartitionByRange(blocks, F.col("embedding")[0], "location_id")
+    zones = cut_lineage(dealt.select("location_id", "embedding", F.spark_partition_id().alias("home")))
+    zones = zones.withColumn("block", F.col("home"))
+    matches = _best_in_blocks(zones, zones, count)
+    if blocks > 1:
+        matches = _best_in_blocks(cut_lineage(_blocks_in_reach(zones, matches, count)), zones, count)
+    lists = matches.groupBy("location_id").agg(F.expr("sort_array(collect_list(struct(place, other, cosine))) AS best"))
     return embedded.join(lists, "location_id", "left").selectExpr(
         *embedded.columns,
         "coalesce(best.other, array()) AS similar_zones",

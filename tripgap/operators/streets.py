@@ -5,46 +5,70 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripgap.functions.geometry import bounds_overlap
-from tripgap.functions.wkb import decode_line
+from tripgap.functions.wkb import decode_line, line_defect
 from tripgap.operators.keys import first_per_key, last_per_key
-from tripgap.runtime import compute_once
 from tripgap.settings import CITY_BOX, DRIVABLE_CLASSES, Box
 
+EXTRACTED = "extracted"
+
+
+def _tagged(ways: DataFrame) -> DataFrame:
+    return ways.selectExpr("osm_id", "tags['highway'] AS highway", "tags['name'] AS street_name")
+
 
 def drivable_ways(ways: DataFrame, classes: Sequence[str] = DRIVABLE_CLASSES) -> DataFrame:
     """The ways that a cab may use, with class and name taken from their tags."""
-    tagged = ways.selectExpr("osm_id", "tags['highway'] AS highway", "tags['name'] AS street_name")
-    return tagged.filter(F.col("highway").isin(*classes))
+    return _tagged(ways).filter(F.col("highway").isin(*classes))
 
 
-def assemble_streets(ways: DataFrame, way_nodes: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Give each way its ``nodes`` in order and its line, ``points``, in which no place follows itself.
+def assemble_ways(ways: DataFrame, way_nodes: DataFrame, nodes: DataFrame, box: Box = CITY_BOX) -> DataFrame:
+    """For each of ``ways`` that has any: its placed ``nodes`` in order, and the ``outcome`` of building its line.
 
-    Ways that have a node without a place, or fewer than two points, are skipped. Only the nodes of the given ways
-    are looked up. The only list formed is one way's own line, which the map format limits to 2,000 nodes.
+    The outcome comes from a way's bounding box alone, so where the nodes are not asked for no list is formed.
+    Otherwise each list is one way's own line, which the map format limits to 2,000 nodes.
     """
     placed = way_nodes.join(ways, "osm_id", "left_semi").join(nodes, "node_id", "left")
-    lines = placed.groupBy("osm_id").agg(
-        F.sort_array(F.collect_list(F.struct("node_pos", "node_id", "lng", "lat"))).alias("nodes"),
-        F.expr("bool_and(lng IS NOT NULL AND lat IS NOT NULL) AS complete"),
+    west, south, east, north = F.min("lng"), F.min("lat"), F.max("lng"), F.max("lat")
+    outcome = (
+        F.when(F.expr("bool_or(lng IS NULL OR lat IS NULL)"), "missing_node")
+        .when((west == east) & (south == north), "single_point")
+        .when((west > box.east) | (east < box.west) | (south > box.north) | (north < box.south), "outside_box")
+        .otherwise(EXTRACTED)
     )
+    in_order = F.sort_array(F.collect_list(F.struct("node_pos", "node_id", "lng", "lat")))
+    return placed.groupBy("osm_id").agg(in_order.alias("nodes"), outcome.alias("outcome"))
+
+
+def extract_streets(
+    ways: DataFrame,
+    way_nodes: DataFrame,
+    nodes: DataFrame,
+    box: Box = CITY_BOX,
+    classes: Sequence[str] = DRIVABLE_CLASSES,
+) -> DataFrame:
+    """The drivable ways whose bounding box meets ``box``, with their ``nodes`` and their whole line, ``points``.
+
+    No place follows itself in a line. Ways that have a node without a place, or fewer than two points, are skipped.
+    """
+    drivable = drivable_ways(ways, classes)
+    built = assemble_ways(drivable, way_nodes, nodes, box).filter(F.col("outcome") == EXTRACTED).drop("outcome")
     moves_on = "(node, k) -> k = 0 OR node.lng != nodes[k - 1].lng OR node.lat != nodes[k - 1].lat"
     points = F.expr(f"transform(filter(nodes, {moves_on}), node -> struct(node.lng AS lng, node.lat AS lat))")
-    built = compute_once(lines.filter("complete").drop("complete"), points=points).filter("size(points) >= 2")
-    return ways.join(built, "osm_id")
+    return drivable.join(built, "osm_id").withColumn("points", points)
 
 
-def extract_streets(
+def street_funnel(
     ways: DataFrame,
     way_nodes: DataFrame,
     nodes: DataFrame,
     box: Box = CITY_BOX,
     classes: Sequence[str] = DRIVABLE_CLASSES,
 ) -> DataFrame:
-    """The drivable streets of a map extract whose bounding box meets ``box``. Lines are kept whole."""
-    streets = assemble_streets(drivable_ways(ways, classes), way_nodes, nodes)
-    return streets.filter(bounds_overlap(F.col("points"), box))
+    """Account for every way of a map extract: how many of each class ``extract_streets`` keeps, or skips and why."""
+    outcomes = assemble_ways(drivable_ways(ways, classes), way_nodes, nodes, box)
+    unassembled = F.when(F.col("highway").isin(*classes), "no_nodes").otherwise("not_drivable")
+    judged = _tagged(ways).join(outcomes, "osm_id", "left").withColumn("outcome", F.coalesce("outcome", unassembled))
+    return judged.groupBy("highway", "outcome").agg(F.count("*").alias("way_count"))
 
 
 def count_by_class(streets: DataFrame) -> DataFrame:
@@ -54,13 +78,28 @@ def count_by_class(streets: DataFrame) -> DataFrame:
 
 
 def readable_lines(lines: DataFrame) -> DataFrame:
-    """The delivered rows whose ``geom_wkb`` is a sound LineString, with it decoded to ``points``."""
-    return compute_once(lines, points=decode_line(F.col("geom_wkb"))).filter("points IS NOT NULL").drop("geom_wkb")
+    """The delivered rows whose ``geom_wkb`` is a sound LineString."""
+    return lines.filter(line_defect(F.col("geom_wkb")).isNull())
+
+
+def decode_lines(lines: DataFrame) -> DataFrame:
+    """Replace ``geom_wkb`` by ``points``. These take more room, so it is best done after a shuffle."""
+    return lines.withColumn("points", decode_line(F.col("geom_wkb"))).drop("geom_wkb")
 
 
 def loaded_streets(lines: DataFrame) -> DataFrame:
     """One street per ``osm_id``: its first readable row in load order."""
-    return first_per_key(readable_lines(lines).drop("extract_date"), ["osm_id"], "row_pos")
+    return decode_lines(first_per_key(readable_lines(lines).drop("extract_date"), ["osm_id"], "row_pos"))
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The rows that ``loaded_streets`` leaves out, whole, with the ``reason``: a defect, or else ``superseded``.
+
+    They are found by ``row_pos``, which is unique, so a street that is delivered very often makes no hot join key.
+    """
+    winners = readable_lines(lines).groupBy("osm_id").agg(F.min("row_pos").alias("row_pos"))
+    reason = F.coalesce(line_defect(F.col("geom_wkb")), F.lit("superseded"))
+    return lines.join(winners, "row_pos", "left_anti").withColumn("reason", reason)
 
 
 def merge_versions(stored: DataFrame | None, lines: DataFrame) -> DataFrame:
@@ -69,7 +108,7 @@ def merge_versions(stored: DataFrame | None, lines: DataFrame) -> DataFrame:
     A street's version in an extract is its last readable row there. Versions that are not newer than the stored
     one are ignored, so applying an extract again changes nothing.
     """
-    versions = last_per_key(readable_lines(lines), ["osm_id", "extract_date"], "row_pos").selectExpr(
+    versions = decode_lines(last_per_key(readable_lines(lines), ["osm_id", "extract_date"], "row_pos")).selectExpr(
         "osm_id",
         "row_pos",
         "highway",

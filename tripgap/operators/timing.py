@@ -4,6 +4,8 @@ Every window here runs on counts, and holds at most one row per step of the cale
 therefore never makes a larger partition than a quiet one can.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from tripgap.functions import clock
 from tripgap.functions.clock import HOURS_PER_WEEK, SECONDS_PER_DAY
 from tripgap.functions.numbers import rounded_fraction
 from tripgap.operators.gap import count_by_cell, status_of
+from tripgap.operators.quantiles import exact_quantiles
 from tripgap.operators.trips import DROPOFF_CELL, DROPOFF_TIME, PICKUP_CELL, PICKUP_TIME
 from tripgap.settings import GapRules
 
@@ -138,57 +141,48 @@ def demand_spike_days(
     )
 
 
-def _at_own_time(convert) -> tuple[Column, Column]:
+def at_own_time(convert: Callable[[Column], Column]) -> tuple[Column, Column]:
+    """A key for ``count_by_cell`` under which each end of a trip counts at the time when it happened."""
     return convert(F.col(PICKUP_TIME)), convert(F.col(DROPOFF_TIME))
 
 
 def dropoff_waits(trips: DataFrame) -> DataFrame:
     """``dropoffs`` per cell and ``second``, with ``wait_s`` until the cell's next pickup; null if there is none.
 
-    This is an as-of join. It is done within each cell and day, which has at most 86,400 rows; dropoffs after the
-    day's last pickup take the first pickup of the following days from a table of one row per cell and day.
+    This is an as-of join, done as a window over each cell and day, which has at most 86,400 rows. So that a wait can
+    run past midnight, each day gets a closing row that holds the first pickup of the days after it.
     """
-    seconds = count_by_cell(trips, second=_at_own_time(clock.second_number)).selectExpr(
+    seconds = count_by_cell(trips, second=at_own_time(clock.second_number)).selectExpr(
         "h3_cell",
         f"second div {SECONDS_PER_DAY} AS day",
         "second",
         "supply_trips AS dropoffs",
         "if(demand_trips > 0, second, NULL) AS pickup",
     )
-    so_far = (Window.unboundedPreceding, Window.currentRow)
-    rest_of_day = Window.partitionBy("h3_cell", "day").orderBy(F.desc("second")).rowsBetween(*so_far)
     later_days = Window.partitionBy("h3_cell").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
+    closing_rows = (
         seconds.groupBy("h3_cell", "day")
-        .agg(F.min("pickup").alias("first_pickup"), F.sum("dropoffs").alias("day_dropoffs"))
-        .withColumn("later_pickup", F.min("first_pickup").over(later_days))
-        .filter("day_dropoffs > 0")
-    )
-    return (
-        seconds.withColumn("same_day_pickup", F.min("pickup").over(rest_of_day))
+        .agg(F.min("pickup").alias("first_pickup"), F.sum("dropoffs").alias("dropoffs"))
+        .withColumn("pickup", F.min("first_pickup").over(later_days))
         .filter("dropoffs > 0")
-        .join(carried, ["h3_cell", "day"])
-        .selectExpr("h3_cell", "second", "dropoffs", "coalesce(same_day_pickup, later_pickup) - second AS wait_s")
+        .selectExpr("h3_cell", "day", f"(day + 1) * {SECONDS_PER_DAY} AS second", "0L AS dropoffs", "pickup")
     )
+    backwards = Window.partitionBy("day", "h3_cell").orderBy(F.desc("second"))
+    next_pickup = F.min("pickup").over(backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    waits = seconds.unionByName(closing_rows).withColumn("wait_s", next_pickup - F.col("second"))
+    return waits.filter("dropoffs > 0").select("h3_cell", "second", "dropoffs", "wait_s")
 
 
 def dropoff_wait_times(trips: DataFrame) -> DataFrame:
     """How long freed vehicles sit idle: the exact lower median of ``dropoff_waits`` per cell and hour of the day."""
-    hour = F.expr(f"int(second % {SECONDS_PER_DAY} div 3600)").alias("dropoff_hour")
-    histogram = dropoff_waits(trips).groupBy("h3_cell", hour, "wait_s").agg(F.sum("dropoffs").alias("dropoffs"))
-    group = Window.partitionBy("h3_cell", "dropoff_hour")
-    followed = F.sum(F.expr("nvl2(wait_s, dropoffs, 0)"))
-    ranked = histogram.withColumns({"up_to": followed.over(group.orderBy("wait_s")), "followed": followed.over(group)})
-    return ranked.groupBy("h3_cell", "dropoff_hour").agg(
-        F.sum("dropoffs").alias("dropoffs"),
-        F.max("followed").alias("followed_dropoffs"),
-        F.expr("min(wait_s) FILTER (WHERE 2 * up_to >= followed) AS median_wait_s"),
-    )
+    waits = dropoff_waits(trips).selectExpr("*", f"int(second % {SECONDS_PER_DAY} div 3600) AS dropoff_hour")
+    medians = exact_quantiles(waits, ["h3_cell", "dropoff_hour"], "wait_s", F.col("dropoffs"), median_wait_s=0.5)
+    return medians.withColumnsRenamed({"total_weight": "dropoffs", "known_weight": "followed_dropoffs"})
 
 
 def hourly_counts(trips: DataFrame) -> DataFrame:
     """Pickups and dropoffs per cell and numbered clock ``hour``, each end at its own time. Also for streams."""
-    return count_by_cell(trips, hour=_at_own_time(clock.hour_number))
+    return count_by_cell(trips, hour=at_own_time(clock.hour_number))
 
 
 def hourly_gap(counts: DataFrame) -> DataFrame:

@@ -1,8 +1,4 @@
-"""Cleaning trips and placing both of their ends on the grid. Works on tables and on streams alike.
-
-The lookup has one row per ``location_id``. It carries no broadcast hint: Spark broadcasts it as long as its files
-are below the session's threshold, and otherwise shuffles and splits the hot zones.
-"""
+"""Cleaning trips and placing both of their ends on the grid. Works on tables and on streams alike."""
 
 from functools import reduce
 from operator import and_
@@ -11,12 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripgap.functions.clock import seconds_between
+from tripgap.runtime import broadcast_if_files_are_small
 from tripgap.settings import CleaningRules
 
 PICKUP_TIME = "tpep_pickup_datetime"
 DROPOFF_TIME = "tpep_dropoff_datetime"
 PICKUP_CELL = "h3_pickup_res8"
 DROPOFF_CELL = "h3_dropoff_res8"
+ROUTE = ["pulocationid", "dolocationid"]
 
 # The columns that the warehouse models use, under their warehouse names, and the rows they accept.
 STAGED_COLUMNS = (
@@ -48,7 +46,7 @@ def cleaning_tests(rules: CleaningRules = CleaningRules()) -> dict[str, Column]:
     # The first comparison is cheap and settles nearly every trip; the second allows for fractions of a second.
     latest = pickup + F.expr(f"INTERVAL {rules.max_duration_s} SECONDS")
     short_enough = (dropoff <= latest) | (duration_s() <= rules.max_duration_s)
-    unknown = [F.col(end).isin(*rules.unknown_locations) for end in ("pulocationid", "dolocationid")]
+    unknown = [F.col(end).isin(*rules.unknown_locations) for end in ROUTE]
     return {
         "time": (dropoff > pickup) & short_enough,
         "location": ~unknown[0] & ~unknown[1],
@@ -69,10 +67,27 @@ def clean_trips(trips: DataFrame, rules: CleaningRules = CleaningRules()) -> Dat
     return trips.filter(is_clean(rules))
 
 
+def count_routes(trips: DataFrame) -> DataFrame:
+    """``trip_count``, ``total_fare_usd`` and ``total_duration_s`` of each route, an ordered pair of zones.
+
+    Results that need no time of day start here: the lookup is then joined to some thousand routes instead of to
+    every trip. Spark leaves out the sums that a result does not use.
+    """
+    return trips.groupBy(*ROUTE).agg(
+        F.count("*").alias("trip_count"),
+        F.sum("fare_amount").alias("total_fare_usd"),
+        F.sum(duration_s()).alias("total_duration_s"),
+    )
+
+
 def add_cells(trips: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the cell of each end. Trips with an unlisted end are dropped, or with ``how="left"`` get a null cell."""
-    for location, cell in (("pulocationid", PICKUP_CELL), ("dolocationid", DROPOFF_CELL)):
-        cells = lookup.selectExpr("location_id AS listed_id", f"h3_res8 AS {cell}").filter(f"{cell} IS NOT NULL")
+    """Add the cell of each end to trips or routes, from a lookup with one row per ``location_id``.
+
+    Rows with an unlisted end are dropped, or with ``how="left"`` get a null cell.
+    """
+    listed = broadcast_if_files_are_small(lookup).filter("h3_res8 IS NOT NULL")
+    for location, cell in zip(ROUTE, (PICKUP_CELL, DROPOFF_CELL)):
+        cells = listed.selectExpr("location_id AS listed_id", f"h3_res8 AS {cell}")
         trips = trips.join(cells, F.expr(f"{location} = listed_id"), how).drop("listed_id")
     return trips
 

@@ -10,7 +10,8 @@ from tripgap.functions.geometry import Segment, outline_area
 from tripgap.operators import grid, spatial
 from tripgap.operators.gap import LOSS, count_by_zone
 from tripgap.operators.keys import first_per_key
-from tripgap.runtime import broadcast_if_small, compute_once, cut_and_measure, cut_lineage
+from tripgap.operators.trips import ROUTE, count_routes
+from tripgap.runtime import compute_once, cut_and_measure, cut_lineage
 from tripgap.settings import GRID_CELL_RANGE, RESOLUTION
 
 
@@ -89,6 +90,19 @@ def duplicate_zone_ids(features: DataFrame) -> DataFrame:
     return repeated.selectExpr(*listed.columns, "copies", "feature_pos = first_pos AS is_first")
 
 
+def lookup_disagreements(listed: DataFrame, derived: DataFrame, clean: DataFrame) -> DataFrame:
+    """The zones for which a hand-kept lookup and the ``zone_cell_lookup`` differ, with the clean trips at stake."""
+    cells = listed.selectExpr("location_id", "h3_res8 AS listed_cell").join(
+        derived.selectExpr("location_id", "h3_res8 AS centroid_cell"), "location_id", "full"
+    )
+    finding = F.when(F.isnull("listed_cell"), "NOT_LISTED").when(F.isnull("centroid_cell"), "NO_OUTLINE")
+    differing = cells.filter("listed_cell IS DISTINCT FROM centroid_cell")
+    found = differing.withColumn("finding", finding.otherwise("OTHER_CELL"))
+    measured = grid.add_steps_apart(found, "listed_cell", "centroid_cell")
+    at_stake = measured.join(count_by_zone(count_routes(clean)), "location_id", "left")
+    return at_stake.fillna(0, ["demand_trips", "supply_trips"])
+
+
 def _cells_around(edges: DataFrame, key: str, resolution: int) -> DataFrame:
     """Per polygon, the block of lattice coordinates (``i``, ``j``) that holds every cell it can touch."""
     i, j = hexgrid.lattice_position(F.col("x0"), F.col("y0"), resolution)
@@ -164,10 +178,10 @@ def zone_cell_weights(zones: DataFrame) -> DataFrame:
 def area_weighted_gap(clean: DataFrame, zones: DataFrame) -> DataFrame:
     """Pickups and dropoffs per cell, with each zone's spread over the cells it covers in proportion to area."""
     zones = cut_lineage(zones)
-    known = broadcast_if_small(zones.select("location_id"))
-    for end in ("pulocationid", "dolocationid"):
-        clean = clean.join(known.withColumnRenamed("location_id", end), end, "left_semi")
-    spread = count_by_zone(clean).join(zone_cell_weights(zones), "location_id")
+    routes = count_routes(clean)
+    for end in ROUTE:
+        routes = routes.join(zones.selectExpr(f"location_id AS {end}"), end, "left_semi")
+    spread = count_by_zone(routes).join(zone_cell_weights(zones), "location_id")
     cells = spread.groupBy("i", "j").agg(
         F.expr("sum(demand_trips * weight) AS demand_trips"), F.expr("sum(supply_trips * weight) AS supply_trips")
     )

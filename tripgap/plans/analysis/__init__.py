@@ -8,94 +8,161 @@ from tripgap.plans.inputs import Inputs, scratch_table
 
 
 def top_pickup_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten cells with the most pickups."""
-    return profiles.top_pickup_cells(Inputs(spark, data_dir).enriched_trips)
+    """The ten cells with the most pickups.
+
+    Equal counts are ordered by cell id.
+    """
+    return profiles.top_pickup_cells(Inputs(spark, data_dir).routes)
 
 
 def top_cell_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Supply and demand through the week in the five busiest pickup cells."""
+    """Supply and demand through the week in the five busiest pickup cells.
+
+    One row per cell and hour of the week. Supply includes the vehicles that arrive from anywhere in the city.
+    """
     return profiles.top_cell_drilldown(Inputs(spark, data_dir).gap_buckets)
 
 
+def origin_bucket_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pickups of the five busiest cells through the week, and how many take their vehicle away.
+
+    Trips are grouped by their origin alone, so this says nothing about supply; ``top_cell_drilldown`` does.
+    """
+    return profiles.origin_buckets(Inputs(spark, data_dir).enriched_trips)
+
+
 def trip_time_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips by weekday and by hour of the day."""
+    """Trips by weekday and by hour of the day.
+
+    One row per weekday (Monday is 0) and per hour that has an enriched trip, by pickup time.
+    """
     return profiles.time_histograms(Inputs(spark, data_dir).enriched_trips)
 
 
 def zone_borough_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Supply and demand by zone, by borough and for the whole city."""
+    """Supply and demand by zone, by borough and for the whole city.
+
+    One row per area at each of the three levels. Zones that share a cell are told apart here.
+    """
     inputs = Inputs(spark, data_dir)
-    return profiles.area_rollup(inputs.enriched_trips, inputs.lookup)
+    return profiles.area_rollup(inputs.routes, inputs.lookup)
 
 
 def cell_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips between cells beside their return flows, showing the one-sided routes that drain a cell."""
-    return profiles.flow_matrix(profiles.cell_flows(Inputs(spark, data_dir).enriched_trips))
+    """Trips between cells beside their return flows, showing the one-sided routes that drain a cell.
+
+    One row per ordered pair of cells with a trip, including trips that stay in one cell.
+    """
+    return profiles.flow_matrix(profiles.cell_flows(Inputs(spark, data_dir).routes))
 
 
 def cell_trip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typical and the high fare and duration of trips from each cell."""
+    """The typical and the high fare and duration of trips from each cell.
+
+    Median and 95th percentile, from sketches that are off by at most one in 2,000 of the cell's trips.
+    """
     return profiles.trip_quantiles(Inputs(spark, data_dir).enriched_trips)
 
 
 def served_route_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct routes and route-hours per month and overall, estimated from one stored summary per month."""
+    """Distinct routes and route-hours per month and overall, estimated from one stored summary per month.
+
+    A route is an ordered pair of zones. The row ``all`` merges the monthly sketches and reads no trips; counts are
+    typically within 1%.
+    """
     summaries = scratch_table(spark, "route_summaries")
     store_route_summaries(summaries, Inputs(spark, data_dir).enriched_trips)
     return profiles.route_estimates(summaries.read())
 
 
 def parent_cell_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Supply and demand in the next larger hexagons, to tell local shortages from wider ones."""
+    """Supply and demand in the next larger hexagons, to tell local shortages from wider ones.
+
+    One row per resolution-7 cell, summed over all its children however quiet. It gets a status from 500 pickups on.
+    """
     return nearby.parent_gap(Inputs(spark, data_dir).cell_totals)
 
 
 def neighbour_surplus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each undersupplied cell's shortfall the spare vehicles around it could cover."""
+    """How much of each undersupplied cell's shortfall the spare vehicles around it could cover.
+
+    Looks at the six adjacent cells and at the 18 within two steps. A neighbour's surplus is offered to every cell
+    near it, so this is an upper bound.
+    """
     return nearby.neighbour_surplus(Inputs(spark, data_dir).cell_totals)
 
 
 def status_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Adjacent cells of equal status merged into regions of shortage, balance or surplus."""
+    """Adjacent cells of equal status merged into regions of shortage, balance or surplus.
+
+    One row per reported cell, with its region's size and loss. A region is named by its smallest cell id.
+    """
     return nearby.status_regions(Inputs(spark, data_dir).revenue_loss)
 
 
 def peak_hour_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How consistently each reported cell is short of vehicles in weekday peak hours."""
+    """How consistently each reported cell is short of vehicles in weekday peak hours.
+
+    Peaks are 7 to 10 and 16 to 20 o'clock, Monday to Friday. A cell that is short on most days needs standing cover
+    rather than dispatch.
+    """
     return timing.peak_hour_shortages(Inputs(spark, data_dir).enriched_trips)
 
 
 def lost_revenue_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each reported cell's recurring weekly stretches of shortage, priced."""
+    """Each reported cell's recurring weekly stretches of shortage, priced.
+
+    One row per unbroken run of hours of the week with less supply than demand. A run can pass from Sunday into
+    Monday.
+    """
     return timing.shortage_windows(Inputs(spark, data_dir).gap_buckets)
 
 
 def monthly_cell_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each reported cell's balance from month to month, revealing seasons and changes of status."""
+    """Each reported cell's balance from month to month, revealing seasons and changes of status.
+
+    One row per cell and pickup month with a trip, beside the status of the month before.
+    """
     return timing.monthly_status(Inputs(spark, data_dir).enriched_trips)
 
 
 def gap_by_dropoff_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the weekly gap changes if supply is counted when a vehicle really becomes free."""
+    """How the weekly gap changes if supply is counted when a vehicle really becomes free.
+
+    One row per cell and hour of the week. ``shortage_differs`` marks the hours whose verdict depends on that choice.
+    """
     return timing.gap_by_dropoff_time(Inputs(spark, data_dir).enriched_trips)
 
 
 def dropoff_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where and when freed vehicles sit idle, judged by the time until the next pickup in their cell."""
+    """Where and when freed vehicles sit idle, judged by the time until the next pickup in their cell.
+
+    One row per cell and hour of the day, with the exact median wait. Trips carry no vehicle id, so this is a lower
+    bound on idle time.
+    """
     return timing.dropoff_wait_times(Inputs(spark, data_dir).enriched_trips)
 
 
 def demand_spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holidays, storms and events: days on which a cell's demand is far from usual for that weekday."""
+    """Holidays, storms and events: days on which a cell's demand is far from usual for that weekday.
+
+    One row per reported cell and date of 2023 that is at least five median deviations above or below.
+    """
     return timing.demand_spike_days(Inputs(spark, data_dir).enriched_trips)
 
 
 def revenue_loss_at_local_fares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each shortfall priced at the cell's own mean fare instead of one fare for the whole city."""
+    """Each shortfall priced at the cell's own mean fare instead of one fare for the whole city.
+
+    One row per undersupplied cell, with both prices. They differ most at airports, where rides are long.
+    """
     inputs = Inputs(spark, data_dir)
-    return gap.local_fare_loss(inputs.enriched_trips, inputs.lookup)
+    return gap.local_fare_loss(inputs.routes, inputs.lookup)
 
 
 def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the status counts and the total loss depend on the demand floor and the balanced band."""
+    """How the status counts and the total loss depend on the demand floor and the balanced band.
+
+    Nine rows: floors of 100, 500 and 1,000 pickups with bands of 5, 10 and 20 percent.
+    """
     return gap.threshold_sensitivity(Inputs(spark, data_dir).cell_totals)

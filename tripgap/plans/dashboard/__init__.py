@@ -12,55 +12,86 @@ from tripgap.sources.catalog import Warehouse
 
 
 def publish_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the priced cells with road counts and outlines as a named table, and read it as the dashboard does."""
-    inputs, target = Inputs(spark, data_dir), Warehouse.scratch(spark, "serving")
-    serving.publish_serving_table(target, inputs.revenue_loss, inputs.road_counts)
+    """Publish the priced cells with road counts and outlines as a named table, and read it as the dashboard does.
+
+    One row per reported cell with its hexagon as GeoJSON, largest loss first.
+    """
+    target = Warehouse.scratch(spark, "serving")
+    serving.publish_serving_table(target, Inputs(spark, data_dir).cells_with_roads)
     return serving.read_serving_table(target)
 
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The total estimated loss, and how many cells are under- and oversupplied."""
+    """The total estimated loss, and how many cells are under- and oversupplied.
+
+    A single row over all reported cells; the dashboard's filters do not apply to it.
+    """
     return dashboard.headline_kpis(Inputs(spark, data_dir).revenue_loss)
 
 
 def status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number and share of reported cells in each status."""
+    """The number and share of reported cells in each status.
+
+    Always three rows, so a status without cells shows as 0.
+    """
     return dashboard.status_breakdown(Inputs(spark, data_dir).revenue_loss)
 
 
 def borough_loss_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated loss per borough, graded and set against the worst borough."""
+    """The estimated loss per borough, graded and set against the worst borough.
+
+    One row per borough with an undersupplied cell. Above $10 million is HIGH and above $1 million MEDIUM.
+    """
     return dashboard.borough_loss_tiers(Inputs(spark, data_dir).revenue_loss)
 
 
 def borough_filter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The choices of the borough filter, and how many cells each shows per status."""
+    """The choices of the borough filter, and how many cells each shows per status.
+
+    One row per choice and status. ``All`` comes first and is the only choice that shows cells without a borough.
+    """
     return dashboard.borough_filter_counts(Inputs(spark, data_dir).revenue_loss)
 
 
 def worst_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cell with the largest estimated loss, and its share of the total."""
+    """The cell with the largest estimated loss, and its share of the total.
+
+    One row, or none if no cell is undersupplied.
+    """
     return dashboard.worst_zone(Inputs(spark, data_dir).revenue_loss)
 
 
 def zone_detail_table(
     spark: SparkSession, data_dir: str, statuses: Sequence[str] = STATUSES, borough: str | None = None
 ) -> DataFrame:
-    """The detail table for the chosen statuses and borough, with rates and dollars as display text."""
+    """The detail table for the chosen statuses and borough, with rates and dollars as display text.
+
+    Rows are numbered from the largest loss. With no status chosen the table is empty.
+    """
     return dashboard.detail_table(Inputs(spark, data_dir).cells_with_roads, statuses, borough)
 
 
 def map_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flat map layer: one labelled, coloured hexagon per reported cell."""
+    """The flat map layer: one labelled, coloured hexagon per reported cell.
+
+    Red is undersupplied, yellow balanced and blue oversupplied. Missing names read ``Unknown``.
+    """
     return dashboard.map_features(Inputs(spark, data_dir).serving_cells)
 
 
 def loss_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raised map layer, in which an undersupplied cell's height shows its loss."""
+    """The raised map layer, in which an undersupplied cell's height shows its loss.
+
+    The cell with the largest loss gets the full height and the others their share of it.
+    """
     return dashboard.loss_intensity(Inputs(spark, data_dir).cells_with_roads)
 
 
 def hub_catchment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Undersupplied cells within 800 metres of a transit hub: the first places to send vehicles."""
+    """Undersupplied cells within 800 metres of a transit hub: the first places to send vehicles.
+
+    One row per hub and cell whose centre is in reach. The distance shown is to the cell's nearest edge, or 0 for a
+    hub inside it. Hubs without valid coordinates are skipped.
+    """
     inputs = Inputs(spark, data_dir)
     return nearby.hub_catchment(inputs.revenue_loss, inputs.table("transit_hubs"))

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tripgap.operators import dashboard, gap, grid, roads, streets, trips, zones
 from tripgap.runtime import work_folder
 from tripgap.sources.stored import StoredTable
-from tripgap.sources.tables import read_table, read_trip_tables
-from tripgap.sources.trip_files import union_trips
+from tripgap.sources.tables import read_table, trip_paths
+from tripgap.sources.trip_files import read_trip_layouts, union_trips
 
 
 def scratch_table(spark: SparkSession, name: str) -> StoredTable:
@@ -37,7 +37,7 @@ class Inputs:
 
     @cached_property
     def trip_layouts(self) -> list[DataFrame]:
-        return read_trip_tables(self.spark, self.data_dir)
+        return read_trip_layouts(self.spark, trip_paths(self.data_dir))
 
     @cached_property
     def raw_trips(self) -> DataFrame:
@@ -55,25 +55,39 @@ class Inputs:
     def enriched_trips(self) -> DataFrame:
         return trips.enrich_trips(self.raw_trips, self.lookup)
 
+    @cached_property
+    def routes(self) -> DataFrame:
+        """The enriched trips, summed per pair of zones."""
+        return trips.add_cells(trips.count_routes(self.clean_trips), self.lookup)
+
     @cached_property
     def gap_buckets(self) -> DataFrame:
         return gap.gap_buckets(self.enriched_trips)
 
     @cached_property
     def cell_totals(self) -> DataFrame:
-        return gap.cell_totals(self.enriched_trips)
+        return gap.cell_totals(self.routes)
 
     @cached_property
     def revenue_loss(self) -> DataFrame:
-        return gap.revenue_loss_of_trips(self.enriched_trips, self.lookup)
+        return gap.revenue_loss_of_trips(self.routes, self.lookup)
 
     @cached_property
     def zones(self) -> DataFrame:
         return zones.distinct_zones(self.table("zone_features"))
 
+    @cached_property
+    def derived_lookup(self) -> DataFrame:
+        """The lookup that follows from the zone outlines, as opposed to the hand-kept ``lookup``."""
+        return zones.zone_cell_lookup(self.table("zone_features"))
+
+    @cached_property
+    def map_extract(self) -> list[DataFrame]:
+        return [self.table(name) for name in ("map_ways", "way_nodes", "map_nodes")]
+
     @cached_property
     def extracted_streets(self) -> DataFrame:
-        return streets.extract_streets(self.table("map_ways"), self.table("way_nodes"), self.table("map_nodes"))
+        return streets.extract_streets(*self.map_extract)
 
     @cached_property
     def loaded_streets(self) -> DataFrame:

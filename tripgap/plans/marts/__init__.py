@@ -13,48 +13,78 @@ from tripgap.sources.lookup_csv import write_lookup_csv
 
 
 def demand_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pickups, mean fare and mean distance per cell and hour of the week."""
+    """Pickups, mean fare and mean distance per cell and hour of the week.
+
+    All weeks are folded into one. The means are exact and rounded half up to two places.
+    """
     return gap.demand_buckets(Inputs(spark, data_dir).enriched_trips)
 
 
 def supply_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vehicles freed by a dropoff, per cell and hour of the week in which their trips began."""
+    """Vehicles freed by a dropoff, per cell and hour of the week in which their trips began.
+
+    Using the pickup's hour keeps both ends of a trip in the same hour, so each hour's supply equals its demand
+    citywide.
+    """
     return gap.supply_buckets(Inputs(spark, data_dir).enriched_trips)
 
 
 def gap_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Supply against demand in every cell and hour of the week."""
+    """Supply against demand in every cell and hour of the week.
+
+    A negative gap means that more vehicles left than arrived. The two rates are null where there was no demand.
+    """
     return Inputs(spark, data_dir).gap_buckets
 
 
 def cell_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Demand, supply and short hours of every cell, including those too quiet to be reported."""
+    """Demand, supply and short hours of every cell, including those too quiet to be reported.
+
+    One row per cell with a pickup or a dropoff, summed over the hours of the week.
+    """
     return gap.sum_buckets(Inputs(spark, data_dir).gap_buckets)
 
 
 def gap_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cells with at least 500 pickups, classified and ranked by their imbalance over the whole period."""
+    """The cells with at least 500 pickups, classified and ranked by their imbalance over the whole period.
+
+    Rates are taken from a cell's totals and rounded to four places. A ratio from 0.9 to 1.1 is balanced. Rank 1 has
+    the largest unmet share, and equal cells share a rank.
+    """
     return gap.gap_cells(Inputs(spark, data_dir).gap_buckets)
 
 
 def named_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The classified cells, each under the name and borough of its primary zone."""
+    """The classified cells, each under the name and borough of its primary zone.
+
+    Where several zones share a cell, the one with the smallest id names it, even if its name is missing.
+    """
     inputs = Inputs(spark, data_dir)
     return gap.named_cells(gap.gap_cells(inputs.gap_buckets), inputs.lookup)
 
 
 def revenue_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main answer: which cells are short of vehicles, and what that is estimated to cost."""
+    """The main answer: which cells are short of vehicles, and what that is estimated to cost.
+
+    One row per cell with at least 500 pickups, largest loss first. An undersupplied cell loses its pickups times its
+    unmet share times $18.50; other cells lose nothing. Every row also carries the citywide total.
+    """
     return Inputs(spark, data_dir).revenue_loss
 
 
 def temporal_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the imbalance moves through the 168 hours of the week."""
+    """How the imbalance moves through the 168 hours of the week.
+
+    One row per weekday and hour, over all cells that have demand then. Only the median is approximate.
+    """
     return gap.temporal_patterns(Inputs(spark, data_dir).gap_buckets).orderBy(*gap.WEEK_HOUR)
 
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and test the eight warehouse models as named tables, and report the size and test results of each."""
+    """Build and test the eight warehouse models as named tables, and report the size and test results of each.
+
+    Staging is a view and the rest are tables. A model that depends on one with a failed test is not rebuilt.
+    """
     inputs, target = Inputs(spark, data_dir), Warehouse.scratch(spark, "warehouse")
     write_lookup_csv(inputs.lookup, f"{target.root}/lookup")
     warehouse.load_lookup(target, f"{target.root}/lookup")
@@ -64,7 +94,11 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run everything from zone outlines, map extract and raw trips, and return the published cells."""
+    """Run everything from zone outlines, map extract and raw trips, and return the published cells.
+
+    The lookup is derived from the outlines and the road counts from the map extract, so no hand-kept table is read.
+    Nothing is published unless the data tests pass. See ``FullRefresh`` for resuming a stopped run.
+    """
     served = FullRefresh(Warehouse.scratch(spark, "full_refresh"), data_dir, run_id=uuid.uuid4().hex).run()
     measures = [*gap.TOTALS, "supply_demand_ratio", "zone_status", gap.LOSS, "road_segment_count"]
     return served.select("h3_cell", *gap.NAMES, *measures)

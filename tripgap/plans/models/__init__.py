@@ -1,43 +1,64 @@
-"""Models of the fleet and its demand."""
+"""Models of demand and fares, and how far their answers can be trusted."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripgap.operators import fleet, forecast, gap, profiles, roads, similarity
+from tripgap.operators import confidence, forecast, roads, similarity
 from tripgap.plans.inputs import Inputs
 from tripgap.runtime import cut_lineage
 
 
-def fleet_steady_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the fleet ends up in the long run if vehicles mostly just follow their passengers."""
-    return fleet.steady_state(profiles.cell_flows(Inputs(spark, data_dir).enriched_trips))
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """December's hourly demand and supply in each busy cell, forecast from the months before, beside the actuals.
 
+    One row per hour and cell with at least 500 pickups from January to November. The forecast is the cell's smoothed
+    weekly pattern.
+    """
+    return forecast.demand_forecast(Inputs(spark, data_dir).enriched_trips)
 
-def fleet_rebalancing_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How to move spare vehicles to undersupplied cells with the least empty driving."""
-    return fleet.rebalancing_moves(gap.classify_cells(Inputs(spark, data_dir).cell_totals))
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the demand forecast would have done in each of the last six months.
 
-def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """December's hourly demand and supply in each busy cell, forecast from the months before, beside the actuals."""
-    return forecast.demand_forecast(Inputs(spark, data_dir).enriched_trips)
+    One row per month and side, each forecast from the earlier months only and scored against the plain weekly mean.
+    """
+    return forecast.forecast_backtest(Inputs(spark, data_dir).enriched_trips)
 
 
 def expected_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a missed trip is worth in each cell and hour of the week, even where few trips were seen."""
+    """What a missed trip is worth in each cell and hour of the week, even where few trips were seen.
+
+    168 rows per cell of the lookup, learned from January to November and shown beside December's mean fares.
+    """
     inputs = Inputs(spark, data_dir)
     return forecast.expected_fares(inputs.enriched_trips, inputs.lookup_cells)
 
 
 def cell_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reported cells grouped by their weekly rhythm of demand, such as commuter, nightlife and airport cells."""
+    """Reported cells grouped by their weekly rhythm of demand, such as commuter, nightlife and airport cells.
+
+    K-means forms four clusters from each cell's shares of demand in the 168 hours, so a cell's size does not matter.
+    One row per cell.
+    """
     return similarity.cluster_profiles(similarity.weekly_profiles(Inputs(spark, data_dir).gap_buckets))
 
 
 def neighbourhood_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A descriptor vector for each zone, learned from its streets and traffic, and the five zones most like it."""
+    """A descriptor vector for each zone, learned from its streets and traffic, and the five zones most like it.
+
+    One row per zone. What helped in one zone is worth trying in those like it.
+    """
     inputs = Inputs(spark, data_dir)
     zones = cut_lineage(inputs.zones)
     described = similarity.zone_descriptors(
         zones, inputs.clean_trips, roads.clip_to_zones(inputs.loaded_streets, zones)
     )
     return similarity.most_similar(similarity.embed(described))
+
+
+def status_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How sure each reported cell's ratio and status are, given how much its days differ.
+
+    One row per cell with a 95% interval from resampled days. A cell whose replicates often disagree is too close to a
+    threshold to act on.
+    """
+    return confidence.status_confidence(Inputs(spark, data_dir).enriched_trips)

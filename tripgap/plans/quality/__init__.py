@@ -2,65 +2,128 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripgap.operators import downloads, gap, quality, trips
+from tripgap.operators import downloads, fares, gap, quality, trips
 from tripgap.operators.data_tests import MODEL_TESTS, run_tests
 from tripgap.plans.inputs import Inputs
 
 
 def undersized_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The downloads that failed or are too small to hold a month of trips."""
+    """The downloads that failed or are too small to hold a month of trips.
+
+    One row per such attempt in the download log.
+    """
     return downloads.undersized_downloads(Inputs(spark, data_dir).table("trip_files")).drop("footer_columns")
 
 
 def schema_drift_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns of each downloaded file that changed type, went missing or were added since the first month."""
+    """The columns of each downloaded file that changed type, went missing or were added since the first month.
+
+    One row per download and differing column. Names are compared exactly, so a change of letter case shows as one
+    column missing and one added: the change that silently empties a column in case-sensitive readers.
+    """
     return downloads.drift_by_name(Inputs(spark, data_dir).table("trip_files"))
 
 
 def schema_drift_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type changes in downloaded files by column position, and the files that could not be read."""
+    """Type changes in downloaded files by column position, and the files that could not be read.
+
+    Positions count from 1 against the earliest readable file; an unreadable file has one row at position 0.
+    """
     return downloads.drift_by_position(Inputs(spark, data_dir).table("trip_files"))
 
 
 def model_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The results of the ten tests that guard the staged trips and the cell mart."""
+    """The results of the ten tests that guard the staged trips and the cell mart.
+
+    Always ten rows. They check for missing cells and times, unknown statuses and impossible rates.
+    ``data_tests.failing_rows`` gives the rows behind a failure.
+    """
     inputs = Inputs(spark, data_dir)
     staged = run_tests("staged_trips", trips.stage_trips(inputs.enriched_trips), MODEL_TESTS["staged_trips"])
     return staged.unionByName(run_tests("gap_cells", gap.gap_cells(inputs.gap_buckets), MODEL_TESTS["gap_cells"]))
 
 
 def row_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many trips are lost to cleaning, and how many more to the lookup."""
+    """How many trips are lost to cleaning, and how many more to the lookup.
+
+    A single row with the raw, clean and enriched counts and their differences.
+    """
     return quality.row_funnel(Inputs(spark, data_dir).marked_trips)
 
 
 def trip_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing values in every trip column, month by month."""
+    """Missing values in every trip column, month by month.
+
+    One row per file month and column, over the uncleaned trips. NaN is counted apart from null.
+    """
     return quality.null_profile(Inputs(spark, data_dir).raw_trips, by="file_month")
 
 
 def trip_code_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values of coded trip columns that are not in their lists, with how often each occurs."""
+    """The values of coded trip columns that are not in their lists, with how often each occurs.
+
+    Covers vendor, tariff, payment type and the store-and-forward flag. Nulls are not reported.
+    """
     return quality.unexpected_codes(Inputs(spark, data_dir).trip_layouts)
 
 
 def unmatched_location_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The location ids that clean trips use but the lookup lacks."""
+    """The location ids that clean trips use but the lookup lacks.
+
+    One row per id and trip end, with the number of trips. These are the entries to add to the lookup.
+    """
     inputs = Inputs(spark, data_dir)
     return quality.unmatched_location_ids(inputs.clean_trips, inputs.lookup)
 
 
 def unmatched_trip_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most travelled routes that are lost to gaps in the lookup."""
+    """The ten most travelled routes that are lost to gaps in the lookup.
+
+    A route is an ordered pair of location ids; equal counts are ordered by those ids.
+    """
     inputs = Inputs(spark, data_dir)
     return quality.unmatched_trip_pairs(inputs.clean_trips, inputs.lookup)
 
 
 def repeated_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trip records that were delivered more than once and so inflate demand."""
+    """Trip records that were delivered more than once and so inflate demand.
+
+    One row per set of identical raw records, whichever files they came in, with their number and first and last file.
+    """
     return quality.repeated_trips(Inputs(spark, data_dir).raw_trips)
 
 
 def file_month_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many trips of each monthly file are dated in another month, and how many of those are analysed."""
+    """How many trips of each monthly file are dated in another month, and how many of those are analysed.
+
+    One row per file month and pickup month. Late and misdated trips are analysed like any others, and this shows how
+    many there are.
+    """
     return quality.file_month_audit(Inputs(spark, data_dir).marked_trips)
+
+
+def monthly_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly files whose values are distributed unlike those of the file before.
+
+    One row per file month, from the second on, and measure: fare, tip, distance, duration and passengers. It catches
+    changes of unit or meaning, which leave the schema as it was.
+    """
+    return quality.value_drift(Inputs(spark, data_dir).raw_trips)
+
+
+def refunded_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips that count as demand although their fare was later paid back.
+
+    One row per pickup cell that has any, with their number and the dollars refunded.
+    """
+    inputs = Inputs(spark, data_dir)
+    return fares.refunded_trips(inputs.raw_trips, inputs.enriched_trips)
+
+
+def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trips that cost far more than is usual on their route.
+
+    One row per such trip, beside its route's median fare and limit. Cleaning accepts any fare up to $500, so these
+    are where overcharging and meter faults remain.
+    """
+    return fares.fare_outliers(Inputs(spark, data_dir).clean_trips)

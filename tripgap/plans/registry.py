@@ -5,9 +5,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripgap.plans import analysis, dashboard, marts, models, quality, roads, streams, streets, trips, zones
+from tripgap.plans import analysis, dashboard, fleet, marts, models, quality, roads, streams, streets, trips, zones
 
-TOPICS = (trips, marts, quality, dashboard, zones, streets, roads, analysis, models, streams)
+TOPICS = (trips, marts, quality, dashboard, zones, streets, roads, analysis, fleet, models, streams)
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

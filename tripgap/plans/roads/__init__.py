@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripgap.jobs.serving import update_road_counts
-from tripgap.operators import nearest, roads, zone_files, zones
+from tripgap.operators import nearest, network, roads, zone_files, zones
 from tripgap.operators.gap import LOSS
 from tripgap.plans.inputs import Inputs, scratch_table
 from tripgap.runtime import cut_lineage
 
 
 def road_density_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the streets that touch each reported cell, and store the counts in the revenue table."""
+    """Count the streets that touch each reported cell, and store the counts in the revenue table.
+
+    A street counts once in each cell that it touches, even without a point inside. Cells without streets get 0.
+    """
     inputs, revenue = Inputs(spark, data_dir), scratch_table(spark, "revenue_loss")
     revenue.replace(inputs.revenue_loss)
     updated = update_road_counts(revenue, inputs.loaded_streets)
@@ -18,34 +21,61 @@ def road_density_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def road_stats_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Road counts compared between undersupplied, balanced and oversupplied cells."""
+    """Road counts compared between undersupplied, balanced and oversupplied cells.
+
+    One row per status that occurs, highest mean first. Cells without roads count too.
+    """
     return roads.stats_by_status(Inputs(spark, data_dir).cells_with_roads)
 
 
 def road_access_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether undersupplied cells have about as many roads as oversupplied ones, and how many cells have any."""
+    """Whether undersupplied cells have about as many roads as oversupplied ones, and how many cells have any.
+
+    A single row. If their mean count is at least 80% of the other, missing roads do not explain the shortages.
+    """
     inputs = Inputs(spark, data_dir)
     return roads.access_verdict(inputs.cells_with_roads, inputs.loaded_streets)
 
 
 def road_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The box plot of road counts for each status."""
+    """The box plot of road counts for each status.
+
+    One row per status with exact quartiles, whiskers and the number of outlying cells.
+    """
     return roads.count_distribution(Inputs(spark, data_dir).cells_with_roads)
 
 
 def undersupplied_road_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The undersupplied cells with their road count beside their unmet share and loss."""
+    """The undersupplied cells with their road count beside their unmet share and loss.
+
+    Rows are numbered from the largest loss, which is given in millions of dollars.
+    """
     return roads.undersupplied_report(Inputs(spark, data_dir).cells_with_roads)
 
 
 def road_length_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kilometres of street per square kilometre in every cell of the lookup."""
+    """Kilometres of street per square kilometre in every cell of the lookup.
+
+    Streets are cut at the hexagon's border, so unlike a count of streets this does not favour cells with many short
+    ones.
+    """
     inputs = Inputs(spark, data_dir)
     return roads.length_density(inputs.lookup_cells, inputs.loaded_streets)
 
 
+def junction_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Junctions and dead ends per cell, a measure of road access that does not depend on how streets were drawn.
+
+    One row per cell of the city box that has either.
+    """
+    return network.junction_density(Inputs(spark, data_dir).extracted_streets)
+
+
 def nearest_road_per_cell(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nearest street to the centre of every cell of the city grid, however far away it is."""
+    """The nearest street to the centre of every cell of the city grid, however far away it is.
+
+    One row per cell. Distance is to any point of the line, and of equally near streets the smallest id is taken.
+    """
     inputs = Inputs(spark, data_dir)
     current = zone_files.current_file(zone_files.inspect_files(inputs.table("zone_files")))
     cells = cut_lineage(zones.cover_cells(zone_files.file_features(current), "feature_pos"))
@@ -53,6 +83,9 @@ def nearest_road_per_cell(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streets_clipped_to_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streets cut at zone borders: which zones each one serves, and for what length."""
+    """Streets cut at zone borders: which zones each one serves, and for what length.
+
+    One row per street and zone that share more than a centimetre, with that part's share of the street.
+    """
     inputs = Inputs(spark, data_dir)
     return roads.clip_to_zones(inputs.loaded_streets, inputs.zones)

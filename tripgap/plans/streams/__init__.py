@@ -16,30 +16,46 @@ def _new_job(spark: SparkSession, name: str) -> StreamJob:
 
 
 def stream_trip_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean and enrich trips as they arrive, appending each exactly once, and return the staged table."""
+    """Clean and enrich trips as they arrive, appending each exactly once, and return the staged table.
+
+    The rows equal those of ``staged_trips``, however the files are batched and however often the job is restarted.
+    """
     job, lookup = _new_job(spark, "stream_enrichment"), Inputs(spark, data_dir).lookup
     return stage_trips(trips.enrich_arriving_trips(job, trip_paths(data_dir), lookup))
 
 
 def stream_trip_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each trip record once, even if the publisher sends it again much later."""
+    """Store each trip record once, even if the publisher sends it again much later.
+
+    One row per distinct raw record. All trip columns must agree for a copy, so a refund is a record of its own.
+    """
     return trips.store_distinct_trips(_new_job(spark, "stream_dedup"), trip_paths(data_dir))
 
 
 def stream_revenue_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep every cell's status and estimated loss up to date while trips arrive."""
+    """Keep every cell's status and estimated loss up to date while trips arrive.
+
+    Running totals replace any rereading of earlier trips. A cell is published once it has 500 pickups, and revised
+    whenever its totals change.
+    """
     job, lookup = _new_job(spark, "stream_revenue"), Inputs(spark, data_dir).lookup
     published = monitors.follow_revenue_loss(job, trip_paths(data_dir), lookup)
     return published.select("h3_cell", "zone_name", *TOTALS, "supply_demand_ratio", "zone_status", LOSS)
 
 
 def stream_hourly_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep pickups and dropoffs per cell and clock hour, correcting an hour when its late trips arrive."""
+    """Keep pickups and dropoffs per cell and clock hour, correcting an hour when its late trips arrive.
+
+    Each end of a trip counts at its own time. There is no watermark, so no trip is too late to count.
+    """
     job, lookup = _new_job(spark, "stream_hourly"), Inputs(spark, data_dir).lookup
     return monitors.follow_hourly_gap(job, trip_paths(data_dir), lookup)
 
 
 def stream_shortage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep an alert for each run of three or more hours in which a cell loses more vehicles than it receives."""
+    """Keep an alert for each run of three or more hours in which a cell loses more vehicles than it receives.
+
+    One row per cell and run, including runs that are still going on. Alerts that late trips overturn are withdrawn.
+    """
     job, lookup = _new_job(spark, "stream_alerts"), Inputs(spark, data_dir).lookup
     return monitors.follow_shortage_alerts(job, trip_paths(data_dir), lookup)

@@ -12,37 +12,77 @@ _POINT_COUNT = "size(points) AS point_count"
 
 
 def drivable_ways(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ways of the whole regional extract that a cab may use, with their class and name."""
+    """The ways of the whole regional extract that a cab may use, with their class and name.
+
+    Only the 13 road classes of ``DRIVABLE_CLASSES`` count, spelled exactly.
+    """
     return streets.drivable_ways(Inputs(spark, data_dir).table("map_ways"))
 
 
 def street_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the city's drivable street lines from the map extract, store them as GeoParquet and read them back."""
+    """Build the city's drivable street lines from the map extract, store them as GeoParquet and read them back.
+
+    One row per drivable way whose bounding box meets the city box, with its uncut line as WKB. Ways with a missing
+    node or only one place are skipped.
+    """
     stored = jobs.store_extract(scratch_table(spark, "streets"), Inputs(spark, data_dir).extracted_streets)
     return stored.selectExpr("osm_id", "highway", "street_name", _POINT_COUNT, "hex(geometry) AS wkb_hex")
 
 
 def streets_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of the city's drivable streets in each road class."""
+    """The number of the city's drivable streets in each road class.
+
+    Whole ways are counted, whatever their length. The most common class comes first.
+    """
     return streets.count_by_class(Inputs(spark, data_dir).extracted_streets)
 
 
+def street_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every way of the map extract: kept as a street, or skipped and why.
+
+    One row per road class, as tagged, and outcome. It exposes misspelled classes and extracts that were cropped
+    through their streets.
+    """
+    return streets.street_funnel(*Inputs(spark, data_dir).map_extract)
+
+
 def street_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load delivered street lines into a table keyed by id, the first row winning, and describe each street."""
+    """Load delivered street lines into a table keyed by id, the first row winning, and describe each street.
+
+    Rows whose geometry is unreadable are skipped before the first is chosen. One row per street, with its number of
+    points and bounding box.
+    """
     loaded = jobs.load_streets(scratch_table(spark, "street_table"), Inputs(spark, data_dir).table("street_lines"))
     described = loaded.selectExpr("osm_id", "row_pos", "highway", "street_name", _POINT_COUNT, "points")
     return described.withColumns(bounds(F.col("points"))).drop("points")
 
 
+def street_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set aside the delivered street rows that the load leaves out, each with its reason.
+
+    The reason is what is wrong with the geometry, or ``superseded`` if an earlier row already supplied that street.
+    """
+    lines = Inputs(spark, data_dir).table("street_lines")
+    stored = jobs.quarantine_lines(scratch_table(spark, "street_quarantine"), lines)
+    return stored.selectExpr("row_pos", "extract_date", "osm_id", "length(geom_wkb) AS wkb_bytes", "reason")
+
+
 def street_extract_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the map extracts into the street table in date order, the newest version of each street winning."""
+    """Merge the map extracts into the street table in date order, the newest version of each street winning.
+
+    One row per street ever delivered, with the dates of its first and last version and how often it really changed. A
+    street that a later extract omits stays.
+    """
     merged = jobs.merge_extracts(scratch_table(spark, "street_table"), Inputs(spark, data_dir).table("street_lines"))
     history = ["first_extract", "last_extract", "change_count"]
     return merged.selectExpr("osm_id", "row_pos", "highway", "street_name", _POINT_COUNT, *history)
 
 
 def street_geojson_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the loaded streets as GeoJSON for web maps, and describe each line as read back from the files."""
+    """Export the loaded streets as GeoJSON for web maps, and describe each line as read back from the files.
+
+    The files hold one Feature per line. One row per street, with its geometry and its two ends.
+    """
     exported = jobs.export_geojson(scratch_table(spark, "street_geojson"), Inputs(spark, data_dir).loaded_streets)
     ends = [
         f"element_at(points, {position}).{axis} AS {end}_{axis}"
@@ -53,11 +93,27 @@ def street_geojson_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def road_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the street network into connected pieces, to expose streets that cannot be reached from the rest."""
-    return network.road_components(Inputs(spark, data_dir).extracted_streets)
+    """Split the street network into connected pieces, to expose streets that cannot be reached from the rest.
+
+    One row per street. A piece is named by its smallest street id, and the largest piece is the main one.
+    """
+    inputs = Inputs(spark, data_dir)
+    return network.road_components(inputs.extracted_streets, inputs.table("way_nodes"))
 
 
 def hub_road_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The street nodes within an 800-metre walk of each transit hub, measured along the streets."""
+    """The street nodes within an 800-metre walk of each transit hub, measured along the streets.
+
+    A walk may start straight to any node within 200 metres. One row per hub and node, with the shortest walk.
+    """
     inputs = Inputs(spark, data_dir)
     return network.hub_reach(inputs.extracted_streets, inputs.table("transit_hubs"))
+
+
+def street_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city's streets cut at every junction into blocks, with length, direction and driving time.
+
+    One row per street and block, numbered along the street. Driving time is at the speed limit.
+    """
+    inputs = Inputs(spark, data_dir)
+    return network.street_blocks(inputs.extracted_streets, inputs.table("map_ways"))

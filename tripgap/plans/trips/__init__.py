@@ -11,23 +11,37 @@ from tripgap.sources.tables import trip_paths
 
 
 def land_trip_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land every month that has a download of plausible size in its own folder, and report on each month."""
+    """Land every month that has a download of plausible size in its own folder, and report on each month.
+
+    Trips are stored untouched under the month of the file they came in. A month whose downloads are all under 10 MB
+    is left out, because such files are error pages or were cut short. One row per month.
+    """
     inputs = Inputs(spark, data_dir)
     return landing.land_months(scratch_table(spark, "landed_trips"), inputs.trip_layouts, inputs.table("trip_files"))
 
 
 def normalize_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All raw trips in one set of column types, whichever layout their month came in."""
+    """All raw trips in one set of column types, whichever layout their month came in.
+
+    Every raw row appears once with its values unchanged, so that later steps need to know only one schema.
+    """
     return Inputs(spark, data_dir).raw_trips.drop("file_month")
 
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trips whose times, places, passengers, distance and amounts are believable."""
+    """The trips whose times, places, passengers, distance and amounts are believable.
+
+    The limits are those of ``CleaningRules``. A missing or NaN value fails its test, and repeated records all stay.
+    """
     return Inputs(spark, data_dir).clean_trips.drop("file_month")
 
 
 def trip_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the trip job: clean the trips, give both ends a cell, store them by pickup day and read them back."""
+    """Run the trip job: clean the trips, give both ends a cell, store them by pickup day and read them back.
+
+    One row per clean trip whose two zones are in the lookup: its own columns, both cells, and the weekday and hour of
+    the pickup. Every analysis of supply and demand rests on these rows.
+    """
     folder = work_folder(spark, "trip_enrichment")
     write_lookup_csv(Inputs(spark, data_dir).lookup.select("location_id", "h3_res8"), f"{folder}/lookup")
     table = enrichment.enrich_trip_files(spark, trip_paths(data_dir), f"{folder}/lookup", f"{folder}/enriched_trips")
@@ -35,13 +49,20 @@ def trip_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staged_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twelve enriched columns that the models use, registered as the view ``staged_trips``."""
+    """The twelve enriched columns that the models use, registered as the view ``staged_trips``.
+
+    One row per enriched trip. The view shields the models from the publisher's column names.
+    """
     trips.stage_trips(Inputs(spark, data_dir).enriched_trips).createOrReplaceTempView("staged_trips")
     return spark.table("staged_trips")
 
 
 def trip_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set aside the trips that enrichment drops, and list their tested columns with every reason."""
+    """Set aside the trips that enrichment drops, and list their tested columns with every reason.
+
+    ``reasons`` names each failed cleaning test, or is ``unmapped`` for a clean trip that the lookup cannot place.
+    Together with the enriched trips these rows make up all raw trips.
+    """
     inputs = Inputs(spark, data_dir)
     stored = enrichment.quarantine_trips(scratch_table(spark, "trip_quarantine"), inputs.raw_trips, inputs.lookup)
     tested = ["pulocationid", "dolocationid", "passenger_count", "trip_distance", "fare_amount", "total_amount"]

@@ -8,68 +8,117 @@ from tripgap.plans.inputs import Inputs, scratch_table
 
 
 def zone_file_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the downloaded zone files, store the newest sound one and report on each."""
+    """Validate the downloaded zone files, store the newest sound one and report on each.
+
+    A file must be large enough, announce itself as a FeatureCollection and parse completely. One row per download
+    gives the verdict; a rejected download never displaces the stored file.
+    """
     return jobs.land_zone_file(scratch_table(spark, "zone_file"), Inputs(spark, data_dir).table("zone_files"))
 
 
 def zones_to_wgs84(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features of every sound zone file, with the size and bounds of their outlines in degrees."""
+    """The features of every sound zone file, with the size and bounds of their outlines in degrees.
+
+    One row per file and feature. Spherical Mercator is converted, and files in other coordinate systems are left out.
+    """
     inspected = zone_files.inspect_files(Inputs(spark, data_dir).table("zone_files"))
     return zone_files.describe_outlines(zone_files.file_features(inspected))
 
 
 def zone_grid_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the hexagon grid that covers the current zone file, and store it if its size is plausible."""
+    """Build the hexagon grid that covers the current zone file, and store it if its size is plausible.
+
+    One row per cell whose centre is in a zone. ``size_ok`` tells whether there are 900 to 1,200 of them; any other
+    number points to a damaged zone file.
+    """
     return jobs.build_grid(scratch_table(spark, "grid"), Inputs(spark, data_dir).table("zone_files"))
 
 
 def zone_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The area and the area-weighted centre of every zone outline."""
+    """The area and the area-weighted centre of every zone outline.
+
+    One row per feature that encloses any area. Degrees are treated as plane coordinates and holes are subtracted.
+    """
     drawn = zones.drawn_features(Inputs(spark, data_dir).table("zone_features"))
     centres = zones.centroids(drawn, ["feature_pos", "locationid", "area_deg2"])
     return centres.select("feature_pos", "locationid", "centroid_lng", "centroid_lat", "area_deg2")
 
 
 def zone_cell_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign each zone to the cell of its centroid, store that lookup as CSV and read it back."""
-    lookup = zones.zone_cell_lookup(Inputs(spark, data_dir).table("zone_features"))
-    return jobs.store_lookup(scratch_table(spark, "zone_lookup"), lookup)
+    """Assign each zone to the cell of its centroid, store that lookup as CSV and read it back.
+
+    One row per zone id, from the first feature with that id and a usable outline. Trips carry only zone ids, so this
+    is what puts them on the grid.
+    """
+    return jobs.store_lookup(scratch_table(spark, "zone_lookup"), Inputs(spark, data_dir).derived_lookup)
 
 
 def lookup_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many features, zones and cells remain at each step of building the lookup."""
+    """How many features, zones and cells remain at each step of building the lookup.
+
+    A single row. ``shared_cells`` counts the cells in which two or more zones are merged.
+    """
     return zones.lookup_cardinality(Inputs(spark, data_dir).table("zone_features"))
 
 
 def duplicate_zone_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The zone features whose id repeats, which would multiply trips if all were kept."""
+    """The zone features whose id repeats, which would multiply trips if all were kept.
+
+    Ids are compared as numbers. One row per feature involved, with the earliest in the file marked.
+    """
     return zones.duplicate_zone_ids(Inputs(spark, data_dir).table("zone_features"))
 
 
+def lookup_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zones that the hand-kept lookup and the zone outlines place differently.
+
+    One row per zone that either source lacks or that they put in different cells, with its clean pickups and
+    dropoffs. It shows what switching from one lookup to the other would move.
+    """
+    inputs = Inputs(spark, data_dir)
+    return zones.lookup_disagreements(inputs.lookup, inputs.derived_lookup, inputs.clean_trips)
+
+
 def service_area_outline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dissolve all zones into one outline of the served area and store it as GeoJSON."""
+    """Dissolve all zones into one outline of the served area and store it as GeoJSON.
+
+    A single row with the outline and its area. Shared borders vanish, while islands and unfilled holes remain.
+    """
     features = Inputs(spark, data_dir).table("zone_features")
     return jobs.store_service_area(scratch_table(spark, "service_area"), features)
 
 
 def cell_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The centre and the six corners of every cell in the lookup."""
+    """The centre and the six corners of every cell in the lookup.
+
+    Six rows per cell, anticlockwise from the northernmost corner.
+    """
     return grid.cell_corners(Inputs(spark, data_dir).lookup_cells)
 
 
 def node_cell_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cell, and its parent, of every map node in the city box."""
+    """The cell, and its parent, of every map node in the city box.
+
+    One row per node; those outside the box get no cell. ``grid.index_points`` does the same for any table of points.
+    """
     return grid.index_nodes(Inputs(spark, data_dir).table("map_nodes"))
 
 
 def borough_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each reported cell's borough label against the borough outline that its centre lies in."""
+    """Check each reported cell's borough label against the borough outline that its centre lies in.
+
+    One row per reported cell: MATCH, MISMATCH, or UNMATCHED where no outline contains the centre.
+    """
     inputs = Inputs(spark, data_dir)
     located = zones.spatial_boroughs(inputs.lookup_cells, inputs.table("borough_shapes"))
     return zones.check_borough_labels(inputs.revenue_loss, located)
 
 
 def area_weighted_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pickups and dropoffs spread over all the cells that their zones cover, not just one cell per zone."""
+    """Pickups and dropoffs spread over all the cells that their zones cover, not just one cell per zone.
+
+    Each cell gets the share of a zone's trips that it has of the zone's area, so counts are fractional but keep their
+    totals.
+    """
     inputs = Inputs(spark, data_dir)
     return zones.area_weighted_gap(inputs.clean_trips, inputs.zones)

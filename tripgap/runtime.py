@@ -1,16 +1,24 @@
-"""Shared scratch space, lineage cuts and size-checked broadcasts.
+"""Shared scratch space, lineage cuts, size-checked broadcasts and concurrent actions.
 
 Everything is kept in the folder that the cluster names in ``spark.checkpoint.dir``, so it outlives any executor.
 """
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-# Broadcast sides hold a few numbers and ids per row, so this is some tens of megabytes.
-MAX_BROADCAST_ROWS = 500_000
+# The most that is ever broadcast: as rows in memory, and as compressed files.
+MAX_BROADCAST_BYTES = 64 << 20
+MAX_BROADCAST_FILE_BYTES = 8 << 20
+
+_MAX_CONCURRENT_ACTIONS = 16
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -38,22 +46,41 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def cut_and_measure(df: DataFrame, measure: Column | None = None) -> tuple[DataFrame, float]:
-    """``cut_lineage`` that also returns one aggregate, by default the row count, from the same pass."""
+def cut_and_measure(df: DataFrame, *measures: Column) -> tuple:
+    """``cut_lineage``, followed by aggregates taken in the same pass; by default the row count. Null reads as 0."""
     observation = Observation()
-    measure = F.count("*") if measure is None else measure
-    kept = cut_lineage(df.observe(observation, measure.alias("measure")))
-    return kept, observation.get["measure"] or 0
+    named = {f"measure_{number}": measure for number, measure in enumerate(measures or [F.count("*")])}
+    kept = cut_lineage(df.observe(observation, *[measure.alias(name) for name, measure in named.items()]))
+    observed = observation.get
+    return kept, *(observed[name] or 0 for name in named)
+
+
+def _bytes_sql(value: str, kind: DataType) -> str:
+    if isinstance(kind, StructType):
+        return " + ".join(["8L", *(_bytes_sql(f"{value}.{field.name}", field.dataType) for field in kind)])
+    if isinstance(kind, ArrayType | MapType):
+        raise TypeError(f"Flatten {value} before its table is broadcast.")
+    return f"8L + coalesce(octet_length({value}), 0)" if isinstance(kind, StringType | BinaryType) else "8L"
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Store and count a derived join side, and hint a broadcast only if it proves small.
+    """Store and weigh a derived join side, and hint a broadcast only if it proves small.
 
-    A larger side is returned unhinted and is joined by shuffle. Having been stored, it then arrives through a
-    plain exchange, which is the shape in which adaptive execution can split a hot key.
+    A larger side is joined by shuffle. Having been stored, it then arrives through a plain exchange, which is the
+    shape in which adaptive execution can split a hot key.
     """
-    kept, rows = cut_and_measure(df)
-    return F.broadcast(kept) if rows <= MAX_BROADCAST_ROWS else kept.hint("merge")
+    row_bytes = " + ".join(_bytes_sql(field.name, field.dataType) for field in df.schema)
+    kept, size = cut_and_measure(df, F.expr(f"sum({row_bytes})"))
+    return F.broadcast(kept) if size <= MAX_BROADCAST_BYTES else kept.hint("merge")
+
+
+def broadcast_if_files_are_small(table: DataFrame) -> DataFrame:
+    """Hint a broadcast for a table whose files are known to be small, which takes no job to find out.
+
+    Any other table is returned as it is, and adaptive execution picks the join once it has seen the real size.
+    """
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return F.broadcast(table) if size <= MAX_BROADCAST_FILE_BYTES else table
 
 
 def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
@@ -63,3 +90,28 @@ def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
     """
     values = F.struct(*[column.alias(name) for name, column in columns.items()])
     return df.select("*", F.inline(F.array(values)))
+
+
+def run_together(spark: SparkSession, *actions: Callable) -> list:
+    """Run independent actions side by side, so that a small one does not leave the cluster idle.
+
+    Returns their results in order. If any fail, the others still finish before the first error is raised.
+    """
+    if len(actions) < 2:
+        return [action() for action in actions]
+    with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of ``settings`` that the user has not chosen a value for."""
+    added = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in added:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in added:
+            spark.conf.unset(name)

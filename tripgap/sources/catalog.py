@@ -48,9 +48,12 @@ class Warehouse:
         self.register(name, partition_by)
         return self.table(name)
 
-    def register(self, name: str, partition_by: Sequence[str] = ()) -> None:
-        """Point the catalog entry at the current files of the stored table. The entry never owns the files."""
-        stored, table = self.stored(name), self.full_name(name)
+    def register(self, name: str, partition_by: Sequence[str] = (), stored: StoredTable | None = None) -> None:
+        """Point a catalog entry at the current files of a stored table, by default the warehouse's own of that name.
+
+        The entry never owns the files.
+        """
+        stored, table = stored or self.stored(name), self.full_name(name)
         columns, location = stored.schema.toNullable(), self._literal(stored.folder)
         if self.spark.catalog.tableExists(table):
             if self.spark.catalog.getTable(table).tableType != "EXTERNAL":

@@ -20,8 +20,11 @@ def write_lookup_csv(lookup: DataFrame, path: str) -> None:
 def read_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a lookup with or without names. Columns are taken by position and have declared types.
 
-    A malformed line fails the job instead of silently losing a zone and all its trips.
+    A malformed line would silently lose a zone's trips and a repeated id would multiply them, so either is an error.
     """
     width = len(spark.read.csv(path, **_READING).columns) or len(LOOKUP_COLUMNS)
     schema = ", ".join(f"{name} {kind}" for name, kind in list(LOOKUP_COLUMNS.items())[:width])
-    return spark.read.csv(path, schema, **_READING)
+    lookup = spark.read.csv(path, schema, **_READING)
+    if repeated := lookup.groupBy("location_id").count().filter("count > 1").first():
+        raise ValueError(f"The lookup {path} lists the location id {repeated['location_id']} more than once.")
+    return lookup

@@ -15,7 +15,8 @@ from pyspark.sql.types import StructType
 
 from tripgap.sources import files
 
-_WHOLE = "all"
+# The only part of an output that is always replaced whole.
+WHOLE = "all"
 
 
 class StoredTable:
@@ -69,11 +70,11 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), note: dict | None = None) -> None:
         """Make ``rows`` the whole table. They may be derived from its present contents."""
-        self.commit({_WHOLE: [self.write_load(rows, partition_by)]}, rows.schema, note)
+        self.commit({WHOLE: [self.write_load(rows, partition_by)]}, rows.schema, note)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to an unpartitioned table without rewriting it."""
-        self.commit({_WHOLE: self.parts.get(_WHOLE, []) + [self.write_load(rows)]}, rows.schema, self.note)
+        self.commit({WHOLE: self.parts.get(WHOLE, []) + [self.write_load(rows)]}, rows.schema, self.note)
 
     def replace_parts(self, rows: DataFrame, part: Column, note: dict | None = None) -> None:
         """Replace the parts that ``rows`` fall into and keep the others. ``part`` must be fit for a folder name."""
@@ -87,7 +88,7 @@ class StoredTable:
         """Yield a new path to write any format to; it becomes the whole output if the block succeeds."""
         load = _new_load()
         yield f"{self.path}/{load}"
-        self.commit({_WHOLE: [load]}, note=note)
+        self.commit({WHOLE: [load]}, note=note)
 
     def write_load(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write Snappy Parquet to a new folder and return its name. Readers ignore it until a commit lists it."""
@@ -109,5 +110,11 @@ class StoredTable:
         return [f"{self.path}/{name}" for name in loads if name not in in_use]
 
 
+def current_folders(spark: SparkSession, locations: Iterable[str]) -> list[str]:
+    """``locations``, with each that is the output of a job replaced by its current folders."""
+    tables = [StoredTable(spark, location) for location in locations]
+    return [folder for table in tables for folder in (table.folders() if table.exists else [table.path])]
+
+
 def _new_load() -> str:
     return f"load-{uuid.uuid4().hex}"

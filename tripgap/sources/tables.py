@@ -33,8 +33,3 @@ def trip_paths(data_dir: str) -> list[str]:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables of ``SCHEMAS``."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-def read_trip_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """The raw trips in their own column types, one DataFrame per layout."""
-    return [spark.read.parquet(path) for path in trip_paths(data_dir)]

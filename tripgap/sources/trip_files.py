@@ -2,12 +2,13 @@
 
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripgap.functions.clock import utc_wall_clock
+from tripgap.runtime import run_together
 
 # The trip columns, each with a type that holds the values of every month.
 TRIP_COLUMNS = {
@@ -62,17 +63,26 @@ def union_trips(layouts: Iterable[DataFrame], keep: Sequence[str | Column] = ())
     return reduce(DataFrame.unionByName, [normalize_trips(raw, keep) for raw in layouts])
 
 
-def read_trip_files(spark: SparkSession, locations: Sequence[str], keep: Sequence[str | Column] = ()) -> DataFrame:
-    """Read Parquet files or folders, each of one layout, as one table.
+def read_trip_layouts(spark: SparkSession, locations: Sequence[str]) -> list[DataFrame]:
+    """Read Parquet files or folders, each of one layout, as one DataFrame per distinct layout.
 
-    Spark cannot merge a bigint column with a double one, so each distinct layout gets a scan of its own.
+    Spark cannot merge a bigint column with a double one, so each layout needs a scan of its own.
     """
     if not locations:
         raise ValueError("No trip files were given.")
-    by_layout = defaultdict(list)
-    for location in locations:
-        by_layout[spark.read.parquet(location).schema].append(location)
-    return union_trips([spark.read.schema(layout).parquet(*paths) for layout, paths in by_layout.items()], keep)
+    opened = run_together(spark, *[partial(spark.read.parquet, location) for location in locations])
+    by_layout = defaultdict(dict)
+    for location, trips in zip(locations, opened):
+        by_layout[trips.schema][location] = trips
+    return [
+        spark.read.schema(layout).parquet(*alike) if len(alike) > 1 else alike.popitem()[1]
+        for layout, alike in by_layout.items()
+    ]
+
+
+def read_trip_files(spark: SparkSession, locations: Sequence[str], keep: Sequence[str | Column] = ()) -> DataFrame:
+    """Read Parquet files or folders, each of one layout, as one table in the common types."""
+    return union_trips(read_trip_layouts(spark, locations), keep)
 
 
 def month_folder(month: str) -> str:

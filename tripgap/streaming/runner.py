@@ -10,13 +10,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from tripgap.runtime import cut_lineage
+from tripgap.runtime import cut_lineage, session_settings
 from tripgap.sources import files
 from tripgap.sources.stored import StoredTable
 from tripgap.sources.trip_files import union_trips
 
+_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STORE_LOGS_CHANGES = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+_STATE_ON_DISK = {
+    _STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    _STORE_LOGS_CHANGES: "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -48,10 +55,16 @@ class StreamJob:
 
         return union_trips(map(stream, locations))
 
-    def run(self, writer: DataStreamWriter, catch_up: Callable[[], None] = lambda: None) -> None:
-        """Run a stream to its end, calling ``catch_up`` at intervals on the way and once more at the end."""
+    def run(
+        self, writer: DataStreamWriter, catch_up: Callable[[], None] = lambda: None, state_on_disk: bool = False
+    ) -> None:
+        """Run a stream to its end, calling ``catch_up`` at intervals on the way and once more at the end.
+
+        ``state_on_disk`` is for a stream whose state grows with its input and so would not fit the executors' memory.
+        """
         trigger = {"processingTime": f"{self.interval_s} seconds"} if self.interval_s else {"availableNow": True}
-        query: StreamingQuery = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        with session_settings(self.spark, _STATE_ON_DISK if state_on_disk else {}):
+            query = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
         try:
             while not query.awaitTermination(self.interval_s or 60):
                 catch_up()
@@ -116,6 +129,5 @@ class RunningCounts:
         return groups.select(F.col("key").cast(key), F.col("value").cast(value)).select("key.*", "value.*")
 
     def _keeps_changes(self) -> bool:
-        settings, store = self.job.spark.conf, "spark.sql.streaming.stateStore"
-        in_rocksdb = "RocksDB" in settings.get(f"{store}.providerClass")
-        return not in_rocksdb or settings.get(f"{store}.rocksdb.changelogCheckpointing.enabled", "false") == "true"
+        settings = self.job.spark.conf
+        return "RocksDB" not in settings.get(_STORE) or settings.get(_STORE_LOGS_CHANGES, "false") == "true"

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripgap.operators.trips import enrich_trips, with_pickup_day
+from tripgap.jobs.enrichment import BY_DAY, gathered_by_day
+from tripgap.operators.trips import enrich_trips
 from tripgap.settings import CleaningRules
 from tripgap.streaming.runner import StreamJob
 
@@ -14,21 +15,20 @@ def enrich_arriving_trips(
     job: StreamJob, locations: Sequence[str], lookup: DataFrame, rules: CleaningRules = CleaningRules()
 ) -> DataFrame:
     """Append newly arrived trips, cleaned and enriched, to a table partitioned by pickup day, and return it."""
-    enriched = with_pickup_day(enrich_trips(job.read_trips(locations), lookup, rules))
-    job.append(enriched, "enriched_trips", ["pickup_day"])
+    enriched = gathered_by_day(enrich_trips(job.read_trips(locations), lookup, rules))
+    job.append(enriched, "enriched_trips", BY_DAY)
     return job.read_appended(enriched, "enriched_trips")
 
 
 def store_distinct_trips(job: StreamJob, locations: Sequence[str]) -> DataFrame:
     """Append the newly arrived records that have never been seen before, and return the table.
 
-    A copy may come any time later, so every record is remembered, and large feeds need the RocksDB state store.
-    What is remembered is a 32-byte digest rather than the record.
+    A copy may come any time later, so every record is remembered: as a 32-byte digest, in a state store on disk.
     """
     trips = job.read_trips(locations)
     # Adding 0.0 turns -0.0, which a refund leaves in an empty fee, into the 0.0 that it equals.
     values = [(F.col(name) + 0.0 if kind == "double" else F.col(name)).cast("string") for name, kind in trips.dtypes]
     digest = F.unhex(F.sha2(F.to_json(F.array(*values)), 256))
     fresh = trips.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
-    job.append(fresh, "distinct_trips")
+    job.append(fresh, "distinct_trips", state_on_disk=True)
     return job.read_appended(fresh, "distinct_trips")

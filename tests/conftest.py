@@ -9,15 +9,20 @@ pytest.register_assert_rewrite("tests.compare")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a time zone with daylight saving, so that any dependence on the zone shows."""
-    scratch = tmp_path_factory.mktemp("spark")
+    """A session that shows up careless code: its time zone has daylight saving and it refuses Cartesian products.
+
+    As on a cluster, a task that fails is tried again.
+    """
+    scratch, cores = tmp_path_factory.mktemp("spark"), min(os.cpu_count(), 8)
     settings = {
+        "spark.master": f"local[{cores},2]",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/Chicago",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
     }
-    session = build_session(min(os.cpu_count(), 8), settings)
+    session = build_session(cores, settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

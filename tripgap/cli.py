@@ -1,146 +1,289 @@
 """The command line: run any query, or one of the jobs that keep their output at a place of your choice."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripgap.jobs import enrichment, landing, monthly, streets, zones
+from tripgap.jobs import enrichment, landing, monthly, serving, streets, warehouse, zones
 from tripgap.jobs.refresh import FullRefresh
 from tripgap.operators import downloads
 from tripgap.plans.inputs import Inputs
 from tripgap.plans.registry import all_queries
 from tripgap.session import build_session
+from tripgap.settings import Rules
 from tripgap.sources.catalog import Warehouse
 from tripgap.sources.footers import download_log
 from tripgap.sources.geojson_files import read_documents
 from tripgap.sources.lookup_csv import read_lookup_csv
-from tripgap.sources.stored import StoredTable
+from tripgap.sources.stored import StoredTable, current_folders
 from tripgap.sources.trip_files import read_trip_files
 from tripgap.streaming import ingest, monitors
 from tripgap.streaming import trips as trip_streams
 from tripgap.streaming.runner import StreamJob
 
-Arguments = argparse.Namespace
-
-_FOLLOWERS = {
-    "enriched-trips": trip_streams.enrich_arriving_trips,
-    "revenue-loss": monitors.follow_revenue_loss,
-    "hourly-gap": monitors.follow_hourly_gap,
-    "shortage-alerts": monitors.follow_shortage_alerts,
+_ARGUMENTS = {
+    "name": {"choices": all_queries(), "metavar": "NAME", "help": "a query, as shown by the list command"},
+    "folder": {"help": "folder to read"},
+    "month": {"help": "the delivered month, YYYY-MM"},
+    "table": {"choices": ["enriched-trips", "revenue-loss", "hourly-gap", "shortage-alerts"]},
+    "--data": {"required": True, "help": "folder of the input tables"},
+    "--output": {"required": True, "help": "folder that the job keeps its result in"},
+    "--trips": {"required": True, "nargs": "+", "help": "Parquet files or folders of one layout each, or landed trips"},
+    "--lookup": {"required": True, "help": "the zone-to-cell lookup as CSV, or the output of the lookup command"},
+    "--enriched": {"required": True, "help": "output of the enrich command"},
+    "--streets": {"required": True, "help": "output of the load-streets or merge-streets command"},
+    "--run-id": {"required": True, "help": "give the id of a stopped run again to resume it"},
+    "--database": {"default": Warehouse.database, "help": "catalog database that the tables are named in"},
+    "--save": {"help": "new folder to write the result to as Parquet"},
+    "--month": {"help": "the only or the first month, YYYY-MM"},
+    "--through": {"help": "last month of a backfill, YYYY-MM"},
+    "--every": {"type": int, "metavar": "SECONDS", "help": "keep running instead of ending when done"},
+    "--by-position": {"action": "store_true", "help": "pair columns by position instead of by name"},
+    "--keep-existing": {"action": "store_true", "help": "add absent streets instead of recreating the table"},
+    "--unused": {"action": "store_true", "help": "list the folders that may be expired instead"},
 }
 
-_SHARED_OPTIONS = {
-    "data": {"help": "folder of the input tables"},
-    "output": {"help": "folder that the job keeps its result in"},
-    "lookup": {"help": "CSV file or folder of the zone-to-cell lookup"},
-    "trips": {"nargs": "+", "help": "Parquet files or folders of trips, each of one layout"},
-}
 
+@dataclass(frozen=True)
+class Run:
+    """One call of a command, with its arguments opened as what the jobs take."""
+
+    spark: SparkSession
+    args: argparse.Namespace
+    rules: Rules
+
+    @property
+    def inputs(self) -> Inputs:
+        return Inputs(self.spark, self.args.data)
+
+    @property
+    def output(self) -> StoredTable:
+        return StoredTable(self.spark, self.args.output)
+
+    @property
+    def warehouse(self) -> Warehouse:
+        return Warehouse(self.spark, self.args.output, self.args.database)
+
+    @property
+    def stream(self) -> StreamJob:
+        return StreamJob(self.spark, self.args.output, interval_s=self.args.every)
+
+    @property
+    def trip_locations(self) -> list[str]:
+        return current_folders(self.spark, self.args.trips)
+
+    @property
+    def trips(self) -> DataFrame:
+        return read_trip_files(self.spark, self.trip_locations)
+
+    @property
+    def lookup_csv(self) -> str:
+        return current_folders(self.spark, [self.args.lookup])[0]
+
+    @property
+    def lookup(self) -> DataFrame:
+        return read_lookup_csv(self.spark, self.lookup_csv)
 
-def _query(spark: SparkSession, args: Arguments) -> DataFrame | None:
-    """Run a query and show its first rows, or save them all."""
-    result = all_queries()[args.name](spark, args.data)
-    return result.write.parquet(args.save) if args.save else result
+    @property
+    def streets(self) -> DataFrame:
+        return StoredTable(self.spark, self.args.streets).read()
 
 
-def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
+Command = Callable[[Run], DataFrame | None]
+_COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
+
+
+def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
+    def register(function: Command) -> Command:
+        _COMMANDS[name] = function, arguments
+        return function
+
+    return register
+
+
+@_command("query", "name", "--data", "--save")
+def _query(run: Run) -> DataFrame | None:
+    """Run a query under the default rules and show its first rows, or save them all."""
+    result = all_queries()[run.args.name](run.spark, run.args.data)
+    return result.write.parquet(run.args.save) if run.args.save else result
+
+
+@_command("refresh", "--data", "--output", "--run-id", "--database")
+def _refresh(run: Run) -> DataFrame:
     """Run every stage from the raw inputs to the serving table."""
-    return FullRefresh(Warehouse(spark, args.output, args.database), args.data, args.run_id).run()
+    return FullRefresh(run.warehouse, run.args.data, run.args.run_id, run.rules.cleaning, run.rules.gap).run()
 
 
-def _land(spark: SparkSession, args: Arguments) -> DataFrame:
+@_command("land", "--data", "--output", "--month", "--through")
+def _land(run: Run) -> DataFrame:
     """Land one month of raw trips, a range of months or all of them."""
-    inputs = Inputs(spark, args.data)
-    table = StoredTable(spark, args.output)
-    return landing.land_months(table, inputs.trip_layouts, inputs.table("trip_files"), args.month, args.through)
+    layouts, log = run.inputs.trip_layouts, run.inputs.table("trip_files")
+    return landing.land_months(run.output, layouts, log, run.args.month, run.args.through).orderBy("file_month")
+
+
+@_command("audit-schemas", "folder", "--by-position")
+def _audit_schemas(run: Run) -> DataFrame:
+    """Compare the schemas of the Parquet files below a folder with that of the first month."""
+    audit = downloads.drift_by_position if run.args.by_position else downloads.drift_by_name
+    return audit(download_log(run.spark, run.args.folder))
+
 
+@_command("enrich", "--trips", "--lookup", "--output")
+def _enrich(run: Run) -> None:
+    """Clean and enrich trips into a table partitioned by pickup day."""
+    enrichment.enrich_trip_files(run.spark, run.trip_locations, run.lookup_csv, run.args.output, run.rules.cleaning)
 
-def _enrich(spark: SparkSession, args: Arguments) -> None:
-    """Clean and enrich trip files into a table partitioned by pickup day."""
-    enrichment.enrich_trip_files(spark, args.trips, args.lookup, args.output)
 
+@_command("quarantine", "--trips", "--lookup", "--output")
+def _quarantine(run: Run) -> DataFrame:
+    """Store the trips that enrichment drops, and count them by their reasons."""
+    rejected = enrichment.quarantine_trips(run.output, run.trips, run.lookup, run.rules.cleaning)
+    return rejected.groupBy("reasons").count().orderBy("count", ascending=False)
 
-def _merge_month(spark: SparkSession, args: Arguments) -> None:
+
+@_command("build-models", "--enriched", "--lookup", "--output", "--database")
+def _build_models(run: Run) -> DataFrame:
+    """Build and test the warehouse models from the enriched trips."""
+    target = run.warehouse
+    warehouse.load_lookup(target, run.lookup_csv)
+    target.register(warehouse.ENRICHED_TRIPS, enrichment.BY_DAY, StoredTable(run.spark, run.args.enriched))
+    outcomes = warehouse.build_models(target, run.rules.gap)
+    warehouse.require_passed(outcomes)
+    return warehouse.build_report(target, outcomes)
+
+
+@_command("publish", "--streets", "--output", "--database")
+def _publish(run: Run) -> DataFrame:
+    """Add road counts to the revenue table that build-models stored, and publish the serving table."""
+    target = run.warehouse
+    revenue = serving.update_road_counts(target.stored(warehouse.REVENUE_LOSS), run.streets)
+    target.register(warehouse.REVENUE_LOSS)
+    serving.publish_serving_table(target, revenue)
+    return serving.read_serving_table(target)
+
+
+@_command("merge-month", "month", "--trips", "--lookup", "--output")
+def _merge_month(run: Run) -> None:
     """Merge one delivered month into the stored gap table."""
-    trips, lookup = read_trip_files(spark, args.trips), read_lookup_csv(spark, args.lookup)
-    monthly.merge_delivery(StoredTable(spark, args.output), args.month, trips, lookup)
+    monthly.merge_delivery(run.output, run.args.month, run.trips, run.lookup, run.rules.cleaning)
 
 
-def _audit_schemas(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Compare the schemas of the Parquet files below a folder with that of the first month."""
-    audit = downloads.drift_by_position if args.by_position else downloads.drift_by_name
-    return audit(download_log(spark, args.folder))
+@_command("land-zones", "folder", "--output")
+def _land_zones(run: Run) -> DataFrame:
+    """Validate the GeoJSON zone files in a folder and store the newest sound one."""
+    return zones.land_zone_file(run.output, read_documents(run.spark, run.args.folder))
 
 
-def _grid(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Build the hexagon grid over the newest sound GeoJSON zone file in a folder."""
-    return zones.build_grid(StoredTable(spark, args.output), read_documents(spark, args.folder))
+@_command("grid", "folder", "--output")
+def _grid(run: Run) -> DataFrame:
+    """Build the hexagon grid over the landed zone file, or over the newest sound one in a folder."""
+    return zones.build_grid(run.output, read_documents(run.spark, current_folders(run.spark, [run.args.folder])[0]))
 
 
-def _extract_streets(spark: SparkSession, args: Arguments) -> None:
+@_command("lookup", "--data", "--output")
+def _lookup(run: Run) -> DataFrame:
+    """Derive the zone-to-cell lookup from the zone outlines and store it as CSV."""
+    return zones.store_lookup(run.output, run.inputs.derived_lookup)
+
+
+@_command("service-area", "--data", "--output")
+def _service_area(run: Run) -> DataFrame:
+    """Dissolve the zone outlines and store the served area as GeoJSON."""
+    return zones.store_service_area(run.output, run.inputs.table("zone_features"))
+
+
+@_command("extract-streets", "--data", "--output")
+def _extract_streets(run: Run) -> None:
     """Store the drivable streets of the map extract as GeoParquet."""
-    streets.store_extract(StoredTable(spark, args.output), Inputs(spark, args.data).extracted_streets)
+    streets.store_extract(run.output, run.inputs.extracted_streets)
+
 
+@_command("load-streets", "--data", "--output", "--keep-existing")
+def _load_streets(run: Run) -> None:
+    """Load delivered street lines into a table keyed by street id."""
+    streets.load_streets(run.output, run.inputs.table("street_lines"), recreate=not run.args.keep_existing)
 
-def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
+
+@_command("merge-streets", "--data", "--output")
+def _merge_streets(run: Run) -> None:
+    """Merge dated street extracts into a table that holds each street's newest version."""
+    streets.merge_extracts(run.output, run.inputs.table("street_lines"))
+
+
+@_command("export-streets", "--streets", "--output")
+def _export_streets(run: Run) -> None:
+    """Export a street table as GeoJSON, one Feature per line."""
+    streets.export_geojson(run.output, run.streets)
+
+
+@_command("ingest", "folder", "--output", "--every")
+def _ingest(run: Run) -> DataFrame:
     """Take in the monthly trip files that have newly arrived in a folder."""
-    return ingest.month_summary(ingest.ingest_months(StreamJob(spark, args.output, interval_s=args.every), args.folder))
+    return ingest.month_summary(ingest.ingest_months(run.stream, run.args.folder)).orderBy("file_month")
 
 
-def _follow(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Bring a table up to date with newly arrived trips."""
-    job = StreamJob(spark, args.output, interval_s=args.every)
-    return _FOLLOWERS[args.table](job, args.trips, read_lookup_csv(spark, args.lookup))
+@_command("deduplicate", "--trips", "--output", "--every")
+def _deduplicate(run: Run) -> None:
+    """Append the newly arrived trip records that have not been stored before."""
+    trip_streams.store_distinct_trips(run.stream, run.args.trips)
+
+
+@_command("follow", "table", "--trips", "--lookup", "--output", "--every")
+def _follow(run: Run) -> DataFrame:
+    """Bring a table up to date with the trips that have newly arrived in the given folders."""
+    arguments = run.stream, run.args.trips, run.lookup, run.rules.cleaning
+    match run.args.table:
+        case "enriched-trips":
+            return trip_streams.enrich_arriving_trips(*arguments)
+        case "revenue-loss":
+            return monitors.follow_revenue_loss(*arguments, run.rules.gap)
+        case "hourly-gap":
+            return monitors.follow_hourly_gap(*arguments)
+        case _:
+            return monitors.follow_shortage_alerts(*arguments)
+
+
+@_command("folders", "folder", "--unused")
+def _folders(run: Run) -> None:
+    """Print the current folders of a job's output, for other tools to read."""
+    table = StoredTable(run.spark, run.args.folder)
+    print(*(table.unused_folders() if run.args.unused else table.folders()), sep="\n")
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tripgap", description=__doc__)
     parser.add_argument("--cores", type=int, help="run locally on this many cores instead of on the configured master")
+    parser.add_argument("--rules", help="TOML file with cleaning and gap rules for the jobs")
     parser.add_argument("--rows", type=int, default=20, help="how many result rows to show")
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the queries.")
-
-    def command(name: str, run: Callable, *shared: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        added.set_defaults(run=run)
-        for option in shared:
-            added.add_argument(f"--{option}", required=True, **_SHARED_OPTIONS[option])
-        return added
-
-    query = command("query", _query, "data")
-    query.add_argument("name", choices=all_queries(), metavar="NAME")
-    query.add_argument("--save", help="new folder to write the result to as Parquet")
-    refresh = command("refresh", _refresh, "data", "output")
-    refresh.add_argument("--run-id", required=True, help="give the id of a stopped run again to resume it")
-    refresh.add_argument("--database", default=Warehouse.database)
-    land = command("land", _land, "data", "output")
-    land.add_argument("--month", help="YYYY-MM")
-    land.add_argument("--through", help="last month of a backfill, YYYY-MM")
-    command("enrich", _enrich, "trips", "lookup", "output")
-    command("merge-month", _merge_month, "trips", "lookup", "output").add_argument("month", help="YYYY-MM")
-    audit = command("audit-schemas", _audit_schemas)
-    audit.add_argument("folder")
-    audit.add_argument("--by-position", action="store_true")
-    command("grid", _grid, "output").add_argument("folder")
-    command("extract-streets", _extract_streets, "data", "output")
-    ingesting, following = command("ingest", _ingest, "output"), command("follow", _follow, "trips", "lookup", "output")
-    ingesting.add_argument("folder")
-    following.add_argument("table", choices=_FOLLOWERS)
-    for streaming in (ingesting, following):
-        streaming.add_argument("--every", type=int, metavar="SECONDS", help="keep running instead of ending when done")
+    commands.add_parser("describe", help="Explain what a query returns.").add_argument("name", **_ARGUMENTS["name"])
+    for name, (function, arguments) in _COMMANDS.items():
+        command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
+        for argument in arguments:
+            command.add_argument(argument, **_ARGUMENTS[argument])
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    args = _parser().parse_args(arguments)
+    parser = _parser()
+    args = parser.parse_args(arguments)
     if args.command == "list":
         for name, query in all_queries().items():
             print(f"{name:28} {query.__doc__.splitlines()[0]}")
-        return
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("tripgap").setLevel(logging.INFO)
-    result = args.run(build_session(args.cores), args)
-    if result is not None:
-        result.show(args.rows, truncate=60)
+    elif args.command == "describe":
+        print(inspect.getdoc(all_queries()[args.name]))
+    elif args.command == "query" and args.rules:
+        parser.error("the ready-made queries use the default rules; --rules applies to the other commands")
+    else:
+        logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+        logging.getLogger("tripgap").setLevel(logging.INFO)
+        rules = Rules.from_file(args.rules) if args.rules else Rules()
+        function, _ = _COMMANDS[args.command]
+        result = function(Run(build_session(args.cores), args, rules))
+        if result is not None:
+            result.show(args.rows, truncate=60)

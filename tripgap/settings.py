@@ -1,6 +1,7 @@
 """Business rules. Operators take these as arguments; the values here are the defaults."""
 
-from dataclasses import dataclass
+import tomllib
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 
@@ -26,6 +27,31 @@ class GapRules:
     fare_usd: float = 18.50
 
 
+@dataclass(frozen=True)
+class Rules:
+    """All rules that can be set without changing code."""
+
+    cleaning: CleaningRules = CleaningRules()
+    gap: GapRules = GapRules()
+
+    @classmethod
+    def from_file(cls, path: str) -> "Rules":
+        """Read a TOML file with the tables ``cleaning`` and ``gap``. What it leaves out keeps its default.
+
+        A name that is not a rule is an error, so that a misspelling cannot pass for a setting.
+        """
+        with open(path, "rb") as file:
+            tables = tomllib.load(file)
+        rules = {}
+        for table, values in tables.items():
+            defaults = getattr(cls(), table, None)
+            if unknown := [f"{table}.{name}" for name in values if not hasattr(defaults, name)]:
+                raise ValueError(f"{path} sets unknown rules: {', '.join(unknown)}.")
+            frozen = {name: tuple(value) if isinstance(value, list) else value for name, value in values.items()}
+            rules[table] = replace(defaults, **frozen)
+        return cls(**rules)
+
+
 class Box(NamedTuple):
     """A rectangle in WGS84 degrees, edges included."""
 

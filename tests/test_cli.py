@@ -5,7 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import CELL_A, CELL_B, NARROW_TRIP_SCHEMA, TRIP_SCHEMA, trip, tuples, write_parquet
+from tests.builders import CELL_A, CELL_B, NARROW_TRIP_SCHEMA, TRIP_SCHEMA, trip, tuples, wkb, write_parquet
 from tests.compare import assert_same_rows, run_sql
 from tripgap.cli import main
 from tripgap.operators import gap, roads, trips
@@ -73,19 +73,57 @@ def test_the_batch_jobs_chain_from_raw_months_to_the_serving_table(spark, run, s
     assert expected and tuples(spark.table("chained.serving_cells"), *columns) == expected
 
 
-def test_the_grid_is_built_from_the_landed_zone_file(run, stored, small_data_dir, tmp_path, capsys):
+def test_grid_and_lookup_are_built_from_the_landed_zone_file(run, stored, small_data_dir, tmp_path, capsys):
     current = f"SELECT payload FROM zone_files JOIN ({sql.statement('zone_file_landing')}) USING (download_id)"
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox/zones.json").write_bytes(
         run_sql(small_data_dir, f"{current} WHERE is_current")[0][0].as_buffer()
     )
     run("land-zones @inbox --output @zones")
-    run("grid @zones --output @grid")
+    run("grid --zones @zones --output @grid")
     capsys.readouterr()
     run("folders @grid")
     expected = run_sql(small_data_dir, sql.statement("zone_grid_build")).drop_columns("size_ok")
     assert_same_rows(pq.read_table(capsys.readouterr().out.strip()), expected)
 
+    run("lookup --zones @zones --output @lookup")
+    lines = [line for file in Path(stored("lookup").folder).glob("*.csv") for line in file.read_text().splitlines()[1:]]
+    cells = {line.split(",")[1] for line in lines}
+    assert len(cells & set(expected["h3_index"].to_pylist())) > 0.9 * len(cells) > 100
+
+
+def test_a_folder_without_a_sound_zone_file_gives_no_lookup(run, stored, tmp_path):
+    (tmp_path / "zones.json").write_text("<html>A made-up error page.</html>")
+    with pytest.raises(ValueError, match="No usable zone"):
+        run("lookup --zones @zones.json --output @lookup")
+    assert not stored("lookup").exists
+
+
+def test_streets_are_extracted_from_overlapping_tiles_of_map_xml(spark, run, stored, tmp_path):
+    tiles = {
+        "west.osm": """
+            <node id="1" version="1" lat="40.7" lon="-74.0"/>
+            <node id="2" version="1" lat="40.0" lon="-73.0"><tag k="highway" v="stop"/></node>
+            <way id="7" version="3"><nd ref="2"/><nd ref="1"/><tag k="highway" v="footway"/></way>
+            <way id="8"/>""",
+        "east.osm": """
+            <node id="2" version="2" lat="40.8" lon="-73.9" user="someone"/>
+            <way id="7" version="4">
+                <nd ref="1"/><nd ref="2"/>
+                <tag k="highway" v="primary"/><tag k="name" v=" Mill &amp; 大通り"/>
+            </way>
+            <relation id="7"><member type="way" ref="7" role=""/></relation>""",
+    }
+    (tmp_path / "tiles").mkdir()
+    for name, elements in tiles.items():
+        (tmp_path / "tiles" / name).write_text(f'<?xml version="1.0"?><osm>{elements}</osm>', encoding="utf-8")
+    run("import-map @tiles --data @tables")
+    run("extract-streets --data @tables --output @extract")
+    assert tuples(spark.read.parquet(str(tmp_path / "tables/map_ways.parquet")), "osm_id") == [(7,), (8,)]
+    assert tuples(spark.read.parquet(stored("extract").folder)) == [
+        (7, "primary", " Mill & 大通り", wkb([(-74.0, 40.7), (-73.9, 40.8)]))
+    ]
+
 
 def test_merged_streets_can_be_exported(run, stored):
     run("merge-streets --data DATA --output @streets")
@@ -99,6 +137,8 @@ def test_the_incremental_jobs_take_arriving_files(spark, run, stored, tmp_path,
     write_parquet(tmp_path / "inbox/trips_2023-01.parquet", TRIP_SCHEMA, [trip()] * 2)
     write_parquet(tmp_path / "inbox/trips_2023-02.parquet", NARROW_TRIP_SCHEMA, [trip()])
     files = "@inbox/trips_2023-01.parquet @inbox/trips_2023-02.parquet"
+    run("audit-sizes @inbox")
+    assert str((tmp_path / "inbox/trips_2023-02.parquet").stat().st_size) in capsys.readouterr().out
     run("audit-schemas @inbox")
     assert "Airport_fee" in capsys.readouterr().out
     run("ingest @inbox --output @ingested")

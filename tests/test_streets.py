@@ -157,6 +157,13 @@ def test_extracts_replace_streets_and_count_real_changes(spark, tmp_path):
     assert tuples(table.read()) == expected
 
 
+def test_extracts_with_absurd_dates_are_merged_like_any_other(spark, tmp_path):
+    days = [date.max, date(1582, 10, 10), date.min]
+    lines = frame(spark, "street_lines", [(n, day, 1, "primary", str(day), wkb(LINE)) for n, day in enumerate(days)])
+    merged = jobs.merge_extracts(StoredTable(spark, str(tmp_path)), lines)
+    assert tuples(merged, "street_name", "change_count") == [("9999-12-31", 2)]
+
+
 def test_exported_streets_are_one_feature_per_line_with_names_intact(spark, tmp_path):
     names = [None, "", " ", 'The "Way"\\', "two\nlines", "大通り"]
     loaded = streets.loaded_streets(

@@ -183,9 +183,8 @@ def test_area_weights_match_polygon_clipping(spark, small_data_dir):
     pickups, dropoffs = map(Counter, zip(*[route for route in routes if set(route) <= set(shapes)]))
     cells, demand, supply = rows(sql.statement("city_cells")), Counter(), Counter()
     for zone in pickups + dropoffs:
-        polygons = shapes[zone]["coordinates"] if shapes[zone]["type"] == "MultiPolygon" else [
-            shapes[zone]["coordinates"]
-        ]
+        shape = shapes[zone]
+        polygons = shape["coordinates"] if shape["type"] == "MultiPolygon" else [shape["coordinates"]]
         rings = [(-1 if position else 1, points) for polygon in polygons for position, points in enumerate(polygon)]
         lngs, lats = zip(*[point for _, points in rings for point in points])
         west, east, south, north = min(lngs) - 0.01, max(lngs) + 0.01, min(lats) - 0.01, max(lats) + 0.01

@@ -11,15 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from tripgap.jobs import enrichment, landing, monthly, serving, streets, warehouse, zones
 from tripgap.jobs.refresh import FullRefresh
 from tripgap.operators import downloads
+from tripgap.operators.zone_files import current_features
+from tripgap.operators.zones import zone_cell_lookup
 from tripgap.plans.inputs import Inputs
 from tripgap.plans.registry import all_queries
 from tripgap.session import build_session
 from tripgap.settings import Rules
 from tripgap.sources.catalog import Warehouse
+from tripgap.sources.files import list_files
 from tripgap.sources.footers import download_log
 from tripgap.sources.geojson_files import read_documents
 from tripgap.sources.lookup_csv import read_lookup_csv
+from tripgap.sources.osm_xml import read_map_extract
 from tripgap.sources.stored import StoredTable, current_folders
+from tripgap.sources.tables import table_path
 from tripgap.sources.trip_files import read_trip_files
 from tripgap.streaming import ingest, monitors
 from tripgap.streaming import trips as trip_streams
@@ -31,6 +36,7 @@ _ARGUMENTS = {
     "month": {"help": "the delivered month, YYYY-MM"},
     "table": {"choices": ["enriched-trips", "revenue-loss", "hourly-gap", "shortage-alerts"]},
     "--data": {"required": True, "help": "folder of the input tables"},
+    "--zones": {"required": True, "help": "folder of GeoJSON zone files, or the output of the land-zones command"},
     "--output": {"required": True, "help": "folder that the job keeps its result in"},
     "--trips": {"required": True, "nargs": "+", "help": "Parquet files or folders of one layout each, or landed trips"},
     "--lookup": {"required": True, "help": "the zone-to-cell lookup as CSV, or the output of the lookup command"},
@@ -88,6 +94,14 @@ class Run:
     def lookup(self) -> DataFrame:
         return read_lookup_csv(self.spark, self.lookup_csv)
 
+    @property
+    def zone_downloads(self) -> DataFrame:
+        return read_documents(self.spark, current_folders(self.spark, [self.args.zones])[0])
+
+    @property
+    def zone_features(self) -> DataFrame:
+        return current_features(self.zone_downloads) if self.args.zones else self.inputs.table("zone_features")
+
     @property
     def streets(self) -> DataFrame:
         return StoredTable(self.spark, self.args.streets).read()
@@ -98,6 +112,8 @@ _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
 
 
 def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
+    """Register a command with its ``_ARGUMENTS``. Alternatives, of which one must be given, are joined by ``|``."""
+
     def register(function: Command) -> Command:
         _COMMANDS[name] = function, arguments
         return function
@@ -125,6 +141,12 @@ def _land(run: Run) -> DataFrame:
     return landing.land_months(run.output, layouts, log, run.args.month, run.args.through).orderBy("file_month")
 
 
+@_command("audit-sizes", "folder")
+def _audit_sizes(run: Run) -> DataFrame:
+    """List the Parquet files below a folder that are too small to hold a month of trips."""
+    return downloads.undersized_downloads(list_files(run.spark, run.args.folder, "*.parquet"))
+
+
 @_command("audit-schemas", "folder", "--by-position")
 def _audit_schemas(run: Run) -> DataFrame:
     """Compare the schemas of the Parquet files below a folder with that of the first month."""
@@ -178,22 +200,32 @@ def _land_zones(run: Run) -> DataFrame:
     return zones.land_zone_file(run.output, read_documents(run.spark, run.args.folder))
 
 
-@_command("grid", "folder", "--output")
+@_command("grid", "--zones", "--output")
 def _grid(run: Run) -> DataFrame:
-    """Build the hexagon grid over the landed zone file, or over the newest sound one in a folder."""
-    return zones.build_grid(run.output, read_documents(run.spark, current_folders(run.spark, [run.args.folder])[0]))
+    """Build the hexagon grid over the newest sound zone file."""
+    return zones.build_grid(run.output, run.zone_downloads)
 
 
-@_command("lookup", "--data", "--output")
+@_command("lookup", "--zones|--data", "--output")
 def _lookup(run: Run) -> DataFrame:
     """Derive the zone-to-cell lookup from the zone outlines and store it as CSV."""
-    return zones.store_lookup(run.output, run.inputs.derived_lookup)
+    lookup = zone_cell_lookup(run.zone_features)
+    if lookup.isEmpty():
+        raise ValueError("No usable zone was found, so the stored lookup stays as it is.")
+    return zones.store_lookup(run.output, lookup)
 
 
-@_command("service-area", "--data", "--output")
+@_command("service-area", "--zones|--data", "--output")
 def _service_area(run: Run) -> DataFrame:
     """Dissolve the zone outlines and store the served area as GeoJSON."""
-    return zones.store_service_area(run.output, run.inputs.table("zone_features"))
+    return zones.store_service_area(run.output, run.zone_features)
+
+
+@_command("import-map", "folder", "--data")
+def _import_map(run: Run) -> None:
+    """Convert OpenStreetMap XML into the three map tables of a data folder that does not have them yet."""
+    for name, table in read_map_extract(run.spark, run.args.folder).items():
+        table.write.parquet(table_path(run.args.data, name))
 
 
 @_command("extract-streets", "--data", "--output")
@@ -254,6 +286,15 @@ def _folders(run: Run) -> None:
     print(*(table.unused_folders() if run.args.unused else table.folders()), sep="\n")
 
 
+def _add_argument(command: argparse.ArgumentParser, argument: str) -> None:
+    if argument in _ARGUMENTS:
+        command.add_argument(argument, **_ARGUMENTS[argument])
+        return
+    alternatives = command.add_mutually_exclusive_group(required=True)
+    for name in argument.split("|"):
+        alternatives.add_argument(name, help=_ARGUMENTS[name]["help"])
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tripgap", description=__doc__)
     parser.add_argument("--cores", type=int, help="run locally on this many cores instead of on the configured master")
@@ -265,7 +306,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, (function, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
         for argument in arguments:
-            command.add_argument(argument, **_ARGUMENTS[argument])
+            _add_argument(command, argument)
     return parser
 
 

@@ -50,8 +50,10 @@ def merge_extract(table: StoredTable, lines: DataFrame) -> None:
 
 def merge_extracts(table: StoredTable, lines: DataFrame) -> DataFrame:
     """Merge each extract in ``lines`` in date order, committing after each, and read the table back."""
-    dates = sorted(row["extract_date"] for row in lines.select("extract_date").distinct().collect())
-    for extract in [lines.filter(F.col("extract_date") == date) for date in dates] or [lines]:
+    # Dates travel as day numbers, because a Python date from before the calendar reform does not survive as a literal.
+    days = sorted(day for (day,) in lines.select(F.unix_date("extract_date")).distinct().collect())
+    extracts = [lines.filter(F.col("extract_date") == F.date_from_unix_date(F.lit(day))) for day in days]
+    for extract in extracts or [lines]:
         merge_extract(table, extract)
     return table.read()
 

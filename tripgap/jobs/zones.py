@@ -41,8 +41,7 @@ def build_grid(
     min_bytes: int = MIN_ZONE_FILE_BYTES,
 ) -> DataFrame:
     """Return the grid over the newest sound zone file, and store it if its number of cells is plausible."""
-    current = zone_files.current_file(zone_files.inspect_files(downloads, min_bytes))
-    cells = zones.city_grid(zone_files.file_features(current), size_range)
+    cells = zones.city_grid(zone_files.current_features(downloads, min_bytes), size_range)
     if cells.filter("size_ok").isEmpty():
         log.warning("The grid does not have %d to %d cells and is not published", *size_range)
     else:

@@ -80,7 +80,7 @@ def congestion_delay(trips: DataFrame, min_trips: int = 10) -> DataFrame:
     """Per pickup cell and hour of the day: the mean speed, and the vehicle hours that slow traffic takes from supply.
 
     Each route is held against its own quickest hour with at least ``min_trips``, so long and short routes compare
-    fairly. ``judged_trips`` are those on a route that has such an hour.
+    fairly. ``compared_trips`` are those on a route that has such an hour.
     """
     route_hours = trips.groupBy(*ROUTE, F.col(PICKUP_CELL).alias("h3_cell"), "hour_of_day").agg(
         F.count("*").alias("trips"), F.sum("trip_distance").alias("miles"), F.sum(duration_s()).alias("seconds")
@@ -92,7 +92,7 @@ def congestion_delay(trips: DataFrame, min_trips: int = 10) -> DataFrame:
     return cell_hours.agg(
         F.sum("trips").alias("trip_count"),
         F.try_divide(F.sum("miles") * SECONDS_PER_HOUR, F.sum("seconds")).alias("mean_mph"),
-        F.expr("sum(nvl2(free_pace, trips, 0)) AS judged_trips"),
+        F.expr("sum(nvl2(free_pace, trips, 0)) AS compared_trips"),
         (F.sum(delay_s) / SECONDS_PER_HOUR).alias("delay_hours"),
     )
 

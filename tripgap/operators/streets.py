@@ -67,8 +67,8 @@ def street_funnel(
     """Account for every way of a map extract: how many of each class ``extract_streets`` keeps, or skips and why."""
     outcomes = assemble_ways(drivable_ways(ways, classes), way_nodes, nodes, box)
     unassembled = F.when(F.col("highway").isin(*classes), "no_nodes").otherwise("not_drivable")
-    judged = _tagged(ways).join(outcomes, "osm_id", "left").withColumn("outcome", F.coalesce("outcome", unassembled))
-    return judged.groupBy("highway", "outcome").agg(F.count("*").alias("way_count"))
+    accounted = _tagged(ways).join(outcomes, "osm_id", "left").withColumn("outcome", F.coalesce("outcome", unassembled))
+    return accounted.groupBy("highway", "outcome").agg(F.count("*").alias("way_count"))
 
 
 def count_by_class(streets: DataFrame) -> DataFrame:

@@ -84,6 +84,11 @@ def file_features(inspected: DataFrame) -> DataFrame:
     return add_outlines(features).withColumn("outline", converted).drop("in_metres")
 
 
+def current_features(downloads: DataFrame, min_bytes: int = MIN_ZONE_FILE_BYTES) -> DataFrame:
+    """The ``file_features`` of the newest sound download; no rows if there is none."""
+    return file_features(current_file(inspect_files(downloads, min_bytes)))
+
+
 def describe_outlines(features: DataFrame) -> DataFrame:
     """Replace each ``outline`` by its numbers of polygons and points and its bounding box."""
     flattened = compute_once(

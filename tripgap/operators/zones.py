@@ -26,8 +26,9 @@ def add_outlines(features: DataFrame) -> DataFrame:
 
 
 def drawn_features(features: DataFrame) -> DataFrame:
-    """The features whose outline encloses any area, with that ``area_deg2``."""
-    return compute_once(add_outlines(features), area_deg2=outline_area(F.col("outline"))).filter("area_deg2 > 0")
+    """The features, given with ``geom_json`` or an ``outline``, that enclose any area, with that ``area_deg2``."""
+    outlined = features if "outline" in features.columns else add_outlines(features)
+    return compute_once(outlined, area_deg2=outline_area(F.col("outline"))).filter("area_deg2 > 0")
 
 
 def usable_features(features: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ SELECT
     h3_cell, hour_of_day,
     sum(n)::BIGINT AS trip_count,
     3600 * sum(miles) / nullif(sum(secs), 0) AS mean_mph,
-    sum(if(pace IS NULL, 0, n))::BIGINT AS judged_trips,
+    sum(if(pace IS NULL, 0, n))::BIGINT AS compared_trips,
     sum(if(secs / miles > pace, secs - pace * miles, 0)) / 3600 AS delay_hours
 FROM route_hours
 LEFT JOIN best USING (pulocationid, dolocationid)

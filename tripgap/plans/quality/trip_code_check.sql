@@ -1,13 +1,23 @@
--- uses: raw_trips
-SELECT column_name, bad_value, count(*) AS row_count
-FROM (
+-- Codes are turned into text before the two layouts meet, so that no long code is rounded to a double.
+WITH codes AS (
+    SELECT columns('(?i)^(vendorid|ratecodeid|payment_type|store_and_fwd_flag)$')::VARCHAR FROM trips_legacy
+    UNION ALL BY NAME
+    SELECT columns('(?i)^(vendorid|ratecodeid|payment_type|store_and_fwd_flag)$')::VARCHAR FROM trips
+),
+spelled AS (
     SELECT
-        column_name,
-        if(code = floor(code) AND abs(code) < 1e18, try_cast(code AS BIGINT)::VARCHAR, 'other') AS bad_value
-    FROM (SELECT vendorid, ratecodeid, payment_type FROM raw_trips)
-    UNPIVOT (code FOR column_name IN (vendorid, ratecodeid, payment_type))
-    WHERE code NOT IN (1, 2) AND (column_name = 'vendorid' OR code NOT IN (3, 4, 5, 6))
-    UNION ALL
-    SELECT 'store_and_fwd_flag', store_and_fwd_flag FROM raw_trips WHERE store_and_fwd_flag NOT IN ('Y', 'N')
+        lower(name) AS column_name,
+        CASE
+            WHEN column_name = 'store_and_fwd_flag' THEN code
+            WHEN try_cast(code AS DOUBLE) % 1 = 0 AND abs(try_cast(code AS HUGEINT)) < 1000000000000000000
+                THEN if(code LIKE '%e%', code::DOUBLE::BIGINT, code::BIGINT)::VARCHAR
+            ELSE 'other'
+        END AS bad_value
+    FROM codes UNPIVOT (code FOR name IN (vendorid, ratecodeid, payment_type, store_and_fwd_flag))
+)
+SELECT column_name, bad_value, count(*) AS row_count
+FROM spelled
+WHERE NOT regexp_full_match(
+    bad_value, CASE column_name WHEN 'vendorid' THEN '[12]' WHEN 'store_and_fwd_flag' THEN '[YN]' ELSE '[1-6]' END
 )
 GROUP BY ALL

@@ -77,8 +77,7 @@ def nearest_road_per_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per cell. Distance is to any point of the line, and of equally near streets the smallest id is taken.
     """
     inputs = Inputs(spark, data_dir)
-    current = zone_files.current_file(zone_files.inspect_files(inputs.table("zone_files")))
-    cells = cut_lineage(zones.cover_cells(zone_files.file_features(current), "feature_pos"))
+    cells = cut_lineage(zones.cover_cells(zone_files.current_features(inputs.table("zone_files")), "feature_pos"))
     return nearest.nearest_streets(cells, "h3_cell", inputs.loaded_streets).withColumnRenamed("h3_cell", "h3_index")
 
 

@@ -8,7 +8,7 @@ WITH ways AS (
     LEFT JOIN map_nodes USING (node_id)
     GROUP BY osm_id
 ),
-judged AS (
+accounted AS (
     SELECT
         highway,
         CASE
@@ -21,4 +21,4 @@ judged AS (
         END AS outcome
     FROM ways
 )
-SELECT highway, outcome, count(*) AS way_count FROM judged GROUP BY ALL
+SELECT highway, outcome, count(*) AS way_count FROM accounted GROUP BY ALL

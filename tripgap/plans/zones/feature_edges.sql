@@ -4,7 +4,7 @@ WITH outlines AS (
         WHEN 'Polygon' THEN [(geom_json -> 'coordinates')::DOUBLE[][][]]
         WHEN 'MultiPolygon' THEN (geom_json -> 'coordinates')::DOUBLE[][][][]
     END) AS outline
-    FROM zone_features
+    FROM (SELECT feature_pos, if(json_valid(geom_json), geom_json, NULL) AS geom_json FROM zone_features)
 ),
 rings AS (
     SELECT feature_pos, polygon_no, generate_subscripts(polygon, 1) AS ring_no, unnest(polygon) AS ring

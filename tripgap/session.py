@@ -10,6 +10,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One sketch per cell stays in a hash table; at the default of 128 keys every task would sort its trips.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
+    # Iterative jobs and micro-batches repeat their plans; at the default of 100 their compiled code is evicted.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -23,6 +25,7 @@ def build_session(local_cores: int | None = None, settings: dict[str, str] | Non
             "spark.master": f"local[{local_cores}]",
             "spark.sql.shuffle.partitions": str(local_cores),
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(local_cores),
+            "spark.sql.files.openCostInBytes": "1m",
             "spark.ui.showConsoleProgress": "false",
         }
     return SparkSession.builder.appName("tripgap").config(map=options | (settings or {})).getOrCreate()

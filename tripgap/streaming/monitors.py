@@ -65,15 +65,15 @@ def _revised_alerts(alerts: DataFrame, hourly: StoredTable, changed: DataFrame,
     that leads up to that hour. Earlier alerts stand, and earlier months are not read.
     """
     earliest = timing.hourly_gap(changed).groupBy("h3_cell").agg(F.min("hour_start").alias("changed_from"))
-    judged = alerts.join(earliest, "h3_cell", "full")
-    standing = judged.filter("alert_end < changed_from OR changed_from IS NULL").drop("changed_from")
+    beside = alerts.join(earliest, "h3_cell", "full")
+    standing = beside.filter("alert_end < changed_from OR changed_from IS NULL").drop("changed_from")
     lead_up = f"changed_from - INTERVAL {min_hours - 1} HOURS"
-    review_from = F.min(F.expr(f"least({lead_up}, if(alert_end >= changed_from, alert_start, NULL))"))
-    reviews = cut_lineage(judged.filter("changed_from IS NOT NULL").groupBy("h3_cell").agg(review_from.alias("since")))
-    first_month = reviews.agg(month_text(F.min("since"))).first()[0]
+    redo_from = F.min(F.expr(f"least({lead_up}, if(alert_end >= changed_from, alert_start, NULL))"))
+    spans = cut_lineage(beside.filter("changed_from IS NOT NULL").groupBy("h3_cell").agg(redo_from.alias("since")))
+    first_month = spans.agg(month_text(F.min("since"))).first()[0]
     recent = hourly.read([month for month in hourly.parts if first_month and month >= first_month])
-    reviewed = recent.join(reviews, "h3_cell").filter("hour_start >= since")
-    return standing.unionByName(timing.shortage_alerts(reviewed, min_hours))
+    affected = recent.join(spans, "h3_cell").filter("hour_start >= since")
+    return standing.unionByName(timing.shortage_alerts(affected, min_hours))
 
 
 def follow_shortage_alerts(

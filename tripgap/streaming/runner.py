@@ -92,6 +92,8 @@ class RunningCounts:
 
     The counts live in Spark's state store, which advances together with the source offsets, so no batch counts
     twice. There is no watermark, so no trip is ever too late; the state has one row per group, not per trip.
+    Tables are fed from the state's change feed rather than from within a batch. A slow table therefore does not
+    hold up the counting, and takes in several batches with one rewrite.
     """
 
     job: StreamJob

@@ -89,6 +89,19 @@ def test_copies_are_recognised_across_layouts_and_restarts(spark, feed):
     assert trip_streams.store_distinct_trips(feed.job, feed.locations).count() == len(records) + 1
 
 
+def test_a_record_that_makes_up_a_third_of_the_feed_is_thinned_before_the_shuffle(spark):
+    thinned = trip_streams.thin_copies(spark.range(0, 60_000, 1, 2).selectExpr("if(id % 3 = 0, -1, id) AS record"))
+    assert thinned.filter("record >= 0").count() == 40_000
+    assert 1 <= thinned.filter("record < 0").count() <= 10
+
+
+def test_remembered_records_are_kept_on_disk_without_changing_the_session(spark, feed):
+    feed.send([trip()])
+    trip_streams.store_distinct_trips(feed.job, feed.locations)
+    assert "RocksDB" in Path(feed.job.checkpoint, "offsets", "0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_a_cell_is_published_at_the_floor_and_revised_as_vehicles_arrive(spark, feed, monkeypatch):
     def follow() -> list:
         published = monitors.follow_revenue_loss(feed.job, feed.locations, lookup(spark), rules=GapRules(min_demand=4))

@@ -16,6 +16,7 @@ from tripgap.functions.numbers import rounded_fraction
 from tripgap.operators.gap import count_by_cell, status_of
 from tripgap.operators.timing import in_reported_cells
 from tripgap.operators.trips import PICKUP_TIME
+from tripgap.runtime import spread
 from tripgap.settings import GapRules
 
 _DRAW_RANGE = 2**24
@@ -32,7 +33,8 @@ def status_confidence(
     trips: DataFrame, rules: GapRules = GapRules(), replicates: int = 200, level: float = 0.95, seed: int = 0
 ) -> DataFrame:
     """Each reported cell's ratio with a confidence interval, and the share of replicates that agree with its status."""
-    days = in_reported_cells(count_by_cell(trips, F.col(PICKUP_TIME).cast("date").alias("day")), rules)
+    counts = count_by_cell(trips, F.col(PICKUP_TIME).cast("date").alias("day"))
+    days = in_reported_cells(spread(counts, "h3_cell"), rules)
     drawn = days.selectExpr("*", f"explode(sequence(0, {replicates})) AS replicate").withColumn(
         "draw", F.pmod(F.xxhash64("day", "replicate", F.lit(seed)), _DRAW_RANGE)
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tripgap.functions.numbers import clamp
 from tripgap.operators.gap import BUCKET, WEEK_HOUR, count_by_cell
 from tripgap.operators.trips import PICKUP_CELL, PICKUP_TIME
-from tripgap.runtime import cut_lineage
+from tripgap.runtime import cut_lineage, spread
 from tripgap.settings import CleaningRules, GapRules
 
 SIDES = ("demand", "supply")
@@ -99,7 +99,7 @@ def _forecast_folds(trips: DataFrame, folds: Sequence[Periods], rules: GapRules)
     )
     cells = history.groupBy("fold", "h3_cell").agg(F.sum("demand_sum").alias("pickups"))
     busy = _whole_weeks(cells.filter(F.col("pickups") >= rules.min_demand))
-    week = busy.join(history, ["fold", *BUCKET], "left").fillna(0).repartition("h3_cell", "fold")
+    week = spread(busy.join(history, ["fold", *BUCKET], "left").fillna(0), "h3_cell", "fold")
     week = week.withColumn("days", F.greatest(F.get(of_fold(Periods.training_days), "day_of_week"), F.lit(1)))
     for side in SIDES:
         week = _add_weekly_forecast(week, side)

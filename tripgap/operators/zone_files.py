@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripgap.functions import geojson, geometry
 from tripgap.operators.zones import add_outlines
-from tripgap.runtime import compute_once
+from tripgap.runtime import compute_once, spread
 from tripgap.settings import MIN_ZONE_FILE_BYTES
 
 ACCEPTED = "ACCEPTED"
@@ -69,8 +69,8 @@ def file_features(inspected: DataFrame) -> DataFrame:
     )
     schema = "properties struct<locationid: string, zone: string, borough: string>, geometry string"
     # A file is one row, so its features are dealt out before their geometry is parsed.
-    spread = listed.repartition("download_id", "position")
-    features = spread.withColumn("feature", F.from_json("text", schema)).selectExpr(
+    dealt = spread(listed, "download_id", "position")
+    features = dealt.withColumn("feature", F.from_json("text", schema)).selectExpr(
         "download_id",
         "bigint(position) AS feature_pos",
         "feature.properties.locationid AS locationid",

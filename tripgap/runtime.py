@@ -92,6 +92,14 @@ def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(values)))
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows over all cores by ``keys``, ahead of work that is far greater than their size suggests.
+
+    Adaptive execution goes by size, and would merge them into a single task.
+    """
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def run_together(spark: SparkSession, *actions: Callable) -> list:
     """Run independent actions side by side, so that a small one does not leave the cluster idle.
 

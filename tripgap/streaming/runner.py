@@ -22,6 +22,8 @@ _STORE_LOGS_CHANGES = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpoin
 _STATE_ON_DISK = {
     _STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     _STORE_LOGS_CHANGES: "true",
+    # Counting the stored rows costs a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

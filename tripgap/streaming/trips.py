@@ -1,8 +1,10 @@
 """Streams that append trips to a table."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripgap.jobs.enrichment import BY_DAY, gathered_by_day
@@ -20,15 +22,32 @@ def enrich_arriving_trips(
     return job.read_appended(enriched, "enriched_trips")
 
 
+def _digest(rows: DataFrame) -> Column:
+    """32 bytes that are equal for equal rows, where null equals null and NaN equals NaN."""
+    # Adding 0.0 turns -0.0, which a refund leaves in an empty fee, into the 0.0 that it equals.
+    values = [(F.col(name) + 0.0 if kind == "double" else F.col(name)).cast("string") for name, kind in rows.dtypes]
+    return F.unhex(F.sha2(F.to_json(F.array(*values)), 256))
+
+
+def _first_of_each_digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(pc.index_in(pc.unique(batch["digest"]), batch["digest"]))
+
+
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Add each row's ``digest`` and drop the copies that a task finds close together, without any shuffle.
+
+    A stream is de-duplicated only after its shuffle, so a record that is sent very often would swamp one task.
+    """
+    digested = rows.withColumn("digest", _digest(rows))
+    return digested.mapInArrow(_first_of_each_digest, digested.schema)
+
+
 def store_distinct_trips(job: StreamJob, locations: Sequence[str]) -> DataFrame:
     """Append the newly arrived records that have never been seen before, and return the table.
 
-    A copy may come any time later, so every record is remembered: as a 32-byte digest, in a state store on disk.
+    A copy may come any time later, so every record is remembered: by its digest, in a state store on disk.
     """
-    trips = job.read_trips(locations)
-    # Adding 0.0 turns -0.0, which a refund leaves in an empty fee, into the 0.0 that it equals.
-    values = [(F.col(name) + 0.0 if kind == "double" else F.col(name)).cast("string") for name, kind in trips.dtypes]
-    digest = F.unhex(F.sha2(F.to_json(F.array(*values)), 256))
-    fresh = trips.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
+    fresh = thin_copies(job.read_trips(locations)).dropDuplicates(["digest"]).drop("digest")
     job.append(fresh, "distinct_trips", state_on_disk=True)
     return job.read_appended(fresh, "distinct_trips")

@@ -32,6 +32,7 @@ NARROW_TRIP_SCHEMA = (
     .replace("passenger_count double", "passenger_count bigint")
     .replace("airport_fee", "Airport_fee")
 )
+COUNTS = "h3_cell string, day_of_week int, hour_of_day int, demand_trips bigint, supply_trips bigint"
 
 
 def arrow_table(schema: str, rows: list) -> pa.Table:
@@ -145,3 +146,15 @@ def polygon_contains(polygon: list, x: float, y: float) -> bool:
     return sum(
         (a[1] > y) != (b[1] > y) and x < a[0] + (b[0] - a[0]) * (y - a[1]) / (b[1] - a[1]) for a, b in edges
     ) % 2 == 1
+
+
+class Stop(Exception):
+    """Stands for the job being killed."""
+
+
+def stop(*_, **__):
+    raise Stop
+
+
+def download(number: int, month: str, columns: list | None, size: int | None = 10_000_000, day: int = 1) -> tuple:
+    return number, month, f"{month}.parquet", datetime(2024, 1, day), size, columns

@@ -1,7 +1,10 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
+from tripgap.plans.registry import all_queries
 from tripgap.session import build_session
 
 pytest.register_assert_rewrite("tests.compare")
@@ -36,3 +39,17 @@ def data_dir():
 @pytest.fixture(scope="session")
 def small_data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, tables, request):
+    """The rows of a query on the module's ``tables``. All that its tests ask for by ``name`` run ahead in threads."""
+
+    def rows(name: str) -> pa.Table:
+        return all_queries()[name](spark, tables).toArrow()
+
+    names = [test.callspec.params["name"] for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        running = {name: pool.submit(rows, name) for name in names}
+        yield lambda name: running[name].result()
+        pool.shutdown(cancel_futures=True)

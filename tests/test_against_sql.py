@@ -7,6 +7,11 @@ from tripgap.plans import sql
 from tripgap.plans.registry import all_queries
 
 
+@pytest.fixture(scope="module")
+def tables(data_dir) -> str:
+    return data_dir
+
+
 @pytest.mark.parametrize("name", [name for name in all_queries() if name in sql.names()])
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_same_rows(all_queries()[name](spark, data_dir), run_sql(data_dir, sql.statement(name)))
+def test_query_matches_its_sql(result_of, tables, name):
+    assert_same_rows(result_of(name), run_sql(tables, sql.statement(name)))

@@ -133,7 +133,7 @@ def test_merged_streets_can_be_exported(run, stored):
 
 
 def test_the_incremental_jobs_take_arriving_files(spark, run, stored, tmp_path, capsys):
-    (tmp_path / "lookup.csv").write_text(f"location_id,h3_res8\n1,{CELL_A}\n2,{CELL_B}\n")
+    (tmp_path / "lookup.csv").write_text(f"location_id,h3_res8,zone_name,borough\n1,{CELL_A},Alder,\n2,{CELL_B},,\n")
     write_parquet(tmp_path / "inbox/trips_2023-01.parquet", TRIP_SCHEMA, [trip()] * 2)
     write_parquet(tmp_path / "inbox/trips_2023-02.parquet", NARROW_TRIP_SCHEMA, [trip()])
     files = "@inbox/trips_2023-01.parquet @inbox/trips_2023-02.parquet"
@@ -149,6 +149,10 @@ def test_the_incremental_jobs_take_arriving_files(spark, run, stored, tmp_path,
         assert tuples(stored(table).read(), "h3_cell", "supply_demand_gap") == [(CELL_A, -3), (CELL_B, 3)]
     assert spark.read.parquet(str(tmp_path / "distinct/distinct_trips")).count() == 1
 
+    (tmp_path / "rules.toml").write_text("[gap]\nmin_demand = 3\n")
+    run("--rules @rules.toml build-models --gap @gap --lookup @lookup.csv --output @marts --database merged")
+    assert tuples(spark.table("merged.revenue_loss"), "zone_name", gap.LOSS) == [("Alder", 55.5)]
+
 
 def test_a_lookup_that_would_multiply_trips_is_refused(run, tmp_path):
     (tmp_path / "lookup.csv").write_text(f"location_id,h3_res8\n1,{CELL_A}\n1,{CELL_B}\n")

@@ -1,16 +1,10 @@
 """Size checks and schema audits of downloaded trip files."""
 
-from datetime import datetime
-
-from tests.builders import NARROW_TRIP_SCHEMA, TRIP_SCHEMA, frame, trip, tuples, write_parquet
+from tests.builders import NARROW_TRIP_SCHEMA, TRIP_SCHEMA, download, frame, trip, tuples, write_parquet
 from tripgap.operators import downloads
 from tripgap.sources.footers import download_log
 
 
-def download(number: int, month: str, columns: list | None, size: int | None = 10_000_000, day: int = 1) -> tuple:
-    return number, month, f"{month}.parquet", datetime(2024, 1, day), size, columns
-
-
 def odd_log(spark):
     rows = [
         download(1, "2022-12", None),

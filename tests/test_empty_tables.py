@@ -1,7 +1,5 @@
 """No query fails on empty tables, and those that promise a fixed number of rows still return them."""
 
-from pathlib import Path
-
 import pyarrow.parquet as pq
 import pytest
 
@@ -23,13 +21,13 @@ ROWS_WITHOUT_DATA = {
 
 
 @pytest.fixture(scope="module")
-def empty_dir(small_data_dir, tmp_path_factory) -> Path:
+def tables(small_data_dir, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("empty")
     for name in (*TRIP_TABLES, *SCHEMAS):
         pq.write_table(pq.read_schema(table_path(small_data_dir, name)).empty_table(), table_path(str(folder), name))
-    return folder
+    return str(folder)
 
 
 @pytest.mark.parametrize("name", all_queries())
-def test_query_on_empty_tables(spark, empty_dir, name):
-    assert len(all_queries()[name](spark, str(empty_dir)).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+def test_query_on_empty_tables(result_of, name):
+    assert result_of(name).num_rows == ROWS_WITHOUT_DATA.get(name, 0)

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.builders import CELL_A, CELL_C, enriched, frame, lookup, trip, tuples
+from tests.builders import CELL_A, CELL_C, COUNTS, enriched, frame, lookup, trip, tuples
 from tests.compare import assert_same_rows
 from tripgap.functions.numbers import mean_to_cents, rounded_fraction
 from tripgap.operators import gap
@@ -16,7 +16,6 @@ from tripgap.plans.inputs import Inputs
 from tripgap.settings import GapRules
 
 TOTALS = "h3_cell string, total_demand_trips bigint, total_supply_trips bigint"
-COUNTS = "h3_cell string, day_of_week int, hour_of_day int, demand_trips bigint, supply_trips bigint"
 
 
 def half_up(value: Decimal, places: int) -> float:

@@ -13,15 +13,17 @@ from tests.builders import (
     CELL_C,
     NARROW_TRIP_SCHEMA,
     TRIP_SCHEMA,
+    Stop,
+    download,
     enriched,
     frame,
     lookup,
+    stop,
     trip,
     tuples,
     write_parquet,
 )
 from tests.compare import assert_same_rows, run_sql
-from tests.test_downloads import download
 from tripgap.jobs import enrichment, landing, monthly, refresh, warehouse
 from tripgap.operators import data_tests, profiles
 from tripgap.plans import marts, sql, streets
@@ -30,14 +32,6 @@ from tripgap.sources.lookup_csv import write_lookup_csv
 from tripgap.sources.stored import StoredTable
 
 
-class Stop(Exception):
-    """Stands for the job being killed."""
-
-
-def stop(*_, **__):
-    raise Stop
-
-
 def test_a_failed_write_leaves_the_last_complete_state(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
@@ -195,14 +189,19 @@ def test_a_stopped_refresh_resumes_without_redoing_finished_stages(spark, small_
         """Each start has an empty catalog, as a new session would."""
         return refresh.FullRefresh(Warehouse(spark, str(tmp_path), database), small_data_dir, run_id).run()
 
-    for output in outputs:
+    def stopping_before(unfinished: tuple[str, ...]):
+        """A stop also ends the stages that run side by side, so none of the later outputs gets committed."""
+
+        def commit_or_stop(table, *arguments, **options):
+            return stop() if table.path.endswith(unfinished) else commit(table, *arguments, **options)
+
+        return commit_or_stop
+
+    for done, output in enumerate(outputs):
         with monkeypatch.context() as patched, pytest.raises(Stop):
-            patched.setattr(
-                StoredTable,
-                "commit",
-                lambda table, *a, **k: (stop if table.path.endswith(output) else commit)(table, *a, **k),
-            )
+            patched.setattr(StoredTable, "commit", stopping_before(tuple(outputs[done:])))
             start(f"before_{output}")
+        assert [name for name in outputs if StoredTable(spark, str(tmp_path / name)).exists] == outputs[:done]
     resumed = tuples(start("resumed"))
     assert [len(list((tmp_path / output / "_commits").glob("0*.json"))) for output in outputs] == [1] * len(outputs)
     assert resumed and resumed == tuples(start("finished")) == tuples(start("finished", "second"))

@@ -2,8 +2,8 @@
 
 import pytest
 
-from tests.builders import frame, great_circle_m, place, tuples
-from tripgap.operators import network, streets
+from tests.builders import CELL_A, CELL_B, CELL_C, frame, great_circle_m, place, tuples
+from tripgap.operators import grid, network, streets
 
 PLACES = {node: place(x / 100, y / 100) for node, (x, y) in enumerate([(0, 0), (1, 0), (2, 0), (3, 0), (1, 1), (4, 1)])}
 PLACES |= {6: place(0.04, -0.01), 7: PLACES[2], 8: place(0.02, -0.02), 9: [-80.0, 40.7], 10: [-80.1, 40.7]}
@@ -74,3 +74,16 @@ def test_streets_are_cut_into_blocks_where_they_meet(extract):
 def test_junctions_and_dead_ends_are_told_by_their_distinct_neighbours(extract):
     cells = network.junction_density(streets.extract_streets(*extract))
     assert tuples(cells, "junctions", "dead_ends", "mean_junction_arms") == [(2, 4, 3.0)]
+
+
+@pytest.mark.parametrize("one_way, reaches", [("yes", True), ("-1", False), ("no", True)])
+def test_spare_vehicles_must_drive_with_the_traffic(spark, one_way, reaches):
+    schema = "h3_cell string, total_demand_trips bigint, total_supply_trips bigint"
+    totals = frame(spark, schema, [(CELL_A, 500, 100), (CELL_B, 0, 300), (CELL_C, 0, 100)])
+    centres = {row.h3_cell: (row.lng, row.lat) for row in grid.add_centres(totals).collect()}
+    nodes = frame(spark, "map_nodes", [(0, *centres[CELL_C]), (1, *centres[CELL_B]), (2, *centres[CELL_A])])
+    ways = frame(spark, "map_ways", [(1, {"highway": "trunk", "oneway": one_way})])
+    road = streets.extract_streets(ways, frame(spark, "way_nodes", [(1, node, node) for node in range(3)]), nodes)
+    drive_m = great_circle_m(centres[CELL_B], centres[CELL_A])
+    found = network.spare_within_drive(totals, road, ways, limit_m=drive_m + 1)
+    assert tuples(found) == [(CELL_B, CELL_A, 300, pytest.approx(drive_m))] * reaches

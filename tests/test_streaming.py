@@ -14,14 +14,15 @@ from tests.builders import (
     MONDAY,
     NARROW_TRIP_SCHEMA,
     TRIP_SCHEMA,
+    Stop,
     enriched,
     lookup,
+    stop,
     trip,
     tuples,
     write_parquet,
 )
 from tests.compare import assert_same_rows
-from tests.test_jobs import Stop, stop
 from tripgap.operators import timing
 from tripgap.settings import GapRules
 from tripgap.sources.stored import StoredTable

@@ -4,8 +4,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from tests.builders import CELL_A, CELL_B, MONDAY, enriched, frame, trip, tuples
-from tests.test_gap import COUNTS
+from tests.builders import CELL_A, CELL_B, COUNTS, MONDAY, enriched, frame, trip, tuples
 from tripgap.operators import gap, timing
 from tripgap.settings import GapRules
 

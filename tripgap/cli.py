@@ -41,6 +41,7 @@ _ARGUMENTS = {
     "--trips": {"required": True, "nargs": "+", "help": "Parquet files or folders of one layout each, or landed trips"},
     "--lookup": {"required": True, "help": "the zone-to-cell lookup as CSV, or the output of the lookup command"},
     "--enriched": {"required": True, "help": "output of the enrich command"},
+    "--gap": {"required": True, "help": "output of the merge-month command"},
     "--streets": {"required": True, "help": "output of the load-streets or merge-streets command"},
     "--run-id": {"required": True, "help": "give the id of a stopped run again to resume it"},
     "--database": {"default": Warehouse.database, "help": "catalog database that the tables are named in"},
@@ -167,13 +168,16 @@ def _quarantine(run: Run) -> DataFrame:
     return rejected.groupBy("reasons").count().orderBy("count", ascending=False)
 
 
-@_command("build-models", "--enriched", "--lookup", "--output", "--database")
+@_command("build-models", "--enriched|--gap", "--lookup", "--output", "--database")
 def _build_models(run: Run) -> DataFrame:
-    """Build and test the warehouse models from the enriched trips."""
+    """Build and test the warehouse models from the enriched trips, or only the marts from the merged gap table."""
     target = run.warehouse
     warehouse.load_lookup(target, run.lookup_csv)
-    target.register(warehouse.ENRICHED_TRIPS, enrichment.BY_DAY, StoredTable(run.spark, run.args.enriched))
-    outcomes = warehouse.build_models(target, run.rules.gap)
+    if run.args.gap:
+        outcomes = warehouse.build_marts(target, StoredTable(run.spark, run.args.gap).read(), run.rules.gap)
+    else:
+        target.register(warehouse.ENRICHED_TRIPS, enrichment.BY_DAY, StoredTable(run.spark, run.args.enriched))
+        outcomes = warehouse.build_models(target, run.rules.gap)
     warehouse.require_passed(outcomes)
     return warehouse.build_report(target, outcomes)
 

@@ -20,6 +20,7 @@ log = logging.getLogger(__name__)
 ENRICHED_TRIPS = "enriched_trips"
 ZONE_LOOKUP = "zone_lookup"
 STAGED_TRIPS = "staged_trips"
+GAP_BUCKETS = "gap_buckets"
 REVENUE_LOSS = "revenue_loss"
 
 
@@ -48,17 +49,21 @@ class Model(NamedTuple):
     inputs: list[str]
 
 
-def _layers(rules: GapRules) -> list[list[Model]]:
-    """The tables in dependency order. Those of one layer need only earlier layers."""
+# Tables are listed in layers, in dependency order. Those of one layer need only earlier layers.
+_BUCKET_LAYERS = [
+    [
+        Model("demand_buckets", gap.demand_buckets, [STAGED_TRIPS]),
+        Model("supply_buckets", gap.supply_buckets, [STAGED_TRIPS]),
+    ],
+    [Model(GAP_BUCKETS, gap.join_buckets, ["demand_buckets", "supply_buckets"])],
+]
+
+
+def _mart_layers(rules: GapRules) -> list[list[Model]]:
     return [
         [
-            Model("demand_buckets", gap.demand_buckets, [STAGED_TRIPS]),
-            Model("supply_buckets", gap.supply_buckets, [STAGED_TRIPS]),
-        ],
-        [Model("gap_buckets", gap.join_buckets, ["demand_buckets", "supply_buckets"])],
-        [
-            Model("gap_cells", partial(gap.gap_cells, rules=rules), ["gap_buckets"]),
-            Model("temporal_patterns", gap.temporal_patterns, ["gap_buckets"]),
+            Model("gap_cells", partial(gap.gap_cells, rules=rules), [GAP_BUCKETS]),
+            Model("temporal_patterns", gap.temporal_patterns, [GAP_BUCKETS]),
         ],
         [Model("named_cells", gap.named_cells, ["gap_cells", ZONE_LOOKUP])],
         [Model(REVENUE_LOSS, partial(gap.revenue_loss, rules=rules), ["named_cells"])],
@@ -89,14 +94,27 @@ def _build(warehouse: Warehouse, model: Model, earlier: list[Outcome]) -> Outcom
     return _tested(warehouse, model.name)
 
 
+def _build_layers(warehouse: Warehouse, layers: list[list[Model]], earlier: list[Outcome]) -> list[Outcome]:
+    outcomes = list(earlier)
+    for layer in layers:
+        outcomes += run_together(warehouse.spark, *[partial(_build, warehouse, model, outcomes) for model in layer])
+    return outcomes
+
+
 def build_models(warehouse: Warehouse, rules: GapRules = GapRules()) -> list[Outcome]:
     """Register the staging view and rebuild the seven tables. A failed test stops every model that depends on it."""
     source = warehouse.full_name(ENRICHED_TRIPS)
     warehouse.register_view(STAGED_TRIPS, f"SELECT {', '.join(STAGED_COLUMNS)} FROM {source} WHERE {HAS_BOTH_CELLS}")
-    outcomes = [_tested(warehouse, STAGED_TRIPS)]
-    for layer in _layers(rules):
-        outcomes += run_together(warehouse.spark, *[partial(_build, warehouse, model, outcomes) for model in layer])
-    return outcomes
+    return _build_layers(warehouse, _BUCKET_LAYERS + _mart_layers(rules), [_tested(warehouse, STAGED_TRIPS)])
+
+
+def build_marts(warehouse: Warehouse, counts: DataFrame, rules: GapRules = GapRules()) -> list[Outcome]:
+    """Rebuild the gap buckets and the four marts from demand and supply that are already counted per bucket.
+
+    Given the gap table that is merged month by month, this brings the marts up to date without reading any trips.
+    """
+    warehouse.publish(GAP_BUCKETS, gap.add_bucket_rates(counts.select(*gap.BUCKET, "demand_trips", "supply_trips")))
+    return _build_layers(warehouse, _mart_layers(rules), [_tested(warehouse, GAP_BUCKETS)])
 
 
 def require_passed(outcomes: list[Outcome]) -> None:

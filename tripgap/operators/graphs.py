@@ -82,7 +82,7 @@ def _relax_block(links: pd.DataFrame, entries: pd.DataFrame, limit: float) -> pd
     nodes = np.concatenate([links["node"], links["next_node"], entries["entry_node"]])
     codes, vertices = pd.MultiIndex.from_arrays([sources, nodes]).factorize()
     tails, entered = np.split(codes, [2 * len(links)])
-    heads, lengths = np.roll(tails, len(links)), np.tile(links["length"], 2)
+    heads, lengths = np.roll(tails, len(links)), np.concatenate([links["length"], links["back_length"]])
     distance = np.full(len(vertices), np.inf)
     distance[entered] = entries["distance"]
     improved = np.isfinite(distance)
@@ -97,12 +97,16 @@ def _relax_block(links: pd.DataFrame, entries: pd.DataFrame, limit: float) -> pd
 def bounded_distances(links: DataFrame, seeds: DataFrame, limit: float, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """The least ``distance`` from each ``source`` to every ``node`` that it reaches within ``limit``.
 
-    ``seeds`` gives the starting distances, one row per source and node. ``links`` lists per source the two-way
-    links (``node``, ``next_node``, ``length``) open to it. If each source's links fit a block, one pass is enough.
-    Otherwise blocks follow ``locality``, a value that is similar for links that paths tend to use together, so that
-    few paths leave their block and few passes are needed.
+    ``seeds`` gives the starting distances, one row per source and node. ``links`` lists per source the links open
+    to it: ``node``, ``next_node``, ``length`` and, if the way back differs, ``back_length``, infinite where it is shut.
+
+    If each source's links fit a block, one pass is enough. Otherwise blocks follow ``locality``, a value that is
+    similar for links that paths tend to use together, so that few paths leave their block and few passes are needed.
     """
     vertex = ["source", "node"]
+    link = [*vertex, "next_node", "length", "back_length"]
+    if "back_length" not in links.columns:
+        links = links.withColumn("back_length", F.col("length"))
     as_entries = {name: f"entry_{name}" for name in vertex}
     seeds = seeds.select(*vertex, "distance")
 
@@ -111,12 +115,12 @@ def bounded_distances(links: DataFrame, seeds: DataFrame, limit: float, block_ed
 
     size, largest = links.groupBy("source").count().agg(F.sum("count"), F.max("count")).first()
     if not size or largest <= block_edges:
-        by_source = links.select(*vertex, "next_node", "length").groupBy("source")
+        by_source = links.select(*link).groupBy("source")
         entries = seeds.withColumnsRenamed(as_entries).groupBy("entry_source")
         return by_source.cogroup(entries).applyInPandas(relax, seeds.schema)
 
     dealt = links.repartitionByRange(math.ceil(size / block_edges), "source", "locality", "node", "next_node")
-    links = cut_lineage(dealt.select(F.spark_partition_id().alias("block"), *vertex, "next_node", "length"))
+    links = cut_lineage(dealt.select(F.spark_partition_id().alias("block"), *link))
     members = links.selectExpr("block AS entered", "source", "explode(array(node, next_node)) AS node").distinct()
     best = frontier = seeds
     while True:

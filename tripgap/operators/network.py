@@ -5,25 +5,36 @@ from pyspark.sql import functions as F
 
 from tripgap.functions.geometry import great_circle_m, in_box
 from tripgap.operators import graphs, grid, spatial
+from tripgap.operators.gap import classify_cells, is_undersupplied
 from tripgap.operators.nearby import hub_centres
 from tripgap.runtime import broadcast_if_small, cut_lineage
-from tripgap.settings import CITY_BOX, WALK_RADIUS_M, Box
+from tripgap.settings import CITY_BOX, WALK_RADIUS_M, Box, GapRules
 
 # How far from a hub's entrance one may step onto the street network.
 ENTRY_RADIUS_M = 200.0
 
+# How far a vehicle may be asked to drive empty.
+DRIVE_LIMIT_M = 2_000.0
+
+# No corner of a resolution-8 cell is this far from its centre.
+_CELL_RADIUS_M = 600.0
+
+# Shortest paths run outwards, so they mostly keep to one direction from where they start.
+_BEARING = "atan2(lat - centre_lat, lng - centre_lng) AS locality"
+
 KM_PER_MILE = 1.609344
 
 # The city's general speed limit, for streets whose tags give none.
 DEFAULT_LIMIT_KMH = 25 * KM_PER_MILE
 
 
-def _steps(streets: DataFrame) -> DataFrame:
+def _steps(streets: DataFrame, *keep: str) -> DataFrame:
     """Each ``node`` of each street with its ``position`` and place, and the link on from it, null at the end."""
     zipped = "arrays_zip(nodes, slice(nodes, 2, size(nodes)), sequence(0, size(nodes) - 1))"
-    pairs = streets.selectExpr("osm_id", f"inline({zipped}) AS (here, next, position)")
+    pairs = streets.selectExpr("osm_id", *keep, f"inline({zipped}) AS (here, next, position)")
     steps = pairs.selectExpr(
         "osm_id",
+        *keep,
         "position",
         "here.node_id AS node",
         "here.lng AS lng",
@@ -43,7 +54,8 @@ def _shared_nodes(visits: DataFrame) -> DataFrame:
 
 def road_components(streets: DataFrame, way_nodes: DataFrame, block_edges: int = graphs.BLOCK_EDGES) -> DataFrame:
     """Each street with its connected piece, and whether that is the largest. One-way rules are ignored."""
-    visits = cut_lineage(way_nodes.join(streets, "osm_id", "left_semi").selectExpr("osm_id", "node_id AS node"))
+    of_streets = way_nodes.join(broadcast_if_small(streets.select("osm_id")), "osm_id", "left_semi")
+    visits = of_streets.selectExpr("osm_id", "node_id AS node")
     # Linking every street at a junction to one of them connects the same streets as linking all pairs would.
     links = visits.join(_shared_nodes(visits), "node").selectExpr("osm_id AS src", "first_street AS dst")
     found = graphs.connected_components(links, block_edges).withColumnRenamed("vertex", "osm_id")
@@ -68,10 +80,8 @@ def hub_reach(
     No walk is shorter than the straight line, so each hub is given only the links that start within its radius.
     """
     near = spatial.within_radius(_steps(streets), hub_centres(hubs).drop("hub_name"), radius_m + 0.001)
-    # Walks run outwards, so they mostly stay within one direction from the hub.
-    direction = "atan2(lat - centre_lat, lng - centre_lng) AS locality"
     around_hubs = cut_lineage(
-        near.selectExpr("hub_id AS source", "node", "straight_m", "next_node", "length", direction).distinct()
+        near.selectExpr("hub_id AS source", "node", "straight_m", "next_node", "length", _BEARING).distinct()
     )
     entries = around_hubs.filter(F.col("straight_m") <= min(entry_m, radius_m)).groupBy("source", "node")
     seeds = entries.agg(F.min("straight_m").alias("distance"))
@@ -79,6 +89,51 @@ def hub_reach(
     return walks.selectExpr("source AS hub_id", "node AS node_id", "distance AS walk_m")
 
 
+def _direction() -> Column:
+    """Which way along its nodes a street may be driven, going by its ``tags``."""
+    one_way = F.col("tags")["oneway"]
+    return F.when(one_way.isin("yes", "true", "1"), "forward").when(one_way == "-1", "backward").otherwise("both")
+
+
+def spare_within_drive(
+    totals: DataFrame,
+    streets: DataFrame,
+    ways: DataFrame,
+    rules: GapRules = GapRules(),
+    limit_m: float = DRIVE_LIMIT_M,
+    block_edges: int = graphs.BLOCK_EDGES,
+) -> DataFrame:
+    """Pair each undersupplied cell with the cells that have ``spare_vehicles`` and a short legal drive to it.
+
+    ``drive_m`` runs from any street node of the one to any of the other. It is found by searching against the
+    traffic from the undersupplied cell, among the links that are near enough to it as the crow flies.
+    """
+    totals = cut_lineage(totals)
+    short = grid.add_centres(classify_cells(totals, rules).filter(is_undersupplied()))
+    centres = short.selectExpr("h3_cell AS source", "lng AS centre_lng", "lat AS centre_lat")
+    steps = _steps(streets.join(ways.select("osm_id", _direction().alias("direction")), "osm_id"), "direction")
+    near = spatial.within_radius(steps, centres, limit_m + _CELL_RADIUS_M)
+    around_cells = cut_lineage(
+        grid.index_points(near, F.col("lng"), F.col("lat")).selectExpr(
+            "source",
+            "node",
+            "h3_cell",
+            "next_node",
+            "if(direction = 'forward', double('inf'), length) AS length",
+            "if(direction = 'backward', double('inf'), length) AS back_length",
+            _BEARING,
+        )
+    )
+    nodes = around_cells.select("source", "node", "h3_cell").distinct()
+    seeds = nodes.filter("h3_cell = source").withColumn("distance", F.lit(0.0))
+    drives = graphs.bounded_distances(around_cells.filter("next_node IS NOT NULL"), seeds, limit_m, block_edges)
+    pairs = drives.join(nodes, ["source", "node"]).groupBy("source", "h3_cell").agg(F.min("distance").alias("drive_m"))
+    spare = totals.selectExpr("h3_cell", "total_supply_trips - total_demand_trips AS spare_vehicles")
+    return pairs.join(spare.filter("spare_vehicles > 0"), "h3_cell").selectExpr(
+        "h3_cell AS from_cell", "source AS to_cell", "spare_vehicles", "drive_m"
+    )
+
+
 def _speed_limit_kmh(text: Column) -> Column:
     """A ``maxspeed`` tag, which is a number of km/h or one followed by ``mph``; null for anything else."""
     number = F.regexp_extract(text, r"\A([1-9][0-9]{0,2})(?: ?mph)?\z", 1).try_cast("double")
@@ -101,11 +156,10 @@ def street_blocks(streets: DataFrame, ways: DataFrame, default_limit_kmh: float
         F.sum("length").alias("length_m"),
     )
     tags = F.col("tags")
-    direction = F.when(tags["oneway"].isin("yes", "true", "1"), "forward").when(tags["oneway"] == "-1", "backward")
     rules = ways.select(
         "osm_id",
         tags["highway"].alias("highway"),
-        direction.otherwise("both").alias("direction"),
+        _direction().alias("direction"),
         F.coalesce(_speed_limit_kmh(tags["maxspeed"]), F.lit(default_limit_kmh)).alias("limit_kmh"),
     )
     return blocks.join(rules, "osm_id").selectExpr("*", "length_m / (limit_kmh / 3.6D) AS drive_s")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripgap.operators import fleet, gap, profiles, rebalancing
+from tripgap.operators import fleet, gap, network, profiles, rebalancing
 from tripgap.plans.inputs import Inputs
 
 
@@ -24,6 +24,16 @@ def fleet_rebalancing_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebalancing.rebalancing_moves(gap.classify_cells(Inputs(spark, data_dir).cell_totals))
 
 
+def spare_within_drive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which cells with spare vehicles lie within a two-kilometre drive of each undersupplied cell.
+
+    One row per such pair, with the shortest drive that obeys one-way streets. A neighbour that is missing here is
+    near on the map but cut off by water, rails or the direction of traffic.
+    """
+    inputs = Inputs(spark, data_dir)
+    return network.spare_within_drive(inputs.cell_totals, inputs.extracted_streets, inputs.table("map_ways"))
+
+
 def vehicles_in_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many vehicles carry passengers at the same time, hour by hour.
 

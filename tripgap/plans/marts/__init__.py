@@ -4,7 +4,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripgap.jobs import enrichment, warehouse
+from tripgap.jobs import warehouse
 from tripgap.jobs.refresh import FullRefresh
 from tripgap.operators import gap
 from tripgap.plans.inputs import Inputs
@@ -88,8 +88,8 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, target = Inputs(spark, data_dir), Warehouse.scratch(spark, "warehouse")
     write_lookup_csv(inputs.lookup, f"{target.root}/lookup")
     warehouse.load_lookup(target, f"{target.root}/lookup")
-    trips = enrichment.laid_out_by_day(inputs.enriched_trips.drop("file_month"))
-    target.publish(warehouse.ENRICHED_TRIPS, trips, enrichment.BY_DAY)
+    # The models read all days, so the trips are stored as they come, without the shuffle that partitioning takes.
+    target.publish(warehouse.ENRICHED_TRIPS, inputs.enriched_trips.drop("file_month"))
     return warehouse.build_report(target, warehouse.build_models(target))
 
 

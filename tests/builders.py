@@ -143,9 +143,8 @@ def ring_area(points: list) -> float:
 
 def polygon_contains(polygon: list, x: float, y: float) -> bool:
     edges = [pair for points in polygon for pair in zip(points, points[1:])]
-    return sum(
-        (a[1] > y) != (b[1] > y) and x < a[0] + (b[0] - a[0]) * (y - a[1]) / (b[1] - a[1]) for a, b in edges
-    ) % 2 == 1
+    level = [(a, b) for a, b in edges if (a[1] > y) != (b[1] > y)]
+    return sum(x < a[0] + (b[0] - a[0]) * (y - a[1]) / (b[1] - a[1]) for a, b in level) % 2 == 1
 
 
 class Stop(Exception):

@@ -81,7 +81,6 @@ def test_the_service_area_is_stored_and_as_large_as_its_zones(spark, small_data_
     outline = json.loads((Path(output.folder) / SERVICE_AREA_FILE).read_text())
     assert outline == json.loads(area.geom_json) and area.feature_count == len(zone_areas)
     assert len(outline["coordinates"]) < len(zone_areas) / 10
-    assert sum(
-        ring_area(points) for polygon in outline["coordinates"] for points in polygon
-    ) == pytest.approx(area.area_deg2)
+    rings = [points for polygon in outline["coordinates"] for points in polygon]
+    assert sum(map(ring_area, rings)) == pytest.approx(area.area_deg2)
     assert area.area_deg2 == pytest.approx(math.fsum(zone_areas), rel=1e-9)

@@ -113,9 +113,8 @@ def test_totals_from_routes_equal_totals_from_single_trips(spark, small_data_dir
 def test_data_tests_find_planted_faults_and_a_null_breaks_only_not_null(spark):
     rows = [(0.0, 0.0, "BALANCED"), (None, None, None), (-41.0, -0.1, "balanced"), (1.5, 7.0, "OVERSUPPLIED")]
     cells = frame(spark, "unmet_demand_rate double, supply_demand_ratio double, zone_status string", rows)
-    assert tuples(
-        run_tests("gap_cells", cells, MODEL_TESTS["gap_cells"]), "column_name", "test_name", "failing_rows", "passed"
-    ) == [
+    results = run_tests("gap_cells", cells, MODEL_TESTS["gap_cells"])
+    assert tuples(results, "column_name", "test_name", "failing_rows", "passed") == [
         ("supply_demand_ratio", "in_range", 1, False),
         ("supply_demand_ratio", "not_null", 1, False),
         ("unmet_demand_rate", "in_range", 2, False),

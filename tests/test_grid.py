@@ -18,9 +18,8 @@ def index(points, resolution=8):
 
 def test_a_known_place_has_its_known_cell_centre_and_parent(spark):
     cell = grid.add_centres(index(frame(spark, "lng double, lat double", [(-73.9934, 40.7506)])).drop(LNG, LAT))
-    row = grid.add_lattice_ring(cell).select(
-        "*", grid.parent_cell("h3_cell"), spherical_area_km2(F.col("ring"))
-    ).first()
+    area = spherical_area_km2(F.col("ring"))
+    row = grid.add_lattice_ring(cell).select("*", grid.parent_cell("h3_cell"), area).first()
     assert (row.h3_cell, row[-2]) == (CELL_A, "872a100d2ffffff")
     assert (row.lng, row.lat) == pytest.approx((-73.99000, 40.74981), abs=1e-5)
     assert row[-1] == pytest.approx(0.741, abs=1e-3)
@@ -30,10 +29,12 @@ def test_a_known_place_has_its_known_cell_centre_and_parent(spark):
 def test_a_place_lies_inside_the_hexagon_of_its_cell(spark, resolution):
     places = np.random.default_rng(resolution).uniform([-75, 40], [-73, 42], (300, 2)).tolist()
     shaped = grid.add_rings(index(frame(spark, "lng double, lat double", places), resolution), resolution)
-    side = lambda pair: Segment.between(pair["start"], pair["end"])
-    depths = F.transform(
-        point_pairs(F.col("ring")), lambda pair: side(pair).side(F.col(LNG), F.col(LAT)) / side(pair).length_squared
-    )
+
+    def depth_behind(pair):
+        side = Segment.between(pair["start"], pair["end"])
+        return side.side(F.col(LNG), F.col(LAT)) / side.length_squared
+
+    depths = F.transform(point_pairs(F.col("ring")), depth_behind)
     # Sides are arcs, which stray from a straight line in degrees by less the shorter they are.
     assert shaped.agg(F.min(F.array_min(depths))).first()[0] > -0.1 / 7 ** (resolution / 2)
 
@@ -41,9 +42,8 @@ def test_a_place_lies_inside_the_hexagon_of_its_cell(spark, resolution):
 def test_every_cell_holds_its_own_centre_and_every_parent_has_seven_children(spark):
     block = spark.range(90 * 90).selectExpr("id div 90 - 2450 AS i", "id % 90 - 2100 AS j")
     cells = grid.add_centres(grid.add_cell_id(block).select("h3_cell"))
-    again = index(cells.selectExpr("h3_cell AS own", LNG, LAT)).select(
-        "own", "h3_cell", grid.parent_cell("own")
-    ).toPandas()
+    reindexed = index(cells.selectExpr("h3_cell AS own", LNG, LAT))
+    again = reindexed.select("own", "h3_cell", grid.parent_cell("own")).toPandas()
     assert again["own"].is_unique and again["own"].equals(again["h3_cell"])
     children = again.iloc[:, 2].value_counts()
     assert children.max() == children.median() == 7

@@ -97,9 +97,8 @@ def test_landing_replaces_only_the_sound_months_asked_for(spark, tmp_path):
     assert tuples(landing.read_landed(table).groupBy("file_month").count()) == list(zip(months, [2, 2, 3]))
     february = table.folders(["2023-02"])
     assert all(folder.endswith("year=2023/month=02") for folder in february)
-    assert [
-        str(pq.read_table(folder).schema.field("passenger_count").type) for folder in february
-    ] == ["double", "int64"]
+    types = [str(pq.read_table(folder).schema.field("passenger_count").type) for folder in february]
+    assert types == ["double", "int64"]
 
 
 def test_the_trip_job_partitions_by_day_sorts_by_cell_and_replaces_everything(spark, tmp_path):
@@ -114,9 +113,8 @@ def test_the_trip_job_partitions_by_day_sorts_by_cell_and_replaces_everything(sp
         (CELL_A, CELL_B),
         (CELL_B, CELL_A),
     ]
-    assert enrichment.enrich_trip_files(
-        spark, [june], str(tmp_path / "lookup"), str(tmp_path / "out")
-    ).read().count() == 1
+    rerun = enrichment.enrich_trip_files(spark, [june], str(tmp_path / "lookup"), str(tmp_path / "out"))
+    assert rerun.read().count() == 1
 
 
 def test_a_month_delivered_again_replaces_its_earlier_contribution(spark, tmp_path, monkeypatch):

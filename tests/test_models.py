@@ -70,9 +70,8 @@ def test_the_forecast_beats_the_weekly_mean_on_the_held_out_month(spark, data_di
         counted = test.groupby(["h3_cell", test["tpep_pickup_datetime"].dt.floor("h")])[side].sum()
         actual = counted.reindex(zip(rows["h3_cell"], rows["hour_start"]), fill_value=0).to_numpy()
         weekly = train.groupby(["h3_cell", *WEEK_HOUR])[side].sum()
-        baseline = weekly.reindex(
-            zip(rows["h3_cell"], hours.dayofweek, hours.hour), fill_value=0
-        ) / days[hours.dayofweek].to_numpy()
+        totals = weekly.reindex(zip(rows["h3_cell"], hours.dayofweek, hours.hour), fill_value=0)
+        baseline = totals / days[hours.dayofweek].to_numpy()
         assert (rows[f"actual_{side}"] == actual).all() and (rows[f"forecast_{side}"] >= 0).all()
         assert ((rows[f"forecast_{side}"] - actual) ** 2).mean() < ((baseline - actual) ** 2).mean()
 
@@ -86,9 +85,8 @@ def test_expected_fares_beat_the_cell_mean_on_the_held_out_month(spark, data_dir
     assert len(scored) == len(test) == rows["test_trips"].sum()
     np.testing.assert_allclose(scored["test_mean_fare"], buckets.transform("mean"))
     baseline = scored["h3_cell"].map(train.groupby("h3_cell")["fare_amount"].mean()).fillna(train["fare_amount"].mean())
-    assert ((scored["expected_fare"] - scored["fare_amount"]) ** 2).mean() < (
-        (baseline - scored["fare_amount"]) ** 2
-    ).mean()
+    paid = scored["fare_amount"]
+    assert ((scored["expected_fare"] - paid) ** 2).mean() < ((baseline - paid) ** 2).mean()
 
 
 def test_models_learn_nothing_from_the_held_out_month(spark, small_data_dir):

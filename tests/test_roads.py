@@ -107,9 +107,8 @@ def test_the_nearest_street_is_found_at_any_distance(spark):
     places = frame(spark, "spot int, lng double, lat double", [(number, *spot) for number, spot in enumerate(spots)])
     found = tuples(nearest.nearest_streets(places, "spot", streets(spark, lines)), "spot", "osm_id", "distance_m")
     distances = np.array([[flat_distance_m(spot, line) for line in lines] for spot in spots])
-    assert [row[1] for row in found] == (
-        distances <= distances.min(axis=1, keepdims=True) + 0.001
-    ).argmax(axis=1).tolist()
+    tied = distances <= distances.min(axis=1, keepdims=True) + 0.001
+    assert [row[1] for row in found] == tied.argmax(axis=1).tolist()
     assert [row[2] for row in found] == pytest.approx(distances.min(axis=1), abs=1e-6)
 
 

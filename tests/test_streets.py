@@ -97,9 +97,8 @@ def test_ways_become_whole_lines_or_are_skipped(spark):
 
 
 def test_extracted_streets_equal_lines_built_one_by_one(spark, data_dir):
-    nodes = run_sql(
-        data_dir, sql.statement("street_nodes") + " WHERE is_new_point ORDER BY osm_id, node_pos"
-    ).to_pylist()
+    in_order = sql.statement("street_nodes") + " WHERE is_new_point ORDER BY osm_id, node_pos"
+    nodes = run_sql(data_dir, in_order).to_pylist()
     expected = []
     for street, rows in groupby(nodes, lambda row: (row["osm_id"], row["highway"], row["street_name"])):
         points = [(row["lng"], row["lat"]) for row in rows]
@@ -153,6 +152,7 @@ def test_extracts_replace_streets_and_count_real_changes(spark, tmp_path):
         (2, 7, "primary", None, LINE, date(2023, 2, 15), date(2023, 3, 15), 0),
     ]
     assert tuples(jobs.merge_extracts(table, lines)) == tuples(streets.merge_versions(None, lines)) == expected
+    assert tuples(jobs.merge_extracts(StoredTable(spark, str(tmp_path / "backlog")), lines, max_commits=2)) == expected
     jobs.merge_extract(table, lines.filter("month(extract_date) >= 3"))
     assert tuples(table.read()) == expected
 

@@ -93,9 +93,8 @@ def test_centroids_subtract_holes_whichever_way_rings_run(spark):
     outlines = [multi_polygon([shell, hole], [island]), multi_polygon([island[::-1]], [shell[:0:-1], hole[::-1]])]
     drawn = zones.drawn_features(features(spark, outlines))
     expected = (16e-4, *place((16 * 2 - 2 * 1 + 2 * 9.5) / 16, 2))
-    assert [row[1:] for row in tuples(zones.centroids(drawn, ["feature_pos", "area_deg2"]))] == [
-        pytest.approx(expected, abs=1e-12)
-    ] * 2
+    found = tuples(zones.centroids(drawn, ["feature_pos", "area_deg2"]))
+    assert [row[1:] for row in found] == [pytest.approx(expected, abs=1e-12)] * 2
 
 
 def test_a_zone_is_the_first_usable_feature_of_its_id(spark):

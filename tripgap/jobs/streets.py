@@ -1,6 +1,7 @@
 """Storing streets: the GeoParquet extract, the keyed street table and its GeoJSON export."""
 
 import logging
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,13 +49,21 @@ def merge_extract(table: StoredTable, lines: DataFrame) -> None:
     table.replace(street_ops.merge_versions(table.read() if table.exists else None, lines))
 
 
-def merge_extracts(table: StoredTable, lines: DataFrame) -> DataFrame:
-    """Merge each extract in ``lines`` in date order, committing after each, and read the table back."""
+def merge_extracts(table: StoredTable, lines: DataFrame, max_commits: int = 8) -> DataFrame:
+    """Merge the extracts in ``lines`` in date order, committing after each, and read the table back.
+
+    Every commit rewrites the table. So a backlog of more than ``max_commits`` extracts is applied several at a time,
+    which gives the same streets and histories.
+    """
     # Dates travel as day numbers, because a Python date from before the calendar reform does not survive as a literal.
     days = sorted(day for (day,) in lines.select(F.unix_date("extract_date")).distinct().collect())
-    extracts = [lines.filter(F.col("extract_date") == F.date_from_unix_date(F.lit(day))) for day in days]
-    for extract in extracts or [lines]:
-        merge_extract(table, extract)
+    step = max(1, math.ceil(len(days) / max_commits))
+    periods = [days[start : start + step] for start in range(0, len(days), step)]
+    for period in periods:
+        first, last = (F.date_from_unix_date(F.lit(day)) for day in (period[0], period[-1]))
+        merge_extract(table, lines.filter(F.col("extract_date").between(first, last)))
+    if not table.exists:
+        merge_extract(table, lines)
     return table.read()
 
 

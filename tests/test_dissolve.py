@@ -74,6 +74,23 @@ def test_the_union_of_random_triangles_covers_each_place_once(spark, digits):
         assert sum(polygon_contains(polygon, *place(*spot)) for polygon in union) == covered
 
 
+@pytest.mark.parametrize("noise", [1e-9, 1e-8])
+def test_neighbours_whose_borders_disagree_by_a_hair_still_dissolve(spark, noise):
+    random = np.random.default_rng(7)
+    # Made-up imprecision: every square of a slanted ten-by-ten block has its own idea of where the corners are.
+    squares = [
+        ring((x + y / 3, y), (x + 1 + y / 3, y), (x + (y + 4) / 3, y + 1), (x + (y + 1) / 3, y + 1))
+        for x, y in np.ndindex(10, 10)
+    ]
+    shaken = (np.array(squares)[:, :4] + random.normal(0, noise, (100, 4, 2))).tolist()
+    union = union_of(spark, [[corners + corners[:1]] for corners in shaken])
+    # A square may be parted from all its neighbours by a real, if tiny, gap, so the union need not be one polygon.
+    areas = [sum(map(ring_area, polygon)) for polygon in union]
+    assert sum(areas) == pytest.approx(100e-4, rel=1e-5) and max(areas) > 95e-4
+    for centre in np.mean(shaken, axis=1):
+        assert sum(polygon_contains(polygon, *centre) for polygon in union) == 1
+
+
 def test_the_service_area_is_stored_and_as_large_as_its_zones(spark, small_data_dir, tmp_path):
     output = StoredTable(spark, str(tmp_path))
     area = store_service_area(output, read_table(spark, small_data_dir, "zone_features")).first()

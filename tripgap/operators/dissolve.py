@@ -3,6 +3,10 @@
 Every edge has its area on the left, so the border between two neighbours appears once in each direction and
 cancels in a grouping. What is left is cut where outlines overlap, and only the pieces with nothing on their right
 are kept. Those are then linked into rings, one connected border at a time.
+
+Borders that nearly coincide defeat floating-point tolerances, so the cutting is done by snap rounding (Hobby, 1999):
+all corners lie on a fine grid, and every edge is led through each corner whose grid square it passes. That creates
+no new crossings, and leaves only tests that are exact.
 """
 
 import math
@@ -10,50 +14,81 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripgap.functions import geojson
-from tripgap.functions.geometry import signed_area
+from tripgap.functions.geometry import Segment, point, signed_area
 from tripgap.operators import graphs, spatial
 from tripgap.operators.keys import first_per_key
-from tripgap.operators.spatial import SEGMENT
+from tripgap.operators.spatial import SEGMENT, TILE
 from tripgap.runtime import cut_and_measure, cut_lineage
 
-# Corners are rounded to a billionth of a degree, a tenth of a millimetre, so that equal places compare equal.
+# The grid has a billion steps per degree, each a tenth of a millimetre. While edges are worked on, a step is given
+# the nearest length that is a power of two, so that differences and products of coordinates lose no digits.
 _STEPS_PER_DEGREE = 1e9
-_SNAP_DEGREES = 1.5 / _STEPS_PER_DEGREE
-_PROBE_DEGREES = 0.01 / _STEPS_PER_DEGREE
+_STEP = 2.0**-30
 
 _Corner = tuple[float, float]
 
 
+def _to_grid(degrees: Column) -> Column:
+    return F.floor(degrees * _STEPS_PER_DEGREE + 0.5) * _STEP
+
+
+def _to_degrees(on_grid: Column) -> Column:
+    return on_grid / _STEP / _STEPS_PER_DEGREE
+
+
 def _net_edges(edges: DataFrame) -> DataFrame:
     """Merge coinciding edges. ``weight`` counts how many more run in the edge's direction than against it."""
-    x0, y0, x1, y1 = (f"rint({name} * {_STEPS_PER_DEGREE}D) / {_STEPS_PER_DEGREE}D + 0D" for name in SEGMENT)
-    ends = edges.selectExpr(f"struct({x0} AS x, {y0} AS y) AS a", f"struct({x1} AS x, {y1} AS y) AS b", "weight")
+    ends = edges.selectExpr("struct(x0 AS x, y0 AS y) AS a", "struct(x1 AS x, y1 AS y) AS b", "weight")
     undirected = ends.filter("a != b").groupBy(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
     balance = undirected.agg(F.expr("sum(if(a < b, weight, -weight)) AS net")).filter("net != 0")
     directed = balance.selectExpr("if(net > 0, low, high) AS a", "if(net > 0, high, low) AS b", "abs(net) AS weight")
     return directed.selectExpr("a.x AS x0", "a.y AS y0", "b.x AS x1", "b.y AS y1", "weight")
 
 
+def _crossings(tiled: DataFrame) -> DataFrame:
+    """The grid point (``lng``, ``lat``) nearest to each place where two of the ``segment_tiles`` cross."""
+    others = tiled.selectExpr(*TILE, *[f"{name} AS other_{name}" for name in SEGMENT])
+    own, other = Segment.named(), Segment.named("other_")
+    start, end = other.side(own.x0, own.y0), other.side(own.x1, own.y1)
+    cross = (start * end < 0) & (own.side(other.x0, other.y0) * own.side(other.x1, other.y1) < 0)
+    east, north = (F.floor(F.try_divide(span * start, start - end) / _STEP + 0.5) * _STEP for span in (own.dx, own.dy))
+    return tiled.join(others, TILE).filter(cross).select((own.x0 + east).alias("lng"), (own.y0 + north).alias("lat"))
+
+
+def _snap_round(edges: DataFrame) -> DataFrame:
+    """The edges in pieces that either coincide or meet only at their ends."""
+    tiled = spatial.segment_tiles(edges)
+    corners = edges.selectExpr("x0 AS lng", "y0 AS lat").unionByName(_crossings(tiled)).distinct()
+    edge, lng, lat = Segment.named(), F.col("lng"), F.col("lat")
+    in_range = ((lng - edge.x0) * (lng - edge.x1) <= 0) & ((lat - edge.y0) * (lat - edge.y1) <= 0)
+    through_square = F.abs(edge.side(lng, lat)) < (F.abs(edge.dx) + F.abs(edge.dy)) * (_STEP / 2)
+    # Of its four corners a square owns the south-western one, as in rounding half up.
+    through_its_corner = edge.side(lng - _STEP / 2, lat - _STEP / 2) == 0
+    passed = tiled.join(spatial.point_tiles(corners), TILE).filter(in_range & (through_square | through_its_corner))
+    stop = F.struct((F.abs(lng - edge.x0) + F.abs(lat - edge.y0)).alias("progress"), point(lng, lat).alias("place"))
+    paths = passed.groupBy(*SEGMENT, "weight").agg(F.sort_array(F.collect_list(stop))["place"].alias("points"))
+    return spatial.line_segments(paths.select("weight", "points"))
+
+
 def _outer_edges(edges: DataFrame) -> DataFrame:
-    """The pieces of ``outline_edges`` that part the covered area from the rest of the map."""
-    unshared = cut_lineage(_net_edges(edges.withColumn("weight", F.lit(1))))
-    pieces, west = cut_and_measure(_net_edges(spatial.cut_segments(unshared, unshared, _SNAP_DEGREES)), F.min("x0"))
-    offset = f"{_PROBE_DEGREES}D / hypot(x1 - x0, y1 - y0)"
-    just_left = pieces.selectExpr(
-        "*", f"(x0 + x1) / 2 - (y1 - y0) * {offset} AS lng", f"(y0 + y1) / 2 + (x1 - x0) * {offset} AS lat"
-    )
-    # An edge's weight is the number of outlines on its left less the number on its right.
-    covered = spatial.winding_numbers(just_left, pieces.withColumn("west", F.lit(float(west))), [], weight="weight")
-    return covered.filter("winding > 0 AND winding <= weight").select(*SEGMENT)
+    """The pieces of ``outline_edges``, on the grid, that part the covered area from the rest of the map."""
+    on_grid = edges.select(*[_to_grid(F.col(name)).alias(name) for name in SEGMENT], F.lit(1).alias("weight"))
+    pieces, west = cut_and_measure(_net_edges(_snap_round(cut_lineage(_net_edges(on_grid)))), F.min("x0"))
+    middles = pieces.selectExpr("*", "(x0 + x1) / 2 AS lng", "(y0 + y1) / 2 AS lat")
+    wound = spatial.winding_numbers(middles, pieces.withColumn("west", F.lit(float(west))), [], weight="weight")
+    # A ray from an edge counts the outlines just east of it, or just north of a level one. The edge's weight is the
+    # number of outlines on its left less the number on its right.
+    on_right = F.expr("if(y1 > y0 OR (y1 = y0 AND x1 < x0), winding, winding - weight)")
+    return wound.filter((on_right <= 0) & (on_right + F.col("weight") > 0)).select(*SEGMENT)
 
 
 def _left_turn(before: _Corner, corner: _Corner, after: _Corner) -> float:
     arriving, leaving = complex(*corner) - complex(*before), complex(*after) - complex(*corner)
-    turn = leaving / arriving
+    turn = leaving * arriving.conjugate()
     return math.atan2(turn.imag, turn.real)
 
 
@@ -104,13 +139,13 @@ def dissolve(shapes: DataFrame) -> DataFrame:
     marks = rings.filter("area < 0").selectExpr(
         "name", "(name.a.lng + name.b.lng) / 2 AS lng", "(name.a.lat + name.b.lat) / 2 AS lat"
     )
-    around = spatial.locate_points(marks, shell_edges, ["shell", "shell_area"], borders_inside=False)
+    around = spatial.winding_numbers(marks, shell_edges, ["shell", "shell_area"]).filter("winding > 0")
     holes = first_per_key(around, ["name"], "shell_area").join(rings, "name").select(*shells.columns)
+    in_degrees = F.transform("ring", lambda corner: point(_to_degrees(corner["lng"]), _to_degrees(corner["lat"])))
+    shell_first = F.sort_array(F.collect_list(F.struct("area", in_degrees.alias("ring"))), asc=False)
     polygons = shells.unionByName(holes).groupBy("shell")
-    return polygons.agg(
-        F.sort_array(F.collect_list(F.struct("area", "ring")), asc=False)["ring"].alias("polygon"),
-        F.sum("area").alias("area_deg2"),
-    ).drop("shell")
+    area = _to_degrees(_to_degrees(F.sum("area")))
+    return polygons.agg(shell_first["ring"].alias("polygon"), area.alias("area_deg2")).drop("shell")
 
 
 def service_area(shapes: DataFrame) -> DataFrame:

@@ -19,8 +19,8 @@ from tripgap.operators import grid
 from tripgap.runtime import cut_and_measure
 from tripgap.settings import BALANCED
 
-# Moves that one task plans anew at a time, which takes it some seconds.
-BLOCK_MOVES = 2_000
+# Moves that one task plans anew at a time. That takes a second or two, but grows with the cube of their number.
+BLOCK_MOVES = 300
 
 # A plan of several blocks is final once dealing it in every way saves less than this share of its driving.
 MIN_SAVING = 0.001
@@ -31,27 +31,28 @@ _MOVE = (
 )
 
 
-def _metres(place: np.ndarray, places: np.ndarray) -> np.ndarray:
-    return 2 * EARTH_RADIUS_M * np.arcsin(np.linalg.norm(places - place, axis=-1) / 2)
+def _metres_between(origins: pd.DataFrame, ends: pd.DataFrame) -> np.ndarray:
+    here, there = (np.reshape(cells["place"].tolist(), (-1, 3)) for cells in (origins, ends))
+    return 2 * EARTH_RADIUS_M * np.arcsin(np.linalg.norm(here[:, None] - there, axis=-1) / 2)
 
 
-def _cheapest_shipments(origins: np.ndarray, loads: np.ndarray, ends: np.ndarray, room: np.ndarray) -> list[dict]:
+def _cheapest_shipments(metres: np.ndarray, loads: np.ndarray, room: np.ndarray) -> list[dict]:
     """Ship all ``loads`` into ``room`` at least total distance; returns, per end, the amount from each origin.
 
     Successive shortest paths: each load takes the cheapest chain of swaps that finishes at an end with room left.
     Prices on the full ends keep every step of that search non-negative, so it can be Dijkstra's.
     """
-    received = [{} for _ in ends]
-    price, room = np.zeros(len(ends)), room.copy()
+    received = [{} for _ in room]
+    price, room = np.zeros(len(room)), room.copy()
     for origin, load in enumerate(loads):
         while load:
-            cost = _metres(origins[origin], ends) + price
-            sender, freed = np.full(len(ends), origin), np.full(len(ends), -1)
-            unsettled = np.ones(len(ends), bool)
+            cost = metres[origin] + price
+            sender, freed = np.full(len(room), origin), np.full(len(room), -1)
+            unsettled = np.ones(len(room), bool)
             while not room[end := int(np.where(unsettled, cost, np.inf).argmin())]:
                 unsettled[end] = False
                 for other in received[end]:
-                    instead = _metres(origins[other], ends) + price
+                    instead = metres[other] + price
                     instead += cost[end] - instead[end]
                     better = unsettled & (instead < cost)
                     cost[better], sender[better], freed[better] = instead[better], other, end
@@ -74,12 +75,11 @@ def _cells_at(moves: pd.DataFrame, end: str) -> pd.DataFrame:
     return moves.groupby(f"{end}_cell").agg(place=(f"{end}_place", "first"), vehicles=("vehicles", "sum"))
 
 
-def _best_matches(offers: pd.DataFrame, needs: pd.DataFrame) -> list[tuple[int, int, int]]:
+def _best_matches(metres: np.ndarray, offers: np.ndarray, needs: np.ndarray) -> list[tuple[int, int, int]]:
     """Position of the offer, position of the need and vehicles. The side with the smaller total is used up."""
-    if offers["vehicles"].sum() > needs["vehicles"].sum():
-        return [(offer, need, vehicles) for need, offer, vehicles in _best_matches(needs, offers)]
-    origins, ends = (np.array(side["place"].tolist()) for side in (offers, needs))
-    received = _cheapest_shipments(origins, offers["vehicles"].to_numpy(), ends, needs["vehicles"].to_numpy())
+    if offers.sum() > needs.sum():
+        return [(offer, need, vehicles) for need, offer, vehicles in _best_matches(metres.T, needs, offers)]
+    received = _cheapest_shipments(metres, offers, needs)
     return [(offer, need, vehicles) for need, amounts in enumerate(received) for offer, vehicles in amounts.items()]
 
 
@@ -90,10 +90,10 @@ def _replan_block(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return
     offers, needs = (_cells_at(pd.concat(held), end) for end in ("from", "to"))
     senders, receivers = list(offers["place"].items()), list(needs["place"].items())
-    staying, unmet = offers["vehicles"].tolist(), needs["vehicles"].tolist()
-    moves = []
-    for offer, need, vehicles in _best_matches(offers, needs):
-        moves.append((*senders[offer], *receivers[need], vehicles, _metres(senders[offer][1], receivers[need][1])))
+    staying, unmet = np.array(offers["vehicles"]), np.array(needs["vehicles"])
+    metres, moves = _metres_between(offers, needs), []
+    for offer, need, vehicles in _best_matches(metres, staying, unmet):
+        moves.append((*senders[offer], *receivers[need], vehicles, metres[offer, need]))
         staying[offer] -= vehicles
         unmet[need] -= vehicles
     moves += [(*sender, None, None, vehicles, 0.0) for sender, vehicles in zip(senders, staying) if vehicles]

@@ -68,6 +68,12 @@ def outline_edges(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return line_segments(lines).filter("x0 != x1 OR y0 != y1").drop("segment_no")
 
 
+def point_tiles(points: DataFrame, width: float = TILE_DEGREES, height: float = TILE_DEGREES) -> DataFrame:
+    """Add the tile that holds each point (``lng``, ``lat``)."""
+    east, north = tile_number("lng", 180, width), tile_number("lat", 90, height)
+    return points.selectExpr("*", f"{east} AS tile_x", f"{north} AS tile_y")
+
+
 def segment_tiles(segments: DataFrame, size: float = TILE_DEGREES) -> DataFrame:
     """One row per segment and tile that it passes through: a number that grows with its length, not its box."""
     rows = segments.selectExpr("*", _each_tile("y0", "y1", 90, size, "tile_y"))
@@ -101,11 +107,7 @@ def winding_numbers(points: DataFrame, edges: DataFrame, keys: Sequence[str], we
     )
     index = banded.selectExpr("*", _each_tile("west", "greatest(x0, x1)", 180, _RAY_TILE_WIDTH, "tile_x"))
     index = index.withColumnsRenamed({name: f"edge_{name}" for name in [*SEGMENT, "west"]})
-    probes = points.selectExpr(
-        "*",
-        tile_number("lng", 180, _RAY_TILE_WIDTH) + " AS tile_x",
-        tile_number("lat", 90, _RAY_TILE_HEIGHT) + " AS tile_y",
-    )
+    probes = point_tiles(points, _RAY_TILE_WIDTH, _RAY_TILE_HEIGHT)
     met = probes.join(broadcast_if_small(index), TILE).filter(
         f"lng BETWEEN edge_west - {TOUCH_DEGREES}D AND greatest(edge_x0, edge_x1) + {TOUCH_DEGREES}D AND "
         f"lat BETWEEN least(edge_y0, edge_y1) - {TOUCH_DEGREES}D AND greatest(edge_y0, edge_y1) + {TOUCH_DEGREES}D"
@@ -127,7 +129,7 @@ def locate_points(points: DataFrame, edges: DataFrame, keys: Sequence[str], bord
     return winding_numbers(points, edges, keys).filter(inside).drop("winding", "on_border")
 
 
-def cut_segments(segments: DataFrame, edges: DataFrame, tolerance: float = TOUCH_DEGREES) -> DataFrame:
+def cut_segments(segments: DataFrame, edges: DataFrame) -> DataFrame:
     """Split segments wherever an edge of a closed border crosses them or one of its corners touches them.
 
     Each piece is then wholly inside, outside or along every border. Segments must be distinct rows; pieces keep
@@ -139,17 +141,16 @@ def cut_segments(segments: DataFrame, edges: DataFrame, tolerance: float = TOUCH
     def straddles(line: Segment, other: Segment) -> tuple[Column, Column]:
         """Whether ``other`` runs from clearly one side of ``line`` to the other, and after what share of its way."""
         start, end = line.side(other.x0, other.y0), line.side(other.x1, other.y1)
-        clear = F.least(start * start, end * end) > line.length_squared * tolerance**2
-        return (start * end < 0) & clear, start / (start - end)
+        clear = F.least(start * start, end * end) > line.length_squared * TOUCH_DEGREES**2
+        return (start * end < 0) & clear, F.try_divide(start, start - end)
 
-    (edge_straddles, edge_share), (own_straddles, own_share) = straddles(own, edge), straddles(edge, own)
+    (edge_straddles, _), (own_straddles, own_share) = straddles(own, edge), straddles(edge, own)
     corner_side, corner_share = own.side(edge.x0, edge.y0), own.share_at(edge.x0, edge.y0)
-    touches = (corner_side * corner_side <= own.length_squared * tolerance**2) & (corner_share > 0) & (corner_share < 1)
-    # Averaging the two views of a crossing gives the very same point when the roles of the two lines are swapped.
-    crossing = [(first + second) / 2 for first, second in zip(own.at(own_share), edge.at(edge_share))]
-    cut = F.when(touches, F.struct(corner_share.alias("share"), geometry.point(edge.x0, edge.y0).alias("place"))).when(
-        edge.x0.isNotNull(), F.struct(own_share.alias("share"), geometry.point(*crossing).alias("place"))
-    )
+    in_line = corner_side * corner_side <= own.length_squared * TOUCH_DEGREES**2
+    touches = in_line & (corner_share > 0) & (corner_share < 1)
+    at_corner = F.struct(corner_share.alias("share"), geometry.point(edge.x0, edge.y0).alias("place"))
+    at_crossing = F.struct(own_share.alias("share"), geometry.point(*own.at(own_share)).alias("place"))
+    cut = F.when(touches, at_corner).when(edge.x0.isNotNull(), at_crossing)
 
     tiled, index = segment_tiles(segments), broadcast_if_small(index)
     same_tile = (tiled["tile_x"] == index["tile_x"]) & (tiled["tile_y"] == index["tile_y"])

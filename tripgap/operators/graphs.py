@@ -13,7 +13,7 @@ from itertools import count
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripgap.runtime import broadcast_if_small, cut_and_measure, cut_lineage
@@ -121,10 +121,13 @@ def bounded_distances(links: DataFrame, seeds: DataFrame, limit: float, block_ed
 
     dealt = links.repartitionByRange(math.ceil(size / block_edges), "source", "locality", "node", "next_node")
     links = cut_lineage(dealt.select(F.spark_partition_id().alias("block"), *link))
-    members = links.selectExpr("block AS entered", "source", "explode(array(node, next_node)) AS node").distinct()
-    best = frontier = seeds
+    ends = links.selectExpr("block AS entered", "source", "explode(array(node, next_node)) AS node")
+    members = cut_lineage(ends.distinct().withColumn("blocks", F.count("*").over(Window.partitionBy(*vertex))))
+    # A block is entered at the seeds, and after that only where it borders on another.
+    borders = members.filter("blocks > 1")
+    best, frontier = seeds, seeds.join(members, vertex)
     while True:
-        entries = frontier.join(members, vertex).withColumnsRenamed(as_entries)
+        entries = frontier.withColumnsRenamed(as_entries)
         open_links = links.join(entries.select("entered").distinct(), F.expr("block = entered"), "left_semi")
         reached = open_links.groupBy("block").cogroup(entries.groupBy("entered")).applyInPandas(relax, best.schema)
         offers = best.withColumn("before", F.col("distance")).unionByName(reached, allowMissingColumns=True)
@@ -132,7 +135,7 @@ def bounded_distances(links: DataFrame, seeds: DataFrame, limit: float, block_ed
             F.min("distance").alias("distance"), F.expr("min(distance) IS DISTINCT FROM min(before) AS improved")
         )
         merged, improvements = cut_and_measure(merged, F.count_if("improved"))
-        best, frontier = merged.drop("improved"), merged.filter("improved").drop("improved")
+        best, frontier = merged.drop("improved"), merged.filter("improved").join(borders, vertex)
         if not improvements:
             return best
 

@@ -65,5 +65,5 @@ def test_stationary_shares_solve_their_linear_system(spark, block_edges):
 
 def test_hub_walks_do_not_depend_on_the_block_size(spark, data_dir):
     inputs = Inputs(spark, data_dir)
-    walks = network.hub_reach(inputs.extracted_streets, inputs.table("transit_hubs"), block_edges=400)
+    walks = network.hub_reach(inputs.street_steps, inputs.table("transit_hubs"), block_edges=400)
     assert_same_rows(walks, run_sql(data_dir, sql.statement("hub_road_reach")))

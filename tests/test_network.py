@@ -32,6 +32,12 @@ def extract(spark):
     )
 
 
+@pytest.fixture(scope="module", params=[4, 25, network.STRETCH_NODES])
+def steps(extract, request):
+    """With the shortest stretches every node is in one of its own, and some stretches are empty."""
+    return network.street_steps(streets.extract_streets(*extract), *extract[1:], stretch_nodes=request.param)
+
+
 def metres(*nodes: int) -> float:
     return sum(great_circle_m(PLACES[start], PLACES[end]) for start, end in zip(nodes, nodes[1:]))
 
@@ -53,15 +59,15 @@ def test_only_a_node_shared_by_extracted_streets_connects_them(extract):
     assert tuples(pieces) == [(1, 1, 3, True), (2, 1, 3, True), (3, 1, 3, True), (4, 4, 1, False)]
 
 
-def test_a_walk_enters_near_the_hub_and_ignores_one_way_rules(spark, extract):
+def test_a_walk_enters_near_the_hub_and_ignores_one_way_rules(spark, steps):
     hubs = frame(spark, "transit_hubs", [(1, "Pier", *PLACES[4]), (2, "Far", *place(5, 5)), (3, "Nowhere", None, None)])
-    walks = network.hub_reach(streets.extract_streets(*extract), hubs, radius_m=metres(4, 1, 2) + 1, entry_m=1)
+    walks = network.hub_reach(steps, hubs, radius_m=metres(4, 1, 2) + 1, entry_m=1)
     paths = [(4, 1, 0), (4, 1), (4, 1, 2), (4,)]
     assert tuples(walks) == [(1, path[-1], pytest.approx(metres(*path))) for path in paths]
 
 
-def test_streets_are_cut_into_blocks_where_they_meet(extract):
-    blocks = network.street_blocks(streets.extract_streets(*extract), extract[0], default_limit_kmh=18.0)
+def test_streets_are_cut_into_blocks_where_they_meet(extract, steps):
+    blocks = network.street_blocks(steps, extract[0], default_limit_kmh=18.0)
     assert tuples(blocks, "osm_id", "block_no", "from_node", "to_node", "direction", "drive_s") == [
         (1, 0, 0, 1, "both", pytest.approx(metres(0, 1) / 13.4112)),
         (1, 1, 1, 3, "both", pytest.approx(metres(1, 2, 3) / 13.4112)),
@@ -71,8 +77,8 @@ def test_streets_are_cut_into_blocks_where_they_meet(extract):
     ]
 
 
-def test_junctions_and_dead_ends_are_told_by_their_distinct_neighbours(extract):
-    cells = network.junction_density(streets.extract_streets(*extract))
+def test_junctions_and_dead_ends_are_told_by_their_distinct_neighbours(steps):
+    cells = network.junction_density(steps)
     assert tuples(cells, "junctions", "dead_ends", "mean_junction_arms") == [(2, 4, 3.0)]
 
 
@@ -83,7 +89,7 @@ def test_spare_vehicles_must_drive_with_the_traffic(spark, one_way, reaches):
     centres = {row.h3_cell: (row.lng, row.lat) for row in grid.add_centres(totals).collect()}
     nodes = frame(spark, "map_nodes", [(0, *centres[CELL_C]), (1, *centres[CELL_B]), (2, *centres[CELL_A])])
     ways = frame(spark, "map_ways", [(1, {"highway": "trunk", "oneway": one_way})])
-    road = streets.extract_streets(ways, frame(spark, "way_nodes", [(1, node, node) for node in range(3)]), nodes)
+    road = network.street_steps(ways, frame(spark, "way_nodes", [(1, node, node) for node in range(3)]), nodes)
     drive_m = great_circle_m(centres[CELL_B], centres[CELL_A])
     found = network.spare_within_drive(totals, road, ways, limit_m=drive_m + 1)
     assert tuples(found) == [(CELL_B, CELL_A, 300, pytest.approx(drive_m))] * reaches

@@ -1,4 +1,7 @@
-"""The street network as a graph, in which extracted streets meet only at a shared node."""
+"""The street network as a graph, in which extracted streets meet only at a shared node.
+
+Wherever a function takes ``steps``, those are the rows of ``street_steps``.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,27 +25,39 @@ _CELL_RADIUS_M = 600.0
 # Shortest paths run outwards, so they mostly keep to one direction from where they start.
 _BEARING = "atan2(lat - centre_lat, lng - centre_lng) AS locality"
 
+# The most nodes of one street that are sorted together.
+STRETCH_NODES = 2_048
+
 KM_PER_MILE = 1.609344
 
 # The city's general speed limit, for streets whose tags give none.
 DEFAULT_LIMIT_KMH = 25 * KM_PER_MILE
 
 
-def _steps(streets: DataFrame, *keep: str) -> DataFrame:
-    """Each ``node`` of each street with its ``position`` and place, and the link on from it, null at the end."""
-    zipped = "arrays_zip(nodes, slice(nodes, 2, size(nodes)), sequence(0, size(nodes) - 1))"
-    pairs = streets.selectExpr("osm_id", *keep, f"inline({zipped}) AS (here, next, position)")
-    steps = pairs.selectExpr(
-        "osm_id",
-        *keep,
-        "position",
-        "here.node_id AS node",
-        "here.lng AS lng",
-        "here.lat AS lat",
-        "next.node_id AS next_node",
-        "next.lng AS next_lng",
-        "next.lat AS next_lat",
+def _visits(streets: DataFrame, way_nodes: DataFrame) -> DataFrame:
+    of_streets = way_nodes.join(broadcast_if_small(streets.select("osm_id")), "osm_id", "left_semi")
+    return of_streets.withColumnRenamed("node_id", "node")
+
+
+def street_steps(
+    streets: DataFrame, way_nodes: DataFrame, nodes: DataFrame, stretch_nodes: int = STRETCH_NODES
+) -> DataFrame:
+    """Each ``node`` of each street with its place, and the ``next_node`` and ``length`` of the link on from it.
+
+    The last node has no link. Streets are sorted in stretches, so that no task needs all of a very long one, and each
+    stretch is lent the first node of the next.
+    """
+    own_stretch = f"node_pos div {stretch_nodes}"
+    visits = _visits(streets, way_nodes).selectExpr("*", f"{own_stretch} AS stretch")
+    firsts = visits.groupBy("osm_id", "stretch").agg(
+        F.min("node_pos").alias("node_pos"), F.min_by("node", "node_pos").alias("node")
     )
+    lent = firsts.withColumn("stretch", F.lag("stretch").over(Window.partitionBy("osm_id").orderBy("node_pos")))
+    places = nodes.withColumnRenamed("node_id", "node")
+    placed = visits.unionByName(lent.filter("stretch IS NOT NULL")).join(places, "node")
+    along = Window.partitionBy("osm_id", "stretch").orderBy("node_pos")
+    linked = placed.withColumns({f"next_{name}": F.lead(name).over(along) for name in ("node", "lng", "lat")})
+    steps = linked.filter(f"stretch = {own_stretch}").drop("stretch")
     return steps.withColumn("length", great_circle_m(*map(F.col, ("lng", "lat", "next_lng", "next_lat"))))
 
 
@@ -54,8 +69,7 @@ def _shared_nodes(visits: DataFrame) -> DataFrame:
 
 def road_components(streets: DataFrame, way_nodes: DataFrame, block_edges: int = graphs.BLOCK_EDGES) -> DataFrame:
     """Each street with its connected piece, and whether that is the largest. One-way rules are ignored."""
-    of_streets = way_nodes.join(broadcast_if_small(streets.select("osm_id")), "osm_id", "left_semi")
-    visits = of_streets.selectExpr("osm_id", "node_id AS node")
+    visits = _visits(streets, way_nodes)
     # Linking every street at a junction to one of them connects the same streets as linking all pairs would.
     links = visits.join(_shared_nodes(visits), "node").selectExpr("osm_id AS src", "first_street AS dst")
     found = graphs.connected_components(links, block_edges).withColumnRenamed("vertex", "osm_id")
@@ -69,7 +83,7 @@ def road_components(streets: DataFrame, way_nodes: DataFrame, block_edges: int =
 
 
 def hub_reach(
-    streets: DataFrame,
+    steps: DataFrame,
     hubs: DataFrame,
     radius_m: float = WALK_RADIUS_M,
     entry_m: float = ENTRY_RADIUS_M,
@@ -79,7 +93,7 @@ def hub_reach(
 
     No walk is shorter than the straight line, so each hub is given only the links that start within its radius.
     """
-    near = spatial.within_radius(_steps(streets), hub_centres(hubs).drop("hub_name"), radius_m + 0.001)
+    near = spatial.within_radius(steps, hub_centres(hubs).drop("hub_name"), radius_m + 0.001)
     around_hubs = cut_lineage(
         near.selectExpr("hub_id AS source", "node", "straight_m", "next_node", "length", _BEARING).distinct()
     )
@@ -97,7 +111,7 @@ def _direction() -> Column:
 
 def spare_within_drive(
     totals: DataFrame,
-    streets: DataFrame,
+    steps: DataFrame,
     ways: DataFrame,
     rules: GapRules = GapRules(),
     limit_m: float = DRIVE_LIMIT_M,
@@ -111,8 +125,8 @@ def spare_within_drive(
     totals = cut_lineage(totals)
     short = grid.add_centres(classify_cells(totals, rules).filter(is_undersupplied()))
     centres = short.selectExpr("h3_cell AS source", "lng AS centre_lng", "lat AS centre_lat")
-    steps = _steps(streets.join(ways.select("osm_id", _direction().alias("direction")), "osm_id"), "direction")
-    near = spatial.within_radius(steps, centres, limit_m + _CELL_RADIUS_M)
+    in_reach = spatial.within_radius(steps, centres, limit_m + _CELL_RADIUS_M)
+    near = in_reach.join(ways.select("osm_id", _direction().alias("direction")), "osm_id")
     around_cells = cut_lineage(
         grid.index_points(near, F.col("lng"), F.col("lat")).selectExpr(
             "source",
@@ -140,19 +154,19 @@ def _speed_limit_kmh(text: Column) -> Column:
     return number * F.when(text.endswith("mph"), KM_PER_MILE).otherwise(1.0)
 
 
-def street_blocks(streets: DataFrame, ways: DataFrame, default_limit_kmh: float = DEFAULT_LIMIT_KMH) -> DataFrame:
+def street_blocks(steps: DataFrame, ways: DataFrame, default_limit_kmh: float = DEFAULT_LIMIT_KMH) -> DataFrame:
     """Split each street wherever it meets another, and give each block its end nodes, length and driving time.
 
     A mapper may draw an avenue as one way or as fifty. Blocks do not depend on that, and are what a router needs.
     """
-    steps = cut_lineage(_steps(streets).select("osm_id", "position", "node", "next_node", "length"))
+    steps = cut_lineage(steps.select("osm_id", "node_pos", "node", "next_node", "length"))
     links = steps.filter("next_node IS NOT NULL").join(_shared_nodes(steps), "node", "left")
-    junctions_passed = F.count_if(F.expr("first_street IS NOT NULL AND position > 0"))
-    along_street = Window.partitionBy("osm_id").orderBy("position")
-    numbered = links.withColumn("block_no", junctions_passed.over(along_street).cast("int"))
+    junction, along = F.col("first_street").isNotNull().cast("int"), Window.partitionBy("osm_id").orderBy("node_pos")
+    junctions_passed = F.sum(junction).over(along) - F.first(junction).over(along)
+    numbered = links.withColumn("block_no", junctions_passed.cast("int"))
     blocks = numbered.groupBy("osm_id", "block_no").agg(
-        F.min_by("node", "position").alias("from_node"),
-        F.max_by("next_node", "position").alias("to_node"),
+        F.min_by("node", "node_pos").alias("from_node"),
+        F.max_by("next_node", "node_pos").alias("to_node"),
         F.sum("length").alias("length_m"),
     )
     tags = F.col("tags")
@@ -165,12 +179,12 @@ def street_blocks(streets: DataFrame, ways: DataFrame, default_limit_kmh: float
     return blocks.join(rules, "osm_id").selectExpr("*", "length_m / (limit_kmh / 3.6D) AS drive_s")
 
 
-def junction_density(streets: DataFrame, box: Box = CITY_BOX) -> DataFrame:
+def junction_density(steps: DataFrame, box: Box = CITY_BOX) -> DataFrame:
     """Junctions and dead ends in each cell of ``box`` that has any: how well its streets connect, not how many.
 
     A node's arms are the distinct nodes next to it. A junction has three or more and a dead end has one.
     """
-    ends = _steps(streets).filter("node != next_node")
+    ends = steps.filter("node != next_node")
     arms = ends.selectExpr(
         "stack(2, node, lng, lat, next_node, next_node, next_lng, next_lat, node) AS (node, lng, lat, arm)"
     )

@@ -31,7 +31,7 @@ def spare_within_drive(spark: SparkSession, data_dir: str) -> DataFrame:
     near on the map but cut off by water, rails or the direction of traffic.
     """
     inputs = Inputs(spark, data_dir)
-    return network.spare_within_drive(inputs.cell_totals, inputs.extracted_streets, inputs.table("map_ways"))
+    return network.spare_within_drive(inputs.cell_totals, inputs.street_steps, inputs.table("map_ways"))
 
 
 def vehicles_in_service(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,11 @@
-"""The input tables of one data folder, and the lazy tables that many queries derive from them."""
+"""The input tables of one data folder, and the tables that many queries derive from them."""
 
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripgap.operators import dashboard, gap, grid, roads, streets, trips, zones
+from tripgap.operators import dashboard, gap, grid, network, roads, streets, trips, zones
 from tripgap.runtime import work_folder
 from tripgap.sources.stored import StoredTable
 from tripgap.sources.tables import read_table, trip_paths
@@ -89,6 +89,10 @@ class Inputs:
     def extracted_streets(self) -> DataFrame:
         return streets.extract_streets(*self.map_extract)
 
+    @cached_property
+    def street_steps(self) -> DataFrame:
+        return network.street_steps(self.extracted_streets, self.table("way_nodes"), self.table("map_nodes"))
+
     @cached_property
     def loaded_streets(self) -> DataFrame:
         return streets.loaded_streets(self.table("street_lines"))

@@ -68,7 +68,7 @@ def junction_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per cell of the city box that has either.
     """
-    return network.junction_density(Inputs(spark, data_dir).extracted_streets)
+    return network.junction_density(Inputs(spark, data_dir).street_steps)
 
 
 def nearest_road_per_cell(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,7 +107,7 @@ def hub_road_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     A walk may start straight to any node within 200 metres. One row per hub and node, with the shortest walk.
     """
     inputs = Inputs(spark, data_dir)
-    return network.hub_reach(inputs.extracted_streets, inputs.table("transit_hubs"))
+    return network.hub_reach(inputs.street_steps, inputs.table("transit_hubs"))
 
 
 def street_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,4 +116,4 @@ def street_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per street and block, numbered along the street. Driving time is at the speed limit.
     """
     inputs = Inputs(spark, data_dir)
-    return network.street_blocks(inputs.extracted_streets, inputs.table("map_ways"))
+    return network.street_blocks(inputs.street_steps, inputs.table("map_ways"))

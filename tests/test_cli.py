@@ -159,3 +159,19 @@ def test_a_lookup_that_would_multiply_trips_is_refused(run, tmp_path):
     write_parquet(tmp_path / "trips.parquet", TRIP_SCHEMA, [trip()])
     with pytest.raises(ValueError, match="location id 1 more than once"):
         run("enrich --trips @trips.parquet --lookup @lookup.csv --output @enriched")
+
+
+@pytest.mark.parametrize("name", ["gap_cells", "revenue_loss", "peak_hour_shortages", "stream_revenue_loss"])
+def test_queries_follow_the_rules_file(run, small_data_dir, tmp_path, name):
+    (tmp_path / "rules.toml").write_text("[cleaning]\nfare_usd = [20.0, 500.0]\n[gap]\nmin_demand = 25\n")
+    run(f"--rules @rules.toml query {name} --data DATA --save @result")
+    costly = f"FROM ({sql.statement('enriched_trips')}) WHERE fare_amount >= 20"
+    expected = run_sql(small_data_dir, f"SELECT h3_pickup_res8 AS h3_cell {costly} GROUP BY ALL HAVING count(*) >= 25")
+    assert expected.num_rows > 2
+    assert_same_rows(pq.read_table(tmp_path / "result").select(["h3_cell"]), expected)
+
+
+def test_the_forecast_follows_the_periods_in_the_rules_file(run, tmp_path):
+    (tmp_path / "rules.toml").write_text("[periods]\ntest_from = 2023-12-30\n")
+    run("--rules @rules.toml query demand_forecast --data DATA --save @forecast")
+    assert len(pq.read_table(tmp_path / "forecast")["hour_start"].unique()) == 48

@@ -11,7 +11,7 @@ from tests.compare import assert_same_rows, run_sql
 from tripgap.operators import confidence, forecast, similarity
 from tripgap.plans import analysis, models, sql
 from tripgap.plans.inputs import Inputs
-from tripgap.settings import GapRules
+from tripgap.settings import GapRules, Periods
 
 DECEMBER = datetime(2023, 12, 1)
 WEEK_HOUR = ["day_of_week", "hour_of_day"]
@@ -146,7 +146,7 @@ def test_each_month_of_the_backtest_scores_a_forecast_made_for_that_month_alone(
         (row.test_from.month, row.side): row for row in forecast.forecast_backtest(trips, 3, rules=rules).collect()
     }
     assert sorted(scores) == [(month, side) for month in (10, 11, 12) for side in forecast.SIDES]
-    october = forecast.Periods(test_from=date(2023, 10, 1), test_until=date(2023, 11, 1))
+    october = Periods(test_from=date(2023, 10, 1), test_until=date(2023, 11, 1))
     rows = forecast.demand_forecast(trips, october, rules).toArrow().to_pandas()
     for side in forecast.SIDES:
         score, errors = scores[10, side], rows[f"forecast_{side}"] - rows[f"actual_{side}"]

@@ -15,7 +15,8 @@ from tripgap.operators.zone_files import current_features
 from tripgap.operators.zones import zone_cell_lookup
 from tripgap.plans.inputs import Inputs
 from tripgap.plans.registry import all_queries
-from tripgap.session import build_session
+from tripgap.runtime import session_settings
+from tripgap.session import RULES_SETTING, build_session, session_rules
 from tripgap.settings import Rules
 from tripgap.sources.catalog import Warehouse
 from tripgap.sources.files import list_files
@@ -124,7 +125,7 @@ def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
 
 @_command("query", "name", "--data", "--save")
 def _query(run: Run) -> DataFrame | None:
-    """Run a query under the default rules and show its first rows, or save them all."""
+    """Run a query and show its first rows, or save them all."""
     result = all_queries()[run.args.name](run.spark, run.args.data)
     return result.write.parquet(run.args.save) if run.args.save else result
 
@@ -302,7 +303,7 @@ def _add_argument(command: argparse.ArgumentParser, argument: str) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tripgap", description=__doc__)
     parser.add_argument("--cores", type=int, help="run locally on this many cores instead of on the configured master")
-    parser.add_argument("--rules", help="TOML file with cleaning and gap rules for the jobs")
+    parser.add_argument("--rules", help="TOML file with the rules that differ from the defaults")
     parser.add_argument("--rows", type=int, default=20, help="how many result rows to show")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the queries.")
@@ -322,13 +323,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name:28} {query.__doc__.splitlines()[0]}")
     elif args.command == "describe":
         print(inspect.getdoc(all_queries()[args.name]))
-    elif args.command == "query" and args.rules:
-        parser.error("the ready-made queries use the default rules; --rules applies to the other commands")
     else:
         logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
         logging.getLogger("tripgap").setLevel(logging.INFO)
-        rules = Rules.from_file(args.rules) if args.rules else Rules()
         function, _ = _COMMANDS[args.command]
-        result = function(Run(build_session(args.cores), args, rules))
+        spark = build_session(args.cores)
+        with session_settings(spark, {RULES_SETTING: args.rules} if args.rules else {}):
+            if args.rules not in (None, spark.conf.get(RULES_SETTING, None)):
+                parser.error(f"--rules and {RULES_SETTING} name different files")
+            result = function(Run(spark, args, session_rules(spark)))
         if result is not None:
             result.show(args.rows, truncate=60)

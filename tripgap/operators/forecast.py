@@ -1,8 +1,8 @@
 """Predictions per cell and hour, learned from counts and sums so that training is one aggregation of the trips."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, fields
-from datetime import date, timedelta
+from dataclasses import fields
+from datetime import date
 from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +12,7 @@ from tripgap.functions.numbers import clamp
 from tripgap.operators.gap import BUCKET, WEEK_HOUR, count_by_cell
 from tripgap.operators.trips import PICKUP_CELL, PICKUP_TIME
 from tripgap.runtime import cut_lineage, spread
-from tripgap.settings import CleaningRules, GapRules
+from tripgap.settings import CleaningRules, GapRules, Periods
 
 SIDES = ("demand", "supply")
 
@@ -25,30 +25,10 @@ FARE_EFFECTS = (
 )
 
 
-@dataclass(frozen=True)
-class Periods:
-    """Models learn from pickups in [``train_from``, ``test_from``) and predict [``test_from``, ``test_until``)."""
-
-    train_from: date = date(2023, 1, 1)
-    test_from: date = date(2023, 12, 1)
-    test_until: date = date(2024, 1, 1)
-
-    def training_days(self) -> list[int]:
-        """How often each weekday, from Monday on, occurs in the training period."""
-        days = [(self.train_from + timedelta(n)).weekday() for n in range((self.test_from - self.train_from).days)]
-        return [days.count(day) for day in range(7)]
-
-    def month_earlier(self) -> "Periods":
-        """The periods that test on the month before, or on the start of this month if the test begins later."""
-        return Periods(self.train_from, (self.test_from - timedelta(1)).replace(day=1), self.test_from)
-
-    def select(self, trips: DataFrame) -> DataFrame:
-        """The trips of both periods, with their pickup ``day`` and ``in_training``."""
-        dated = trips.withColumn("day", F.col(PICKUP_TIME).cast("date"))
-        day = F.col("day")
-        return dated.filter((day >= self.train_from) & (day < self.test_until)).withColumn(
-            "in_training", day < self.test_from
-        )
+def _picked_up_between(trips: DataFrame, start: date, stop: date) -> DataFrame:
+    """The trips from ``start`` up to, not including, ``stop``, with their pickup ``day``."""
+    dated, day = trips.withColumn("day", F.col(PICKUP_TIME).cast("date")), F.col("day")
+    return dated.filter((day >= start) & (day < stop))
 
 
 def _whole_weeks(rows: DataFrame) -> DataFrame:
@@ -83,9 +63,8 @@ def _add_weekly_forecast(week: DataFrame, side: str) -> DataFrame:
 
 def _forecast_folds(trips: DataFrame, folds: Sequence[Periods], rules: GapRules) -> DataFrame:
     """Actual, usual and forecast counts for each ``fold``, busy cell and test hour. All folds share one scan."""
-    day = F.col(PICKUP_TIME).cast("date")
     start, stop = min(fold.train_from for fold in folds), max(fold.test_until for fold in folds)
-    hours = cut_lineage(count_by_cell(trips.filter((day >= start) & (day < stop)), day.alias("day"), *WEEK_HOUR))
+    hours = cut_lineage(count_by_cell(_picked_up_between(trips, start, stop), "day", *WEEK_HOUR))
 
     def of_fold(value: Callable[[Periods], object]) -> Column:
         return F.get(F.lit([value(fold) for fold in folds]), "fold")
@@ -165,7 +144,8 @@ def expected_fares(
     then fitted in turn to what is still unexplained, each damped by the number of trips behind it.
     """
     buckets = cut_lineage(
-        periods.select(trips)
+        _picked_up_between(trips, periods.train_from, periods.test_until)
+        .withColumn("in_training", F.col("day") < periods.test_from)
         .groupBy(F.col(PICKUP_CELL).alias("h3_cell"), *WEEK_HOUR)
         .agg(
             F.expr("count_if(in_training) AS trips"),

@@ -80,7 +80,8 @@ def parent_cell_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per resolution-7 cell, summed over all its children however quiet. It gets a status from 500 pickups on.
     """
-    return nearby.parent_gap(Inputs(spark, data_dir).cell_totals)
+    inputs = Inputs(spark, data_dir)
+    return nearby.parent_gap(inputs.cell_totals, inputs.rules.gap)
 
 
 def neighbour_surplus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +90,8 @@ def neighbour_surplus(spark: SparkSession, data_dir: str) -> DataFrame:
     Looks at the six adjacent cells and at the 18 within two steps. A neighbour's surplus is offered to every cell
     near it, so this is an upper bound.
     """
-    return nearby.neighbour_surplus(Inputs(spark, data_dir).cell_totals)
+    inputs = Inputs(spark, data_dir)
+    return nearby.neighbour_surplus(inputs.cell_totals, inputs.rules.gap)
 
 
 def status_regions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +108,8 @@ def peak_hour_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
     Peaks are 7 to 10 and 16 to 20 o'clock, Monday to Friday. A cell that is short on most days needs standing cover
     rather than dispatch.
     """
-    return timing.peak_hour_shortages(Inputs(spark, data_dir).enriched_trips)
+    inputs = Inputs(spark, data_dir)
+    return timing.peak_hour_shortages(inputs.enriched_trips, inputs.rules.gap)
 
 
 def lost_revenue_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +118,8 @@ def lost_revenue_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per unbroken run of hours of the week with less supply than demand. A run can pass from Sunday into
     Monday.
     """
-    return timing.shortage_windows(Inputs(spark, data_dir).gap_buckets)
+    inputs = Inputs(spark, data_dir)
+    return timing.shortage_windows(inputs.gap_buckets, inputs.rules.gap)
 
 
 def monthly_cell_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +127,8 @@ def monthly_cell_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per cell and pickup month with a trip, beside the status of the month before.
     """
-    return timing.monthly_status(Inputs(spark, data_dir).enriched_trips)
+    inputs = Inputs(spark, data_dir)
+    return timing.monthly_status(inputs.enriched_trips, inputs.rules.gap)
 
 
 def gap_by_dropoff_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,9 +151,10 @@ def dropoff_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holidays, storms and events: days on which a cell's demand is far from usual for that weekday.
 
-    One row per reported cell and date of 2023 that is at least five median deviations above or below.
+    One row per reported cell and date of the study year that is at least five median deviations above or below.
     """
-    return timing.demand_spike_days(Inputs(spark, data_dir).enriched_trips)
+    inputs = Inputs(spark, data_dir)
+    return timing.demand_spike_days(inputs.enriched_trips, inputs.rules.periods.train_from.year, rules=inputs.rules.gap)
 
 
 def revenue_loss_at_local_fares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +163,7 @@ def revenue_loss_at_local_fares(spark: SparkSession, data_dir: str) -> DataFrame
     One row per undersupplied cell, with both prices. They differ most at airports, where rides are long.
     """
     inputs = Inputs(spark, data_dir)
-    return gap.local_fare_loss(inputs.routes, inputs.lookup)
+    return gap.local_fare_loss(inputs.routes, inputs.lookup, inputs.rules.gap)
 
 
 def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,4 +171,5 @@ def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Nine rows: floors of 100, 500 and 1,000 pickups with bands of 5, 10 and 20 percent.
     """
-    return gap.threshold_sensitivity(Inputs(spark, data_dir).cell_totals)
+    inputs = Inputs(spark, data_dir)
+    return gap.threshold_sensitivity(inputs.cell_totals, fare_usd=inputs.rules.gap.fare_usd)

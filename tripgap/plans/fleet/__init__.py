@@ -21,7 +21,8 @@ def fleet_rebalancing_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per pair of cells between which vehicles should move. No cell sends more than its surplus or gets more
     than its shortfall.
     """
-    return rebalancing.rebalancing_moves(gap.classify_cells(Inputs(spark, data_dir).cell_totals))
+    inputs = Inputs(spark, data_dir)
+    return rebalancing.rebalancing_moves(gap.classify_cells(inputs.cell_totals, inputs.rules.gap))
 
 
 def spare_within_drive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +32,9 @@ def spare_within_drive(spark: SparkSession, data_dir: str) -> DataFrame:
     near on the map but cut off by water, rails or the direction of traffic.
     """
     inputs = Inputs(spark, data_dir)
-    return network.spare_within_drive(inputs.cell_totals, inputs.street_steps, inputs.table("map_ways"))
+    return network.spare_within_drive(
+        inputs.cell_totals, inputs.street_steps, inputs.table("map_ways"), inputs.rules.gap
+    )
 
 
 def vehicles_in_service(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripgap.operators import dashboard, gap, grid, network, roads, streets, trips, zones
 from tripgap.runtime import work_folder
+from tripgap.session import session_rules
+from tripgap.settings import Rules
 from tripgap.sources.stored import StoredTable
 from tripgap.sources.tables import read_table, trip_paths
 from tripgap.sources.trip_files import read_trip_layouts, union_trips
@@ -19,7 +21,7 @@ def scratch_table(spark: SparkSession, name: str) -> StoredTable:
 
 @dataclass(frozen=True)
 class Inputs:
-    """Builds plans under the default rules. Each table is planned at most once per instance."""
+    """Builds plans under the session's rules. Each table is planned at most once per instance."""
 
     spark: SparkSession
     data_dir: str
@@ -27,6 +29,10 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    @cached_property
+    def rules(self) -> Rules:
+        return session_rules(self.spark)
+
     @cached_property
     def lookup(self) -> DataFrame:
         return self.table("zone_lookup")
@@ -45,15 +51,15 @@ class Inputs:
 
     @cached_property
     def clean_trips(self) -> DataFrame:
-        return trips.clean_trips(self.raw_trips)
+        return trips.clean_trips(self.raw_trips, self.rules.cleaning)
 
     @cached_property
     def marked_trips(self) -> DataFrame:
-        return trips.mark_trips(self.raw_trips, self.lookup)
+        return trips.mark_trips(self.raw_trips, self.lookup, self.rules.cleaning)
 
     @cached_property
     def enriched_trips(self) -> DataFrame:
-        return trips.enrich_trips(self.raw_trips, self.lookup)
+        return trips.enrich_trips(self.raw_trips, self.lookup, self.rules.cleaning)
 
     @cached_property
     def routes(self) -> DataFrame:
@@ -64,13 +70,17 @@ class Inputs:
     def gap_buckets(self) -> DataFrame:
         return gap.gap_buckets(self.enriched_trips)
 
+    @cached_property
+    def gap_cells(self) -> DataFrame:
+        return gap.gap_cells(self.gap_buckets, self.rules.gap)
+
     @cached_property
     def cell_totals(self) -> DataFrame:
         return gap.cell_totals(self.routes)
 
     @cached_property
     def revenue_loss(self) -> DataFrame:
-        return gap.revenue_loss_of_trips(self.routes, self.lookup)
+        return gap.revenue_loss_of_trips(self.routes, self.lookup, self.rules.gap)
 
     @cached_property
     def zones(self) -> DataFrame:

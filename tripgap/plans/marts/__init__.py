@@ -51,7 +51,7 @@ def gap_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     Rates are taken from a cell's totals and rounded to four places. A ratio from 0.9 to 1.1 is balanced. Rank 1 has
     the largest unmet share, and equal cells share a rank.
     """
-    return gap.gap_cells(Inputs(spark, data_dir).gap_buckets)
+    return Inputs(spark, data_dir).gap_cells
 
 
 def named_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def named_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     Where several zones share a cell, the one with the smallest id names it, even if its name is missing.
     """
     inputs = Inputs(spark, data_dir)
-    return gap.named_cells(gap.gap_cells(inputs.gap_buckets), inputs.lookup)
+    return gap.named_cells(inputs.gap_cells, inputs.lookup)
 
 
 def revenue_loss(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.load_lookup(target, f"{target.root}/lookup")
     # The models read all days, so the trips are stored as they come, without the shuffle that partitioning takes.
     target.publish(warehouse.ENRICHED_TRIPS, inputs.enriched_trips.drop("file_month"))
-    return warehouse.build_report(target, warehouse.build_models(target))
+    return warehouse.build_report(target, warehouse.build_models(target, inputs.rules.gap))
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +99,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     The lookup is derived from the outlines and the road counts from the map extract, so no hand-kept table is read.
     Nothing is published unless the data tests pass. See ``FullRefresh`` for resuming a stopped run.
     """
-    served = FullRefresh(Warehouse.scratch(spark, "full_refresh"), data_dir, run_id=uuid.uuid4().hex).run()
+    rules, target = Inputs(spark, data_dir).rules, Warehouse.scratch(spark, "full_refresh")
+    served = FullRefresh(target, data_dir, uuid.uuid4().hex, rules.cleaning, rules.gap).run()
     measures = [*gap.TOTALS, "supply_demand_ratio", "zone_status", gap.LOSS, "road_segment_count"]
     return served.select("h3_cell", *gap.NAMES, *measures)

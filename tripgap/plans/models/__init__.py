@@ -13,7 +13,8 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per hour and cell with at least 500 pickups from January to November. The forecast is the cell's smoothed
     weekly pattern.
     """
-    return forecast.demand_forecast(Inputs(spark, data_dir).enriched_trips)
+    inputs = Inputs(spark, data_dir)
+    return forecast.demand_forecast(inputs.enriched_trips, periods=inputs.rules.periods, rules=inputs.rules.gap)
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +22,8 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per month and side, each forecast from the earlier months only and scored against the plain weekly mean.
     """
-    return forecast.forecast_backtest(Inputs(spark, data_dir).enriched_trips)
+    inputs = Inputs(spark, data_dir)
+    return forecast.forecast_backtest(inputs.enriched_trips, periods=inputs.rules.periods, rules=inputs.rules.gap)
 
 
 def expected_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +32,9 @@ def expected_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
     168 rows per cell of the lookup, learned from January to November and shown beside December's mean fares.
     """
     inputs = Inputs(spark, data_dir)
-    return forecast.expected_fares(inputs.enriched_trips, inputs.lookup_cells)
+    return forecast.expected_fares(
+        inputs.enriched_trips, inputs.lookup_cells, inputs.rules.periods, inputs.rules.cleaning
+    )
 
 
 def cell_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +43,8 @@ def cell_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     K-means forms four clusters from each cell's shares of demand in the 168 hours, so a cell's size does not matter.
     One row per cell.
     """
-    return similarity.cluster_profiles(similarity.weekly_profiles(Inputs(spark, data_dir).gap_buckets))
+    inputs = Inputs(spark, data_dir)
+    return similarity.cluster_profiles(similarity.weekly_profiles(inputs.gap_buckets, inputs.rules.gap))
 
 
 def neighbourhood_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,4 +66,5 @@ def status_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per cell with a 95% interval from resampled days. A cell whose replicates often disagree is too close to a
     threshold to act on.
     """
-    return confidence.status_confidence(Inputs(spark, data_dir).enriched_trips)
+    inputs = Inputs(spark, data_dir)
+    return confidence.status_confidence(inputs.enriched_trips, inputs.rules.gap)

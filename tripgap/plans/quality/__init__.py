@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripgap.operators import downloads, fares, gap, quality, trips
+from tripgap.operators import downloads, fares, quality, trips
 from tripgap.operators.data_tests import MODEL_TESTS, run_tests
 from tripgap.plans.inputs import Inputs
 
@@ -40,7 +40,7 @@ def model_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     staged = run_tests("staged_trips", trips.stage_trips(inputs.enriched_trips), MODEL_TESTS["staged_trips"])
-    return staged.unionByName(run_tests("gap_cells", gap.gap_cells(inputs.gap_buckets), MODEL_TESTS["gap_cells"]))
+    return staged.unionByName(run_tests("gap_cells", inputs.gap_cells, MODEL_TESTS["gap_cells"]))
 
 
 def row_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,8 +20,8 @@ def stream_trip_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The rows equal those of ``staged_trips``, however the files are batched and however often the job is restarted.
     """
-    job, lookup = _new_job(spark, "stream_enrichment"), Inputs(spark, data_dir).lookup
-    return stage_trips(trips.enrich_arriving_trips(job, trip_paths(data_dir), lookup))
+    job, inputs = _new_job(spark, "stream_enrichment"), Inputs(spark, data_dir)
+    return stage_trips(trips.enrich_arriving_trips(job, trip_paths(data_dir), inputs.lookup, inputs.rules.cleaning))
 
 
 def stream_trip_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +38,10 @@ def stream_revenue_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     Running totals replace any rereading of earlier trips. A cell is published once it has 500 pickups, and revised
     whenever its totals change.
     """
-    job, lookup = _new_job(spark, "stream_revenue"), Inputs(spark, data_dir).lookup
-    published = monitors.follow_revenue_loss(job, trip_paths(data_dir), lookup)
+    job, inputs = _new_job(spark, "stream_revenue"), Inputs(spark, data_dir)
+    published = monitors.follow_revenue_loss(
+        job, trip_paths(data_dir), inputs.lookup, inputs.rules.cleaning, inputs.rules.gap
+    )
     return published.select("h3_cell", "zone_name", *TOTALS, "supply_demand_ratio", "zone_status", LOSS)
 
 
@@ -48,8 +50,8 @@ def stream_hourly_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each end of a trip counts at its own time. There is no watermark, so no trip is too late to count.
     """
-    job, lookup = _new_job(spark, "stream_hourly"), Inputs(spark, data_dir).lookup
-    return monitors.follow_hourly_gap(job, trip_paths(data_dir), lookup)
+    job, inputs = _new_job(spark, "stream_hourly"), Inputs(spark, data_dir)
+    return monitors.follow_hourly_gap(job, trip_paths(data_dir), inputs.lookup, inputs.rules.cleaning)
 
 
 def stream_shortage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,5 +59,5 @@ def stream_shortage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per cell and run, including runs that are still going on. Alerts that late trips overturn are withdrawn.
     """
-    job, lookup = _new_job(spark, "stream_alerts"), Inputs(spark, data_dir).lookup
-    return monitors.follow_shortage_alerts(job, trip_paths(data_dir), lookup)
+    job, inputs = _new_job(spark, "stream_alerts"), Inputs(spark, data_dir)
+    return monitors.follow_shortage_alerts(job, trip_paths(data_dir), inputs.lookup, inputs.rules.cleaning)

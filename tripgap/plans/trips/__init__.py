@@ -42,9 +42,12 @@ def trip_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per clean trip whose two zones are in the lookup: its own columns, both cells, and the weekday and hour of
     the pickup. Every analysis of supply and demand rests on these rows.
     """
+    inputs = Inputs(spark, data_dir)
     folder = work_folder(spark, "trip_enrichment")
-    write_lookup_csv(Inputs(spark, data_dir).lookup.select("location_id", "h3_res8"), f"{folder}/lookup")
-    table = enrichment.enrich_trip_files(spark, trip_paths(data_dir), f"{folder}/lookup", f"{folder}/enriched_trips")
+    write_lookup_csv(inputs.lookup.select("location_id", "h3_res8"), f"{folder}/lookup")
+    table = enrichment.enrich_trip_files(
+        spark, trip_paths(data_dir), f"{folder}/lookup", f"{folder}/enriched_trips", inputs.rules.cleaning
+    )
     return table.read().drop(*enrichment.BY_DAY)
 
 
@@ -63,7 +66,7 @@ def trip_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     ``reasons`` names each failed cleaning test, or is ``unmapped`` for a clean trip that the lookup cannot place.
     Together with the enriched trips these rows make up all raw trips.
     """
-    inputs = Inputs(spark, data_dir)
-    stored = enrichment.quarantine_trips(scratch_table(spark, "trip_quarantine"), inputs.raw_trips, inputs.lookup)
+    inputs, table = Inputs(spark, data_dir), scratch_table(spark, "trip_quarantine")
+    stored = enrichment.quarantine_trips(table, inputs.raw_trips, inputs.lookup, inputs.rules.cleaning)
     tested = ["pulocationid", "dolocationid", "passenger_count", "trip_distance", "fare_amount", "total_amount"]
     return stored.select("file_month", trips.PICKUP_TIME, trips.DROPOFF_TIME, *tested, "reasons")

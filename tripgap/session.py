@@ -2,6 +2,11 @@
 
 from pyspark.sql import SparkSession
 
+from tripgap.settings import Rules
+
+# Names a local file for ``Rules.from_file``.
+RULES_SETTING = "spark.tripgap.rules"
+
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -29,3 +34,9 @@ def build_session(local_cores: int | None = None, settings: dict[str, str] | Non
             "spark.ui.showConsoleProgress": "false",
         }
     return SparkSession.builder.appName("tripgap").config(map=options | (settings or {})).getOrCreate()
+
+
+def session_rules(spark: SparkSession) -> Rules:
+    """The rules in the file that the session names in ``RULES_SETTING``, or else the defaults."""
+    path = spark.conf.get(RULES_SETTING, None)
+    return Rules.from_file(path) if path else Rules()

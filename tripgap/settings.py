@@ -2,6 +2,7 @@
 
 import tomllib
 from dataclasses import dataclass, replace
+from datetime import date, timedelta
 from typing import NamedTuple
 
 
@@ -27,16 +28,35 @@ class GapRules:
     fare_usd: float = 18.50
 
 
+@dataclass(frozen=True)
+class Periods:
+    """Models learn from pickups in [``train_from``, ``test_from``) and predict [``test_from``, ``test_until``)."""
+
+    train_from: date = date(2023, 1, 1)
+    test_from: date = date(2023, 12, 1)
+    test_until: date = date(2024, 1, 1)
+
+    def training_days(self) -> list[int]:
+        """How often each weekday, from Monday on, occurs in the training period."""
+        days = [(self.train_from + timedelta(n)).weekday() for n in range((self.test_from - self.train_from).days)]
+        return [days.count(day) for day in range(7)]
+
+    def month_earlier(self) -> "Periods":
+        """The periods that test on the month before, or on the start of this month if the test begins later."""
+        return Periods(self.train_from, (self.test_from - timedelta(1)).replace(day=1), self.test_from)
+
+
 @dataclass(frozen=True)
 class Rules:
     """All rules that can be set without changing code."""
 
     cleaning: CleaningRules = CleaningRules()
     gap: GapRules = GapRules()
+    periods: Periods = Periods()
 
     @classmethod
     def from_file(cls, path: str) -> "Rules":
-        """Read a TOML file with the tables ``cleaning`` and ``gap``. What it leaves out keeps its default.
+        """Read a TOML file with the tables ``cleaning``, ``gap`` and ``periods``. What it omits keeps its default.
 
         A name that is not a rule is an error, so that a misspelling cannot pass for a setting.
         """

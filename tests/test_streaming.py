@@ -211,3 +211,20 @@ def test_months_are_ingested_once_in_any_order_and_layout(spark, tmp_path):
     assert table.folders(["2023-03"]) == march and march[0].endswith("year=2023/month=03")
     january = table.read(["2023-01"]).first()
     assert january.source_file.endswith("again/trips_2023-01.parquet") and january.ingested_at is not None
+
+
+def test_a_delivery_that_was_cut_short_spoils_neither_its_month_nor_the_others(spark, tmp_path, caplog):
+    inbox, job = tmp_path / "inbox", StreamJob(spark, str(tmp_path / "job"))
+
+    def counts() -> list:
+        return tuples(ingest.month_summary(ingest.ingest_months(job, str(inbox))), "file_month", "trip_rows")
+
+    whole = Path(write_parquet(inbox / "trips_2023-01.parquet", TRIP_SCHEMA, [trip()])).read_bytes()
+    assert counts() == [("2023-01", 1)]
+    # Made-up damage: a second download that lost its end.
+    (inbox / "second_2023-01.parquet").write_bytes(whole[:-100])
+    write_parquet(inbox / "trips_2023-02.parquet", TRIP_SCHEMA, [trip()] * 2)
+    assert counts() == [("2023-01", 1), ("2023-02", 2)]
+    assert "second_2023-01.parquet is not readable" in caplog.text
+    write_parquet(inbox / "third_2023-01.parquet", TRIP_SCHEMA, [trip()] * 3)
+    assert counts() == [("2023-01", 3), ("2023-02", 2)]

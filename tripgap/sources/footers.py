@@ -27,22 +27,26 @@ def _footer(path: str) -> dict:
     return {"footer_columns": columns, "geo": (schema.metadata or {}).get(b"geo")}
 
 
-def _add_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         footers = pa.array([_footer(path) for path in batch["path"].to_pylist()], _ARROW_FOOTER)
         yield batch.append_column("footer", footers)
 
 
-def read_footers(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``list_files`` of a folder's Parquet files, with each one's ``footer_columns`` and ``geo`` metadata.
+def add_footers(listing: DataFrame) -> DataFrame:
+    """Add the ``footer_columns`` and the ``geo`` metadata of the file at each ``path``.
 
     Both are null for a file that is not readable as Parquet.
     """
-    listing = files.list_files(spark, folder, "*.parquet")
-    described = listing.mapInArrow(_add_footers, f"{listing.schema.toDDL()}, footer {_FOOTER}")
+    described = listing.mapInArrow(_with_footers, f"{listing.schema.toDDL()}, footer {_FOOTER}")
     return described.select(*listing.columns, "footer.*")
 
 
+def read_footers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``list_files`` of a folder's Parquet files, with their footers."""
+    return add_footers(files.list_files(spark, folder, "*.parquet"))
+
+
 def download_log(spark: SparkSession, folder: str) -> DataFrame:
     """Describe a folder of monthly trip files like the ``trip_files`` table, so the same audits apply to both.
 

@@ -4,7 +4,8 @@ A stream of rows has one fixed schema, but the months do not. So the stream carr
 log of arrivals, and each month with a new arrival is then read in whatever layout it came in.
 
 The inbox holds deliveries: a file, or a folder of part files, whose name gives the month as ``2023-01`` or as
-``year=2023/month=01``. A month is stored from its latest delivery, so one that is sent again adds no rows.
+``year=2023/month=01``. A month is stored from its latest delivery, so one that is sent again adds no rows. If that
+delivery was cut short, the month stays as it is, with an error in the log, and does not hold up the others.
 """
 
 import logging
@@ -14,7 +15,9 @@ from pyspark.sql import functions as F
 
 from tripgap.jobs.landing import write_months
 from tripgap.operators.keys import last_per_key
+from tripgap.runtime import spread
 from tripgap.sources import files
+from tripgap.sources.footers import add_footers
 from tripgap.sources.stored import StoredTable
 from tripgap.sources.trip_files import TRIP_COLUMNS, delivery_in_path, month_in_path, read_trip_files
 from tripgap.streaming.runner import StreamJob
@@ -26,14 +29,23 @@ _LINEAGE = {"file_month": "string", "source_file": "string", "ingested_at": "tim
 
 
 def _latest_deliveries(arrivals: DataFrame) -> DataFrame:
-    """Per month: the ``locations`` to read, each of one layout, and a ``version`` that changes with any new file."""
+    """Per month: its ``delivery``, the ``locations`` in it, each of one layout, and a ``version`` of its files."""
     location = F.expr("if(path = delivery, path, regexp_replace(path, '/[^/]*$', ''))")
     deliveries = arrivals.groupBy("file_month", "delivery").agg(
         F.collect_set(location).alias("locations"),
         F.concat_ws(" ", "delivery", F.count("*")).alias("version"),
         F.max(F.struct("seen_at", "modified_at", "path")).alias("recency"),
     )
-    return last_per_key(deliveries, ["file_month"], "recency").select("file_month", "locations", "version")
+    return last_per_key(deliveries, ["file_month"], "recency").drop("recency")
+
+
+def _damaged_months(arrivals: DataFrame, deliveries: list[str]) -> dict[str, str]:
+    """The months among ``deliveries`` that have an unreadable file, each with one such file."""
+    if not deliveries:
+        return {}
+    delivered = arrivals.filter(F.col("delivery").isin(deliveries)).select("file_month", "path")
+    unreadable = add_footers(spread(delivered, "path")).filter("footer_columns IS NULL")
+    return dict(unreadable.groupBy("file_month").agg(F.min("path")).collect())
 
 
 def _store_new_months(table: StoredTable, arrivals: DataFrame) -> None:
@@ -41,6 +53,9 @@ def _store_new_months(table: StoredTable, arrivals: DataFrame) -> None:
     if latest.pop(None, None):
         log.warning("The inbox holds files that name no month; they are listed in the arrivals and not stored")
     due = {month: row for month, row in latest.items() if table.note.get(month) != row["version"]}
+    for month, path in _damaged_months(arrivals, [row["delivery"] for row in due.values()]).items():
+        log.error("%s is not readable; %s stays as it is until it is delivered again", path, month)
+        del due[month]
     if table.exists and not due:
         return
     columns = ", ".join(f"{name} {kind}" for name, kind in (TRIP_COLUMNS | _LINEAGE).items())

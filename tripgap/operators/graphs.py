@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripgap.runtime import broadcast_if_small, cut_and_measure, cut_lineage
+from tripgap.operators.skew import with_group_totals
+from tripgap.runtime import cut_and_measure, cut_lineage
 
 # Edges that one task holds at a time: about ten megabytes as arrays, and a second's work.
 BLOCK_EDGES = 250_000
@@ -49,31 +50,30 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
     A pass merges the vertices that some block connects and goes on with the edges left between the merged groups.
     Groups are named by a fresh hash order in each pass, so that even a long chain shrinks by a constant factor.
     """
+    least_blocks = edges.sparkSession.sparkContext.defaultParallelism
     passes = []
     for number in count():
         links = edges.filter("src != dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
         links, size = cut_and_measure(links.distinct())
-        blocks = max(1, math.ceil(2 * size / block_edges))
+        if not size:
+            break
+        blocks = max(least_blocks, math.ceil(2 * size / block_edges))
         # Ranges over both columns keep a vertex's edges together, yet split those of a hot vertex.
         dealt = links.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)").repartitionByRange(blocks, "src", "dst")
         ranked = dealt.selectExpr("*", f"xxhash64(src, {number}) AS src_rank", f"xxhash64(dst, {number}) AS dst_rank")
         proposals = ranked.mapInArrow(_block_roots, "vertex bigint, label bigint, rank bigint")
         labels = cut_lineage(proposals.groupBy("vertex").agg(F.min_by("label", "rank").alias("label")))
         passes.append(labels)
-        if blocks == 1:
-            break
         edges = links
         for end in ("src", "dst"):
-            edges = edges.join(labels.withColumnRenamed("vertex", end), end).withColumn(
-                end, F.col("label")
-            ).drop("label")
+            edges = edges.join(labels.withColumnRenamed("vertex", end), end).drop(end).withColumnRenamed("label", end)
 
-    labels = passes.pop()
+    labels = passes.pop() if passes else links.selectExpr("src AS vertex", "dst AS label")
     for earlier in reversed(passes):
         merged = earlier.join(labels.selectExpr("vertex AS label", "label AS later_label"), "label", "left")
         labels = cut_lineage(merged.selectExpr("vertex", "coalesce(later_label, label) AS label"))
-    smallest = labels.groupBy("label").agg(F.min("vertex").alias("component"))
-    return labels.join(broadcast_if_small(smallest), "label").select("vertex", "component")
+    named = with_group_totals(labels, "label", F.col("vertex"), component=(F.min, F.col("vertex")))
+    return named.select("vertex", "component")
 
 
 def _relax_block(links: pd.DataFrame, entries: pd.DataFrame, limit: float) -> pd.DataFrame:

@@ -1,5 +1,6 @@
 """Helpers for Arrow kernels: batches of bounded size, ragged arrays, and objects that a worker builds only once."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
@@ -9,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 # Kernels take some thirty times the size of their text as working memory.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -120,6 +121,8 @@ def once_per_worker(spark: SparkSession, build: Callable, *arguments) -> Callabl
     def built():
         slot = shared.value
         if "built" not in slot:
+            # What this worker built for an earlier job may linger in reference cycles.
+            gc.collect()
             slot["built"] = build(*slot["arguments"])
         return slot["built"]
 

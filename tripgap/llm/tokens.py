@@ -17,8 +17,8 @@ from tripgap.runtime import MAX_BROADCAST_BYTES
 
 ID_TYPE = np.dtype("<u4")
 
-# About 90 MB in a worker.
-CACHED_CHUNKS = 600_000
+# About 70 MB in a worker.
+CACHED_CHUNKS = 450_000
 LONGEST_CACHED_CHUNK = 64
 
 _CHUNKS_PER_CALL = 256

@@ -9,6 +9,8 @@ import base64
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
+from math import inf
 
 import ahocorasick
 import numpy as np
@@ -58,12 +60,21 @@ class BacktrackingEncoder:
         self._automaton.make_automaton()
 
     def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the bytes of two tokens, lowest rank first and then leftmost, ends in those two."""
-        parts, ranks = list(left + right), self._ranks
-        while merges := [(ranks[a + b], at) for at, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
-            _, at = min(merges)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == [left, right]
+        """Whether merging the bytes of two tokens, lowest rank first and then leftmost, ends in those two.
+
+        At the start of a piece, ``left`` is empty.
+        """
+        parts, rank = list(left + right), self._ranks.get
+        merges = [rank(a + b, inf) for a, b in pairwise(parts)]
+        while (lowest := min(merges, default=inf)) < inf:
+            at = merges.index(lowest)
+            parts[at] += parts.pop(at + 1)
+            del merges[at]
+            if at > 0:
+                merges[at - 1] = rank(parts[at - 1] + parts[at], inf)
+            if at < len(merges):
+                merges[at] = rank(parts[at] + parts[at + 1], inf)
+        return parts == ([left, right] if left else [right])
 
     def _tokens(self, piece: str) -> list[str]:
         """Only one compatible sequence leads to a position, so a match that was tried is never needed again."""
@@ -72,16 +83,16 @@ class BacktrackingEncoder:
         untried = [[] for _ in piece]
         for end, token in self._automaton.iter(piece):
             untried[end + 1 - len(token)].append(token)
-        tokens, position, size, compatible = [], 0, len(piece), self._compatible
+        tokens, position, size, compatible = [""], 0, len(piece), self._compatible
         while position < size:
             if not untried[position]:
                 position -= len(tokens.pop())
                 continue
             longest = untried[position].pop()
-            if not tokens or compatible(tokens[-1], longest):
+            if compatible(tokens[-1], longest):
                 tokens.append(longest)
                 position += len(longest)
-        return tokens
+        return tokens[1:]
 
     def encode(self, text: str) -> list[int]:
         pieces = (piece.encode().decode("latin-1") for piece in self._split(text))
@@ -111,7 +122,7 @@ class BytePairCodec:
     """Column functions for one vocabulary, given as the contents of a ``.tiktoken`` rank file.
 
     Both work row by row and shuffle nothing, so other columns, repeated rows and empty tables pass as they are.
-    Texts of any length are encoded whole.
+    Texts of any length are encoded whole. What is a letter or a digit follows the Unicode version of ``regex``.
     """
 
     def __init__(self, spark: SparkSession, rank_file: bytes):

@@ -67,7 +67,7 @@ def test_pooling_finds_the_best_of_all_seatings(spark):
 @pytest.mark.parametrize(
     "spare", [[3, 2, 2, -1, -2, -2, -1], [1, 2, 1, 1, -3, -1, -3], [2, 2, 3, -1, -4, -2], [5, 1], [-2]]
 )
-def test_moves_cost_no_more_than_the_best_of_all_assignments(spark, spare):
+def test_moves_are_within_the_gap_of_the_best_of_all_assignments(spark, spare):
     spots = np.random.default_rng(len(spare)).integers(-20, 20, (len(spare), 2)) + [-2400, -2050]
     rows = [
         (*spot, "UNDERSUPPLIED" if extra < 0 else "OVERSUPPLIED", 10, 10 + extra)
@@ -91,23 +91,47 @@ def test_moves_cost_no_more_than_the_best_of_all_assignments(spark, spare):
         assert sum(move.vehicles for move in moves if move.from_cell == cell) <= offered.count(cell)
         assert sum(move.vehicles for move in moves if move.to_cell == cell) <= needed.count(cell)
     least = min(sum(map(metres, fewer, chosen)) for chosen in set(permutations(more, len(fewer))))
-    assert sum(move.vehicles * move.distance_m for move in moves) == pytest.approx(least)
+    assert least - 1e-3 <= sum(move.vehicles * move.distance_m for move in moves) <= 1.05 * least
+
+
+def least_driving(metres: np.ndarray, offers: np.ndarray, needs: np.ndarray) -> float:
+    """Minimum-cost flow, by augmenting along the paths that Bellman and Ford's method finds."""
+    flow = np.zeros(metres.shape, np.int64)
+    while (spare := offers - flow.sum(axis=1)).any() and (short := needs - flow.sum(axis=0)).any():
+        to_offer, to_need = np.where(spare > 0, 0.0, np.inf), np.full(len(needs), np.inf)
+        before_offer, before_need = np.full(len(offers), -1), np.full(len(needs), -1)
+        while (nearer := (onward := to_offer[:, None] + metres).min(axis=0) < to_need - 1e-6).any():
+            to_need[nearer], before_need[nearer] = onward.min(axis=0)[nearer], onward.argmin(axis=0)[nearer]
+            back = np.where(flow > 0, to_need - metres, np.inf)
+            nearer = back.min(axis=1) < to_offer - 1e-6
+            to_offer[nearer], before_offer[nearer] = back.min(axis=1)[nearer], back.argmin(axis=1)[nearer]
+        ends = [np.where(short > 0, to_need, np.inf).argmin()]
+        while before_offer[before_need[ends[-1]]] >= 0:
+            ends.append(before_offer[before_need[ends[-1]]])
+        origins = before_need[ends]
+        amount = min(spare[origins[-1]], short[ends[0]], *flow[origins[:-1], ends[1:]])
+        flow[origins, ends] += amount
+        flow[origins[:-1], ends[1:]] -= amount
+    return float((flow * metres).sum())
 
 
 @pytest.mark.parametrize("offer_scale", [1, 3])
-def test_a_plan_made_in_blocks_moves_as_many_vehicles_nearly_as_cheaply(spark, offer_scale):
+def test_a_plan_for_hundreds_of_cells_is_within_the_gap_of_the_optimum(spark, offer_scale):
     random = np.random.default_rng(offer_scale)
-    spots = [divmod(spot, 40) for spot in random.choice(40 * 40, 120, replace=False).tolist()]
-    spare = [*(random.integers(1, 500, 60) * offer_scale).tolist(), *random.integers(-800, 0, 60).tolist()]
+    spots = [divmod(spot, 40) for spot in random.choice(40 * 40, 320, replace=False).tolist()]
+    spare = [*(random.integers(1, 500, 160) * offer_scale).tolist(), *random.integers(-800, 0, 160).tolist()]
     rows = [
         (i - 2420, j - 2070, "UNDERSUPPLIED" if extra < 0 else "OVERSUPPLIED", 1_000, 1_000 + extra)
         for (i, j), extra in zip(spots, spare)
     ]
     schema = "i bigint, j bigint, zone_status string, total_demand_trips bigint, total_supply_trips bigint"
     cells = grid.add_cell_id(frame(spark, schema, rows)).drop("i", "j")
-    limits = {row.h3_cell: row.total_supply_trips - 1_000 for row in cells.collect()}
-    best, blocked = (rebalancing.rebalancing_moves(cells, block).toPandas() for block in (len(rows), 40))
-    assert blocked["vehicles"].sum() == best["vehicles"].sum() == min(sum(spare[:60]), -sum(spare[60:]))
+    listed = grid.add_centres(cells).collect()
+    limits = {row.h3_cell: row.total_supply_trips - 1_000 for row in listed}
+    plan = rebalancing.rebalancing_moves(cells).toPandas()
+    assert plan["vehicles"].sum() == min(sum(spare[:160]), -sum(spare[160:]))
     for end, sign in (("from_cell", 1), ("to_cell", -1)):
-        assert all(0 < total <= sign * limits[cell] for cell, total in blocked.groupby(end)["vehicles"].sum().items())
-    assert 1 - 1e-9 <= (blocked["vehicles"] @ blocked["distance_m"]) / (best["vehicles"] @ best["distance_m"]) <= 1.05
+        assert all(0 < total <= sign * limits[cell] for cell, total in plan.groupby(end)["vehicles"].sum().items())
+    metres = np.array([[great_circle_m(start[-2:], end[-2:]) for end in listed[160:]] for start in listed[:160]])
+    least = least_driving(metres, np.array(spare[:160]), -np.array(spare[160:]))
+    assert 1 - 1e-6 <= plan["vehicles"] @ plan["distance_m"] / least <= 1.05

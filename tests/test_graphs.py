@@ -19,8 +19,8 @@ def test_components_of_a_long_chain_a_star_and_scattered_pairs(spark, block_edge
     assert tuples(graphs.connected_components(frame(spark, "src bigint, dst bigint", edges), block_edges)) == expected
 
 
-@pytest.mark.parametrize("block_edges", [40, graphs.BLOCK_EDGES])
-def test_distances_equal_those_of_floyd_warshall(spark, block_edges):
+@pytest.mark.parametrize("blocks", [1, 5])
+def test_distances_equal_those_of_floyd_warshall(spark, blocks):
     random, size, limit = np.random.default_rng(2), 60, 14.0
     links = [(*random.integers(0, size - 1, 2).tolist(), float(random.integers(0, 6))) for _ in range(90)]
     apart = np.where(np.eye(size), 0, np.inf)
@@ -39,15 +39,14 @@ def test_distances_equal_those_of_floyd_warshall(spark, block_edges):
         frame(spark, schema, [(source, *link, link[0]) for source in (1, 2) for link in links]),
         frame(spark, "source bigint, node bigint, distance double", seeds),
         limit,
-        block_edges,
+        blocks,
     )
     assert tuples(found) == [
         (source, node, far) for source in best for node, far in enumerate(best[source]) if far <= limit
     ]
 
 
-@pytest.mark.parametrize("block_edges", [30, graphs.BLOCK_EDGES])
-def test_stationary_shares_solve_their_linear_system(spark, block_edges):
+def test_stationary_shares_solve_their_linear_system(spark):
     random, size = np.random.default_rng(3), 12
     chances = random.random((size, size)) * (random.random((size, size)) < 0.4) / size
     chances[0], restarts = 0, np.r_[random.dirichlet(np.ones(size - 1)), 0]
@@ -58,7 +57,7 @@ def test_stationary_shares_solve_their_linear_system(spark, block_edges):
         frame(
             spark, "vertex string, chance double", [(f"v{vertex:02}", chance) for vertex, chance in enumerate(restarts)]
         ),
-        block_edges=block_edges,
+        tolerance=1e-13,
     )
     assert [share for _, share in tuples(found)] == pytest.approx(visits / visits.sum(), abs=1e-12)
 

@@ -77,6 +77,25 @@ def test_streets_are_cut_into_blocks_where_they_meet(extract, steps):
     ]
 
 
+def test_a_street_is_cut_where_it_meets_itself_and_some_are_one_way_untagged(spark):
+    directions = [
+        ({"highway": "primary"}, "both"),
+        ({"highway": "primary", "junction": "roundabout"}, "forward"),
+        ({"highway": "motorway"}, "forward"),
+        ({"highway": "motorway", "oneway": "no"}, "both"),
+        ({"highway": "motorway", "oneway": "-1"}, "backward"),
+    ]
+    ways = frame(spark, "map_ways", [(way, tags) for way, (tags, _) in enumerate(directions)])
+    visits = [(way, at * 1_500, 10 * way + node) for way in range(5) for at, node in enumerate([0, 1, 2, 4, 1])]
+    nodes = frame(spark, "map_nodes", [(10 * way + node, *PLACES[node]) for way in range(5) for node in range(5)])
+    blocks = network.street_blocks(network.street_steps(ways, frame(spark, "way_nodes", visits), nodes), ways)
+    assert tuples(blocks, "osm_id", "block_no", "from_node", "to_node", "direction", "length_m") == [
+        (way, number, 10 * way + path[0], 10 * way + 1, direction, pytest.approx(metres(*path)))
+        for way, (_, direction) in enumerate(directions)
+        for number, path in enumerate([(0, 1), (1, 2, 4, 1)])
+    ]
+
+
 def test_junctions_and_dead_ends_are_told_by_their_distinct_neighbours(steps):
     cells = network.junction_density(steps)
     assert tuples(cells, "junctions", "dead_ends", "mean_junction_arms") == [(2, 4, 3.0)]

@@ -18,7 +18,7 @@ from tripgap.runtime import compute_once, cut_lineage
 FOLLOW_CHANCE = 0.85
 
 
-def steady_state(flows: DataFrame, follow: float = FOLLOW_CHANCE, block_edges: int = graphs.BLOCK_EDGES) -> DataFrame:
+def steady_state(flows: DataFrame, follow: float = FOLLOW_CHANCE) -> DataFrame:
     """Each cell's share of demand, beside its long-run share of a fleet that mostly follows the ``cell_flows``."""
     flows = cut_lineage(flows.select("from_cell", "to_cell", "trip_count"))
     departures = F.sum("trip_count").over(Window.partitionBy("from_cell"))
@@ -26,9 +26,7 @@ def steady_state(flows: DataFrame, follow: float = FOLLOW_CHANCE, block_edges: i
     ends = flows.selectExpr("stack(2, from_cell, trip_count, to_cell, 0L) AS (vertex, pickups)")
     pickups = ends.groupBy("vertex").agg(F.sum("pickups").alias("pickups"))
     starts = pickups.select("vertex", (F.col("pickups") / F.sum("pickups").over(all_cells())).alias("chance"))
-    shares = graphs.stationary_shares(
-        moves.selectExpr("from_cell AS src", "to_cell AS dst", "chance"), starts, block_edges=block_edges
-    )
+    shares = graphs.stationary_shares(moves.selectExpr("from_cell AS src", "to_cell AS dst", "chance"), starts)
     return starts.join(shares, "vertex").selectExpr(
         "vertex AS h3_cell", "chance AS demand_share", "share AS fleet_share"
     )

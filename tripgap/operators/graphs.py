@@ -7,8 +7,6 @@ blocks. Every pass ends in a reliable checkpoint, so a lost executor costs at mo
 
 import math
 from collections.abc import Iterator
-from functools import partial
-from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -17,12 +15,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripgap.operators.skew import with_group_totals
-from tripgap.runtime import cut_and_measure, cut_lineage
+from tripgap.runtime import cut_and_measure, cut_lineage, spread
 
 # Edges that one task holds at a time: about ten megabytes as arrays, and a second's work.
 BLOCK_EDGES = 250_000
 
 
+def block_count(rows: DataFrame, size: int, block_rows: int = BLOCK_EDGES) -> int:
+    """Enough blocks for ``size`` rows to keep each within ``block_rows``, and to keep every core at work."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(size / block_rows))
+
+
 def _block_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Label each vertex of a block with the vertex of lowest ``rank`` that the block's edges connect it to."""
     held = list(batches)
@@ -44,34 +47,36 @@ def _block_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"vertex": vertices[by_rank], "label": vertices[by_rank][root], "rank": ranks[by_rank][root]})
 
 
+def _distinct_links(edges: DataFrame) -> DataFrame:
+    return edges.filter("src != dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
+
+
 def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """Each linked ``vertex`` of an undirected graph (``src``, ``dst``, longs) with its ``component``'s least vertex.
 
     A pass merges the vertices that some block connects and goes on with the edges left between the merged groups.
     Groups are named by a fresh hash order in each pass, so that even a long chain shrinks by a constant factor.
     """
-    least_blocks = edges.sparkSession.sparkContext.defaultParallelism
+    links, size = cut_and_measure(_distinct_links(edges))
     passes = []
-    for number in count():
-        links = edges.filter("src != dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
-        links, size = cut_and_measure(links.distinct())
-        if not size:
-            break
-        blocks = max(least_blocks, math.ceil(2 * size / block_edges))
+    while size:
+        # Later passes are far smaller than the first, so each is stored in no more parts than it has blocks.
+        blocks, seed = block_count(links, 2 * size, block_edges), len(passes)
+        edges = links.coalesce(blocks)
         # Ranges over both columns keep a vertex's edges together, yet split those of a hot vertex.
-        dealt = links.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)").repartitionByRange(blocks, "src", "dst")
-        ranked = dealt.selectExpr("*", f"xxhash64(src, {number}) AS src_rank", f"xxhash64(dst, {number}) AS dst_rank")
+        dealt = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)").repartitionByRange(blocks, "src", "dst")
+        ranked = dealt.selectExpr("*", f"xxhash64(src, {seed}) AS src_rank", f"xxhash64(dst, {seed}) AS dst_rank")
         proposals = ranked.mapInArrow(_block_roots, "vertex bigint, label bigint, rank bigint")
-        labels = cut_lineage(proposals.groupBy("vertex").agg(F.min_by("label", "rank").alias("label")))
-        passes.append(labels)
-        edges = links
+        labels = cut_lineage(proposals.groupBy("vertex").agg(F.min_by("label", "rank").alias("label")).coalesce(blocks))
+        passes.append((labels, blocks))
         for end in ("src", "dst"):
             edges = edges.join(labels.withColumnRenamed("vertex", end), end).drop(end).withColumnRenamed("label", end)
+        links, size = cut_and_measure(_distinct_links(edges).coalesce(blocks))
 
-    labels = passes.pop() if passes else links.selectExpr("src AS vertex", "dst AS label")
-    for earlier in reversed(passes):
+    labels = passes.pop()[0] if passes else links.selectExpr("src AS vertex", "dst AS label")
+    for earlier, blocks in reversed(passes):
         merged = earlier.join(labels.selectExpr("vertex AS label", "label AS later_label"), "label", "left")
-        labels = cut_lineage(merged.selectExpr("vertex", "coalesce(later_label, label) AS label"))
+        labels = cut_lineage(merged.selectExpr("vertex", "coalesce(later_label, label) AS label").coalesce(blocks))
     named = with_group_totals(labels, "label", F.col("vertex"), component=(F.min, F.col("vertex")))
     return named.select("vertex", "component")
 
@@ -94,14 +99,14 @@ def _relax_block(links: pd.DataFrame, entries: pd.DataFrame, limit: float) -> pd
     return reached[distance <= limit]
 
 
-def bounded_distances(links: DataFrame, seeds: DataFrame, limit: float, block_edges: int = BLOCK_EDGES) -> DataFrame:
+def bounded_distances(links: DataFrame, seeds: DataFrame, limit: float, blocks: int) -> DataFrame:
     """The least ``distance`` from each ``source`` to every ``node`` that it reaches within ``limit``.
 
     ``seeds`` gives the starting distances, one row per source and node. ``links`` lists per source the links open
     to it: ``node``, ``next_node``, ``length`` and, if the way back differs, ``back_length``, infinite where it is shut.
 
-    If each source's links fit a block, one pass is enough. Otherwise blocks follow ``locality``, a value that is
-    similar for links that paths tend to use together, so that few paths leave their block and few passes are needed.
+    The links are dealt into ``blocks`` by source and then by ``locality``, a value that is similar for links that
+    paths tend to use together, so that few paths leave their block and few passes are needed.
     """
     vertex = ["source", "node"]
     link = [*vertex, "next_node", "length", "back_length"]
@@ -113,13 +118,7 @@ def bounded_distances(links: DataFrame, seeds: DataFrame, limit: float, block_ed
     def relax(block_links: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
         return _relax_block(block_links, entries, limit)
 
-    size, largest = links.groupBy("source").count().agg(F.sum("count"), F.max("count")).first()
-    if not size or largest <= block_edges:
-        by_source = links.select(*link).groupBy("source")
-        entries = seeds.withColumnsRenamed(as_entries).groupBy("entry_source")
-        return by_source.cogroup(entries).applyInPandas(relax, seeds.schema)
-
-    dealt = links.repartitionByRange(math.ceil(size / block_edges), "source", "locality", "node", "next_node")
+    dealt = links.repartitionByRange(blocks, "source", "locality", "node", "next_node")
     links = cut_lineage(dealt.select(F.spark_partition_id().alias("block"), *link))
     ends = links.selectExpr("block AS entered", "source", "explode(array(node, next_node)) AS node")
     members = cut_lineage(ends.distinct().withColumn("blocks", F.count("*").over(Window.partitionBy(*vertex))))
@@ -129,7 +128,9 @@ def bounded_distances(links: DataFrame, seeds: DataFrame, limit: float, block_ed
     while True:
         entries = frontier.withColumnsRenamed(as_entries)
         open_links = links.join(entries.select("entered").distinct(), F.expr("block = entered"), "left_semi")
-        reached = open_links.groupBy("block").cogroup(entries.groupBy("entered")).applyInPandas(relax, best.schema)
+        by_block = open_links.repartition(blocks, "block").groupBy("block")
+        reached = by_block.cogroup(entries.repartition(blocks, "entered").groupBy("entered"))
+        reached = reached.applyInPandas(relax, best.schema)
         offers = best.withColumn("before", F.col("distance")).unionByName(reached, allowMissingColumns=True)
         merged = offers.groupBy(*vertex).agg(
             F.min("distance").alias("distance"), F.expr("min(distance) IS DISTINCT FROM min(before) AS improved")
@@ -140,42 +141,26 @@ def bounded_distances(links: DataFrame, seeds: DataFrame, limit: float, block_ed
             return best
 
 
-def _settle_block(rows: pd.DataFrame, tolerance: float) -> pd.DataFrame:
-    """Solve for the visits to a block's vertices, holding those to all other vertices at their last values."""
-    targets, vertices = pd.factorize(rows["dst"])
-    origins = vertices.get_indexer(rows["src"])
-    inner, chance = origins >= 0, rows["chance"].to_numpy()
-    inflow = np.bincount(targets, np.where(inner, 0.0, chance * rows["visits"]))
-    targets, origins, chance = targets[inner], origins[inner], chance[inner]
-    visits, arriving = inflow.copy(), inflow
-    while arriving.sum() > tolerance * inflow.sum():
-        arriving = np.bincount(targets, chance * arriving[origins], len(vertices))
-        visits += arriving
-    return pd.DataFrame({"vertex": vertices, "visits": visits})
-
-
-def stationary_shares(
-    moves: DataFrame, starts: DataFrame, tolerance: float = 1e-13, block_edges: int = BLOCK_EDGES
-) -> DataFrame:
+def stationary_shares(moves: DataFrame, starts: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """The long-run ``share`` of time at each ``vertex`` for a walk that sometimes starts afresh.
 
     ``moves`` has the ``chance`` of each step from ``src`` to ``dst``; the chances out of a vertex add up to less
     than 1. With the remainder the walk restarts at a ``vertex`` of ``starts``, which lists every vertex with its
-    ``chance``. The shares are the expected visits between two restarts, scaled to add up to 1.
+    ``chance``. Power iteration goes on until a step changes no share by more than ``tolerance`` of itself.
     """
-    restarts = starts.selectExpr("vertex AS dst", "chance")
-    steps, size = cut_and_measure(moves.unionByName(restarts, allowMissingColumns=True))
-    blocks = max(1, math.ceil(size / block_edges))
-    schema = f"vertex {dict(starts.dtypes)['vertex']}, visits double"
-    settle = partial(_settle_block, tolerance=tolerance)
-
-    known, total = steps.withColumn("visits", F.lit(0.0)), 0.0
+    steps = cut_lineage(spread(moves, "src", "dst"))
+    leaving = starts.join(steps.groupBy("src").agg(F.sum("chance").alias("moving")), F.expr("vertex = src"), "left")
+    first = leaving.selectExpr("vertex", "chance AS start", "1 - coalesce(moving, 0) AS restart", "chance AS share")
+    restarted, unsettled = F.expr("sum(share * restart)"), F.expr(f"count_if(abs(share - last) > {tolerance} * share)")
+    shares, restarting = cut_and_measure(first, restarted)
     while True:
-        rows = known.withColumn("visits", F.expr("nvl2(src, visits, 1D)"))
-        settled = rows.groupBy(F.pmod(F.xxhash64("dst"), blocks)).applyInPandas(lambda block: settle(block), schema)
-        visits = cut_lineage(settled)
-        # Visits only ever grow towards their limit, so the growth of their sum is the whole change.
-        before, total = total, visits.agg(F.sum("visits")).first()[0] or 0.0
-        if blocks == 1 or total - before <= tolerance * total:
-            return visits.select("vertex", F.try_divide("visits", F.lit(total)).alias("share"))
-        known = steps.join(visits.withColumnRenamed("vertex", "src"), "src", "left")
+        moved = steps.join(shares, F.expr("src = vertex")).selectExpr("dst AS vertex", "share * chance AS inflow")
+        stepped = moved.unionByName(shares, allowMissingColumns=True).groupBy("vertex").agg(
+            F.max("start").alias("start"),
+            F.max("restart").alias("restart"),
+            F.max("share").alias("last"),
+            (F.coalesce(F.sum("inflow"), F.lit(0.0)) + restarting * F.max("start")).alias("share"),
+        )
+        shares, restarting, changing = cut_and_measure(stepped, restarted, unsettled)
+        if not changing:
+            return shares.select("vertex", "share")

@@ -10,7 +10,8 @@ from tripgap.functions.geometry import great_circle_m, in_box
 from tripgap.operators import graphs, grid, spatial
 from tripgap.operators.gap import classify_cells, is_undersupplied
 from tripgap.operators.nearby import hub_centres
-from tripgap.runtime import broadcast_if_small, cut_lineage
+from tripgap.operators.skew import with_group_totals, with_running_total
+from tripgap.runtime import broadcast_if_small, cut_and_measure, cut_lineage
 from tripgap.settings import CITY_BOX, WALK_RADIUS_M, Box, GapRules
 
 # How far from a hub's entrance one may step onto the street network.
@@ -75,11 +76,10 @@ def road_components(streets: DataFrame, way_nodes: DataFrame, block_edges: int =
     found = graphs.connected_components(links, block_edges).withColumnRenamed("vertex", "osm_id")
     labelled = visits.select("osm_id").distinct().join(found, "osm_id", "left")
     members = cut_lineage(labelled.selectExpr("osm_id", "coalesce(component, osm_id) AS component_id"))
-    sizes = broadcast_if_small(members.groupBy("component_id").agg(F.count("*").alias("component_streets")))
-    main = sizes.agg(F.expr("min_by(component_id, struct(-component_streets, component_id))")).scalar()
-    return members.join(sizes, "component_id").select(
-        "osm_id", "component_id", "component_streets", (F.col("component_id") == main).alias("is_main")
-    )
+    sizes = members.groupBy("component_id").count()
+    main = sizes.agg(F.expr("min_by(component_id, struct(-count, component_id))")).scalar()
+    sized = with_group_totals(members, "component_id", F.col("osm_id"), component_streets=(F.sum, F.lit(1)))
+    return sized.select("osm_id", "component_id", "component_streets", (F.col("component_id") == main).alias("is_main"))
 
 
 def hub_reach(
@@ -94,19 +94,26 @@ def hub_reach(
     No walk is shorter than the straight line, so each hub is given only the links that start within its radius.
     """
     near = spatial.within_radius(steps, hub_centres(hubs).drop("hub_name"), radius_m + 0.001)
-    around_hubs = cut_lineage(
+    around_hubs, size = cut_and_measure(
         near.selectExpr("hub_id AS source", "node", "straight_m", "next_node", "length", _BEARING).distinct()
     )
     entries = around_hubs.filter(F.col("straight_m") <= min(entry_m, radius_m)).groupBy("source", "node")
     seeds = entries.agg(F.min("straight_m").alias("distance"))
-    walks = graphs.bounded_distances(around_hubs.filter("next_node IS NOT NULL"), seeds, radius_m, block_edges)
+    blocks = graphs.block_count(around_hubs, size, block_edges)
+    walks = graphs.bounded_distances(around_hubs.filter("next_node IS NOT NULL"), seeds, radius_m, blocks)
     return walks.selectExpr("source AS hub_id", "node AS node_id", "distance AS walk_m")
 
 
 def _direction() -> Column:
-    """Which way along its nodes a street may be driven, going by its ``tags``."""
-    one_way = F.col("tags")["oneway"]
-    return F.when(one_way.isin("yes", "true", "1"), "forward").when(one_way == "-1", "backward").otherwise("both")
+    """Which way along its nodes a street may be driven. Motorways and roundabouts are one-way unless tagged not."""
+    tags = F.col("tags")
+    implied = (tags["highway"] == "motorway") | (tags["junction"] == "roundabout")
+    return (
+        F.when(tags["oneway"].isin("no", "false", "0"), "both")
+        .when(tags["oneway"].isin("-1", "reverse"), "backward")
+        .when(tags["oneway"].isin("yes", "true", "1") | implied, "forward")
+        .otherwise("both")
+    )
 
 
 def spare_within_drive(
@@ -127,7 +134,7 @@ def spare_within_drive(
     centres = short.selectExpr("h3_cell AS source", "lng AS centre_lng", "lat AS centre_lat")
     in_reach = spatial.within_radius(steps, centres, limit_m + _CELL_RADIUS_M)
     near = in_reach.join(ways.select("osm_id", _direction().alias("direction")), "osm_id")
-    around_cells = cut_lineage(
+    around_cells, size = cut_and_measure(
         grid.index_points(near, F.col("lng"), F.col("lat")).selectExpr(
             "source",
             "node",
@@ -140,7 +147,8 @@ def spare_within_drive(
     )
     nodes = around_cells.select("source", "node", "h3_cell").distinct()
     seeds = nodes.filter("h3_cell = source").withColumn("distance", F.lit(0.0))
-    drives = graphs.bounded_distances(around_cells.filter("next_node IS NOT NULL"), seeds, limit_m, block_edges)
+    blocks = graphs.block_count(around_cells, size, block_edges)
+    drives = graphs.bounded_distances(around_cells.filter("next_node IS NOT NULL"), seeds, limit_m, blocks)
     pairs = drives.join(nodes, ["source", "node"]).groupBy("source", "h3_cell").agg(F.min("distance").alias("drive_m"))
     spare = totals.selectExpr("h3_cell", "total_supply_trips - total_demand_trips AS spare_vehicles")
     return pairs.join(spare.filter("spare_vehicles > 0"), "h3_cell").selectExpr(
@@ -154,17 +162,27 @@ def _speed_limit_kmh(text: Column) -> Column:
     return number * F.when(text.endswith("mph"), KM_PER_MILE).otherwise(1.0)
 
 
+def _arms(steps: DataFrame) -> DataFrame:
+    """Each ``node`` with its place and its number of ``arms``, the distinct nodes next to it."""
+    ends = steps.filter("node != next_node").selectExpr(
+        "stack(2, node, lng, lat, next_node, next_node, next_lng, next_lat, node) AS (node, lng, lat, arm)"
+    )
+    return ends.groupBy("node", "lng", "lat").agg(F.count_distinct("arm").alias("arms"))
+
+
 def street_blocks(steps: DataFrame, ways: DataFrame, default_limit_kmh: float = DEFAULT_LIMIT_KMH) -> DataFrame:
-    """Split each street wherever it meets another, and give each block its end nodes, length and driving time.
+    """Split each street wherever it meets another or itself, and give each block its ends, length and driving time.
 
     A mapper may draw an avenue as one way or as fifty. Blocks do not depend on that, and are what a router needs.
     """
-    steps = cut_lineage(steps.select("osm_id", "node_pos", "node", "next_node", "length"))
-    links = steps.filter("next_node IS NOT NULL").join(_shared_nodes(steps), "node", "left")
-    junction, along = F.col("first_street").isNotNull().cast("int"), Window.partitionBy("osm_id").orderBy("node_pos")
-    junctions_passed = F.sum(junction).over(along) - F.first(junction).over(along)
-    numbered = links.withColumn("block_no", junctions_passed.cast("int"))
-    blocks = numbered.groupBy("osm_id", "block_no").agg(
+    steps = cut_lineage(steps)
+    cuts = _shared_nodes(steps).select("node").union(_arms(steps).filter("arms > 2").select("node")).distinct()
+    links = steps.filter("next_node IS NOT NULL").join(cuts.withColumn("cut", F.lit(True)), "node", "left")
+    links = links.join(steps.groupBy("osm_id").agg(F.min("node_pos").alias("first_pos")), "osm_id")
+    stretches = cut_lineage(links.withColumn("range_no", F.expr(f"node_pos div {STRETCH_NODES}")))
+    begins_block = F.expr("if(cut AND node_pos > first_pos, 1, 0)")
+    numbered = with_running_total(stretches, "osm_id", ["node_pos"], "cuts_passed", begins_block)
+    blocks = numbered.groupBy("osm_id", F.expr("int(cuts_passed) AS block_no")).agg(
         F.min_by("node", "node_pos").alias("from_node"),
         F.max_by("next_node", "node_pos").alias("to_node"),
         F.sum("length").alias("length_m"),
@@ -184,13 +202,9 @@ def junction_density(steps: DataFrame, box: Box = CITY_BOX) -> DataFrame:
 
     A node's arms are the distinct nodes next to it. A junction has three or more and a dead end has one.
     """
-    ends = steps.filter("node != next_node")
-    arms = ends.selectExpr(
-        "stack(2, node, lng, lat, next_node, next_node, next_lng, next_lat, node) AS (node, lng, lat, arm)"
-    )
     lng, lat = F.col("lng"), F.col("lat")
-    nodes = arms.filter(in_box(lng, lat, box)).groupBy("node", "lng", "lat").agg(F.count_distinct("arm").alias("arms"))
-    cells = grid.index_points(nodes.filter("arms != 2"), lng, lat).groupBy("h3_cell")
+    nodes = _arms(steps).filter(in_box(lng, lat, box)).filter("arms != 2")
+    cells = grid.index_points(nodes, lng, lat).groupBy("h3_cell")
     return cells.agg(
         F.expr("count_if(arms > 2) AS junctions"),
         F.expr("count_if(arms = 1) AS dead_ends"),

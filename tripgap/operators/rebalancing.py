@@ -2,28 +2,37 @@
 
 A plan is a table of moves, in which vehicles that stay and needs that go unmet are moves with one end missing. Any
 share of its rows is a transport problem of its own, and solving that exactly can only improve the whole. So the
-rows are dealt into blocks of bounded size, in another way for every pass, until the plan no longer gets better.
+rows are dealt into small blocks, in another way for every pass.
+
+Meanwhile the cells of the side that has vehicles or needs to spare are given prices, which rise where the other side
+asks for more than there is. Whatever the prices, they prove a lower bound on the driving of any plan. The search ends
+as soon as the plan is within the allowed gap of that bound, at every size of problem.
 """
 
 import math
 from collections.abc import Iterator
-from itertools import count
+from functools import partial
+from itertools import count, islice
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripgap.functions.geometry import EARTH_RADIUS_M, unit_vector
 from tripgap.operators import grid
-from tripgap.runtime import cut_and_measure
+from tripgap.operators.gap import all_cells
+from tripgap.runtime import cut_and_measure, cut_lineage
 from tripgap.settings import BALANCED
 
-# Moves that one task plans anew at a time. That takes a second or two, but grows with the cube of their number.
-BLOCK_MOVES = 300
+# Moves that one task plans anew at a time. The work grows with the cube of their number.
+BLOCK_MOVES = 100
+
+# The share by which the driving may exceed the least possible.
+MAX_GAP = 0.05
 
-# A plan of several blocks is final once dealing it in every way saves less than this share of its driving.
-MIN_SAVING = 0.001
+_MAX_PASSES = 1_000
+_BIDS_PER_PASS = 3
 
 _MOVE = (
     "from_cell string, from_place array<double>, to_cell string, to_place array<double>, "
@@ -101,51 +110,87 @@ def _replan_block(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame(moves, columns=held[0].columns)
 
 
-def _dealing_orders(seed: int) -> list[list[Column]]:
-    """Orders that put into one block: what is still unmatched, nearby senders, nearby receivers, and any moves."""
-    at_random = F.xxhash64("from_cell", "to_cell", F.lit(seed))
-    return [
-        [F.expr("from_cell IS NULL OR to_cell IS NULL"), at_random],
-        [F.coalesce("from_cell", "to_cell"), F.col("to_cell")],
-        [F.coalesce("to_cell", "from_cell"), F.col("from_cell")],
-        [at_random],
-    ]
-
-
-def _unmatched_plan(classified: DataFrame) -> DataFrame:
-    cells = grid.add_centres(classified.filter(F.col("zone_status") != BALANCED))
-    spare, place = F.expr("total_supply_trips - total_demand_trips"), F.array(*unit_vector(F.col("lng"), F.col("lat")))
-    return cells.select(
-        F.when(spare > 0, F.col("h3_cell")).alias("from_cell"),
-        F.when(spare > 0, place).alias("from_place"),
-        F.when(spare < 0, F.col("h3_cell")).alias("to_cell"),
-        F.when(spare < 0, place).alias("to_place"),
-        F.abs(spare).alias("vehicles"),
+def _first_plan(cells: DataFrame) -> DataFrame:
+    """Line up the offers and the needs in the order of their cells, and match them vehicle by vehicle."""
+    offering = F.col("spare") > 0
+    queue = F.sum(F.abs("spare")).over(Window.partitionBy(offering).orderBy("cell"))
+    ends = cells.withColumn("upto", queue).groupBy("upto").agg(
+        F.max(F.when(offering, F.struct("cell", "place"))).alias("from"),
+        F.max(F.when(~offering, F.struct("cell", "place"))).alias("to"),
+    )
+    backwards = all_cells().orderBy(F.desc("upto"))
+    return ends.select(
+        *[
+            F.last(end, ignorenulls=True).over(backwards)[part].alias(f"{end}_{part}")
+            for end in ("from", "to")
+            for part in ("cell", "place")
+        ],
+        (F.col("upto") - F.lead("upto", 1, 0).over(backwards)).alias("vehicles"),
         F.lit(0.0).alias("distance_m"),
     )
 
 
-def _improve(plan: DataFrame, block_moves: int) -> DataFrame:
-    unmatched = "least(count_if(from_cell IS NULL), count_if(to_cell IS NULL))"
-    measures = [F.count("*"), F.expr(unmatched), F.expr("sum(vehicles * distance_m)")]
-    plan, size, still_open, metres = cut_and_measure(plan, *measures)
-    for seed in count():
-        before = math.inf if still_open else metres
-        for order in _dealing_orders(seed):
-            blocks = max(1, math.ceil(size / block_moves))
-            plan = plan.repartitionByRange(blocks, *order).mapInPandas(_replan_block, _MOVE)
-            if blocks == 1:
-                return plan
-            plan, size, still_open, metres = cut_and_measure(plan, *measures)
-        if metres >= before * (1 - MIN_SAVING):
-            return plan
+def _improvements(plan: DataFrame, size: int, block_moves: int) -> Iterator[tuple[DataFrame, float]]:
+    """Ever better plans with their driving. Blocks are strips of senders, strips of receivers, and random in turn."""
+    random = np.random.default_rng(0)
+    for number in count():
+        blocks = max(2, math.ceil(size / block_moves))
+        if number % 3 == 2:
+            dealt = plan.repartition(blocks, "from_cell", "to_cell", F.lit(number))
+        else:
+            place = F.coalesce(*("to_place", "from_place") if number % 3 else ("from_place", "to_place"))
+            across = sum(place[axis] * weight for axis, weight in enumerate(random.normal(size=3).tolist()))
+            dealt = plan.repartitionByRange(blocks, across, "from_cell", "to_cell")
+        replanned = dealt.mapInPandas(_replan_block, _MOVE).groupBy("from_cell", "from_place", "to_cell", "to_place")
+        merged = replanned.agg(F.sum("vehicles").alias("vehicles"), F.max("distance_m").alias("distance_m"))
+        plan, size, metres = cut_and_measure(merged, F.count("*"), F.expr("sum(vehicles * distance_m)"))
+        yield plan, metres
+
+
+def _bid(sellers: pd.DataFrame, softness: float, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """What the buyers pay at the least, and what they ask of each seller if they also use the nearly cheapest."""
+    for buyers in batches:
+        cost, vehicles = _metres_between(buyers, sellers) + sellers["price"].to_numpy(), buyers["vehicles"].to_numpy()
+        liking = np.exp((cost.min(axis=1, keepdims=True) - cost) / softness)
+        yield pd.DataFrame({"paid": vehicles @ cost.min(axis=1), "asked": [vehicles / liking.sum(axis=1) @ liking]})
+
+
+def _lower_bounds(buyers: DataFrame, sellers: pd.DataFrame, typical_m: float) -> Iterator[float]:
+    """Bounds on the driving of every plan that serves all ``buyers``, from prices found by Sinkhorn's iteration.
+
+    Such a plan drives at least what the buyers pay for distance and price at their cheapest sellers, less the price of
+    all that the sellers have.
+    """
+    stock, before, prices = sellers["vehicles"].to_numpy(), 0.0, np.zeros(len(sellers))
+    for step in count(1):
+        softness = typical_m / step**0.8
+        tried = np.maximum(prices + min(step / (step + 3), 0.9) * (prices - before), 0.0)
+        bids = buyers.mapInPandas(partial(_bid, sellers.assign(price=tried), softness), "paid double, asked array<double>")
+        paid, asked = (np.sum(column, axis=0) for column in zip(*bids.collect()))
+        yield paid - stock @ tried
+        before, prices = prices, np.maximum(tried + softness * np.log(np.maximum(asked / stock, 1e-3)), 0.0)
 
 
-def rebalancing_moves(classified: DataFrame, block_moves: int = BLOCK_MOVES) -> DataFrame:
+def rebalancing_moves(classified: DataFrame, max_gap: float = MAX_GAP, block_moves: int = BLOCK_MOVES) -> DataFrame:
     """Moves from oversupplied to undersupplied cells that cover as much need as they can.
 
-    With no more such cells than fit a block, the driving is the least possible; with more it comes close to that.
+    Their driving is proven to be at most ``max_gap`` above the least possible; a plan without that proof is never
+    returned. The prices are held as a model's weights would be: one number per cell, which trips do not multiply.
     """
-    plan = _improve(_unmatched_plan(classified), block_moves)
-    pairs = plan.filter("from_cell IS NOT NULL AND to_cell IS NOT NULL").groupBy("from_cell", "to_cell")
-    return pairs.agg(F.sum("vehicles").alias("vehicles"), F.max("distance_m").alias("distance_m"))
+    place = F.array(*unit_vector(F.col("lng"), F.col("lat"))).alias("place")
+    spare = F.expr("total_supply_trips - total_demand_trips AS spare")
+    unbalanced = grid.add_centres(classified.filter(F.col("zone_status") != BALANCED))
+    cells = unbalanced.select(F.col("h3_cell").alias("cell"), place, spare).filter("spare != 0")
+    totals = F.count("*"), F.expr("sum(greatest(spare, 0))"), F.expr("sum(greatest(-spare, 0))")
+    cells, size, offered, needed = cut_and_measure(cells.withColumn("vehicles", F.abs("spare")), *totals)
+
+    used_up = F.col("spare") > 0 if offered <= needed else F.col("spare") < 0
+    buyers = cut_lineage(cells.filter(used_up).repartition(max(2, math.ceil(size / block_moves)), "cell"))
+    sellers, bounds, proven = cells.filter(~used_up).toArrow().to_pandas(), None, 0.0
+    for _, (plan, metres) in zip(range(_MAX_PASSES), _improvements(_first_plan(cells), size, block_moves)):
+        if metres > proven * (1 + max_gap):
+            bounds = bounds or _lower_bounds(buyers, sellers, metres / min(offered, needed))
+            proven = max(proven, *islice(bounds, _BIDS_PER_PASS))
+        if metres <= proven * (1 + max_gap):
+            return plan.dropna().select("from_cell", "to_cell", "vehicles", "distance_m")
+    raise RuntimeError(f"No plan was proven within {max_gap:.1%}: the best drives {metres:.0f} m of at least {proven:.0f}.")

@@ -1,6 +1,5 @@
 """Which places resemble each other: cells by their weekly rhythm, and zones by their streets and traffic."""
 
-import math
 from functools import reduce
 from operator import or_
 
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from tripgap.functions.clock import HOURS_PER_WEEK
 from tripgap.functions.numbers import array_sum
 from tripgap.operators.gap import all_cells
+from tripgap.operators.graphs import block_count
 from tripgap.operators.trips import PICKUP_TIME
 from tripgap.runtime import cut_and_measure, cut_lineage
 from tripgap.settings import GapRules
@@ -124,7 +124,7 @@ def embed(described: DataFrame, dimensions: int = 8) -> DataFrame:
     return Pipeline(stages=steps).fit(rows).transform(rows).select(*others, vector_to_array("unit").alias("embedding"))
 
 
-def _best_in_blocks(asking: DataFrame, offered: DataFrame, count: int) -> DataFrame:
+def _best_in_blocks(asking: DataFrame, offered: DataFrame, count: int, tasks: int) -> DataFrame:
     """Each asking zone's ``count`` best matches among the offered zones of the blocks that it is listed under."""
 
     def search(askers: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
@@ -144,7 +144,8 @@ def _best_in_blocks(asking: DataFrame, offered: DataFrame, count: int) -> DataFr
     copies = offered.join(visits, "block").selectExpr(
         "visitors", "block AS visited", "location_id AS other", "embedding AS other_embedding"
     )
-    groups = asking.groupBy("home", "block").cogroup(copies.groupBy("visitors", "visited"))
+    askers = asking.repartition(tasks, "home", "block").groupBy("home", "block")
+    groups = askers.cogroup(copies.repartition(tasks, "visitors", "visited").groupBy("visitors", "visited"))
     found = groups.applyInPandas(search, "location_id bigint, other bigint, cosine double")
     place = F.row_number().over(Window.partitionBy("location_id").orderBy(F.desc("cosine"), "other"))
     return found.filter("other != location_id").withColumn("place", place).filter(F.col("place") <= count)
@@ -171,13 +172,12 @@ def most_similar(embedded: DataFrame, count: int = 5, block_vectors: int = BLOCK
     What they find there rules out all blocks but those nearby.
     """
     embedded, size = cut_and_measure(embedded)
-    blocks = max(1, math.ceil(size / block_vectors))
+    blocks = block_count(embedded, size, block_vectors)
     dealt = embedded.repartitionByRange(blocks, F.col("embedding")[0], "location_id")
     zones = cut_lineage(dealt.select("location_id", "embedding", F.spark_partition_id().alias("home")))
     zones = zones.withColumn("block", F.col("home"))
-    matches = _best_in_blocks(zones, zones, count)
-    if blocks > 1:
-        matches = _best_in_blocks(cut_lineage(_blocks_in_reach(zones, matches, count)), zones, count)
+    in_reach = _blocks_in_reach(zones, _best_in_blocks(zones, zones, count, blocks), count)
+    matches = _best_in_blocks(cut_lineage(in_reach), zones, count, blocks)
     lists = matches.groupBy("location_id").agg(F.expr("sort_array(collect_list(struct(place, other, cosine))) AS best"))
     return embedded.join(lists, "location_id", "left").selectExpr(
         *embedded.columns,

@@ -33,9 +33,10 @@ def in_ranges(rows: DataFrame, *order: str) -> DataFrame:
 
 
 def with_running_total(ranged: DataFrame, key: str, order: list[str], name: str, value: Column) -> DataFrame:
-    """Add the sum of ``value`` over the rows of the same ``key`` up to this one. ``ranged`` is from ``in_ranges``.
+    """Add the sum of ``value`` over the rows of the same ``key`` up to this one.
 
-    Each stretch of a group is summed by itself, and then given the total of the stretches before it.
+    ``range_no`` must number bounded stretches along ``order``, as ``in_ranges`` does. Each stretch of a group is
+    summed by itself, and then given the total of the stretches before it.
     """
     within = Window.partitionBy(key, "range_no").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     earlier = Window.partitionBy(key).orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)

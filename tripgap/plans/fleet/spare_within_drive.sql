@@ -1,17 +1,17 @@
 -- Drives are extended backwards link by link for as long as that shortens the way from any node.
--- uses: street_nodes node_cell_index gap_cells cell_totals
+-- uses: street_nodes way_directions node_cell_index gap_cells cell_totals
 WITH RECURSIVE links AS (
-    SELECT node_id AS a, next_node.node_id AS b, coalesce(tags['oneway'], '') AS rule, 2 * 6371008.8 * asin(sqrt(
+    SELECT node_id AS a, next_node.node_id AS b, direction, 2 * 6371008.8 * asin(sqrt(
         pow(sin(radians(next_node.lat - lat) / 2), 2)
         + cos(radians(lat)) * cos(radians(next_node.lat)) * pow(sin(radians(next_node.lng - lng) / 2), 2)
     )) AS metres
     FROM street_nodes
-    JOIN map_ways USING (osm_id)
+    JOIN way_directions USING (osm_id)
 ),
 lanes (origin, target, metres) AS (
-    SELECT a, b, metres FROM links WHERE rule != '-1'
+    SELECT a, b, metres FROM links WHERE direction != 'backward'
     UNION ALL
-    SELECT b, a, metres FROM links WHERE rule NOT IN ('yes', 'true', '1')
+    SELECT b, a, metres FROM links WHERE direction != 'forward'
 ),
 drives (to_cell, node_id, drive_m) USING KEY (to_cell, node_id) AS (
     SELECT h3_cell, node_id, 0::DOUBLE

@@ -1,6 +1,11 @@
--- A block runs from one stop of a street to the next. Its stops are its two ends and the nodes that it shares.
--- uses: street_nodes
-WITH stops AS (
+-- A block runs from one stop of a street to the next. Its stops are its ends, its shared nodes and its junctions.
+-- uses: street_nodes way_directions
+WITH arms AS (
+    SELECT node_id AS node, next_node.node_id AS arm FROM street_nodes
+    UNION
+    SELECT next_node.node_id, node_id FROM street_nodes
+),
+stops AS (
     SELECT
         osm_id, (row_number() OVER along - 1)::INT AS block_no, node_id AS from_node, node_pos AS from_pos,
         lead(node_id) OVER along AS to_node, lead(node_pos) OVER along AS to_pos
@@ -8,6 +13,7 @@ WITH stops AS (
     WHERE next_node IS NULL
         OR node_pos = (SELECT min(node_pos) FROM street_nodes other WHERE other.osm_id = own.osm_id)
         OR EXISTS (FROM street_nodes other WHERE other.node_id = own.node_id AND other.osm_id != own.osm_id)
+        OR (SELECT count(*) FROM arms WHERE node = own.node_id AND arm != node) > 2
     WINDOW along AS (PARTITION BY osm_id ORDER BY node_pos)
 ),
 blocks AS (
@@ -23,7 +29,7 @@ blocks AS (
 SELECT
     blocks.*,
     tags['highway'] AS highway,
-    if(tags['oneway'] IN ('yes', 'true', '1'), 'forward', if(tags['oneway'] = '-1', 'backward', 'both')) AS direction,
+    direction,
     CASE
         WHEN regexp_full_match(tags['maxspeed'], '[1-9][0-9]{0,2}') THEN tags['maxspeed']::DOUBLE
         WHEN regexp_full_match(tags['maxspeed'], '[1-9][0-9]{0,2} ?mph') THEN tags['maxspeed'][:-4]::DOUBLE * 1.609344
@@ -32,3 +38,4 @@ SELECT
     3.6 * length_m / limit_kmh AS drive_s
 FROM blocks
 JOIN map_ways USING (osm_id)
+JOIN way_directions USING (osm_id)

@@ -31,14 +31,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _test_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {scale}.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _test_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _test_tables("sf0.001")
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +54,8 @@ def result_of(spark, tables, request):
     def rows(name: str) -> pa.Table:
         return all_queries()[name](spark, tables).toArrow()
 
-    names = [test.callspec.params["name"] for test in request.session.items if test.module is request.module]
+    asking = [test for test in request.session.items if test.module is request.module and "result_of" in test.fixturenames]
+    names = [test.callspec.params["name"] for test in asking]
     with ThreadPoolExecutor(4) as pool:
         running = {name: pool.submit(rows, name) for name in names}
         yield lambda name: running[name].result()

@@ -72,6 +72,15 @@ def test_the_batch_jobs_chain_from_raw_months_to_the_serving_table(spark, run, s
     expected = tuples(roads.add_road_counts(priced, roads.road_counts(priced, inputs.loaded_streets)), *columns)
     assert expected and tuples(spark.table("chained.serving_cells"), *columns) == expected
 
+    run("dashboard --marts @marts --data DATA --output @page --statuses BALANCED")
+    shown = pq.read_table(f"{stored('page').folder}/zone_detail_table")
+    assert shown.num_rows == priced.filter("zone_status = 'BALANCED'").count()
+
+    for months in ("--month 2023-02", "--through 2023-01"):
+        run(f"backfill --root @landed --lookup @lookup --output @backfilled {months}")
+    run("compact --enriched @backfilled")
+    assert_same_rows(stored("backfilled").read().drop("file_month"), stored("enriched").read())
+
 
 def test_grid_and_lookup_are_built_from_the_landed_zone_file(run, stored, small_data_dir, tmp_path, capsys):
     current = f"SELECT payload FROM zone_files JOIN ({sql.statement('zone_file_landing')}) USING (download_id)"

@@ -8,6 +8,7 @@ from tripgap.sources.tables import SCHEMAS, TRIP_TABLES, table_path
 
 ROWS_WITHOUT_DATA = {
     "borough_filter_counts": 3,
+    "dashboard_page": 7,
     "headline_kpis": 1,
     "lookup_cardinality": 1,
     "model_data_tests": 10,

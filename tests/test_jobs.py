@@ -25,11 +25,12 @@ from tests.builders import (
 )
 from tests.compare import assert_same_rows, run_sql
 from tripgap.jobs import enrichment, landing, monthly, refresh, warehouse
-from tripgap.operators import data_tests, profiles
+from tripgap.operators import data_tests, gap, profiles
 from tripgap.plans import marts, sql, streets
 from tripgap.sources.catalog import Warehouse
 from tripgap.sources.lookup_csv import write_lookup_csv
 from tripgap.sources.stored import StoredTable
+from tripgap.sources.trip_files import read_trip_months
 
 
 def test_a_failed_write_leaves_the_last_complete_state(spark, tmp_path):
@@ -94,7 +95,7 @@ def test_landing_replaces_only_the_sound_months_asked_for(spark, tmp_path):
     ]
     assert land(2, [10, 10, 10], "2023-01") == [("2023-01", 1, 0, 0, 2)]
     assert land(3, [10, None, 10], "2023-02", "2023-03") == [("2023-02", 1, 1, None, 2), ("2023-03", 1, 0, 2, 3)]
-    assert tuples(landing.read_landed(table).groupBy("file_month").count()) == list(zip(months, [2, 2, 3]))
+    assert tuples(read_trip_months(spark, table.path).groupBy("file_month").count()) == list(zip(months, [2, 2, 3]))
     february = table.folders(["2023-02"])
     assert all(folder.endswith("year=2023/month=02") for folder in february)
     types = [str(pq.read_table(folder).schema.field("passenger_count").type) for folder in february]
@@ -107,7 +108,9 @@ def test_the_trip_job_partitions_by_day_sorts_by_cell_and_replaces_everything(sp
     june = write_parquet(tmp_path / "june.parquet", NARROW_TRIP_SCHEMA, [trip(at=datetime(2023, 6, 1))])
     table = enrichment.enrich_trip_files(spark, [may, june], str(tmp_path / "lookup"), str(tmp_path / "out"))
     assert [table.note[f"{step}_rows"] for step in ("raw", "clean", "enriched", "unmapped")] == [6, 5, 4, 1]
-    day = pq.read_table(Path(table.folder) / "pickup_day=2023-05-01").to_pydict()
+    (folder,) = table.folders(["2023-05-01"])
+    assert folder.endswith("/pickup_day=2023-05-01")
+    day = pq.read_table(folder).to_pydict()
     assert list(zip(day["h3_pickup_res8"], day["h3_dropoff_res8"])) == [
         (CELL_A, CELL_C),
         (CELL_A, CELL_B),
@@ -165,6 +168,23 @@ def test_a_failed_test_stops_only_the_models_that_depend_on_it(spark, tmp_path,
     assert spark.catalog.getTable("failing.staged_trips").tableType == "VIEW"
 
 
+def test_all_models_tests_and_the_report_take_one_pass_over_the_trips(spark, tmp_path, monkeypatch):
+    target, count = Warehouse(spark, str(tmp_path), "one_pass"), gap.bucket_counts
+    target.publish(warehouse.ZONE_LOOKUP, lookup(spark))
+    target.publish(warehouse.ENRICHED_TRIPS, enriched(spark, [trip()] * 500))
+
+    def count_and_spoil(staged):
+        """Any later scan would fail on this made-up damage."""
+        counts = count(staged)
+        for file in Path(target.stored(warehouse.ENRICHED_TRIPS).folder).glob("*.parquet"):
+            file.write_text("no longer Parquet")
+        return counts
+
+    monkeypatch.setattr(gap, "bucket_counts", count_and_spoil)
+    sizes = dict(tuples(warehouse.build_report(target, warehouse.build_models(target)), "model", "row_count"))
+    assert (sizes["staged_trips"], sizes["gap_buckets"], sizes["revenue_loss"]) == (500, 2, 1)
+
+
 def test_a_full_refresh_equals_the_marts_on_its_own_lookup_and_streets(spark, data_dir, tmp_path):
     pq.write_table(run_sql(data_dir, sql.statement("zone_cell_lookup")), tmp_path / "zone_lookup.parquet")
     lines = streets.street_extraction(spark, data_dir).selectExpr(

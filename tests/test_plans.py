@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tripgap import runtime
+from tripgap.operators import graphs
 from tripgap.plans.registry import all_queries
 
 SINGLE_SCAN = [
@@ -61,3 +62,44 @@ def test_the_lookup_is_broadcast_only_while_it_is_small(plan_of, monkeypatch):
 @pytest.mark.parametrize("name", ["streets_by_class", "street_funnel"])
 def test_streets_are_counted_without_building_their_lines(plan_of, name):
     assert "collect_list" not in plan_of(name)
+
+
+def test_only_trips_that_may_have_been_refunded_are_shuffled(plan_of, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 0)
+    plan = plan_of("refunded_trips")
+    above_scan = plan[: plan.index(trip_scans(plan)[0])]
+    assert "SortMergeJoin" in above_scan and "LeftSemi" in above_scan[above_scan.rindex(" Exchange hash") :]
+
+
+def test_the_data_tests_do_not_go_back_to_the_trips(plan_of):
+    assert not trip_scans(plan_of("model_data_tests"))
+
+
+@pytest.mark.parametrize("name", ["fleet_rebalancing_moves", "neighbourhood_embeddings", "hub_road_reach"])
+def test_blocks_are_dealt_to_several_tasks_even_on_small_tables(spark, data_dir, monkeypatch, name):
+    frame_type, tasks = type(spark.range(0)), []
+
+    def counting(deal):
+        return lambda rows, count, *keys: tasks.append(count) or deal(rows, count, *keys)
+
+    for method in ("repartition", "repartitionByRange"):
+        monkeypatch.setattr(frame_type, method, counting(getattr(frame_type, method)))
+    all_queries()[name](spark, data_dir)
+    assert tasks and min(tasks) > 1
+
+
+def test_components_and_long_run_shares_use_no_single_python_group(spark, monkeypatch):
+    frame_type, plans = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+
+    def recording(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame_type, "checkpoint", recording)
+    ring = spark.range(6).selectExpr("id AS src", "(id + 1) % 6 AS dst", "0.1D AS chance")
+    graphs.stationary_shares(ring, spark.range(6).selectExpr("id AS vertex", "id / 15 AS chance"))
+    assert not re.search("Pandas|Arrow", "".join(plans))
+    graphs.connected_components(ring)
+    dealt = re.findall(r"rangepartitioning\(.*, (\d+)\)", "".join(plan for plan in plans if "MapInArrow" in plan))
+    assert dealt and min(map(int, dealt)) > 1 and "SinglePartition" not in "".join(plans)

@@ -32,20 +32,21 @@ from tripgap.streaming.runner import StreamJob
 
 
 class Feed:
-    """Two folders of different layouts, to which trips are sent in turn."""
+    """One inbox, to which trips are sent in two layouts in turn."""
 
     def __init__(self, spark, folder: Path):
         self.job = StreamJob(spark, str(folder / "job"), files_per_batch=1)
-        self.layouts = {folder / "wide": TRIP_SCHEMA, folder / "narrow": NARROW_TRIP_SCHEMA}
-        self.locations = [str(location) for location in self.layouts]
+        self.inbox = folder / "inbox"
+        self.inbox.mkdir()
+        self.locations = [str(self.inbox)]
         self.sent, self.files = [], 0
 
     def send(self, trips: list[dict]) -> None:
         self.sent += trips
         self.files += 1
-        for turn, (location, schema) in enumerate(self.layouts.items()):
-            draft = Path(write_parquet(location / ".draft", schema, trips[turn::2]))
-            draft.rename(location / f"{self.files}.parquet")
+        for turn, schema in enumerate((TRIP_SCHEMA, NARROW_TRIP_SCHEMA)):
+            draft = Path(write_parquet(self.inbox / ".draft", schema, trips[turn::2]))
+            draft.rename(self.inbox / f"{self.files} [{turn}].parquet")
 
     def lose_last_commit(self) -> None:
         """Leave the checkpoint as a stop just before the end of the last batch would."""
@@ -64,6 +65,7 @@ def hour(number: int) -> datetime:
 
 
 def test_each_arriving_trip_is_enriched_exactly_once(spark, feed):
+    assert trip_streams.enrich_arriving_trips(feed.job, feed.locations, lookup(spark)).count() == 0
     for trips in ([trip(), trip(), trip(264)], [trip(at=datetime(2009, 1, 1)), trip()]):
         feed.send(trips)
         trip_streams.enrich_arriving_trips(feed.job, feed.locations, lookup(spark))
@@ -71,6 +73,17 @@ def test_each_arriving_trip_is_enriched_exactly_once(spark, feed):
     stored = trip_streams.enrich_arriving_trips(feed.job, feed.locations, lookup(spark))
     assert_same_rows(stored.drop("pickup_day"), enriched(spark, feed.sent).drop("file_month"))
     assert Path(feed.job.folder, "enriched_trips", "pickup_day=2009-01-01").is_dir()
+    assert len(feed.job.finished_batches()) == 4
+
+
+@pytest.mark.parametrize("committed", [False, True])
+def test_a_stop_while_files_are_taken_in_neither_loses_nor_repeats_rows(spark, feed, monkeypatch, committed):
+    commit = StoredTable.commit
+    feed.send([trip()] * 5)
+    with monkeypatch.context() as patched, pytest.raises(Stop):
+        patched.setattr(StoredTable, "commit", lambda *arguments: stop(committed and commit(*arguments)))
+        feed.job.read_trips(feed.locations)
+    assert trip_streams.enrich_arriving_trips(feed.job, feed.locations, lookup(spark)).count() == 5
 
 
 def test_copies_are_recognised_across_layouts_and_restarts(spark, feed):
@@ -90,15 +103,20 @@ def test_copies_are_recognised_across_layouts_and_restarts(spark, feed):
     assert trip_streams.store_distinct_trips(feed.job, feed.locations).count() == len(records) + 1
 
 
-def test_a_record_that_makes_up_a_third_of_the_feed_is_thinned_before_the_shuffle(spark):
-    thinned = trip_streams.thin_copies(spark.range(0, 60_000, 1, 2).selectExpr("if(id % 3 = 0, -1, id) AS record"))
-    assert thinned.filter("record >= 0").count() == 40_000
-    assert 1 <= thinned.filter("record < 0").count() <= 10
+def test_a_record_that_makes_up_a_third_of_the_feed_reaches_the_stream_once(spark, feed):
+    feed.send([trip(vendorid=number if number % 3 else -1) for number in range(6_000)])
+    job = StreamJob(spark, feed.job.folder)
+    assert trip_streams.store_distinct_trips(job, feed.locations).count() == 4_001
+    assert spark.read.parquet(f"{job.folder}/intake/ready").filter("vendorid < 0").count() == 1
 
 
-def test_remembered_records_are_kept_on_disk_without_changing_the_session(spark, feed):
+@pytest.mark.parametrize("hourly", [False, True])
+def test_state_is_kept_on_disk_without_changing_the_session(spark, feed, hourly):
     feed.send([trip()])
-    trip_streams.store_distinct_trips(feed.job, feed.locations)
+    if hourly:
+        monitors.follow_hourly_gap(feed.job, feed.locations, lookup(spark))
+    else:
+        trip_streams.store_distinct_trips(feed.job, feed.locations)
     assert "RocksDB" in Path(feed.job.checkpoint, "offsets", "0").read_text()
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
@@ -164,7 +182,7 @@ def test_a_running_stream_publishes_without_being_stopped(spark, feed):
     def wait_for_demand(trips: int) -> None:
         deadline = time.monotonic() + 120
         while not (
-            (table := job.table(monitors.HOURLY_GAP)).exists and tuples(table.read(), "demand_trips")[-1] == (trips,)
+            (table := job.table(monitors.HOURLY_GAP)).exists and tuples(table.read(), "demand_trips")[-1:] == [(trips,)]
         ):
             assert time.monotonic() < deadline and not running.done()
             time.sleep(0.5)
@@ -228,3 +246,43 @@ def test_a_delivery_that_was_cut_short_spoils_neither_its_month_nor_the_others(s
     assert "second_2023-01.parquet is not readable" in caplog.text
     write_parquet(inbox / "third_2023-01.parquet", TRIP_SCHEMA, [trip()] * 3)
     assert counts() == [("2023-01", 3), ("2023-02", 2)]
+
+
+def test_the_parts_of_a_month_are_one_delivery_whatever_they_are_called(spark, tmp_path, caplog):
+    inbox, job = tmp_path / "inbox", StreamJob(spark, str(tmp_path / "job"))
+    for part, schema in enumerate((TRIP_SCHEMA, NARROW_TRIP_SCHEMA, TRIP_SCHEMA)):
+        write_parquet(inbox / f"year=2023/month=02/trips_2023-02_part{part}.parquet", schema, [trip()] * 100)
+        write_parquet(inbox / f"2023-03/exported_2023-04-0{part + 1}.parquet", schema, [trip()] * 10)
+        write_parquet(inbox / f"2023-06-30/trips_2023-05_part{part}.parquet", schema, [trip()])
+    summary = ingest.month_summary(ingest.ingest_months(job, str(inbox)))
+    assert tuples(summary, "file_month", "trip_rows") == [("2023-02", 300), ("2023-03", 30), ("2023-05", 3)]
+    assert "superseded" not in caplog.text
+    write_parquet(inbox / "again_2023-03.parquet", TRIP_SCHEMA, [trip()])
+    assert ingest.ingest_months(job, str(inbox)).count() == 304
+    assert "2023-03 is superseded by again_2023-03.parquet" in caplog.text
+
+
+def test_a_file_corrected_in_place_replaces_its_month_and_no_other(spark, tmp_path, monkeypatch):
+    inbox, job = tmp_path / "inbox", StreamJob(spark, str(tmp_path / "job"))
+    january = inbox / "trips_2023-01.parquet"
+
+    def tips() -> list:
+        return tuples(ingest.ingest_months(job, str(inbox)), "file_month", "tip_amount")
+
+    write_parquet(january, TRIP_SCHEMA, [trip(tip_amount=1.0), trip(tip_amount=math.nan)])
+    write_parquet(inbox / "trips_2023-02.parquet", TRIP_SCHEMA, [trip(tip_amount=9.0)])
+    assert len(tips()) == 3
+    february = job.table(ingest.RAW_TRIPS).folders(["2023-02"])
+    write_parquet(january, TRIP_SCHEMA, [trip(tip_amount=2.0)])
+    size = january.stat().st_size
+    assert tips() == [("2023-01", 2.0), ("2023-02", 9.0)]
+
+    write_parquet(january, TRIP_SCHEMA, [trip(tip_amount=3.0)])
+    assert january.stat().st_size == size
+    with monkeypatch.context() as patched, pytest.raises(Stop):
+        patched.setattr(StoredTable, "commit", stop)
+        tips()
+    assert tuples(job.table(ingest.RAW_TRIPS).read(["2023-01"]), "tip_amount") == [(2.0,)]
+    assert tips() == tips() == [("2023-01", 3.0), ("2023-02", 9.0)]
+    assert job.table(ingest.RAW_TRIPS).folders(["2023-02"]) == february
+    assert tuples(ingest.corrections(job)) == [("2023-01", 3, 2, 1, 1, 1), ("2023-02", 1, 1, 1, 1, 1)]

@@ -16,7 +16,7 @@ from tests.builders import frame, street_row, tuples, wkb
 from tests.compare import assert_same_rows, run_sql
 from tripgap.functions.wkb import decode_line, encode_line
 from tripgap.jobs import streets as jobs
-from tripgap.operators import streets
+from tripgap.operators import cropping, streets
 from tripgap.plans import sql
 from tripgap.plans import streets as queries
 from tripgap.sources.geoparquet import read_geoparquet
@@ -152,11 +152,40 @@ def test_extracts_replace_streets_and_count_real_changes(spark, tmp_path):
         (2, 7, "primary", None, LINE, date(2023, 2, 15), date(2023, 3, 15), 0),
     ]
     assert tuples(jobs.merge_extracts(table, lines)) == tuples(streets.merge_versions(None, lines)) == expected
-    assert tuples(jobs.merge_extracts(StoredTable(spark, str(tmp_path / "backlog")), lines, max_commits=2)) == expected
     jobs.merge_extract(table, lines.filter("month(extract_date) >= 3"))
     assert tuples(table.read()) == expected
 
 
+def test_each_extract_of_a_long_backlog_gets_its_own_commit(spark, tmp_path):
+    lines = frame(spark, "street_lines", [street_row(month, 1, LINE, f"Name {month}", month) for month in range(1, 13)])
+    merged = jobs.merge_extracts(StoredTable(spark, str(tmp_path)), lines)
+    assert tuples(merged) == tuples(streets.merge_versions(None, lines))
+    assert len(list((tmp_path / "_commits").glob("0*.json"))) == 12
+
+
+def test_a_crop_keeps_ways_whole_and_cropping_again_changes_nothing(spark, tmp_path):
+    nodes = [(1, -74.26, 40.49), (2, -75.0, 40.7), (3, -73.0, 40.7), (4, -74.0, 40.7), (5, -74.0, 40.8)]
+    lines = {10: [1, 2, 2], 11: [2, 3], 12: [4, 99], 13: [1, 4], 14: [4, 3]}
+    extract = cropping.MapExtract(
+        frame(spark, "map_ways", [(osm_id, None) for osm_id in (10, 11, 12, 13, 15)]),
+        frame(spark, "way_nodes", [(way, *visit) for way, line in lines.items() for visit in enumerate(line)]),
+        frame(spark, "map_nodes", nodes),
+    )
+    output = StoredTable(spark, str(tmp_path))
+    once = jobs.store_crop(output, extract)
+    assert tuples(cropping.inventory(once)) == [
+        ("node", 1, 2, True),
+        ("node", 2, 2, False),
+        ("node", 4, 2, True),
+        ("node", 5, 0, True),
+        ("way", 10, 3, False),
+        ("way", 12, 2, False),
+        ("way", 13, 2, True),
+    ]
+    assert [table.dtypes for table in once] == [table.dtypes for table in extract]
+    assert list(map(tuples, jobs.store_crop(output, once))) == list(map(tuples, once))
+
+
 def test_extracts_with_absurd_dates_are_merged_like_any_other(spark, tmp_path):
     days = [date.max, date(1582, 10, 10), date.min]
     lines = frame(spark, "street_lines", [(n, day, 1, "primary", str(day), wkb(LINE)) for n, day in enumerate(days)])

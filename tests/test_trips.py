@@ -70,7 +70,7 @@ def test_every_other_trip_is_rejected_with_all_its_reasons(spark, cases):
 
 
 def test_funnel_accounts_for_every_trip(spark, cases):
-    funnel = quality.row_funnel(trips.mark_trips(cases, lookup(spark))).first()
+    funnel = quality.row_funnel(cases, lookup(spark)).first()
     assert (funnel.raw_rows, funnel.unmapped_rows) == (len(CASES), 2)
     assert funnel.enriched_rows == sum(not reasons for _, reasons in CASES)
     assert funnel.dropped_rows + funnel.unmapped_rows + funnel.enriched_rows == funnel.raw_rows
@@ -98,8 +98,8 @@ def test_months_of_different_layouts_read_as_one_table(spark, tmp_path):
         tmp_path / "year=2023/month=02/a.parquet", NARROW_TRIP_SCHEMA, [trip(passenger_count=3, airport_fee=2.0)]
     )
     write_parquet(tmp_path / "year=2023/month=03/a.parquet", TRIP_SCHEMA.replace(", airport_fee double", ""), [trip()])
-    rows = read_trip_months(spark, str(tmp_path), ["2023-01", "2023-02", "2023-03"])
-    assert dict(rows.dtypes) == TRIP_COLUMNS
+    rows = read_trip_months(spark, str(tmp_path))
+    assert dict(rows.dtypes) == TRIP_COLUMNS | {"file_month": "string"}
     assert tuples(rows, "passenger_count", "airport_fee") == [(1.0, None), (1.5, 1.0), (1.5, 1.0), (3.0, 2.0)]
 
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripgap.jobs import enrichment, landing, monthly, serving, streets, warehouse, zones
+from tripgap.jobs import daily_trips, enrichment, landing, monthly, serving, streets, warehouse, zones
 from tripgap.jobs.refresh import FullRefresh
 from tripgap.operators import downloads
 from tripgap.operators.zone_files import current_features
@@ -17,7 +17,7 @@ from tripgap.plans.inputs import Inputs
 from tripgap.plans.registry import all_queries
 from tripgap.runtime import session_settings
 from tripgap.session import RULES_SETTING, build_session, session_rules
-from tripgap.settings import Rules
+from tripgap.settings import CITY_BOX, STATUSES, Box, Rules
 from tripgap.sources.catalog import Warehouse
 from tripgap.sources.files import list_files
 from tripgap.sources.footers import download_log
@@ -26,7 +26,7 @@ from tripgap.sources.lookup_csv import read_lookup_csv
 from tripgap.sources.osm_xml import read_map_extract
 from tripgap.sources.stored import StoredTable, current_folders
 from tripgap.sources.tables import table_path
-from tripgap.sources.trip_files import read_trip_files
+from tripgap.sources.trip_files import MonthRange, read_trip_files
 from tripgap.streaming import ingest, monitors
 from tripgap.streaming import trips as trip_streams
 from tripgap.streaming.runner import StreamJob
@@ -39,9 +39,10 @@ _ARGUMENTS = {
     "--data": {"required": True, "help": "folder of the input tables"},
     "--zones": {"required": True, "help": "folder of GeoJSON zone files, or the output of the land-zones command"},
     "--output": {"required": True, "help": "folder that the job keeps its result in"},
-    "--trips": {"required": True, "nargs": "+", "help": "Parquet files or folders of one layout each, or landed trips"},
+    "--trips": {"required": True, "nargs": "+", "help": "Parquet files or folders in any layout, or landed trips"},
+    "--root": {"required": True, "help": "landed trips, or a plain tree of year=YYYY/month=MM folders"},
     "--lookup": {"required": True, "help": "the zone-to-cell lookup as CSV, or the output of the lookup command"},
-    "--enriched": {"required": True, "help": "output of the enrich command"},
+    "--enriched": {"required": True, "help": "output of the enrich or backfill command"},
     "--gap": {"required": True, "help": "output of the merge-month command"},
     "--streets": {"required": True, "help": "output of the load-streets or merge-streets command"},
     "--run-id": {"required": True, "help": "give the id of a stopped run again to resume it"},
@@ -50,6 +51,13 @@ _ARGUMENTS = {
     "--month": {"help": "the only or the first month, YYYY-MM"},
     "--through": {"help": "last month of a backfill, YYYY-MM"},
     "--every": {"type": int, "metavar": "SECONDS", "help": "keep running instead of ending when done"},
+    "--batch-mb": {"type": int, "default": StreamJob.bytes_per_batch >> 20, "help": "input to take in at a time"},
+    "--min-mb": {"type": int, "default": daily_trips.MIN_FILE_BYTES >> 20, "help": "only one file a day may be smaller"},
+    "--max-mb": {"type": int, "default": daily_trips.MAX_FILE_BYTES >> 20, "help": "no file may be larger"},
+    "--box": {"type": float, "nargs": 4, "metavar": ("WEST", "SOUTH", "EAST", "NORTH"), "help": "by default the city"},
+    "--marts": {"required": True, "help": "output of the publish or refresh command"},
+    "--statuses": {"nargs": "*", "choices": STATUSES, "default": STATUSES, "help": "those to show on map and table"},
+    "--borough": {"help": "the only one to show on map and table"},
     "--by-position": {"action": "store_true", "help": "pair columns by position instead of by name"},
     "--keep-existing": {"action": "store_true", "help": "add absent streets instead of recreating the table"},
     "--unused": {"action": "store_true", "help": "list the folders that may be expired instead"},
@@ -78,7 +86,7 @@ class Run:
 
     @property
     def stream(self) -> StreamJob:
-        return StreamJob(self.spark, self.args.output, interval_s=self.args.every)
+        return StreamJob(self.spark, self.args.output, interval_s=self.args.every, bytes_per_batch=self.args.batch_mb << 20)
 
     @property
     def trip_locations(self) -> list[str]:
@@ -162,6 +170,21 @@ def _enrich(run: Run) -> None:
     enrichment.enrich_trip_files(run.spark, run.trip_locations, run.lookup_csv, run.args.output, run.rules.cleaning)
 
 
+@_command("backfill", "--root", "--lookup", "--output", "--month", "--through")
+def _backfill(run: Run) -> None:
+    """Enrich one month, a range of months or all of them, replacing only their own rows in the enriched table."""
+    months = MonthRange.chosen(run.args.month, run.args.through)
+    enrichment.enrich_months(run.output, run.args.root, run.lookup_csv, months, run.rules.cleaning)
+
+
+@_command("compact", "--enriched", "--min-mb", "--max-mb")
+def _compact(run: Run) -> DataFrame:
+    """Merge the small files of the enriched table, and show the days that changed."""
+    table = StoredTable(run.spark, run.args.enriched)
+    days = daily_trips.compact(table, run.args.min_mb << 20, run.args.max_mb << 20)
+    return days.filter("files_before != files_after").orderBy(daily_trips.DAY)
+
+
 @_command("quarantine", "--trips", "--lookup", "--output")
 def _quarantine(run: Run) -> DataFrame:
     """Store the trips that enrichment drops, and count them by their reasons."""
@@ -177,7 +200,7 @@ def _build_models(run: Run) -> DataFrame:
     if run.args.gap:
         outcomes = warehouse.build_marts(target, StoredTable(run.spark, run.args.gap).read(), run.rules.gap)
     else:
-        target.register(warehouse.ENRICHED_TRIPS, enrichment.BY_DAY, StoredTable(run.spark, run.args.enriched))
+        target.register(warehouse.ENRICHED_TRIPS, StoredTable(run.spark, run.args.enriched))
         outcomes = warehouse.build_models(target, run.rules.gap)
     warehouse.require_passed(outcomes)
     return warehouse.build_report(target, outcomes)
@@ -193,6 +216,15 @@ def _publish(run: Run) -> DataFrame:
     return serving.read_serving_table(target)
 
 
+@_command("dashboard", "--marts", "--data", "--output", "--statuses", "--borough")
+def _dashboard(run: Run) -> DataFrame:
+    """Store every dashboard panel, worked out from the serving table and the transit hubs, and show the headline."""
+    published = StoredTable(run.spark, f"{run.args.marts}/{serving.SERVING_TABLE}").read()
+    page = serving.dashboard_page(published, run.inputs.table("transit_hubs"), run.args.statuses, run.args.borough)
+    serving.store_page(run.output, page)
+    return page["headline_kpis"].rows
+
+
 @_command("merge-month", "month", "--trips", "--lookup", "--output")
 def _merge_month(run: Run) -> None:
     """Merge one delivered month into the stored gap table."""
@@ -233,6 +265,13 @@ def _import_map(run: Run) -> None:
         table.write.parquet(table_path(run.args.data, name))
 
 
+@_command("crop-map", "--data", "--output", "--box")
+def _crop_map(run: Run) -> None:
+    """Store the part of the map extract that touches a box, with its ways whole."""
+    box = Box(**dict(zip(("west", "south", "east", "north"), run.args.box))) if run.args.box else CITY_BOX
+    streets.store_crop(run.output, run.inputs.map_extract, box)
+
+
 @_command("extract-streets", "--data", "--output")
 def _extract_streets(run: Run) -> None:
     """Store the drivable streets of the map extract as GeoParquet."""
@@ -257,22 +296,22 @@ def _export_streets(run: Run) -> None:
     streets.export_geojson(run.output, run.streets)
 
 
-@_command("ingest", "folder", "--output", "--every")
+@_command("ingest", "folder", "--output", "--every", "--batch-mb")
 def _ingest(run: Run) -> DataFrame:
     """Take in the monthly trip files that have newly arrived in a folder."""
     return ingest.month_summary(ingest.ingest_months(run.stream, run.args.folder)).orderBy("file_month")
 
 
-@_command("deduplicate", "--trips", "--output", "--every")
+@_command("deduplicate", "--trips", "--output", "--every", "--batch-mb")
 def _deduplicate(run: Run) -> None:
     """Append the newly arrived trip records that have not been stored before."""
-    trip_streams.store_distinct_trips(run.stream, run.args.trips)
+    trip_streams.store_distinct_trips(run.stream, run.trip_locations)
 
 
-@_command("follow", "table", "--trips", "--lookup", "--output", "--every")
+@_command("follow", "table", "--trips", "--lookup", "--output", "--every", "--batch-mb")
 def _follow(run: Run) -> DataFrame:
     """Bring a table up to date with the trips that have newly arrived in the given folders."""
-    arguments = run.stream, run.args.trips, run.lookup, run.rules.cleaning
+    arguments = run.stream, run.trip_locations, run.lookup, run.rules.cleaning
     match run.args.table:
         case "enriched-trips":
             return trip_streams.enrich_arriving_trips(*arguments)

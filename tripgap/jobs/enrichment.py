@@ -5,39 +5,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripgap.jobs import daily_trips
+from tripgap.jobs.daily_trips import DAY
 from tripgap.operators import trips as trip_ops
 from tripgap.operators.quality import row_funnel
-from tripgap.operators.trips import DROPOFF_CELL, PICKUP_CELL
 from tripgap.runtime import run_together
 from tripgap.settings import CleaningRules
 from tripgap.sources.lookup_csv import read_lookup_csv
-from tripgap.sources.stored import WHOLE, StoredTable
-from tripgap.sources.trip_files import read_trip_files
+from tripgap.sources.stored import StoredTable
+from tripgap.sources.trip_files import MonthRange, read_trip_files, read_trip_months
 
 log = logging.getLogger(__name__)
 
-BY_DAY = ("pickup_day",)
-
-
-def gathered_by_day(enriched: DataFrame) -> DataFrame:
-    """Bring each day's trips together, so that a table partitioned ``BY_DAY`` gets few, large files. Also for streams.
-
-    A rebalance, unlike a repartition, splits a day that is too large for one task and merges small ones.
-    """
-    return trip_ops.with_pickup_day(enriched).hint("rebalance", *BY_DAY)
-
-
-def laid_out_by_day(enriched: DataFrame) -> DataFrame:
-    """``gathered_by_day`` and sorted by both cells, so that readers can skip row groups by cell."""
-    return gathered_by_day(enriched).sortWithinPartitions(*BY_DAY, PICKUP_CELL, DROPOFF_CELL)
-
 
 def count_losses(trips: DataFrame, lookup: DataFrame, rules: CleaningRules) -> dict:
     """Log and return the raw, clean, enriched and unmapped counts.
 
     They take a narrow pass of their own: metrics observed during the write would count retried tasks twice.
     """
-    counts = row_funnel(trip_ops.mark_trips(trips, lookup, rules)).first().asDict()
+    counts = row_funnel(trips, lookup, rules).first().asDict()
     log.info(
         "Trips: %(raw_rows)d raw, %(clean_rows)d clean, %(enriched_rows)d enriched, %(unmapped_rows)d unmapped", counts
     )
@@ -54,14 +40,30 @@ def enrich_trip_files(
     trips, lookup = run_together(
         spark, lambda: read_trip_files(spark, inputs), lambda: read_lookup_csv(spark, lookup_csv)
     )
-    table, enriched = StoredTable(spark, output), laid_out_by_day(trip_ops.enrich_trips(trips, lookup, rules))
-    load, counts = run_together(
-        spark, lambda: table.write_load(enriched, BY_DAY), lambda: count_losses(trips, lookup, rules)
+    table, enriched = StoredTable(spark, output), daily_trips.laid_out(trip_ops.enrich_trips(trips, lookup, rules))
+    days, counts = run_together(
+        spark, lambda: table.write_partitions(enriched, DAY), lambda: count_losses(trips, lookup, rules)
     )
-    table.commit({WHOLE: [load]}, enriched.schema, note=counts)
+    table.commit(days, enriched.schema, counts, DAY)
     return table
 
 
+def enrich_months(
+    table: StoredTable,
+    root: str,
+    lookup_csv: str,
+    months: MonthRange = MonthRange(),
+    rules: CleaningRules = CleaningRules(),
+) -> None:
+    """Enrich a range of the months below a plain or landed ``root``, and replace what they gave to ``table`` before.
+
+    Folders select the trips, never their own dates, and rows are stored with their ``file_month``. So ranges may be
+    run in any order, overlap, or be run again.
+    """
+    trips, lookup = read_trip_months(table.spark, root, months), read_lookup_csv(table.spark, lookup_csv)
+    daily_trips.replace_months(table, trip_ops.enrich_trips(trips, lookup, rules), months)
+
+
 def quarantine_trips(
     table: StoredTable, trips: DataFrame, lookup: DataFrame, rules: CleaningRules = CleaningRules()
 ) -> DataFrame:

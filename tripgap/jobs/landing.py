@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripgap.operators.downloads import month_verdicts
@@ -11,7 +11,7 @@ from tripgap.runtime import run_together
 from tripgap.settings import MIN_TRIP_FILE_BYTES
 from tripgap.sources import files
 from tripgap.sources.stored import StoredTable
-from tripgap.sources.trip_files import read_trip_files, with_month_folders
+from tripgap.sources.trip_files import MonthRange, with_month_folders
 
 
 def write_months(table: StoredTable, trips: DataFrame) -> dict[str, str]:
@@ -27,12 +27,6 @@ def write_months(table: StoredTable, trips: DataFrame) -> dict[str, str]:
     }
 
 
-def _in_period(first: str | None, last: str | None) -> Column:
-    if first is None:
-        return F.lit(True) if last is None else F.col("file_month") <= last
-    return F.col("file_month").between(first, last or first)
-
-
 def land_months(
     landing: StoredTable,
     layouts: Sequence[DataFrame],
@@ -46,7 +40,7 @@ def land_months(
     ``layouts`` holds the raw trips, which are stored uncleaned and in their own column types. A month is landed
     only if ``log`` shows a download of plausible size; otherwise what was landed before stays as it is.
     """
-    period = _in_period(first, last)
+    period = MonthRange.chosen(first, last).covers(F.col("file_month"))
     verdicts = month_verdicts(log.filter(period), min_bytes)
     sound = [row["file_month"] for row in verdicts.filter("landed_download_id IS NOT NULL").collect()]
     accepted = [trips.filter(F.col("file_month").isin(sound)) for trips in layouts if sound]
@@ -60,8 +54,3 @@ def land_months(
         months = months.unionByName(unlanded.select("file_month", F.lit(False).alias("landed")))
     counts = months.filter(period).groupBy("file_month").agg(F.count_if("landed").alias("landed_rows"))
     return verdicts.join(counts, "file_month", "full").fillna(0, ["downloads", "rejected_downloads", "landed_rows"])
-
-
-def read_landed(landing: StoredTable, months: Sequence[str] | None = None) -> DataFrame:
-    """The landed trips of the given months, by default of all, in their common types and with ``file_month``."""
-    return read_trip_files(landing.spark, landing.folders(months), keep=["file_month"])

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from tripgap.jobs import enrichment, serving
+from tripgap.jobs import daily_trips, serving
 from tripgap.jobs import warehouse as models
 from tripgap.jobs.streets import store_extract
 from tripgap.jobs.zones import store_lookup
@@ -73,8 +73,8 @@ class FullRefresh:
             trips = read_trip_files(self.spark, trip_paths(self.data_dir))
             enriched = enrich_trips(trips, self.warehouse.table(models.ZONE_LOOKUP), self.cleaning)
             output = self.warehouse.stored(models.ENRICHED_TRIPS)
-            output.replace(enrichment.laid_out_by_day(enriched), enrichment.BY_DAY, self.note)
-        self.warehouse.register(models.ENRICHED_TRIPS, enrichment.BY_DAY)
+            output.replace(daily_trips.laid_out(enriched), daily_trips.DAY, self.note)
+        self.warehouse.register(models.ENRICHED_TRIPS)
 
     def build_marts(self) -> None:
         if self._is_pending("tested_marts"):

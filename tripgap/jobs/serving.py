@@ -1,10 +1,16 @@
 """The tables behind the dashboard."""
 
 import logging
+from collections.abc import Sequence
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tripgap.operators import dashboard, roads
+from tripgap.operators import dashboard, nearby, roads
+from tripgap.runtime import run_together
+from tripgap.settings import STATUSES
 from tripgap.sources.catalog import Warehouse
 from tripgap.sources.stored import StoredTable
 
@@ -33,3 +39,54 @@ def publish_serving_table(warehouse: Warehouse, cells: DataFrame, note: dict | N
 def read_serving_table(warehouse: Warehouse) -> DataFrame:
     """The published cells as the dashboard reads them."""
     return dashboard.drawable_cells(warehouse.table(SERVING_TABLE))
+
+
+class Panel(NamedTuple):
+    """One table of the dashboard, with the columns that identify a row and the one that holds its main figure."""
+
+    rows: DataFrame
+    key: list[str]
+    figure: str
+
+
+def dashboard_page(
+    serving: DataFrame, hubs: DataFrame, statuses: Sequence[str] = STATUSES, borough: str | None = None
+) -> dict[str, Panel]:
+    """Every panel of the dashboard by name, from the published serving table and the transit hubs alone.
+
+    The chosen statuses and borough narrow only the flat map and the detail table.
+    """
+    cells, by_cell, by_status = serving.filter("geom_json IS NOT NULL"), ["h3_cell"], ["zone_status"]
+    shown = dashboard.filter_cells(cells, statuses, borough)
+    return {
+        "headline_kpis": Panel(dashboard.headline_kpis(cells), [], "total_loss_usd"),
+        "status_breakdown": Panel(dashboard.status_breakdown(cells), by_status, "cell_count"),
+        "borough_loss_tiers": Panel(dashboard.borough_loss_tiers(cells), ["borough"], "loss_usd"),
+        "borough_filter_counts": Panel(
+            dashboard.borough_filter_counts(cells), ["option_pos", *by_status], "shown_cells"
+        ),
+        "worst_zone": Panel(dashboard.worst_zone(cells), by_cell, "loss_share_pct"),
+        "zone_detail_table": Panel(dashboard.detail_table(cells, statuses, borough), by_cell, "row_no"),
+        "map_features": Panel(dashboard.map_features(shown), by_cell, "road_segment_count"),
+        "loss_intensity": Panel(dashboard.loss_intensity(cells), by_cell, "elevation"),
+        "hub_catchment": Panel(nearby.hub_catchment(cells, hubs), ["hub_id", *by_cell], "distance_meters"),
+        "road_stats_by_status": Panel(roads.stats_by_status(cells), by_status, "avg_road_segments"),
+        "road_distribution": Panel(roads.count_distribution(cells), by_status, "median_roads"),
+    }
+
+
+def page_figures(page: dict[str, Panel]) -> DataFrame:
+    """A page at a glance: for each row of each ``panel``, its key as ``item`` and its main ``figure``."""
+
+    def figures(name: str, panel: Panel) -> DataFrame:
+        item = F.concat_ws("|", *panel.key) if panel.key else F.lit("all")
+        return panel.rows.select(F.lit(name), item, F.col(panel.figure).cast("double")).toDF("panel", "item", "figure")
+
+    return reduce(DataFrame.union, [figures(*entry) for entry in page.items()])
+
+
+def store_page(output: StoredTable, page: dict[str, Panel]) -> None:
+    """Replace ``output`` with a Parquet folder for each panel. All of them change together."""
+    with output.replacing() as folder:
+        writes = [partial(panel.rows.write.parquet, f"{folder}/{name}") for name, panel in page.items()]
+        run_together(output.spark, *writes)

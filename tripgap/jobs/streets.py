@@ -1,15 +1,19 @@
 """Storing streets: the GeoParquet extract, the keyed street table and its GeoJSON export."""
 
 import logging
-import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripgap.operators import streets as street_ops
+from tripgap.operators.cropping import MapExtract, crop_extract
+from tripgap.runtime import run_together
+from tripgap.settings import CITY_BOX, Box
 from tripgap.sources.geojson_files import read_street_features, write_street_features
 from tripgap.sources.geoparquet import read_geoparquet, write_geoparquet
 from tripgap.sources.stored import StoredTable
+from tripgap.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +27,17 @@ def store_extract(output: StoredTable, extracted: DataFrame, note: dict | None =
     return streets
 
 
+def store_crop(output: StoredTable, extract: MapExtract, box: Box = CITY_BOX) -> MapExtract:
+    """Replace ``output`` with the part of a map extract that touches ``box``, and read it back.
+
+    The three tables change together, and the current folder can serve as the data folder of the map queries.
+    """
+    with output.replacing() as folder:
+        tables = crop_extract(extract, box)._asdict().items()
+        run_together(output.spark, *[partial(rows.write.parquet, table_path(folder, name)) for name, rows in tables])
+    return MapExtract(*[output.spark.read.parquet(table_path(output.folder, name)) for name in MapExtract._fields])
+
+
 def load_streets(table: StoredTable, lines: DataFrame, recreate: bool = True) -> DataFrame:
     """Load delivered lines, the first readable row of each id winning, log the table's size and read it back.
 
@@ -49,19 +64,14 @@ def merge_extract(table: StoredTable, lines: DataFrame) -> None:
     table.replace(street_ops.merge_versions(table.read() if table.exists else None, lines))
 
 
-def merge_extracts(table: StoredTable, lines: DataFrame, max_commits: int = 8) -> DataFrame:
+def merge_extracts(table: StoredTable, lines: DataFrame) -> DataFrame:
     """Merge the extracts in ``lines`` in date order, committing after each, and read the table back.
 
-    Every commit rewrites the table. So a backlog of more than ``max_commits`` extracts is applied several at a time,
-    which gives the same streets and histories.
+    Every commit rewrites the table. ``merge_extract`` applies a whole backlog in one, with the same result.
     """
     # Dates travel as day numbers, because a Python date from before the calendar reform does not survive as a literal.
-    days = sorted(day for (day,) in lines.select(F.unix_date("extract_date")).distinct().collect())
-    step = max(1, math.ceil(len(days) / max_commits))
-    periods = [days[start : start + step] for start in range(0, len(days), step)]
-    for period in periods:
-        first, last = (F.date_from_unix_date(F.lit(day)) for day in (period[0], period[-1]))
-        merge_extract(table, lines.filter(F.col("extract_date").between(first, last)))
+    for day in sorted(day for (day,) in lines.select(F.unix_date("extract_date")).distinct().collect()):
+        merge_extract(table, lines.filter(F.col("extract_date") == F.date_from_unix_date(F.lit(day))))
     if not table.exists:
         merge_extract(table, lines)
     return table.read()

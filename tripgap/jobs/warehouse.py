@@ -35,6 +35,7 @@ class Outcome(NamedTuple):
     built: bool
     tests_run: int = 0
     tests_failed: int = 0
+    tested_rows: int | None = None
 
     @property
     def sound(self) -> bool:
@@ -50,13 +51,14 @@ class Model(NamedTuple):
 
 
 # Tables are listed in layers, in dependency order. Those of one layer need only earlier layers.
-_BUCKET_LAYERS = [
-    [
-        Model("demand_buckets", gap.demand_buckets, [STAGED_TRIPS]),
-        Model("supply_buckets", gap.supply_buckets, [STAGED_TRIPS]),
-    ],
-    [Model(GAP_BUCKETS, gap.join_buckets, ["demand_buckets", "supply_buckets"])],
-]
+def _bucket_layers(counts: gap.BucketCounts) -> list[list[Model]]:
+    return [
+        [
+            Model("demand_buckets", lambda _: counts.demand, [STAGED_TRIPS]),
+            Model("supply_buckets", lambda _: counts.supply, [STAGED_TRIPS]),
+        ],
+        [Model(GAP_BUCKETS, gap.join_buckets, ["demand_buckets", "supply_buckets"])],
+    ]
 
 
 def _mart_layers(rules: GapRules) -> list[list[Model]]:
@@ -75,15 +77,20 @@ def load_lookup(warehouse: Warehouse, lookup_csv: str) -> DataFrame:
     return warehouse.publish(ZONE_LOOKUP, read_lookup_csv(warehouse.spark, lookup_csv))
 
 
-def _tested(warehouse: Warehouse, model: str) -> Outcome:
-    """Run a model's tests. The rows that break any are published as ``<model>_failures``, to be looked into."""
-    tests = MODEL_TESTS.get(model, ())
-    failures = run_tests(model, warehouse.table(model), tests).filter("NOT passed").collect() if tests else []
+def _tested(warehouse: Warehouse, model: str, summary: DataFrame | None = None) -> Outcome:
+    """Run a model's tests, on its rows or on a ``summary`` of them.
+
+    The rows that break any are published as ``<model>_failures``, to be looked into.
+    """
+    if not (tests := MODEL_TESTS.get(model)):
+        return Outcome(model, True)
+    results = run_tests(model, summary or warehouse.table(model), tests).collect()
+    failures = [result for result in results if not result["passed"]]
     for failure in failures:
         log.error("%(failing_rows)d rows of %(model)s break %(test_name)s on %(column_name)s", failure.asDict())
     if failures:
         warehouse.publish(f"{model}_failures", failing_rows(warehouse.table(model), *tests))
-    return Outcome(model, True, len(tests), len(failures))
+    return Outcome(model, True, len(tests), len(failures), results[0]["checked_rows"])
 
 
 def _build(warehouse: Warehouse, model: Model, earlier: list[Outcome]) -> Outcome:
@@ -102,10 +109,15 @@ def _build_layers(warehouse: Warehouse, layers: list[list[Model]], earlier: list
 
 
 def build_models(warehouse: Warehouse, rules: GapRules = GapRules()) -> list[Outcome]:
-    """Register the staging view and rebuild the seven tables. A failed test stops every model that depends on it."""
+    """Register the staging view and rebuild the seven tables, with a single pass over the trips.
+
+    A failed test stops every model that depends on it.
+    """
     source = warehouse.full_name(ENRICHED_TRIPS)
     warehouse.register_view(STAGED_TRIPS, f"SELECT {', '.join(STAGED_COLUMNS)} FROM {source} WHERE {HAS_BOTH_CELLS}")
-    return _build_layers(warehouse, _BUCKET_LAYERS + _mart_layers(rules), [_tested(warehouse, STAGED_TRIPS)])
+    counts = gap.bucket_counts(warehouse.table(STAGED_TRIPS))
+    staging = _tested(warehouse, STAGED_TRIPS, counts.outline)
+    return _build_layers(warehouse, _bucket_layers(counts) + _mart_layers(rules), [staging])
 
 
 def build_marts(warehouse: Warehouse, counts: DataFrame, rules: GapRules = GapRules()) -> list[Outcome]:
@@ -129,6 +141,8 @@ def build_report(warehouse: Warehouse, outcomes: list[Outcome]) -> DataFrame:
     def line(outcome: Outcome) -> str:
         kind = "view" if outcome.model == STAGED_TRIPS else "table"
         rows, source = ("count(*)", f"FROM {warehouse.full_name(outcome.model)}") if outcome.built else ("NULL", "")
+        if outcome.tested_rows is not None:
+            rows, source = outcome.tested_rows, ""
         return (
             f"SELECT '{outcome.model}' AS model, '{kind}' AS stored_as, bigint({rows}) AS row_count, "
             f"{outcome.tests_run} AS tests_run, {outcome.tests_failed} AS tests_failed {source}"

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripgap.functions import geojson
-from tripgap.functions.numbers import dollar_sum, dollar_text, percent, percent_text, ratio_text
+from tripgap.functions.numbers import dollar_sum, dollar_text, exact, percent, percent_text, ratio_text
 from tripgap.operators.gap import LOSS, NAMES, RATES, TOTALS, all_cells, by_loss, is_undersupplied
 from tripgap.operators.grid import add_rings
 from tripgap.settings import BALANCED, OVERSUPPLIED, STATUSES, UNDERSUPPLIED
@@ -109,9 +109,9 @@ def borough_filter_counts(cells: DataFrame) -> DataFrame:
 
 def worst_zone(cells: DataFrame) -> DataFrame:
     """The undersupplied cell with the largest loss and its share of the total; no row if there is none."""
-    share = percent(F.col(LOSS), F.col("total_revenue_loss_usd")).alias("loss_share_pct")
-    worst = cells.filter(is_undersupplied()).orderBy(*by_loss()).limit(1)
-    return worst.select("h3_cell", "zone_name", LOSS, "unmet_demand_rate", share)
+    total = F.sum(exact(F.col(LOSS), 2)).over(all_cells()).cast("double")
+    short = cells.filter(is_undersupplied()).withColumn("loss_share_pct", percent(F.col(LOSS), total))
+    return short.orderBy(*by_loss()).limit(1).select("h3_cell", "zone_name", LOSS, "unmet_demand_rate", "loss_share_pct")
 
 
 def number_by_loss(cells: DataFrame) -> DataFrame:

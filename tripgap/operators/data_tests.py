@@ -73,14 +73,15 @@ def failing_rows(rows: DataFrame, *tests: DataTest) -> DataFrame:
 
 
 def run_tests(model: str, rows: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
-    """One result row per test, from a single pass over ``rows``."""
+    """One result row per test, from a single pass. A row that has a ``trip_count`` stands for that many."""
+    weight = F.col("trip_count") if "trip_count" in rows.columns else F.lit(1)
     results = [
         F.struct(
             F.lit(model).alias("model"),
             F.lit(test.column).alias("column_name"),
             F.lit(test.name).alias("test_name"),
-            F.count("*").alias("checked_rows"),
-            F.count_if(test.broken()).alias("failing_rows"),
+            F.coalesce(F.sum(weight), F.lit(0)).alias("checked_rows"),
+            F.coalesce(F.sum(F.when(test.broken(), weight)), F.lit(0)).alias("failing_rows"),
         )
         for test in tests
     ]

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripgap.functions.numbers import exact
+from tripgap.operators.keys import possible_matches
 from tripgap.operators.quantiles import exact_quantiles
 from tripgap.operators.trips import DROPOFF_TIME, PICKUP_CELL, PICKUP_TIME, ROUTE
 from tripgap.runtime import broadcast_if_small
@@ -17,11 +18,12 @@ def refunded_trips(raw: DataFrame, enriched: DataFrame) -> DataFrame:
     """Per pickup cell, the enriched trips that a refund among the raw trips cancels, and the dollars paid back.
 
     Cleaning drops the refund but keeps its trip. One refund cancels one trip; copies of either are counted and
-    never paired, so a record that repeats very often does not multiply.
+    never paired, so a record that repeats very often does not multiply. Few trips are refunded, so a Bloom filter
+    keeps the others out of the join.
     """
     negated = raw.filter("total_amount < 0").selectExpr(*_SAME_RIDE, *[f"-{name} AS {name}" for name in _NEGATED])
-    refunds = negated.groupBy(*negated.columns).agg(F.count("*").alias("refunds"))
-    charged = enriched.join(broadcast_if_small(refunds), negated.columns)
+    refunds = broadcast_if_small(negated.groupBy(*negated.columns).agg(F.count("*").alias("refunds")))
+    charged = possible_matches(enriched, refunds, negated.columns).join(refunds, negated.columns)
     rides = charged.groupBy(F.col(PICKUP_CELL).alias("h3_cell"), *refunds.columns).agg(F.count("*").alias("charges"))
     cancelled = F.least("charges", "refunds")
     return rides.groupBy("h3_cell").agg(

@@ -6,6 +6,7 @@ from summed counts; a mean of bucket rates would be dominated by near-empty buck
 """
 
 from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from tripgap.functions.numbers import dollar_sum, exact, mean_to_cents, rounded_fraction
 from tripgap.operators.keys import first_per_key
 from tripgap.operators.trips import DROPOFF_CELL, PICKUP_CELL
+from tripgap.runtime import cut_lineage
 from tripgap.settings import BALANCED, OVERSUPPLIED, STATUSES, UNDERSUPPLIED, GapRules
 
 WEEK_HOUR = ["day_of_week", "hour_of_day"]
@@ -77,6 +79,40 @@ def supply_buckets(trips: DataFrame) -> DataFrame:
     return trips.groupBy(F.col(DROPOFF_CELL).alias("h3_cell"), *WEEK_HOUR).agg(F.count("*").alias("supply_trips"))
 
 
+class BucketCounts(NamedTuple):
+    """``demand_buckets`` and ``supply_buckets``, and the trips in ``outline``, which is enough for their data tests."""
+
+    demand: DataFrame
+    supply: DataFrame
+    outline: DataFrame
+
+
+def bucket_counts(staged: DataFrame) -> BucketCounts:
+    """All that the models need of the staged trips, from one pass whose result is stored.
+
+    The outline has a ``trip_count`` for each pickup cell and hour of the week. Its dropoff cell only says whether
+    those trips have one.
+    """
+    at_pickup = F.col("at_pickup")
+    cell = F.when(at_pickup, F.col(PICKUP_CELL)).otherwise(F.col(DROPOFF_CELL)).alias("h3_cell")
+    ends = _both_ends(staged).groupBy("at_pickup", cell, *WEEK_HOUR, F.col(DROPOFF_CELL).isNotNull().alias("arrives"))
+    counted = cut_lineage(
+        ends.agg(
+            F.count("*").alias("trip_count"),
+            mean_to_cents(F.when(at_pickup, F.col("fare_amount"))).alias("avg_fare"),
+            mean_to_cents(F.when(at_pickup, F.col("trip_distance"))).alias("avg_distance"),
+        )
+    )
+    pickups = counted.filter(at_pickup)
+    return BucketCounts(
+        pickups.selectExpr(*BUCKET, "trip_count AS demand_trips", "avg_fare", "avg_distance"),
+        counted.filter(~at_pickup).selectExpr(*BUCKET, "trip_count AS supply_trips"),
+        pickups.selectExpr(
+            f"h3_cell AS {PICKUP_CELL}", f"if(arrives, 'known', NULL) AS {DROPOFF_CELL}", *WEEK_HOUR, "trip_count"
+        ),
+    )
+
+
 def add_gap(counts: DataFrame) -> DataFrame:
     """Add ``supply_demand_gap``, which is negative where vehicles are short."""
     return counts.selectExpr("*", "supply_trips - demand_trips AS supply_demand_gap")

@@ -25,3 +25,17 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
 def upsert(stored: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``stored`` with the rows of known keys replaced by those of ``changed``, and new keys added."""
     return stored.join(changed, list(keys), "left_anti").unionByName(changed).select(*changed.columns)
+
+
+def possible_matches(rows: DataFrame, wanted: DataFrame, key: Sequence[str], words: int = 1 << 22) -> DataFrame:
+    """All ``rows`` whose key is ``wanted`` and few others, found without a shuffle. The key types must agree.
+
+    This is a Bloom filter in which a key sets four bits of one 64-bit word. Only the words are broadcast, and there
+    are never more than ``words``. With the default, thirty million keys let three rows in a hundred pass in vain.
+    """
+    hashed = f"xxhash64({', '.join(key)})"
+    mask = " | ".join(f"shiftleft(1L, int(shiftright(hashed, {shift}) & 63))" for shift in (40, 46, 52, 58))
+    marks = wanted.selectExpr(f"{hashed} AS hashed").groupBy(F.expr(f"pmod(hashed, {words}) AS word"))
+    bits = F.broadcast(marks.agg(F.expr(f"bit_or({mask}) AS bits")))
+    marked = F.expr(f"word = pmod(hashed, {words}) AND ({mask}) & ~bits = 0")
+    return rows.withColumn("hashed", F.expr(hashed)).join(bits, marked, "left_semi").drop("hashed")

@@ -18,7 +18,9 @@ from tripgap.operators.trips import (
     add_cells,
     count_routes,
     duration_s,
+    is_clean,
 )
+from tripgap.settings import CleaningRules
 from tripgap.sources.trip_files import TRIP_COLUMNS
 
 # The codes that the publisher's data dictionary defines.
@@ -38,10 +40,13 @@ SHIFTED_FROM = 0.1
 CHANGED_FROM = 0.25
 
 
-def row_funnel(marked: DataFrame) -> DataFrame:
-    """One row that accounts for the ``mark_trips`` lost to cleaning and to the lookup, from a single pass."""
-    raw, clean, enriched = F.count("*"), F.count_if("is_clean"), F.count_if("is_enriched")
-    return marked.agg(
+def row_funnel(trips: DataFrame, lookup: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
+    """One row that accounts for the trips lost to cleaning and to the lookup, which is joined only to their routes."""
+    routes = trips.groupBy(*ROUTE).agg(F.count("*").alias("raw"), F.count_if(is_clean(rules)).alias("clean"))
+    raw, clean, enriched = (
+        F.expr(f"coalesce(sum({count}), 0)") for count in ("raw", "clean", f"if({HAS_BOTH_CELLS}, clean, 0)")
+    )
+    return add_cells(routes, lookup, "left").agg(
         raw.alias("raw_rows"),
         clean.alias("clean_rows"),
         enriched.alias("enriched_rows"),

@@ -21,6 +21,15 @@ def publish_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.read_serving_table(target)
 
 
+def dashboard_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the serving table, and answer all eleven panels of the dashboard from it and the transit hubs alone.
+
+    One row per row of each panel, with its key and its main figure. The trips are read once, for the publication.
+    """
+    published, hubs = publish_serving_table(spark, data_dir), Inputs(spark, data_dir).table("transit_hubs")
+    return serving.page_figures(serving.dashboard_page(published, hubs))
+
+
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The total estimated loss, and how many cells are under- and oversupplied.
 

@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tripgap.operators import dashboard, gap, grid, network, roads, streets, trips, zones
+from tripgap.operators.cropping import MapExtract
 from tripgap.runtime import work_folder
 from tripgap.session import session_rules
 from tripgap.settings import Rules
@@ -92,8 +93,8 @@ class Inputs:
         return zones.zone_cell_lookup(self.table("zone_features"))
 
     @cached_property
-    def map_extract(self) -> list[DataFrame]:
-        return [self.table(name) for name in ("map_ways", "way_nodes", "map_nodes")]
+    def map_extract(self) -> MapExtract:
+        return MapExtract(*map(self.table, MapExtract._fields))
 
     @cached_property
     def extracted_streets(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripgap.operators import downloads, fares, quality, trips
+from tripgap.operators import downloads, fares, gap, quality, trips
 from tripgap.operators.data_tests import MODEL_TESTS, run_tests
 from tripgap.plans.inputs import Inputs
 
@@ -39,8 +39,10 @@ def model_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     ``data_tests.failing_rows`` gives the rows behind a failure.
     """
     inputs = Inputs(spark, data_dir)
-    staged = run_tests("staged_trips", trips.stage_trips(inputs.enriched_trips), MODEL_TESTS["staged_trips"])
-    return staged.unionByName(run_tests("gap_cells", inputs.gap_cells, MODEL_TESTS["gap_cells"]))
+    counts = gap.bucket_counts(trips.stage_trips(inputs.enriched_trips))
+    cells = gap.gap_cells(gap.join_buckets(counts.demand, counts.supply), inputs.rules.gap)
+    staged = run_tests("staged_trips", counts.outline, MODEL_TESTS["staged_trips"])
+    return staged.unionByName(run_tests("gap_cells", cells, MODEL_TESTS["gap_cells"]))
 
 
 def row_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +50,8 @@ def row_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A single row with the raw, clean and enriched counts and their differences.
     """
-    return quality.row_funnel(Inputs(spark, data_dir).marked_trips)
+    inputs = Inputs(spark, data_dir)
+    return quality.row_funnel(inputs.raw_trips, inputs.lookup, inputs.rules.cleaning)
 
 
 def trip_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:

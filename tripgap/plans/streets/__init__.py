@@ -5,12 +5,21 @@ from pyspark.sql import functions as F
 
 from tripgap.functions.geometry import bounds
 from tripgap.jobs import streets as jobs
-from tripgap.operators import network, streets
+from tripgap.operators import cropping, network, streets
 from tripgap.plans.inputs import Inputs, scratch_table
 
 _POINT_COUNT = "size(points) AS point_count"
 
 
+def map_extract_crop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the city's part of the regional map extract, so that later map jobs need not read the rest.
+
+    Ways are kept whole. One row per stored way and node, with its number of references and whether all of it lies in
+    the city box.
+    """
+    return cropping.inventory(jobs.store_crop(scratch_table(spark, "city_map"), Inputs(spark, data_dir).map_extract))
+
+
 def drivable_ways(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ways of the whole regional extract that a cab may use, with their class and name.
 

@@ -1,13 +1,15 @@
 """Landing, cleaning and enriching trips."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripgap.jobs import enrichment, landing
+from tripgap.jobs import daily_trips, enrichment, landing
 from tripgap.operators import trips
 from tripgap.plans.inputs import Inputs, scratch_table
 from tripgap.runtime import work_folder
 from tripgap.sources.lookup_csv import write_lookup_csv
 from tripgap.sources.tables import trip_paths
+from tripgap.sources.trip_files import MonthRange
 
 
 def land_trip_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +50,53 @@ def trip_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     table = enrichment.enrich_trip_files(
         spark, trip_paths(data_dir), f"{folder}/lookup", f"{folder}/enriched_trips", inputs.rules.cleaning
     )
-    return table.read().drop(*enrichment.BY_DAY)
+    return table.read().drop(daily_trips.DAY)
+
+
+def _quarter_of(month: str) -> MonthRange:
+    first = (int(month[5:]) - 1) // 3 * 3 + 1
+    return MonthRange(f"{month[:4]}-{first:02d}", f"{month[:4]}-{first + 2:02d}")
+
+
+def enrichment_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the months and enrich them a quarter at a time, newest first; then bring the newest up to date again.
+
+    Each run replaces only what its own months gave to the table. One row per file month, pickup date and pickup cell
+    of the result, with its trips, passengers, fares and the trips that paid an airport fee.
+    """
+    inputs, landed, table = Inputs(spark, data_dir), scratch_table(spark, "landed"), scratch_table(spark, "backfill")
+    lookup_csv = work_folder(spark, "lookup")
+    write_lookup_csv(inputs.lookup, lookup_csv)
+    landing.land_months(landed, inputs.trip_layouts, inputs.table("trip_files"))
+    quarters = sorted(set(map(_quarter_of, landed.parts)), reverse=True)
+    for quarter in quarters + quarters[:1] or [MonthRange()]:
+        enrichment.enrich_months(table, landed.path, lookup_csv, quarter, inputs.rules.cleaning)
+    keys = "file_month", F.col(daily_trips.DAY).alias("pickup_date"), F.col(trips.PICKUP_CELL).alias("h3_cell")
+    return table.read().groupBy(*keys).agg(
+        F.count("*").alias("trip_count"),
+        F.sum("passenger_count").alias("passengers"),
+        F.sum("fare_amount").alias("fare_usd"),
+        F.expr("count_if(airport_fee > 0 AND NOT isnan(airport_fee)) AS airport_fee_trips"),
+    )
+
+
+def enriched_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the enriched trips month by month, and merge the small files that this leaves.
+
+    One row per pickup date of the compacted table: its trips, pickup cells and fares, its number of files before and
+    after, and its final size.
+    """
+    inputs, table = Inputs(spark, data_dir), scratch_table(spark, "compaction")
+    months = sorted(month for (month,) in inputs.raw_trips.select("file_month").distinct().collect())
+    for month in months or [None]:
+        daily_trips.append(table, inputs.enriched_trips.filter(F.col("file_month") == month))
+    sizes = daily_trips.compact(table)
+    days = table.read().groupBy(daily_trips.DAY).agg(
+        F.count("*").alias("trip_count"),
+        F.count_distinct(trips.PICKUP_CELL).alias("pickup_cells"),
+        F.sum("fare_amount").alias("fare_usd"),
+    )
+    return days.join(sizes, daily_trips.DAY).withColumnRenamed(daily_trips.DAY, "pickup_date")
 
 
 def staged_trips(spark: SparkSession, data_dir: str) -> DataFrame:

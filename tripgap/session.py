@@ -17,6 +17,8 @@ _DEFAULTS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
     # Iterative jobs and micro-batches repeat their plans; at the default of 100 their compiled code is evicted.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark removes a checkpoint that it wrote once no DataFrame of this session needs it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

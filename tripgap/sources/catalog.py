@@ -1,6 +1,5 @@
 """Named tables: stored tables that are also registered in Spark's catalog, for SQL users and dashboards."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,31 +40,53 @@ class Warehouse:
         return self.spark.table(self.full_name(name))
 
     def publish(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), note: dict | None = None
+        self, name: str, rows: DataFrame, partition_column: str | None = None, note: dict | None = None
     ) -> DataFrame:
         """Rebuild a named table from ``rows`` and read it back. Readers see the old rows until it is complete."""
-        self.stored(name).replace(rows, partition_by, note)
-        self.register(name, partition_by)
+        self.stored(name).replace(rows, partition_column, note)
+        self.register(name)
         return self.table(name)
 
-    def register(self, name: str, partition_by: Sequence[str] = (), stored: StoredTable | None = None) -> None:
+    def register(self, name: str, stored: StoredTable | None = None) -> None:
         """Point a catalog entry at the current files of a stored table, by default the warehouse's own of that name.
 
-        The entry never owns the files.
+        The entry never owns the files, and is switched in one step: a plain table by its location, and a partitioned
+        one as a view over a table for each load. Only a plain table whose columns change has to be made anew.
         """
-        stored, table = stored or self.stored(name), self.full_name(name)
-        columns, location = stored.schema.toNullable(), self._literal(stored.folder)
-        if self.spark.catalog.tableExists(table):
-            if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
-                raise ValueError(f"{table} exists and was not published by this library.")
-            if not partition_by and self.spark.table(table).schema == columns:
-                self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
-                return
-            self.spark.sql(f"DROP TABLE {table}")
-        layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        self.spark.sql(f"CREATE TABLE {table} ({columns.toDDL()}) USING parquet {layout} LOCATION {location}")
-        if partition_by:
-            self.spark.catalog.recoverPartitions(table)
+        stored, table, catalog = stored or self.stored(name), self.full_name(name), self.spark.catalog
+        kind = catalog.getTable(table).tableType if catalog.tableExists(table) else None
+        if kind not in (None, "EXTERNAL", "VIEW"):
+            raise ValueError(f"{table} exists and was not published by this library.")
+        if stored.partition_column:
+            select = self._select_partitions(table, stored)
+            if kind == "EXTERNAL":
+                self.spark.sql(f"DROP TABLE {table}")
+            self.register_view(name, select)
+        elif kind == "EXTERNAL" and self.spark.table(table).schema == stored.schema.toNullable():
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {self._literal(stored.folder)}")
+        else:
+            if kind:
+                self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {table}")
+            self._create(table, stored, stored.folder)
+
+    def _create(self, table: str, stored: StoredTable, folder: str) -> None:
+        columns, location = stored.schema.toNullable().toDDL(), self._literal(folder)
+        layout = f"PARTITIONED BY ({stored.partition_column})" if stored.partition_column else ""
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {layout} LOCATION {location}")
+
+    def _select_partitions(self, table: str, stored: StoredTable) -> str:
+        """Register each load as a table of its own, and return a statement that reads their current partitions."""
+        nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in stored.schema)
+        selects = [f"SELECT {nulls} WHERE false"]
+        for load, folders in stored.loads().items():
+            version = f"{table}_{load.rpartition('-')[2]}"
+            self._create(version, stored, load)
+            self.spark.catalog.recoverPartitions(version)
+            current = ", ".join(f"'{folder.rpartition('=')[2]}'" for folder in folders)
+            whole = len(folders) == len(files.list_names(self.spark, load))
+            condition = "true" if whole else f"{stored.partition_column} IN ({current})"
+            selects.append(f"SELECT {', '.join(stored.schema.names)} FROM {version} WHERE {condition}")
+        return " UNION ALL ".join(selects)
 
     def register_view(self, name: str, select: str) -> None:
         """Store a SELECT statement as a named view."""

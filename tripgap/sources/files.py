@@ -3,7 +3,7 @@
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from urllib.parse import quote
 
@@ -68,9 +68,24 @@ def _draft_name(path: str) -> str:
     return posixpath.join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}")
 
 
-def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """``path``, ``size_bytes`` and ``modified_at`` of the files below a folder. No contents are read."""
-    listing = spark.read.load(folder, format="binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+def hand_over(spark: SparkSession, folder: str, target: str) -> None:
+    """Move the visible files of ``folder`` into ``target``, one by one. If it is interrupted, call it again."""
+    system, location = _hadoop(spark, target)
+    system.mkdirs(location)
+    for name in list_names(spark, folder):
+        if not system.rename(_hadoop(spark, f"{folder}/{name}")[1], _hadoop(spark, f"{target}/{name}")[1]):
+            raise OSError(f"Could not move {folder}/{name} to {target}.")
+
+
+def literal(path: str) -> str:
+    """A pattern that matches only ``path``, since Spark's readers take every path as a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def list_files(spark: SparkSession, folders: str | Sequence[str], pattern: str = "*") -> DataFrame:
+    """``path``, ``size_bytes`` and ``modified_at`` of the files below some folders. No contents are read."""
+    paths = [folders] if isinstance(folders, str) else list(folders)
+    listing = spark.read.load(paths, format="binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
     return listing.select("path", F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at"))
 
 

@@ -1,6 +1,7 @@
 """The zone-to-cell lookup as CSV, the form in which people keep and exchange it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 LOOKUP_COLUMNS = {"location_id": "bigint", "h3_res8": "string", "zone_name": "string", "borough": "string"}
 
@@ -18,13 +19,18 @@ def write_lookup_csv(lookup: DataFrame, path: str) -> None:
 
 
 def read_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a lookup with or without names. Columns are taken by position and have declared types.
+    """Read a lookup by the names in its header, in any order and letter case. Unknown columns are left out.
 
-    A malformed line would silently lose a zone's trips and a repeated id would multiply them, so either is an error.
+    The zone name and the borough are optional. A malformed line, or files with differing headers, would silently lose
+    a zone's trips and a repeated id would multiply them, so each is an error.
     """
-    width = len(spark.read.csv(path, **_READING).columns) or len(LOOKUP_COLUMNS)
-    schema = ", ".join(f"{name} {kind}" for name, kind in list(LOOKUP_COLUMNS.items())[:width])
-    lookup = spark.read.csv(path, schema, **_READING)
+    header = spark.read.csv(path, **_READING).columns or list(LOOKUP_COLUMNS)
+    names = [name.strip().lower() for name in header]
+    if missing := [name for name in ("location_id", "h3_res8") if name not in names]:
+        raise ValueError(f"The lookup {path} lacks the column {' and '.join(missing)}.")
+    kinds = [LongType() if name == "location_id" else StringType() for name in names]
+    typed = spark.read.csv(path, StructType(list(map(StructField, header, kinds))), enforceSchema=False, **_READING)
+    lookup = typed.toDF(*names).select(*[name for name in LOOKUP_COLUMNS if name in names])
     if repeated := lookup.groupBy("location_id").count().filter("count > 1").first():
         raise ValueError(f"The lookup {path} lists the location id {repeated['location_id']} more than once.")
     return lookup

@@ -7,8 +7,10 @@ are left to the storage's own expiry rules. One job writes to a table at a time.
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -63,14 +65,34 @@ class StoredTable:
         wanted = self.parts if parts is None else parts
         return [f"{self.path}/{folder}" for part in wanted for folder in self.parts.get(part, [])]
 
+    @property
+    def partition_column(self) -> str | None:
+        """The column that the parts are the values of, if the table is partitioned."""
+        return self._state.get("partition_column")
+
+    def loads(self, parts: Iterable[str] | None = None) -> dict[str, list[str]]:
+        """The current folders of a partitioned table, by the folder of the load that wrote them."""
+        grouped = defaultdict(list)
+        for folder in self.folders(parts):
+            grouped[folder.rpartition("/")[0]].append(folder)
+        return dict(grouped)
+
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The rows of the given parts, by default of all."""
-        folders = self.folders(parts)
-        return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), note: dict | None = None) -> None:
+        def partitions(load: str, folders: list[str]) -> DataFrame:
+            whole = len(folders) == len(files.list_names(self.spark, load))
+            rows = self.spark.read.schema(self.schema).option("basePath", load).parquet(*[load] if whole else folders)
+            return rows.select(*self.schema.names)
+
+        if self.partition_column and (loads := self.loads(parts)):
+            return reduce(DataFrame.union, [partitions(*load) for load in loads.items()])
+        return self.spark.read.schema(self.schema).parquet(*self.folders(parts))
+
+    def replace(self, rows: DataFrame, partition_column: str | None = None, note: dict | None = None) -> None:
         """Make ``rows`` the whole table. They may be derived from its present contents."""
-        self.commit({WHOLE: [self.write_load(rows, partition_by)]}, rows.schema, note)
+        parts = self.write_partitions(rows, partition_column) if partition_column else {WHOLE: [self.write_load(rows)]}
+        self.commit(parts, rows.schema, note, partition_column)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to an unpartitioned table without rewriting it."""
@@ -78,9 +100,7 @@ class StoredTable:
 
     def replace_parts(self, rows: DataFrame, part: Column, note: dict | None = None) -> None:
         """Replace the parts that ``rows`` fall into and keep the others. ``part`` must be fit for a folder name."""
-        load = self.write_load(rows.withColumn("part", part).hint("rebalance", "part"), ["part"])
-        written = files.list_names(self.spark, f"{self.path}/{load}")
-        parts = {name.removeprefix("part="): [f"{load}/{name}"] for name in written}
+        parts = self.write_partitions(rows.withColumn("part", part).hint("rebalance", "part"), "part")
         self.commit(self.parts | parts, rows.schema, note)
 
     @contextmanager
@@ -96,10 +116,23 @@ class StoredTable:
         rows.write.parquet(f"{self.path}/{load}", partitionBy=list(partition_by), compression="snappy")
         return load
 
-    def commit(self, parts: dict[str, list[str]], schema: StructType | None = None, note: dict | None = None) -> None:
+    def write_partitions(self, rows: DataFrame, column: str) -> dict[str, list[str]]:
+        """``write_load`` with a folder for each value of ``column``. Returns those as parts, to be committed."""
+        load = self.write_load(rows, [column])
+        written = files.list_names(self.spark, f"{self.path}/{load}")
+        return {name.removeprefix(f"{column}="): [f"{load}/{name}"] for name in written}
+
+    def commit(
+        self,
+        parts: dict[str, list[str]],
+        schema: StructType | None = None,
+        note: dict | None = None,
+        partition_column: str | None = None,
+    ) -> None:
         """Make the given folders current, in one step."""
         version = self._state["version"] + 1
         state = {"version": version, "parts": parts, "schema": schema and schema.jsonValue(), "note": note or {}}
+        state["partition_column"] = partition_column
         files.create_text(self.spark, f"{self.path}/_commits/{version:010d}.json", json.dumps(state))
         self._state = state
 
@@ -107,7 +140,10 @@ class StoredTable:
         """The folders of superseded and abandoned writes, which may be expired once their readers are done."""
         in_use = {folder.split("/")[0] for folders in self.parts.values() for folder in folders}
         loads = [name for name in files.list_names(self.spark, self.path) if name.startswith("load-")]
-        return [f"{self.path}/{name}" for name in loads if name not in in_use]
+        unused = [f"{self.path}/{name}" for name in loads if name not in in_use]
+        for load, current in self.loads().items() if self.partition_column else ():
+            unused += sorted({f"{load}/{name}" for name in files.list_names(self.spark, load)} - set(current))
+        return unused
 
 
 def current_folders(spark: SparkSession, locations: Iterable[str]) -> list[str]:

@@ -1,14 +1,19 @@
 """Monthly trip files, whose column types and letter case drift from month to month."""
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import partial, reduce
+from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripgap.functions.clock import utc_wall_clock
 from tripgap.runtime import run_together
+from tripgap.sources import files
+from tripgap.sources.stored import StoredTable
 
 # The trip columns, each with a type that holds the values of every month.
 TRIP_COLUMNS = {
@@ -37,7 +42,24 @@ TRIP_COLUMNS = {
 OPTIONAL_COLUMNS = ("improvement_surcharge", "congestion_surcharge", "airport_fee")
 
 # A path up to the end of its last name that holds a month, written 2023-01 or year=2023/month=01.
-_UP_TO_MONTH = r"^(.*(?<![0-9A-Za-z])(\d{4})(?:-|/month=)(0[1-9]|1[0-2])(?![0-9A-Za-z])[^/]*)"
+_UP_TO_MONTH = r"^(.*(?<![0-9A-Za-z])(\d{4})(?:-(?=\d\d)|/month=)(0?[1-9]|1[0-2])(?![0-9A-Za-z])%s[^/]*)"
+# A folder stands for a month, unless its name goes on to a day. Only outside such folders does a file's name count.
+_MONTH_FOLDER, _MONTH_FILE = _UP_TO_MONTH % r"(?!-\d\d)" + "/", _UP_TO_MONTH % "" + "$"
+
+
+class MonthRange(NamedTuple):
+    """The ``YYYY-MM`` months from ``first`` to ``last``, both included. By default all."""
+
+    first: str = "0000-00"
+    last: str = "9999-99"
+
+    @classmethod
+    def chosen(cls, first: str | None, last: str | None) -> "MonthRange":
+        """One month if only ``first`` is given, all up to ``last`` if only that is, and all if neither is."""
+        return cls(first or cls().first, last or first or cls().last)
+
+    def covers(self, month: Column) -> Column:
+        return month.between(self.first, self.last)
 
 
 def normalize_trips(raw: DataFrame, keep: Sequence[str | Column] = ()) -> DataFrame:
@@ -63,49 +85,95 @@ def union_trips(layouts: Iterable[DataFrame], keep: Sequence[str | Column] = ())
     return reduce(DataFrame.unionByName, [normalize_trips(raw, keep) for raw in layouts])
 
 
+def no_trips(spark: SparkSession, **more: str) -> DataFrame:
+    """An empty table of the trip columns, and of ``more`` with their types."""
+    return spark.createDataFrame([], ", ".join(f"{name} {kind}" for name, kind in (TRIP_COLUMNS | more).items()))
+
+
+def _uniform_parts(spark: SparkSession, paths: list[str]) -> list[tuple[list[str], DataFrame]]:
+    """Divide the files at ``paths`` into parts that one scan can read without losing a column.
+
+    Spark's executors merge the footers of all the files, on any storage that Spark can read. Where two of them
+    disagree on a type, the files are halved in the order of their paths, since a layout lasts for months on end.
+    """
+    try:
+        opened = spark.read.parquet(*paths)
+        return [(paths, opened if len(opened.inputFiles()) == 1 else spark.read.parquet(*paths, mergeSchema=True))]
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+    found = sorted(files.literal(path) for (path,) in files.list_files(spark, paths).select("path").collect())
+    halves = found[: len(found) // 2], found[len(found) // 2 :]
+    return sum(run_together(spark, *[partial(_uniform_parts, spark, half) for half in halves]), [])
+
+
 def read_trip_layouts(spark: SparkSession, locations: Sequence[str]) -> list[DataFrame]:
-    """Read Parquet files or folders, each of one layout, as one DataFrame per distinct layout.
+    """Read Parquet files or folders, whose files may differ in layout, as one DataFrame per distinct layout.
 
     Spark cannot merge a bigint column with a double one, so each layout needs a scan of its own.
     """
     if not locations:
         raise ValueError("No trip files were given.")
-    opened = run_together(spark, *[partial(spark.read.parquet, location) for location in locations])
-    by_layout = defaultdict(dict)
-    for location, trips in zip(locations, opened):
-        by_layout[trips.schema][location] = trips
+    by_layout = defaultdict(list)
+    for parts in run_together(spark, *[partial(_uniform_parts, spark, [location]) for location in locations]):
+        for paths, trips in parts:
+            by_layout[trips.schema].append((paths, trips))
     return [
-        spark.read.schema(layout).parquet(*alike) if len(alike) > 1 else alike.popitem()[1]
+        spark.read.schema(layout).parquet(*[path for paths, _ in alike for path in paths], recursiveFileLookup=True)
+        if len(alike) > 1
+        else alike[0][1]
         for layout, alike in by_layout.items()
     ]
 
 
 def read_trip_files(spark: SparkSession, locations: Sequence[str], keep: Sequence[str | Column] = ()) -> DataFrame:
-    """Read Parquet files or folders, each of one layout, as one table in the common types."""
+    """Read Parquet files or folders, whose files may differ in layout, as one table in the common types."""
     return union_trips(read_trip_layouts(spark, locations), keep)
 
 
-def month_folder(month: str) -> str:
-    """The folder of a ``YYYY-MM`` month, relative to a table partitioned by ``with_month_folders``."""
-    return f"year={month[:4]}/month={month[5:]}"
-
-
 def with_month_folders(trips: DataFrame) -> DataFrame:
     """Add the partition columns ``year`` and ``month``. They follow ``file_month``, never a trip's own dates."""
     return trips.withColumns({"year": F.substring("file_month", 1, 4), "month": F.substring("file_month", 6, 2)})
 
 
-def read_trip_months(spark: SparkSession, root: str, months: Iterable[str]) -> DataFrame:
-    """Read the given ``YYYY-MM`` months from a plain tree of ``year=YYYY/month=MM`` folders."""
-    return read_trip_files(spark, [f"{root}/{month_folder(month)}" for month in months])
+def month_folders(spark: SparkSession, root: str) -> dict[str, list[str]]:
+    """The folders of each ``YYYY-MM`` month, below landed trips or a plain tree of ``year=YYYY/month=MM`` folders."""
+    landed, found = StoredTable(spark, root), defaultdict(list)
+    if landed.exists:
+        return {month: landed.folders([month]) for month in landed.parts}
+    for year in files.list_names(spark, landed.path):
+        for month in files.list_names(spark, f"{landed.path}/{year}"):
+            if named := re.fullmatch(r"year=(\d{4})/month=(\d\d?)", f"{year}/{month}"):
+                found[f"{named[1]}-{named[2]:0>2}"].append(f"{landed.path}/{named[0]}")
+    if not found:
+        raise FileNotFoundError(f"{root} holds neither landed trips nor year=/month= folders.")
+    return dict(found)
+
+
+def read_trip_months(spark: SparkSession, root: str, months: MonthRange = MonthRange()) -> DataFrame:
+    """The trips in those ``month_folders`` that lie in the range, with their folder's month as ``file_month``.
+
+    No other folder is opened, and a month that is not there adds nothing.
+    """
+    chosen = [folders for month, folders in month_folders(spark, root).items() if months.first <= month <= months.last]
+    if not (locations := sum(chosen, [])):
+        return no_trips(spark, file_month="string")
+    # This runs for every trip, so it takes the path apart without a regular expression.
+    year, month = (F.substring_index("_metadata.file_path", f"/{name}=", -1) for name in ("year", "month"))
+    named = F.concat_ws("-", F.substring(year, 1, 4), F.lpad(F.substring_index(month, "/", 1), 2, "0"))
+    return read_trip_files(spark, locations, [named.alias("file_month")])
+
+
+def _month_match(path: Column, group: int) -> Column:
+    folder, file = (F.regexp_extract(path, pattern, group) for pattern in (_MONTH_FOLDER, _MONTH_FILE))
+    return F.when(folder != "", folder).when(file != "", file)
 
 
 def month_in_path(path: Column) -> Column:
-    """The ``YYYY-MM`` month that a file's path names; null if it names none."""
-    year, month = (F.regexp_extract(path, _UP_TO_MONTH, group) for group in (2, 3))
-    return F.when(year != "", F.concat_ws("-", year, month))
+    """The ``YYYY-MM`` month that a file's folder names, or else the file itself; null if neither does."""
+    return F.concat(_month_match(path, 2), F.lit("-"), F.lpad(_month_match(path, 3), 2, "0"))
 
 
 def delivery_in_path(path: Column) -> Column:
-    """The monthly file, or the month's folder of part files, that a path belongs to."""
-    return F.regexp_extract(path, _UP_TO_MONTH, 1)
+    """What a file was delivered as: its month's folder, or else its own name without any ``part`` number."""
+    return F.regexp_replace(_month_match(path, 1), r"(?i)[-_.]part[-_]?\d+(?=[^/]*$)", "")

@@ -3,96 +3,151 @@
 A stream of rows has one fixed schema, but the months do not. So the stream carries only the files' names, into a
 log of arrivals, and each month with a new arrival is then read in whatever layout it came in.
 
-The inbox holds deliveries: a file, or a folder of part files, whose name gives the month as ``2023-01`` or as
-``year=2023/month=01``. A month is stored from its latest delivery, so one that is sent again adds no rows. If that
-delivery was cut short, the month stays as it is, with an error in the log, and does not hold up the others.
+The inbox holds deliveries, whose names give the month as ``2023-01`` or as ``year=2023/month=01``: a folder with all the
+files in it, whatever they are called, or else a file, together with those that differ only in a ``part`` number. A
+month is stored from its latest delivery, so one that is sent again adds no rows. A file that is overwritten counts
+as delivered again. If a delivery was cut short, its month stays as it is, with an error in the log, and does not hold
+up the others. Taking files out of the inbox changes nothing.
 """
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripgap.jobs.landing import write_months
-from tripgap.operators.keys import last_per_key
-from tripgap.runtime import spread
+from tripgap.runtime import broadcast_if_small, spread
 from tripgap.sources import files
 from tripgap.sources.footers import add_footers
 from tripgap.sources.stored import StoredTable
-from tripgap.sources.trip_files import TRIP_COLUMNS, delivery_in_path, month_in_path, read_trip_files
+from tripgap.sources.trip_files import TRIP_COLUMNS, delivery_in_path, month_in_path, no_trips, read_trip_files
 from tripgap.streaming.runner import StreamJob
 
 log = logging.getLogger(__name__)
 
+RAW_TRIPS = "raw_trips"
+
 _LISTING = "path string, modificationTime timestamp, length long, content binary"
 _LINEAGE = {"file_month": "string", "source_file": "string", "ingested_at": "timestamp"}
+_LOAD = "file_month string, load_no int, delivery string, trip_rows bigint, filled_rows map<string, bigint>"
 
 
-def _latest_deliveries(arrivals: DataFrame) -> DataFrame:
-    """Per month: its ``delivery``, the ``locations`` in it, each of one layout, and a ``version`` of its files."""
-    location = F.expr("if(path = delivery, path, regexp_replace(path, '/[^/]*$', ''))")
-    deliveries = arrivals.groupBy("file_month", "delivery").agg(
-        F.collect_set(location).alias("locations"),
-        F.concat_ws(" ", "delivery", F.count("*")).alias("version"),
-        F.max(F.struct("seen_at", "modified_at", "path")).alias("recency"),
+def _latest_deliveries(arrivals: DataFrame, inbox: str) -> dict[str, list[Row]]:
+    """Each month's deliveries, latest last, with the ``paths`` and the ``stamps`` of their files as they are now."""
+    present = arrivals.join(files.list_files(arrivals.sparkSession, inbox, "*.parquet"), "path")
+    modified, seen = F.unix_micros("modified_at"), F.unix_micros("seen_at")
+    deliveries = present.groupBy("file_month", "delivery").agg(
+        F.collect_set("path").alias("paths"),
+        F.collect_set(F.xxhash64("path", "size_bytes", modified)).alias("stamps"),
+        F.max(F.array(F.greatest(seen, modified), modified)).alias("recency"),
     )
-    return last_per_key(deliveries, ["file_month"], "recency").drop("recency")
+    months = {}
+    for delivery in sorted(deliveries.collect(), key=lambda row: (row["recency"], row["delivery"])):
+        months.setdefault(delivery["file_month"], []).append(delivery)
+    return months
 
 
-def _damaged_months(arrivals: DataFrame, deliveries: list[str]) -> dict[str, str]:
-    """The months among ``deliveries`` that have an unreadable file, each with one such file."""
-    if not deliveries:
-        return {}
-    delivered = arrivals.filter(F.col("delivery").isin(deliveries)).select("file_month", "path")
-    unreadable = add_footers(spread(delivered, "path")).filter("footer_columns IS NULL")
-    return dict(unreadable.groupBy("file_month").agg(F.min("path")).collect())
+def _is_news(delivery: Row, stored: dict | None) -> bool:
+    if not stored:
+        return True
+    later = delivery["delivery"] == stored["loads"][-1]["delivery"] or delivery["recency"] >= stored["recency"]
+    return later and not set(delivery["stamps"]) <= set(stored["stamps"])
 
 
-def _store_new_months(table: StoredTable, arrivals: DataFrame) -> None:
-    latest = {row["file_month"]: row for row in _latest_deliveries(arrivals).collect()}
-    if latest.pop(None, None):
+def _due_deliveries(table: StoredTable, arrivals: DataFrame, inbox: str) -> dict[str, Row]:
+    months, due = _latest_deliveries(arrivals, inbox), {}
+    if months.pop(None, None):
         log.warning("The inbox holds files that name no month; they are listed in the arrivals and not stored")
-    due = {month: row for month, row in latest.items() if table.note.get(month) != row["version"]}
-    for month, path in _damaged_months(arrivals, [row["delivery"] for row in due.values()]).items():
-        log.error("%s is not readable; %s stays as it is until it is delivered again", path, month)
-        del due[month]
-    if table.exists and not due:
-        return
-    columns = ", ".join(f"{name} {kind}" for name, kind in (TRIP_COLUMNS | _LINEAGE).items())
-    written, trips = {}, table.spark.createDataFrame([], columns)
+    for month, (*earlier, latest) in months.items():
+        if _is_news(latest, table.note.get(month)):
+            due[month] = latest
+            for delivery in earlier:
+                log.warning("%s is superseded by %s", delivery["delivery"], latest["delivery"])
     if due:
-        locations = [location for row in due.values() for location in row["locations"]]
-        sourced = read_trip_files(table.spark, locations, keep=[F.col("_metadata.file_path").alias("source_file")])
-        trips = sourced.select(
-            *TRIP_COLUMNS,
-            month_in_path(F.col("source_file")).alias("file_month"),
-            "source_file",
-            F.current_timestamp().alias("ingested_at"),
-        )
-        written = write_months(table, trips)
+        listed = [(month, path) for month, delivery in due.items() for path in delivery["paths"]]
+        footers = add_footers(spread(table.spark.createDataFrame(listed, "file_month string, path string"), "path"))
+        for month, path in footers.filter("footer_columns IS NULL").groupBy("file_month").agg(F.min("path")).collect():
+            log.error("%s is not readable; %s stays as it is until it is delivered again", path, month)
+            del due[month]
+    return due
+
+
+def _count_loads(table: StoredTable, trips: DataFrame, folders: list[str]) -> dict[str, dict]:
+    """Per month in the written ``folders``: its rows, and those in which each column is neither null nor NaN."""
+    values = [f"nanvl({name}, NULL)" if kind == "double" else name for name, kind in TRIP_COLUMNS.items()]
+    filled = ", ".join(f"'{name}', count({value})" for name, value in zip(TRIP_COLUMNS, values))
+    written = table.spark.read.schema(trips.schema).parquet(*[f"{table.path}/{folder}" for folder in folders])
+    counts = written.groupBy("file_month").agg(F.count("*"), F.expr(f"map({filled})"))
+    return {month: {"trip_rows": rows, "filled_rows": columns} for month, rows, columns in counts.collect()}
+
+
+def _store_new_months(table: StoredTable, arrivals: DataFrame, inbox: str) -> None:
+    """Write the months that are due, and commit them in one step with the record of their loads."""
+    if not (due := _due_deliveries(table, arrivals, inbox)):
+        if not table.exists:
+            table.commit({}, no_trips(table.spark, **_LINEAGE).schema)
+        return
+    paths = [files.literal(path) for delivery in due.values() for path in delivery["paths"]]
+    sourced = read_trip_files(table.spark, paths, keep=[F.col("_metadata.file_path").alias("source_file")])
+    months = broadcast_if_small(arrivals.filter(F.col("file_month").isin(*due)).select("source_file", "file_month"))
+    trips = sourced.join(months, "source_file").withColumn("ingested_at", F.current_timestamp())
+    trips = trips.select(*TRIP_COLUMNS, *_LINEAGE)
+    written = write_months(table, trips)
+    counts, note = _count_loads(table, trips, list(written.values())), dict(table.note)
+    for month, delivery in due.items():
+        load = {"delivery": delivery["delivery"], "trip_rows": 0, "filled_rows": dict.fromkeys(TRIP_COLUMNS, 0)}
+        loads = [*note.get(month, {}).get("loads", []), load | counts.get(month, {})]
+        note[month] = {"stamps": delivery["stamps"], "recency": delivery["recency"], "loads": loads}
     parts = {month: [written[month]] if month in written else [] for month in due}
-    table.commit(table.parts | parts, trips.schema, table.note | {month: row["version"] for month, row in due.items()})
+    table.commit(table.parts | parts, trips.schema, note)
 
 
 def ingest_months(job: StreamJob, inbox: str) -> DataFrame:
-    """Store the months that have newly arrived in ``inbox``, uncleaned, and return the table of all raw trips.
+    """Store the months that have newly arrived or changed in ``inbox``, uncleaned, and return all raw trips.
 
     Rows are kept in the common types under ``year=YYYY/month=MM``, with their source file and time of ingestion.
     """
     listing = job.reader().load(inbox, "binaryFile", _LISTING, pathGlobFilter="*.parquet", recursiveFileLookup=True)
-    below_inbox = F.substr("path", F.lit(len(files.qualified(job.spark, inbox)) + 1))
+    below_inbox = F.substr("path", F.lit(len(files.qualified(job.spark, inbox)) + 2))
     arrivals = listing.select(
         "path",
+        F.col("_metadata.file_path").alias("source_file"),
         month_in_path(below_inbox).alias("file_month"),
-        delivery_in_path(F.col("path")).alias("delivery"),
-        F.col("modificationTime").alias("modified_at"),
+        delivery_in_path(below_inbox).alias("delivery"),
         F.current_timestamp().alias("seen_at"),
     )
-    table = job.table("raw_trips")
-    job.append(arrivals, "arrivals", catch_up=lambda: _store_new_months(table, job.read_appended(arrivals, "arrivals")))
+    table = job.table(RAW_TRIPS)
+
+    def catch_up() -> None:
+        _store_new_months(table, job.read_appended(arrivals, "arrivals"), inbox)
+
+    job.append(arrivals, "arrivals", catch_up=catch_up)
     return table.read()
 
 
+def load_history(job: StreamJob) -> DataFrame:
+    """One row for each time that a month was stored: the delivery, its rows, and the ``filled_rows`` per column."""
+    loads = [
+        load | {"file_month": month, "load_no": number}
+        for month, stored in job.table(RAW_TRIPS).note.items()
+        for number, load in enumerate(stored["loads"], 1)
+    ]
+    return job.spark.createDataFrame(loads, _LOAD)
+
+
+def corrections(job: StreamJob) -> DataFrame:
+    """Per month: how often it was stored, and its rows and its rows with a tip after the first load and now."""
+    firsts = load_history(job).groupBy("file_month").agg(
+        F.max("load_no").alias("loads"),
+        F.min_by("trip_rows", "load_no").alias("first_rows"),
+        F.min_by(F.col("filled_rows")["tip_amount"], "load_no").alias("first_tip_rows"),
+    )
+    stored = job.table(RAW_TRIPS).read().groupBy("file_month")
+    now = stored.agg(F.count("*").alias("trip_rows"), F.expr("count(nanvl(tip_amount, NULL)) AS tip_rows"))
+    both = firsts.join(now, "file_month", "left").fillna(0)
+    return both.select("file_month", "loads", "first_rows", "trip_rows", "first_tip_rows", "tip_rows")
+
+
 def month_summary(trips: DataFrame) -> DataFrame:
     """Per ``file_month`` of the raw trips: its rows, those with a passenger count, and its range of pickup times."""
     return trips.groupBy("file_month").agg(

@@ -4,9 +4,9 @@ A streaming job owns one folder, which must be on storage that all executors sha
 whatever has arrived and ends; given an interval, it keeps looking for new files until it is stopped.
 """
 
-import posixpath
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,26 +15,36 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from tripgap.runtime import cut_lineage, session_settings
 from tripgap.sources import files
 from tripgap.sources.stored import StoredTable
-from tripgap.sources.trip_files import union_trips
+from tripgap.sources.trip_files import no_trips
+from tripgap.streaming.intake import Intake
 
-_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STORE_LOGS_CHANGES = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 _STATE_ON_DISK = {
-    _STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     _STORE_LOGS_CHANGES: "true",
     # Counting the stored rows costs a lookup for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Those settings hold for the whole session while a stream starts, so streams start one at a time.
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
-    """Where a streaming job keeps its checkpoint and tables, and at what pace it runs."""
+    """Where a streaming job keeps its checkpoint and tables, and at what pace it runs.
+
+    A backlog is worked off in batches of ``bytes_per_batch``, or of ``files_per_batch`` if that is given, so a restart
+    repeats no more than one of them.
+    """
 
     spark: SparkSession
     folder: str
     files_per_batch: int | None = None
     interval_s: int | None = None
+    bytes_per_batch: int = 16 << 30
+    _intakes: dict[str, Intake] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @property
     def checkpoint(self) -> str:
@@ -44,32 +54,36 @@ class StreamJob:
         return StoredTable(self.spark, f"{self.folder}/{name}")
 
     def reader(self) -> DataStreamReader:
-        reader = self.spark.readStream
-        return reader.option("maxFilesPerTrigger", self.files_per_batch) if self.files_per_batch else reader
+        # By default a file stream skips files that are a week older than its newest, as those of a backfill may be.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
+        if self.files_per_batch:
+            return reader.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.option("maxBytesPerTrigger", self.bytes_per_batch)
 
-    def read_trips(self, locations: Sequence[str]) -> DataFrame:
-        """One stream, in the common types, of the Parquet files arriving in ``locations``, each of one layout."""
+    def read_trips(self, locations: Sequence[str], distinct: bool = False) -> DataFrame:
+        """One stream, in the common types, of the Parquet files arriving in ``locations`` in any layout.
 
-        def stream(location: str) -> DataFrame:
-            # A file source refuses the path of a single file, but accepts a pattern that matches only that file.
-            parent, name = posixpath.split(location.rstrip("/"))
-            return self.reader().schema(self.spark.read.parquet(location).schema).parquet(f"{parent}/{{{name}}}")
-
-        return union_trips(map(stream, locations))
+        The folders may still be empty. With ``distinct``, copies of a record that arrive together come as one row.
+        """
+        folder = f"{self.folder}/intake"
+        intake = Intake(self.spark, folder, locations, self.bytes_per_batch, self.files_per_batch, distinct)
+        intake.take_in()
+        self._intakes[folder] = intake
+        return self.reader().schema(no_trips(self.spark).schema).parquet(intake.ready)
 
-    def run(
-        self, writer: DataStreamWriter, catch_up: Callable[[], None] = lambda: None, state_on_disk: bool = False
-    ) -> None:
+    def run(self, writer: DataStreamWriter, catch_up: Callable[[], None] = lambda: None) -> None:
         """Run a stream to its end, calling ``catch_up`` at intervals on the way and once more at the end.
 
-        ``state_on_disk`` is for a stream whose state grows with its input and so would not fit the executors' memory.
+        State is kept on disk unless the session names another store, since none of these streams ever forgets any.
         """
         trigger = {"processingTime": f"{self.interval_s} seconds"} if self.interval_s else {"availableNow": True}
-        with session_settings(self.spark, _STATE_ON_DISK if state_on_disk else {}):
+        with _STARTING, session_settings(self.spark, _STATE_ON_DISK):
             query = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
         try:
             while not query.awaitTermination(self.interval_s or 60):
                 catch_up()
+                for intake in self._intakes.values() if self.interval_s else ():
+                    intake.take_in()
         finally:
             query.stop()
         catch_up()
@@ -133,5 +147,4 @@ class RunningCounts:
         return groups.select(F.col("key").cast(key), F.col("value").cast(value)).select("key.*", "value.*")
 
     def _keeps_changes(self) -> bool:
-        settings = self.job.spark.conf
-        return "RocksDB" not in settings.get(_STORE) or settings.get(_STORE_LOGS_CHANGES, "false") == "true"
+        return self.job.spark.conf.get(_STORE_LOGS_CHANGES, None) != "false"

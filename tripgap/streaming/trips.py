@@ -1,13 +1,11 @@
 """Streams that append trips to a table."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripgap.jobs.enrichment import BY_DAY, gathered_by_day
+from tripgap.jobs import daily_trips
 from tripgap.operators.trips import enrich_trips
 from tripgap.settings import CleaningRules
 from tripgap.streaming.runner import StreamJob
@@ -17,37 +15,27 @@ def enrich_arriving_trips(
     job: StreamJob, locations: Sequence[str], lookup: DataFrame, rules: CleaningRules = CleaningRules()
 ) -> DataFrame:
     """Append newly arrived trips, cleaned and enriched, to a table partitioned by pickup day, and return it."""
-    enriched = gathered_by_day(enrich_trips(job.read_trips(locations), lookup, rules))
-    job.append(enriched, "enriched_trips", BY_DAY)
+    enriched = daily_trips.gathered(enrich_trips(job.read_trips(locations), lookup, rules))
+    job.append(enriched, "enriched_trips", [daily_trips.DAY])
     return job.read_appended(enriched, "enriched_trips")
 
 
-def _digest(rows: DataFrame) -> Column:
-    """32 bytes that are equal for equal rows, where null equals null and NaN equals NaN."""
-    # Adding 0.0 turns -0.0, which a refund leaves in an empty fee, into the 0.0 that it equals.
-    values = [(F.col(name) + 0.0 if kind == "double" else F.col(name)).cast("string") for name, kind in rows.dtypes]
-    return F.unhex(F.sha2(F.to_json(F.array(*values)), 256))
-
-
-def _first_of_each_digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.take(pc.index_in(pc.unique(batch["digest"]), batch["digest"]))
-
-
-def thin_copies(rows: DataFrame) -> DataFrame:
-    """Add each row's ``digest`` and drop the copies that a task finds close together, without any shuffle.
-
-    A stream is de-duplicated only after its shuffle, so a record that is sent very often would swamp one task.
-    """
-    digested = rows.withColumn("digest", _digest(rows))
-    return digested.mapInArrow(_first_of_each_digest, digested.schema)
+def _digests(rows: DataFrame) -> dict[str, Column]:
+    """Two hashes, 128 bits in all, that are equal for equal rows: null equals null, NaN equals NaN and -0.0 is 0.0."""
+    # A hash skips nulls, so it is also told which columns they are in.
+    values = [*rows.columns, *[F.isnull(name) for name in rows.columns]]
+    return {"digest_a": F.xxhash64(*values), "digest_b": F.xxhash64(*reversed(values))}
 
 
 def store_distinct_trips(job: StreamJob, locations: Sequence[str]) -> DataFrame:
     """Append the newly arrived records that have never been seen before, and return the table.
 
-    A copy may come any time later, so every record is remembered: by its digest, in a state store on disk.
+    A copy may come any time later, so every record is remembered: by its digest, in a state store on disk. A stream
+    is de-duplicated only after its shuffle, so a record that is sent very often would swamp one task. The intake
+    therefore merges the copies that arrive together, which it can do before its own shuffle.
     """
-    fresh = thin_copies(job.read_trips(locations)).dropDuplicates(["digest"]).drop("digest")
-    job.append(fresh, "distinct_trips", state_on_disk=True)
+    trips = job.read_trips(locations, distinct=True)
+    digests = _digests(trips)
+    fresh = trips.withColumns(digests).dropDuplicates(list(digests)).drop(*digests)
+    job.append(fresh, "distinct_trips")
     return job.read_appended(fresh, "distinct_trips")

@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,8 @@ from tripgap.runtime import cut_and_measure, cut_lineage
 
 ANCHORS = 16
 
+_OWN_BLOCK = "pmod(xxhash64(doc_id), blocks)"
+
 # Given some rows, a function that says which of several of them are alike to one of them, all by their positions.
 Matcher = Callable[[pa.RecordBatch], Callable[[int, np.ndarray], np.ndarray]]
 
@@ -37,25 +40,37 @@ def _roots(alike: Callable[[int, np.ndarray], np.ndarray], tile: slice, seekers:
 
 
 def _link_tiles(tiled: DataFrame, payload: list[str], matcher: Matcher, only_leads_seek: bool) -> DataFrame:
+    """Add each row's ``root``. Only the rows that are still ``open`` to further comparisons keep their payload."""
+
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, tiles in whole_runs(batches, "tile"):
             alike = matcher(rows)
             seeks = rows["leads"].to_numpy(zero_copy_only=False) | (not only_leads_seek)
             roots = np.concatenate([_roots(alike, tile, int(seeks[tile].sum())) for tile in tiles])
-            yield rows.select(["group_id", "doc_id", "blocks"]).append_column("root", rows["doc_id"].take(roots))
+            kept = {name: pc.if_else(rows["open"], rows[name], None) for name in payload}
+            yield pa.record_batch(dict(zip(rows.column_names, rows.columns)) | kept | {"root": rows["doc_id"].take(roots)})
 
-    rows = tiled.select("tile", "leads", "group_id", "doc_id", "blocks", *payload)
+    rows = tiled.select("tile", "leads", "open", "group_id", "doc_id", "load", "blocks", *payload)
     dealt = rows.repartition(task_count(rows.sparkSession), "tile")
     ordered = dealt.sortWithinPartitions("tile", F.desc("leads"), "doc_id")
-    return ordered.mapInArrow(link, "group_id bigint, doc_id bigint, blocks bigint, root bigint")
+    return ordered.mapInArrow(link, rows.schema.toNullable().add("root", "long"))
 
 
-def _outsiders(roots: DataFrame) -> DataFrame:
-    """The members that did not reach the most common root of their group."""
-    sizes = roots.groupBy("group_id", "root").count()
-    cores = cut_lineage(sizes.groupBy("group_id").agg(F.max_by("root", F.struct("count", "root")).alias("core")))
-    members = roots.join(cores, "group_id").groupBy("group_id", "doc_id").agg(F.expr("bool_or(root = core) AS inside"))
-    return members.filter("NOT inside").drop("inside")
+def _outsider_tiles(split: DataFrame) -> DataFrame:
+    """Pair every block of a group with every strip of the members that did not reach its most common root."""
+    loads = split.groupBy("group_id", "root").agg(F.sum("load").alias("load"))
+    plans = loads.groupBy("group_id").agg(
+        F.max_by("root", F.struct("load", "root")).alias("core"), F.ceil(F.sum("load") - F.max("load")).alias("strips")
+    )
+    tile = "named_struct('tile', xxhash64(group_id, {strip}, {block}), 'leads', {leads})"
+    as_member = tile.format(strip="strip", block=_OWN_BLOCK, leads="false")
+    as_outsider = tile.format(strip="pmod(xxhash64(doc_id, 2), strips)", block="block", leads="true")
+    places = f"""inline(concat(
+        transform(sequence(0, strips - 1), strip -> {as_member}),
+        transform(if(root = core, array(), sequence(0, blocks - 1)), block -> {as_outsider})
+    ))"""
+    unsettled = split.drop("tile", "leads").join(cut_lineage(plans.filter("strips > 0")), "group_id")
+    return unsettled.selectExpr("*", places).withColumn("open", F.lit(False))
 
 
 def spanning_links(members: DataFrame, payload: list[str], matcher: Matcher) -> DataFrame:
@@ -68,26 +83,16 @@ def spanning_links(members: DataFrame, payload: list[str], matcher: Matcher) ->
     groups = members.groupBy("group_id").agg(
         F.ceil(F.sum("load")).alias("blocks"), F.count("*").alias("size"), F.min("doc_id").alias("oldest")
     )
-    large, any_large = cut_and_measure(groups.filter("blocks > 1"))
-    sized = members.join(large, "group_id", "left").fillna(1, "blocks")
-    own_block, every_block = "pmod(xxhash64(doc_id), blocks)", "sequence(0, blocks - 1)"
+    large, split_blocks = cut_and_measure(groups.filter("blocks > 1"), F.sum("blocks"))
+    sized = members.join(large.coalesce(max(1, split_blocks)), "group_id", "left").fillna(1, "blocks")
 
     anchor = f"doc_id = oldest OR pmod(xxhash64(doc_id, 1), greatest(size DIV {ANCHORS}, 4 * blocks)) = 0"
     marked = sized.withColumn("leads", F.expr(f"blocks > 1 AND ({anchor})"))
-    blocks = marked.selectExpr("*", f"explode(if(leads, {every_block}, array({own_block}))) AS block")
-    roots = _link_tiles(blocks.withColumn("tile", F.xxhash64("group_id", "block")), payload, matcher, False)
-
-    if any_large:
+    blocks = marked.selectExpr("*", f"explode(if(leads, sequence(0, blocks - 1), array({_OWN_BLOCK}))) AS block")
+    tiles = blocks.selectExpr("*", "xxhash64(group_id, block) AS tile", f"blocks > 1 AND block = {_OWN_BLOCK} AS open")
+    roots = _link_tiles(tiles, payload, matcher, only_leads_seek=False)
+    if split_blocks:
         roots = cut_lineage(roots)
-        split = sized.filter("blocks > 1")
-        outsiders = cut_lineage(split.join(_outsiders(roots.filter("blocks > 1")), ["group_id", "doc_id"]))
-        strips = cut_lineage(outsiders.groupBy("group_id").agg(F.ceil(F.sum("load")).alias("strips")))
-        seekers = outsiders.join(strips, "group_id").selectExpr(
-            "*", "true AS leads", "pmod(xxhash64(doc_id, 2), strips) AS strip", f"explode({every_block}) AS block"
-        )
-        others = split.join(strips, "group_id").selectExpr(
-            "*", "false AS leads", "explode(sequence(0, strips - 1)) AS strip", f"{own_block} AS block"
-        )
-        tiles = seekers.unionByName(others).withColumn("tile", F.xxhash64("group_id", "strip", "block"))
-        roots = roots.union(_link_tiles(tiles, payload, matcher, True))
+        tiles = _outsider_tiles(roots.filter("open"))
+        roots = roots.union(_link_tiles(tiles, payload, matcher, only_leads_seek=True))
     return roots.filter("root != doc_id").selectExpr("root AS src", "doc_id AS dst")

@@ -152,18 +152,17 @@ class FactorizationMachine:
 
 
 def fit_machine(
-    hashes: np.ndarray, relevance: np.ndarray, texts: TermLists, labels: np.ndarray, training: Training
+    hashes: np.ndarray, relevance: np.ndarray, texts: TermLists, by_label: dict[int, np.ndarray], training: Training
 ) -> FactorizationMachine:
-    """Stochastic gradient descent with a rate that falls to zero. Both labels are drawn equally often."""
+    """Stochastic gradient descent with a rate that falls to zero. The rows ``by_label`` are drawn equally often."""
     random = np.random.default_rng(training.seed)
     factors = random.normal(0.0, 0.05, (training.factors, len(hashes))) / (1 + relevance)
     model = FactorizationMachine(hashes, relevance, np.zeros(len(hashes)), factors, 0.0)
-    sides = [np.flatnonzero(labels == label) for label in np.unique(labels)]
-    for step in range(training.steps if sides else 0):
-        rows = np.concatenate([random.choice(side, training.batch_size // 2) for side in sides])
-        batch = texts.select(rows)
+    labels = np.repeat(list(by_label), training.batch_size // 2)
+    for step in range(training.steps if by_label else 0):
+        batch = texts.select(np.concatenate([random.choice(rows, training.batch_size // 2) for rows in by_label.values()]))
         batch = batch.keep(random.random(len(batch.terms)) >= training.dropout)
-        model.descend(batch, labels[rows], training.learning_rate * (1 - step / training.steps), training.decay)
+        model.descend(batch, labels, training.learning_rate * (1 - step / training.steps), training.decay)
     return model
 
 
@@ -189,6 +188,20 @@ def _choose_terms(examples: DataFrame, n_toxic: int, n_clean: int, training: Tra
     return best[0].union(best[1]).distinct().toArrow().sort_by("term")
 
 
+def _collect_examples(examples: DataFrame, hashes: np.ndarray) -> tuple[TermLists, dict[int, np.ndarray]]:
+    """The examples' model terms, and the rows of each label in an order that partitioning has no effect on."""
+
+    def model_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in text_slices(batches):
+            yield list_array(*text_terms(texts, hashes)[1])
+
+    listed = F.arrow_udf(model_terms, "array<int>")("text")
+    held = examples.select(F.xxhash64("text").alias("place"), "toxic", listed.alias("terms")).toArrow()
+    order, labels = np.argsort(held["place"].to_numpy()), held["toxic"].to_numpy()
+    by_label = {label: order[labels[order] == label] for label in np.unique(labels)}
+    return TermLists(*list_parts(held["terms"].combine_chunks())), by_label
+
+
 def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> FactorizationMachine:
     """Fit a model to the ``text`` of the documents whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
 
@@ -206,13 +219,6 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     examples, n_toxic, n_clean = cut_and_measure(sample.distinct(), F.sum("toxic"), F.sum(1 - F.col("toxic")))
     terms = _choose_terms(examples, n_toxic, n_clean, training)
     hashes = terms["term"].to_numpy()
-
-    def model_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in text_slices(batches):
-            yield list_array(*text_terms(texts, hashes)[1])
-
-    listed = F.arrow_udf(model_terms, "array<int>")("text")
-    held = examples.select(F.xxhash64("text", "toxic").alias("place"), "toxic", listed.alias("terms")).toArrow()
-    held = held.sort_by("place")
-    texts = TermLists(*list_parts(held["terms"].combine_chunks()))
-    return fit_machine(hashes, terms["relevance"].to_numpy(), texts, held["toxic"].to_numpy(), training)
+    model = fit_machine(hashes, terms["relevance"].to_numpy(), *_collect_examples(examples, hashes), training)
+    pa.default_memory_pool().release_unused()
+    return model

@@ -64,8 +64,9 @@ def test_leaks_are_found_anywhere_and_mere_words_are_not(spark, index_bytes):
         f"{prose(13, 120)} {answer}",
         edited(essay, 0, 3),
         f"{prose(4, 12)}? Yes.",
+        f"{prose(14, 40)} {' '.join(essay.split()[101:114])} {prose(15, 40)}",
         " ".join(sorted(question.split() + answer.split())),
-        " ".join(question.split()[:10]),
+        " ".join(question.split()[:12]),
         "yes no",
         *ODD_TEXTS,
     ]
@@ -77,11 +78,12 @@ def test_leaks_are_found_anywhere_and_mere_words_are_not(spark, index_bytes):
         (2, 1, 0.0, 1.0),
         (3, 2, 0.99, None),
         (4, 3, 1.0, 1.0),
+        (5, 2, 13 / 300, None),
     ]
 
 
 def test_an_item_scores_in_full_wherever_it_falls_between_passages(spark):
-    question = prose(1, 64)
+    question = prose(1, 20)
     docs = documents(spark, [f"{prose(7, before)} {question} {prose(8, before % 70)}" for before in range(200)])
     scores = [row.bm25_score for row in find_leaks(docs, spark.createDataFrame([(1, question, "")], ITEMS)).collect()]
     assert scores == pytest.approx([1.0] * 200)

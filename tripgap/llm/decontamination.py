@@ -8,18 +8,19 @@ of words that the document has too. Case, punctuation and white space play no pa
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripgap.llm.batches import offsets_of, once_per_worker, owners_of, ranges, run_starts, text_spans
+from tripgap.llm.batches import offsets_of, once_per_worker, owners_of, ranges, run_starts, text_spans, weighed_spans
 from tripgap.llm.bm25 import Bm25Index
 from tripgap.llm.words import Words, folded_words, string_hashes, window_hashes
-from tripgap.runtime import broadcast_if_small, cut_and_measure
+from tripgap.runtime import broadcast_if_small, cut_lineage
 
+_LOTS = 1 << 16
 _LEAK_FIELDS = {
     "item_id": pa.int64(),
     "bm25_score": pa.float64(),
@@ -33,17 +34,24 @@ _LEAK_SCHEMA = "doc_id bigint, item_id bigint, bm25_score double, question_overl
 class LeakRules:
     """When an item counts as leaked.
 
-    A passage starts every ``stride`` words and is twice that long; longer questions and answers are indexed in
-    pieces. An item is retrieved if a passage reaches ``min_score`` of a piece's own BM25 score. It has leaked if shared
-    runs of ``run_words`` cover ``min_overlap`` of its question, of its answer or of both together, and that is at
-    least ``min_words`` words or the whole item. An item of fewer than ``run_words`` words matches nothing.
+    Items are indexed in overlapping pieces of ``piece_words``. A passage starts every ``stride`` words and is twice
+    that long, so some passage holds any piece whole. An item is retrieved if a passage reaches ``min_score`` of a
+    piece's own BM25 score. It has leaked if shared runs of ``run_words`` cover ``min_overlap`` of its question, of its
+    answer or of both together, and that is at least ``min_words`` words or the whole item; or if they cover
+    ``excerpt_words`` in a row. An item of fewer than ``run_words`` words matches nothing.
     """
 
-    stride: int = 64
-    min_score: float = 0.5
+    piece_words: int = 20
+    stride: int = 32
+    min_score: float = 0.4
     run_words: int = 4
     min_overlap: float = 0.6
     min_words: int = 8
+    excerpt_words: int = 13
+
+    def __post_init__(self):
+        if not (0 < self.run_words <= self.excerpt_words <= self.piece_words <= self.stride and self.min_score > 0):
+            raise ValueError("Runs, excerpts, pieces and strides must grow in that order, and scores be positive.")
 
 
 def questions_and_answers(benchmark: DataFrame) -> DataFrame:
@@ -74,13 +82,14 @@ class ItemIndex:
 
     def _pieces(self) -> Iterator[tuple[int, int, int]]:
         """Length, first word and item of each index entry. A short question or answer stays with the other part."""
+        rules = self._rules
+        step = rules.piece_words - rules.excerpt_words + 1
         for item in range(len(self._item_ids)):
             start, middle, stop = self._bounds[2 * item : 2 * item + 3].tolist()
-            apart = min(middle - start, stop - middle) >= self._rules.min_words
+            apart = min(middle - start, stop - middle) >= rules.min_words
             for begin, end in [(start, middle), (middle, stop)] if apart else [(start, stop)]:
-                if end - begin >= self._rules.run_words:
-                    for piece in np.array_split(np.arange(begin, end), -((begin - end) // self._rules.stride)):
-                        yield len(piece), int(piece[0]), item
+                if (length := min(end - begin, rules.piece_words)) >= rules.run_words:
+                    yield from ((length, first, item) for first in [*range(begin, end - length, step), end - length])
 
     def _retrieve(self, words: Words, word_hashes: np.ndarray) -> list[tuple[tuple[int, int], float]]:
         """Each text and item that some passage connects, in that order, with the best score."""
@@ -110,7 +119,8 @@ class ItemIndex:
         covered = np.convolve(shared, np.ones(rules.run_words)) > 0
         parts = np.split(covered, [middle - start])
         least = min(rules.min_words, stop - start)
-        if all(part.sum() < max(least, rules.min_overlap * len(part)) for part in [*parts, covered]):
+        excerpt = np.convolve(covered, np.ones(rules.excerpt_words)).max() >= rules.excerpt_words
+        if not excerpt and all(part.sum() < max(least, rules.min_overlap * len(part)) for part in [*parts, covered]):
             return None
         return tuple(float(part.mean()) if len(part) else None for part in parts)
 
@@ -141,12 +151,12 @@ def _shard_leaks(texts: DataFrame, items: pa.Table, rules: LeakRules) -> DataFra
 
 
 def find_leaks(
-    docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules(), index_bytes: int = 16 << 20
+    docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules(), index_bytes: int = 8 << 20
 ) -> DataFrame:
     """One row per ``doc_id`` and leaked ``item_id``: ``bm25_score``, ``question_overlap`` and ``answer_overlap``.
 
-    ``items`` has ``item_id``, ``question`` and ``answer``. No more than ``index_bytes`` of them, plus one item, are
-    sent to the executors at once; a larger benchmark takes one pass over the corpus for each such shard.
+    ``items`` has ``item_id``, ``question`` and ``answer``. They are weighed in small lots and sent to the executors
+    in shards of ``index_bytes``, give or take a lot. Each shard takes one pass over the corpus.
 
     Null and empty texts, questions and answers match nothing, and the overlap of an empty part is null. Rows that
     repeat an id, null included, are reported once with their greatest figures. If either table is empty there are no
@@ -155,9 +165,11 @@ def find_leaks(
     texts = docs.selectExpr("CAST(doc_id AS bigint) AS doc_id", "text")
     items = items.selectExpr("CAST(item_id AS bigint) AS item_id", "question", "answer").distinct()
     size = F.expr("8 + coalesce(octet_length(question), 0) + coalesce(octet_length(answer), 0)")
-    before = F.sum(size).over(Window.orderBy(*items.columns)) - size
-    items, last = cut_and_measure(items.withColumn("shard", F.floor(before / index_bytes)), F.max("shard"))
-    shards = (items.filter(F.col("shard") == shard).toArrow() for shard in range(last + 1))
+    items = cut_lineage(items.withColumn("lot", F.pmod(F.xxhash64(*items.columns), F.lit(_LOTS))))
+    lots = items.groupBy("lot").agg(F.sum(size).alias("size")).toArrow().sort_by("lot")
+    firsts = [lots["lot"][span.start].as_py() for span in weighed_spans(lots["size"].to_numpy(), index_bytes)]
+    bounds = pairwise([0, *firsts[1:], _LOTS])
+    shards = (items.filter(F.col("lot").between(first, stop - 1)).toArrow() for first, stop in bounds)
     leaks = reduce(DataFrame.union, (_shard_leaks(texts, shard, rules) for shard in shards))
     return leaks.groupBy("doc_id", "item_id").agg(*[F.max(name).alias(name) for name in leaks.columns[2:]])
 

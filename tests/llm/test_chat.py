@@ -16,13 +16,17 @@ def rendered(turns) -> str:
     return "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in turns)
 
 
+def answers(turns) -> list[str]:
+    return [f"{text}<|im_end|>" for role, text in turns if role == "assistant"]
+
+
 def brute_force(rows) -> dict:
     chats = defaultdict(tuple)
     for conv_id, _, role, text in sorted(rows):
         chats[conv_id] += ((role, text),)
     copies, first = Counter(chats.values()), {chat: conv_id for conv_id, chat in reversed(chats.items())}
     return {
-        conv_id: (len(chat), copies[chat], rendered(chat), [f"{text}<|im_end|>" for role, text in chat if role == "assistant"])
+        conv_id: (len(chat), copies[chat], rendered(chat), answers(chat))
         for chat, conv_id in first.items()
         if not any(len(other) > len(chat) and other[: len(chat)] == chat for other in first)
     }

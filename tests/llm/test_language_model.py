@@ -67,7 +67,8 @@ def test_scores_and_weights_match_a_plain_model_whatever_the_slicing(spark, orde
     model = PlainModel([text for number, text in enumerate(texts) if number % 5], order)
     rows = sorted(scored.scores.collect())
     for row, text in zip(rows, texts, strict=True):
-        mixed = (scored.weights[bucket, : len(parts)] @ parts for bucket, parts in map(model.estimates, windows(text, order)))
+        estimates = map(model.estimates, windows(text, order))
+        mixed = (scored.weights[bucket, : len(parts)] @ parts for bucket, parts in estimates)
         assert row[2:7] == pytest.approx((*model.base_columns(text), sum(map(math.log10, mixed))), rel=1e-9)
 
     kept, held = PlainModel([text for number, text in enumerate(texts) if number % 5 > 1], order), defaultdict(list)

@@ -29,14 +29,16 @@ def brute_force(texts: dict, width: int) -> list[tuple]:
 def test_sketches_estimate_high_similarities_closely():
     hashes = np.random.default_rng(0).integers(2**64, size=(300, 1_000), dtype=np.uint64)
     for left_out, similarity, error in [(100, 0.8, 0.024), (25, 0.95, 0.012)]:
-        a, b = (near.odd_sketches(near.minhash_samples(list(part))) for part in (hashes[:, left_out:], hashes[:, :-left_out]))
+        overlapping = hashes[:, left_out:], hashes[:, :-left_out]
+        a, b = (near.odd_sketches(near.minhash_samples(list(sets))) for sets in overlapping)
         estimates = near.estimated_similarity(np.bitwise_count(a ^ b).sum(axis=1))
         assert estimates.mean() == pytest.approx(similarity, abs=0.005) and estimates.std() < error
         assert estimates.min() > near.Likeness().least_estimate
 
 
 def test_runs_are_never_split_between_batches():
-    batches = [pa.record_batch({"key": pa.array(keys, pa.int64())}) for keys in ([1, 1], [], [1, 2], [3], [3, 3], [4, 5])]
+    arriving = [1, 1], [], [1, 2], [3], [3, 3], [4, 5]
+    batches = [pa.record_batch({"key": pa.array(keys, pa.int64())}) for keys in arriving]
     runs = [rows["key"][run].to_pylist() for rows, spans in whole_runs(batches, "key") for run in spans]
     assert runs == [[1, 1, 1], [2], [3, 3, 3], [4], [5]]
 
@@ -59,7 +61,8 @@ def test_groups_equal_brute_force_even_when_split_into_tiny_blocks(spark):
 
 def test_one_row_of_each_group_and_of_each_id_stays(spark):
     text, other = prose(3, 200), prose(4, 200)
-    rows = [(1, text, "a"), (1, text, "a"), (2, edited(text, 0, 1), "b"), (3, other, "c"), (None, text, "d"), (4, None, "e")]
+    rows = [(1, text, "a"), (1, text, "a"), (2, edited(text, 0, 1), "b"), (3, other, "c")]
+    rows += [(None, text, "d"), (4, None, "e")]
     kept = near.drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string, kept string"))
     assert kept.orderBy("kept").collect() == [rows[0], *rows[3:]]
 

@@ -22,7 +22,8 @@ def scores(spark, model, texts):
 
 def test_the_logit_is_the_sum_over_terms_and_all_their_pairs():
     chance = np.random.default_rng(0)
-    model = FactorizationMachine(np.arange(6), chance.random(6), chance.normal(size=6), chance.normal(size=(3, 6)), -1.0)
+    weights, factors = chance.normal(size=6), chance.normal(size=(3, 6))
+    model = FactorizationMachine(np.arange(6), chance.random(6), weights, factors, -1.0)
     terms = [0, 2, 3, 5]
     value = model.relevance + len(terms) ** -0.5
     logit = model.bias + sum(model.weights[i] * value[i] for i in terms)
@@ -35,7 +36,8 @@ def test_a_word_that_offends_only_one_group_needs_the_pairwise_part(spark):
     # Made-up words: each offends one of two groups and is harmless with the other, so none says anything alone.
     chance = random.Random(3)
     pairs = [(chance.randrange(2), chance.randrange(2)) for _ in range(1_200)]
-    texts = [f"{['blorp', 'snarf'][a]} {prose(n, 4, 60)} {['quibbles', 'zonkers'][b]}" for n, (a, b) in enumerate(pairs)]
+    words, groups = ["blorp", "snarf"], ["quibbles", "zonkers"]
+    texts = [f"{words[a]} {prose(n, 4, 60)} {groups[b]}" for n, (a, b) in enumerate(pairs)]
     labels = [int(a == b) for a, b in pairs]
 
     def accuracy(training):

@@ -22,7 +22,8 @@ def record(version, url, content, date="19991231235959", media_type="text/html")
 
 
 def version_block(version):
-    return record(version, "filedesc://file.arc", f"{version} 0 Test\nURL and so on\n".encode(), media_type="text/plain")
+    content = f"{version} 0 Test\nURL and so on\n".encode()
+    return record(version, "filedesc://file.arc", content, media_type="text/plain")
 
 
 def test_header_lines_are_read_by_the_version_in_force():
@@ -88,7 +89,8 @@ def test_a_crawl_is_converted_with_revisits_and_a_report(spark, crawl, tmp_path)
     ]
     records = resolve_revisits(read_warc(spark, str(tmp_path / "warc")))
     assert records.select("record_id").distinct().count() == 10
-    assert sorted(records.filter("url IS NOT NULL").select("url", "record_type", "payload", "original.url").collect()) == [
+    captures = records.filter("url IS NOT NULL").select("url", "record_type", "payload", "original.url")
+    assert sorted(captures.collect()) == [
         ("dns:host", "resource", b"host. IN A 192.0.2.7", None),
         ("http://early/", "response", TRICKY, None),
         ("http://empty/", "response", b"", None),

@@ -7,6 +7,7 @@ import numpy as np
 from tripgap.llm.batches import offsets_of, ranges, weighed_spans
 
 _DISTANCES_AT_ONCE = 1 << 21
+_REFINEMENTS = 8
 
 
 def _squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -14,15 +15,16 @@ def _squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.maximum(squares - 2 * points @ others.T, 0.0)
 
 
-def balanced_centroids(sample: np.ndarray, count: int, random: np.random.Generator, rounds: int = 8) -> np.ndarray:
+def balanced_centroids(sample: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
     """The means of ``count`` clusters of equal size, by 2-means splits that are moved to the wanted proportion."""
     if count == 1:
         return sample.mean(axis=0, keepdims=True)
     cut, direction = len(sample) * (count // 2) // count, random.normal(size=sample.shape[1])
-    for _ in range(rounds):
+    for _ in range(_REFINEMENTS):
         low, high = np.split(sample[np.argpartition(sample @ direction, cut)], [cut])
         direction = high.mean(axis=0) - low.mean(axis=0)
-    return np.vstack([balanced_centroids(low, count // 2, random), balanced_centroids(high, count - count // 2, random)])
+    halves = (low, count // 2), (high, count - count // 2)
+    return np.vstack([balanced_centroids(*half, random) for half in halves])
 
 
 def spread_neighbours(

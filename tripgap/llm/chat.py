@@ -60,8 +60,7 @@ def maximal_conversations(hashed: DataFrame) -> DataFrame:
 
     ``hashed`` is from ``with_prefix_hashes``. Of equal conversations, that of the least id stays.
     """
-    ends = hashed.groupBy("conv_id").agg(F.max("position").alias("n_turns"))
-    ends = cut_lineage(ends)
+    ends = cut_lineage(hashed.groupBy("conv_id").agg(F.max("position").alias("n_turns")))
     prefixes = cut_lineage(hashed.select("conv_id", "position", "prefix_hash").join(ends, "conv_id"))
     # Both sides are reduced to one row per hash, so that a greeting that opens every conversation is no hot key.
     inner = prefixes.filter("position < n_turns").select("prefix_hash").distinct()
@@ -88,11 +87,12 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part
     learned_from = F.when(F.col("role").isin(*template.trained_roles), F.length(header))
     piece = F.struct("position", rendered.alias("text"), learned_from.alias("learned_from"))
     part = F.expr(f"(position - 1) DIV {part_turns} AS part")
-    parts = kept.groupBy("conv_id", part, "n_turns", "n_copies").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+    in_order = F.sort_array(F.collect_list(piece)).alias("pieces")
+    parts = kept.groupBy("conv_id", part, "n_turns", "n_copies").agg(in_order)
 
     def add_span(so_far: Column, turn: Column) -> Column:
-        end = so_far["length"] + F.length(turn["text"])
-        span = F.struct((so_far["length"] + turn["learned_from"]).alias("start"), (end - len(template.gap)).alias("end"))
+        start, end = so_far["length"] + turn["learned_from"], so_far["length"] + F.length(turn["text"])
+        span = F.struct(start.alias("start"), (end - len(template.gap)).alias("end"))
         spans = F.when(turn["learned_from"].isNull(), so_far["spans"]).otherwise(F.array_append(so_far["spans"], span))
         return F.struct(end.alias("length"), spans.alias("spans"))
 

@@ -47,8 +47,9 @@ def _link_tiles(tiled: DataFrame, payload: list[str], matcher: Matcher, only_lea
             alike = matcher(rows)
             seeks = rows["leads"].to_numpy(zero_copy_only=False) | (not only_leads_seek)
             roots = np.concatenate([_roots(alike, tile, int(seeks[tile].sum())) for tile in tiles])
-            kept = {name: pc.if_else(rows["open"], rows[name], None) for name in payload}
-            yield pa.record_batch(dict(zip(rows.column_names, rows.columns)) | kept | {"root": rows["doc_id"].take(roots)})
+            columns = dict(zip(rows.column_names, rows.columns))
+            columns |= {name: pc.if_else(rows["open"], rows[name], None) for name in payload}
+            yield pa.record_batch(columns | {"root": rows["doc_id"].take(roots)})
 
     rows = tiled.select("tile", "leads", "open", "group_id", "doc_id", "load", "blocks", *payload)
     dealt = rows.repartition(task_count(rows.sparkSession), "tile")

@@ -154,7 +154,9 @@ def _file_documents(path: str, first_token: int) -> Iterator[pa.RecordBatch]:
             start = backlog.first_token
             complete = backlog.bounds[backlog.bounds <= start + len(backlog.ids)][-1]
             ids, doc_ids, bounds = backlog.take(complete - start)
-            yield pa.record_batch({"doc_id": doc_ids, "start": start + bounds[:-1], "token_ids": list_array(bounds, ids)})
+            yield pa.record_batch(
+                {"doc_id": doc_ids, "start": start + bounds[:-1], "token_ids": list_array(bounds, ids)}
+            )
     if len(backlog.doc_ids):
         raise ValueError(f"{path} ends inside a document.")
 

@@ -160,7 +160,8 @@ def fit_machine(
     model = FactorizationMachine(hashes, relevance, np.zeros(len(hashes)), factors, 0.0)
     labels = np.repeat(list(by_label), training.batch_size // 2)
     for step in range(training.steps if by_label else 0):
-        batch = texts.select(np.concatenate([random.choice(rows, training.batch_size // 2) for rows in by_label.values()]))
+        drawn = [random.choice(rows, training.batch_size // 2) for rows in by_label.values()]
+        batch = texts.select(np.concatenate(drawn))
         batch = batch.keep(random.random(len(batch.terms)) >= training.dropout)
         model.descend(batch, labels, training.learning_rate * (1 - step / training.steps), training.decay)
     return model

@@ -143,7 +143,7 @@ def _as_warc(file: str, record: ArcRecord, original: Mapping[str, str] | None) -
 def _convert_file(source: str, target: str, level: int, files: pa.Table, revisits: pa.Table) -> pa.Table:
     file = files["file"][0].as_py()
     originals = dict(zip(revisits["offset"].to_pylist(), revisits["original"].to_pylist()))
-    report = {"file": file, "warc_file": file.replace("/", "--") + ".warc.gz", "n_captures": 0, "n_revisits": 0}
+    report = {"file": file, "warc_file": quote(file, safe="") + ".warc.gz", "n_captures": 0, "n_revisits": 0}
     with _opened(f"{source}/{file}") as stream, task_output(f"{target}/{report['warc_file']}") as sink:
         try:
             for record in arc_records(stream):
@@ -181,7 +181,8 @@ def convert_arc(
     ranked = large.withColumn("rank", F.struct((F.lit(0) if precedence is None else precedence).alias("value")))
     captures = cut_lineage(ranked.drop("http_head"))
     best = captures.groupBy("payload_digest").agg(F.max("rank").alias("rank"), F.count("*").alias("copies"))
-    leading = cut_lineage(captures.join(cut_lineage(best.filter("copies > 1")), ["payload_digest", "rank"], "left_semi"))
+    best = cut_lineage(best.filter("copies > 1"))
+    leading = cut_lineage(captures.join(best, ["payload_digest", "rank"], "left_semi"))
     earliest = F.min(F.struct("date", "file", "offset", "record_id", "url")).alias("original")
     # Both sides are stored, which is the shape in which adaptive execution splits a payload with many copies.
     repeats = captures.join(cut_lineage(leading.groupBy("payload_digest").agg(earliest)), "payload_digest")

@@ -54,8 +54,8 @@ def result_of(spark, tables, request):
     def rows(name: str) -> pa.Table:
         return all_queries()[name](spark, tables).toArrow()
 
-    asking = [test for test in request.session.items if test.module is request.module and "result_of" in test.fixturenames]
-    names = [test.callspec.params["name"] for test in asking]
+    tests = [test for test in request.session.items if test.module is request.module]
+    names = [test.callspec.params["name"] for test in tests if "result_of" in test.fixturenames]
     with ThreadPoolExecutor(4) as pool:
         running = {name: pool.submit(rows, name) for name in names}
         yield lambda name: running[name].result()

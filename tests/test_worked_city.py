@@ -53,8 +53,10 @@ def tables(spark, tmp_path_factory) -> str:
     triangle, classes = ((0, 0), (1, 0), (0, 1), (0, 0)), ["residential", "primary", "residential", "footway"]
     contents = {
         "zone_lookup": LOOKUP,
-        "street_lines": [street_row(number, number, near(cell, (0, 0), (1, 1))) for number, cell in enumerate([P, P, P, S])],
-        "zone_features": [(n, str(zone), None, None, multi_polygon([near(cell, *triangle)])) for n, (zone, cell) in outlined],
+        "street_lines": [street_row(n, n, near(cell, (0, 0), (1, 1))) for n, cell in enumerate([P, P, P, S])],
+        "zone_features": [
+            (n, str(zone), None, None, multi_polygon([near(cell, *triangle)])) for n, (zone, cell) in outlined
+        ],
         "transit_hubs": [(1, "Central", *centre[P])],
         "map_ways": [(way, {"highway": kind, "name": "Main"}) for way, kind in enumerate(classes)],
         "way_nodes": [(way, node, node) for way in range(4) for node in range(2)],
@@ -73,15 +75,27 @@ def tables(spark, tmp_path_factory) -> str:
 
 # Visits between two jumps: the cell's share of demand, plus 85% of what the trips bring in.
 VISITS = {P: 0.2 / (1 - 0.85 * 0.6), Q: 0.4 / (1 - 0.85 * 0.8), S: 0.2 / (1 - 0.85 * 0.9)}
-VISITS |= {R: (0.2 + 0.85 * (0.4 * VISITS[P] + 0.15 * VISITS[Q])) / 0.15, T: 0.85 * (0.05 * VISITS[Q] + 0.1 * VISITS[S])}
+VISITS[R] = (0.2 + 0.85 * (0.4 * VISITS[P] + 0.15 * VISITS[Q])) / (1 - 0.85)
+VISITS[T] = 0.85 * (0.05 * VISITS[Q] + 0.1 * VISITS[S])
 
 EXPECTED = {
     "temporal_patterns": [(0, 8, 1200, 750, 0.5, 0.6, 3, 3, 1.0), (0, 9, 1300, 1300, 1.0, 1.0, 0, 2, 0.0)],
     "headline_kpis": [(7400.0, 4, 2, 1, 50.0, 25.0)],
-    "status_breakdown": [(BALANCED, "Balanced", 1, 25.0), (OVER, "Oversupplied", 1, 25.0), (UNDER, "Undersupplied", 2, 50.0)],
+    "status_breakdown": [
+        (BALANCED, "Balanced", 1, 25.0),
+        (OVER, "Oversupplied", 1, 25.0),
+        (UNDER, "Undersupplied", 2, 50.0),
+    ],
     "worst_zone": [(P, "Pine", 3700.0, 0.4, 50.0)],
-    "loss_intensity": [(P, "Pine", "North", 4500.0, "$3,700", "40.0%", 3), (Q, "Quince", "North", 4500.0, "$3,700", "20.0%", 0)],
-    "road_distribution": [(BALANCED, 1, 1, 1, 1, 1, 1, 0), (OVER, 1, 0, 0, 0, 0, 0, 0), (UNDER, 2, 0.75, 1.5, 2.25, 0, 3, 0)],
+    "loss_intensity": [
+        (P, "Pine", "North", 4500.0, "$3,700", "40.0%", 3),
+        (Q, "Quince", "North", 4500.0, "$3,700", "20.0%", 0),
+    ],
+    "road_distribution": [
+        (BALANCED, 1, 1, 1, 1, 1, 1, 0),
+        (OVER, 1, 0, 0, 0, 0, 0, 0),
+        (UNDER, 2, 0.75, 1.5, 2.25, 0, 3, 0),
+    ],
     "road_stats_by_status": [(BALANCED, 1, 1.0, 1, 1), (OVER, 1, 0.0, 0, 0), (UNDER, 2, 1.5, 0, 3)],
     "undersupplied_road_report": [(P, 1, "Pine", 3, 40.0, 0.0), (Q, 2, "Quince", 0, 20.0, 0.0)],
     "streets_by_class": [("primary", 1), ("residential", 2)],
@@ -108,7 +122,12 @@ EXPECTED = {
         ("872a10773ffffff", 1, 500, 450, 0.9, BALANCED),
     ],
     "neighbour_surplus": [(P, 200, 350, 350, 1.0), (Q, 200, 0, 350, 1.0)],
-    "status_regions": [(P, UNDER, P, 2, 7400.0), (Q, UNDER, P, 2, 7400.0), (R, OVER, R, 1, 0.0), (S, BALANCED, S, 1, 0.0)],
+    "status_regions": [
+        (P, UNDER, P, 2, 7400.0),
+        (Q, UNDER, P, 2, 7400.0),
+        (R, OVER, R, 1, 0.0),
+        (S, BALANCED, S, 1, 0.0),
+    ],
     "gap_by_dropoff_time": [
         (P, 0, 8, 500, 300, 300, False),
         (Q, 0, 8, 200, 0, 0, False),
@@ -120,7 +139,8 @@ EXPECTED = {
         (S, 0, 8, 500, 450, 450, False),
     ],
     "threshold_sensitivity": [
-        *[(floor, *row) for floor in (100, 500) for row in [(5, 3, 0, 1, 8325), (10, 2, 1, 1, 7400), (20, 1, 2, 1, 3700)]],
+        *[(100, 5, 3, 0, 1, 8325), (100, 10, 2, 1, 1, 7400), (100, 20, 1, 2, 1, 3700)],
+        *[(500, 5, 3, 0, 1, 8325), (500, 10, 2, 1, 1, 7400), (500, 20, 1, 2, 1, 3700)],
         *[(1000, 5, 1, 0, 0, 3700), (1000, 10, 1, 0, 0, 3700), (1000, 20, 0, 1, 0, 0)],
     ],
     "revenue_loss_at_local_fares": [(P, "Pine", 3700.0, 16.0, 3200.0), (Q, "Quince", 3700.0, 10.0, 2000.0)],
@@ -158,7 +178,8 @@ EXPECTED = {
         (7, None, P, "NOT_LISTED", None, 0, 0),
     ],
     "fleet_steady_state": [
-        (cell, share, VISITS[cell] / sum(VISITS.values())) for cell, share in [(P, 0.2), (Q, 0.4), (R, 0.2), (T, 0), (S, 0.2)]
+        (cell, share, VISITS[cell] / sum(VISITS.values()))
+        for cell, share in [(P, 0.2), (Q, 0.4), (R, 0.2), (T, 0), (S, 0.2)]
     ],
 }
 

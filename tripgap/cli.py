@@ -52,7 +52,7 @@ _ARGUMENTS = {
     "--through": {"help": "last month of a backfill, YYYY-MM"},
     "--every": {"type": int, "metavar": "SECONDS", "help": "keep running instead of ending when done"},
     "--batch-mb": {"type": int, "default": StreamJob.bytes_per_batch >> 20, "help": "input to take in at a time"},
-    "--min-mb": {"type": int, "default": daily_trips.MIN_FILE_BYTES >> 20, "help": "only one file a day may be smaller"},
+    "--min-mb": {"type": int, "default": daily_trips.MIN_FILE_BYTES >> 20, "help": "one file a day may be smaller"},
     "--max-mb": {"type": int, "default": daily_trips.MAX_FILE_BYTES >> 20, "help": "no file may be larger"},
     "--box": {"type": float, "nargs": 4, "metavar": ("WEST", "SOUTH", "EAST", "NORTH"), "help": "by default the city"},
     "--marts": {"required": True, "help": "output of the publish or refresh command"},
@@ -86,7 +86,8 @@ class Run:
 
     @property
     def stream(self) -> StreamJob:
-        return StreamJob(self.spark, self.args.output, interval_s=self.args.every, bytes_per_batch=self.args.batch_mb << 20)
+        batch_bytes = self.args.batch_mb << 20
+        return StreamJob(self.spark, self.args.output, interval_s=self.args.every, bytes_per_batch=batch_bytes)
 
     @property
     def trip_locations(self) -> list[str]:

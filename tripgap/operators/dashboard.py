@@ -111,7 +111,8 @@ def worst_zone(cells: DataFrame) -> DataFrame:
     """The undersupplied cell with the largest loss and its share of the total; no row if there is none."""
     total = F.sum(exact(F.col(LOSS), 2)).over(all_cells()).cast("double")
     short = cells.filter(is_undersupplied()).withColumn("loss_share_pct", percent(F.col(LOSS), total))
-    return short.orderBy(*by_loss()).limit(1).select("h3_cell", "zone_name", LOSS, "unmet_demand_rate", "loss_share_pct")
+    worst = short.orderBy(*by_loss()).limit(1)
+    return worst.select("h3_cell", "zone_name", LOSS, "unmet_demand_rate", "loss_share_pct")
 
 
 def number_by_loss(cells: DataFrame) -> DataFrame:

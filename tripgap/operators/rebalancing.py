@@ -165,7 +165,8 @@ def _lower_bounds(buyers: DataFrame, sellers: pd.DataFrame, typical_m: float) ->
     for step in count(1):
         softness = typical_m / step**0.8
         tried = np.maximum(prices + min(step / (step + 3), 0.9) * (prices - before), 0.0)
-        bids = buyers.mapInPandas(partial(_bid, sellers.assign(price=tried), softness), "paid double, asked array<double>")
+        bid = partial(_bid, sellers.assign(price=tried), softness)
+        bids = buyers.mapInPandas(bid, "paid double, asked array<double>")
         paid, asked = (np.sum(column, axis=0) for column in zip(*bids.collect()))
         yield paid - stock @ tried
         before, prices = prices, np.maximum(tried + softness * np.log(np.maximum(asked / stock, 1e-3)), 0.0)
@@ -193,4 +194,4 @@ def rebalancing_moves(classified: DataFrame, max_gap: float = MAX_GAP, block_mov
             proven = max(proven, *islice(bounds, _BIDS_PER_PASS))
         if metres <= proven * (1 + max_gap):
             return plan.dropna().select("from_cell", "to_cell", "vehicles", "distance_m")
-    raise RuntimeError(f"No plan was proven within {max_gap:.1%}: the best drives {metres:.0f} m of at least {proven:.0f}.")
+    raise RuntimeError(f"The best plan drives {metres:.0f} m, but only {proven:.0f} m were proven to be needed.")

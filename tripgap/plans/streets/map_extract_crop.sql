@@ -3,7 +3,8 @@ WITH inside AS (
 ),
 kept AS (
     FROM way_nodes
-    WHERE osm_id IN (SELECT osm_id FROM map_ways) AND osm_id IN (SELECT osm_id FROM way_nodes JOIN inside USING (node_id))
+    WHERE osm_id IN (SELECT osm_id FROM map_ways)
+        AND osm_id IN (SELECT osm_id FROM way_nodes JOIN inside USING (node_id))
 )
 SELECT 'way' AS element, osm_id AS element_id, count(*) AS ref_count, bool_and(node_id IN (FROM inside)) AS all_inside
 FROM kept

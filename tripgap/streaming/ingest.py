@@ -3,9 +3,9 @@
 A stream of rows has one fixed schema, but the months do not. So the stream carries only the files' names, into a
 log of arrivals, and each month with a new arrival is then read in whatever layout it came in.
 
-The inbox holds deliveries, whose names give the month as ``2023-01`` or as ``year=2023/month=01``: a folder with all the
-files in it, whatever they are called, or else a file, together with those that differ only in a ``part`` number. A
-month is stored from its latest delivery, so one that is sent again adds no rows. A file that is overwritten counts
+The inbox holds deliveries, whose names give the month as ``2023-01`` or as ``year=2023/month=01``: a folder with all
+the files in it, whatever they are called, or else a file, together with those that differ only in a ``part`` number.
+A month is stored from its latest delivery, so one that is sent again adds no rows. A file that is overwritten counts
 as delivered again. If a delivery was cut short, its month stays as it is, with an error in the log, and does not hold
 up the others. Taking files out of the inbox changes nothing.
 """

@@ -20,12 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripgap.llm.batches import list_array, list_parts, offsets_of, once_per_worker, run_starts
+from tripgap.llm.batches import list_array, list_parts, offsets_of, once_per_worker, owners_of, ranges, run_starts
 from tripgap.llm.centroids import CentroidGraph, balanced_centroids, spread_neighbours
 from tripgap.operators.skew import task_count
-from tripgap.runtime import cut_lineage
+from tripgap.runtime import broadcast_if_small, cut_lineage
 
 _HITS_SCHEMA = "query_id bigint, vec_ids array<bigint>, scores array<double>"
+_QUERIES_AT_ONCE = 128
 
 
 @dataclass(frozen=True)
@@ -33,7 +34,8 @@ class IndexShape:
     """Lists are made for ``list_size`` vectors each, until their centroids hold ``centroid_numbers`` numbers.
 
     Centroids are fitted to a sample of at most ``sample_numbers`` numbers. A vector goes to at most ``replicas``
-    lists, within ``replica_ratio`` of its least distance. Lists and their queries are cut in pages of ``page_rows``.
+    lists, within ``replica_ratio`` of its least distance. A task takes a page of about ``page_rows`` postings, and at
+    most about as many queries.
     """
 
     list_size: int = 64
@@ -41,7 +43,7 @@ class IndexShape:
     sample_numbers: int = 1 << 23
     replicas: int = 4
     replica_ratio: float = 1.1
-    page_rows: int = 1024
+    page_rows: int = 1 << 13
 
 
 class _Hits(NamedTuple):
@@ -64,6 +66,9 @@ class _Hits(NamedTuple):
         return pa.record_batch([self.query_ids[starts], *lists], ["query_id", "vec_ids", "scores"])
 
 
+_NO_HITS = _Hits(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
     return list_parts(vectors)[1].astype(np.float64).reshape(len(vectors), -1)
@@ -78,26 +83,52 @@ def _lifted_queries(vectors: np.ndarray) -> np.ndarray:
     return np.pad(vectors / np.hypot.reduce(vectors, axis=1, keepdims=True, initial=0.0), ((0, 0), (0, 1)))
 
 
-def _compare(queries: pa.Table, page: pa.Table, k: int) -> pa.RecordBatch:
-    """The best of a page for each query, its own id excepted."""
-    query_ids, vec_ids = queries["query_id"].to_numpy(), page["vec_id"].to_numpy()
-    asked, offered = _matrix(queries["query"]), _matrix(page["embedding"])
-    other = query_ids[:, None] != vec_ids
-    rough = np.where(other, asked @ offered.T, -np.inf)
-    last = max(0, len(vec_ids) - k)
-    # A matrix product rounds differently from place to place, so it only picks the pairs to be scored one by one.
-    slack = 1e-12 * np.abs(asked).sum(axis=1, keepdims=True) * np.abs(offered).max()
-    rows, columns = np.nonzero(other & ~(rough < np.partition(rough, last)[:, last, None] - slack))
+class _Vectors(NamedTuple):
+    ids: np.ndarray
+    matrix: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table | pa.RecordBatch) -> "_Vectors":
+        return cls(rows.column(0).to_numpy(), _matrix(rows.column(1)))
+
+
+def _best_of(asked: _Vectors, offered: _Vectors, rough: np.ndarray, k: int) -> pa.RecordBatch:
+    """Each query's best, its own id excepted. ``rough`` has the products of the pairs that count, and else ``-inf``.
+
+    A matrix product rounds differently from place to place, so it only picks the pairs to be scored one by one.
+    """
+    rough[asked.ids[:, None] == offered.ids] = -np.inf
+    last = max(0, len(offered.ids) - k)
+    slack = 1e-12 * np.abs(asked.matrix).sum(axis=1, keepdims=True) * np.abs(offered.matrix).max()
+    rows, columns = np.nonzero((rough > -np.inf) & ~(rough < np.partition(rough, last)[:, last, None] - slack))
     scores = np.zeros(len(rows))
-    for left, right in zip(asked.T.copy(), offered.T.copy()):
+    for left, right in zip(asked.matrix.T, offered.matrix.T):
         scores += left[rows] * right[columns]
-    hits = _Hits(query_ids[rows], vec_ids[columns], scores)
-    return (hits.best(k) if len(rows) > k * len(query_ids) else hits).per_query()
+    return _Hits(asked.ids[rows], offered.ids[columns], scores).best(k).per_query()
+
+
+def _search_page(queries: pa.Table, page: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
+    """Compare each query with those of the page's lists that it chose."""
+    _, first, columns = np.unique(page["vec_id"].to_numpy(), return_index=True, return_inverse=True)
+    offered, members = _Vectors.of(page.take(first)), dict(_grouped(page["list_id"].to_numpy(), columns))
+    for party in queries.to_batches(_QUERIES_AT_ONCE):
+        asked, (offsets, lists) = _Vectors.of(party), list_parts(party["lists"])
+        rough = np.full((len(party), len(first)), -np.inf)
+        for list_id, rows in _grouped(lists, owners_of(np.diff(offsets))):
+            if (own := members.get(list_id)) is not None:
+                rough[np.ix_(rows, own)] = asked.matrix[rows] @ offered.matrix[own].T
+        yield _best_of(asked, offered, rough, k)
+
+
+def _grouped(keys: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    order = np.argsort(keys, kind="stable")
+    starts = run_starts(keys[order])
+    return zip(keys[order[starts]].tolist(), np.split(values[order], starts[1:]))
 
 
 def _merge(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     """Reduce rows that are sorted by query to one per query, holding back only the best of the last query."""
-    held = _Hits(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+    held = _NO_HITS
     for batch in filter(len, batches):
         offsets, vec_ids = list_parts(batch["vec_ids"])
         more = np.repeat(batch["query_id"].to_numpy(), np.diff(offsets)), vec_ids, list_parts(batch["scores"])[1]
@@ -139,6 +170,7 @@ class VectorIndex:
         self.graph = CentroidGraph.build(self._fit_centroids())
         self._shared_graph = once_per_worker(self._spark, CentroidGraph, *self.graph)
         self.postings = cut_lineage(self._post())
+        self._layout = self._lay_out_pages()
 
     def _fit_centroids(self) -> np.ndarray:
         if not self._rows:
@@ -169,9 +201,11 @@ class VectorIndex:
         shared, page_rows = self._spark.sparkContext.broadcast(queries), self._shape.page_rows
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            asked = _Vectors.of(shared.value)
             for batch in batches:
                 for start in range(0, len(batch), page_rows):
-                    yield _compare(shared.value, batch.slice(start, page_rows), k)
+                    offered = _Vectors.of(batch.slice(start, page_rows))
+                    yield _best_of(asked, offered, asked.matrix @ offered.matrix.T, k)
 
         return _ranked(self._vectors.mapInArrow(scan, _HITS_SCHEMA), k)
 
@@ -189,53 +223,63 @@ class VectorIndex:
             needed.extend(own.assign(far=distances[own["list_id"]] / distances.min()).groupby("vec_id")["far"].min())
         return float(np.quantile(needed, recall, method="higher")) * (1 + 1e-9)
 
-    def search(self, queries: DataFrame, k: int, ratio: float) -> DataFrame:
-        """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` best in the lists within ``ratio``.
-
-        A query takes further lists, nearest first, until they are sure to hold ``k`` other vectors.
-        """
-        graph, shape = self._shared_graph, self._shape
+    def _lay_out_pages(self) -> pa.Table:
+        """Each list's ``size``, ``first_page`` and ``pages``. Nearby lists share a page; a crowded one has many."""
         counted = self.postings.groupBy("list_id").count().toArrow()
-        sizes = np.bincount(counted["list_id"].to_numpy(), counted["count"].to_numpy(), len(self.graph.centroids))
+        sizes = np.zeros(len(self.graph.centroids), np.int64)
+        sizes[counted["list_id"].to_numpy()] = counted["count"].to_numpy()
+        first, pages = offsets_of(sizes)[:-1] // self._shape.page_rows, -(-sizes // self._shape.page_rows)
+        return pa.table({"list_id": np.arange(len(sizes)), "size": sizes, "first_page": first, "pages": pages})
+
+    def _route(self, queries: DataFrame, k: int, ratio: float) -> DataFrame:
+        """Each query once for every ``page`` that it needs, with its ``lists`` there."""
+        graph, enough = self._shared_graph, (k + 1) * self._shape.replicas
+        sizes, first, pages = (self._layout[name].to_numpy() for name in ("size", "first_page", "pages"))
 
         def lists_for(point: np.ndarray, least: int = 1) -> np.ndarray:
             lists = graph().within_ratio(point, ratio, least)
-            enough = sizes[lists].sum() >= (k + 1) * shape.replicas or len(lists) == len(sizes)
-            return lists[sizes[lists] > 0] if enough else lists_for(point, 2 * len(lists))
+            done = sizes[lists].sum() >= enough or len(lists) == len(sizes)
+            return lists if done else lists_for(point, 2 * len(lists))
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for party in (party for batch in batches for party in pa.table(batch).to_batches(_QUERIES_AT_ONCE)):
+                chosen = map(lists_for, _lifted_queries(_matrix(party["query"])))
+                visits = [
+                    (row, *visit)
+                    for row, lists in enumerate(chosen)
+                    for visit in _grouped(ranges(first[lists], pages[lists]), np.repeat(lists, pages[lists]))
+                ]
+                if visits:
+                    rows, page, lists = map(pa.array, zip(*visits))
+                    yield party.take(rows).append_column("page", page).append_column("lists", lists)
+
+        dealt = cut_lineage(queries).repartition(task_count(self._spark), "query_id")
+        return dealt.mapInArrow(route, f"{queries.schema.toDDL()}, page bigint, lists array<bigint>")
+
+    def search(self, queries: DataFrame, k: int, ratio: float) -> DataFrame:
+        """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` best in the lists within ``ratio``.
 
-        def choose_lists(vectors: pa.Array) -> pa.Array:
-            chosen = [lists_for(point) for point in _lifted_queries(_matrix(vectors))]
-            return list_array(offsets_of(np.array(list(map(len, chosen)))), np.concatenate(chosen))
+        A query takes further lists, nearest first, until they are sure to hold ``k`` other vectors.
+        """
 
         def compare(asked: pa.Table, page: pa.Table) -> pa.Table:
-            nothing = _Hits(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
-            return pa.table(_compare(asked, page, k) if len(asked) and len(page) else nothing.per_query())
-
-        tasks = task_count(self._spark)
-        routed = self._queries(queries).repartition(tasks, "query_id")
-        routed = cut_lineage(routed.withColumn("lists", F.arrow_udf(choose_lists, "array<bigint>")("query")))
-        probes = routed.selectExpr("query_id", "query", "explode(lists) AS list_id")
-        # One row per list. A crowded list is cut into pages, and a crowd of queries for one list into parties.
-        pages, parties = (
-            side.groupBy("list_id").agg(F.ceil(F.count("*") / shape.page_rows).alias(name))
-            for side, name in ((self.postings, "pages"), (probes, "parties"))
-        )
-        cuts = F.broadcast(cut_lineage(pages.join(parties, "list_id")))
-        asked = probes.join(cuts, "list_id").selectExpr(
-            "query_id",
-            "query",
-            "explode(transform(sequence(0, pages - 1), "
-            "page -> xxhash64(list_id, page, pmod(xxhash64(query_id), parties)))) AS asked_tile",
-        )
-        offered = self.postings.join(cuts, "list_id").selectExpr(
-            "vec_id",
-            "embedding",
-            "explode(transform(sequence(0, parties - 1), "
-            "party -> xxhash64(list_id, pmod(xxhash64(vec_id), pages), party))) AS tile",
+            hits = _search_page(asked, page, k) if len(asked) and len(page) else [_NO_HITS.per_query()]
+            return pa.Table.from_batches(hits)
+
+        visits = cut_lineage(self._route(self._queries(queries), k, ratio))
+        # A crowd of queries for one page comes in parties, each of which gets its own copy of the page.
+        crowds = visits.groupBy("page").agg(F.ceil(F.count("*") / self._shape.page_rows).alias("parties"))
+        crowds = broadcast_if_small(crowds)
+        asked = visits.join(crowds, "page").selectExpr(
+            "query_id", "query", "lists", "xxhash64(page, pmod(xxhash64(query_id), parties)) AS asked_tile"
         )
-        tiles = asked.repartition(tasks, "asked_tile").groupBy("asked_tile")
-        hits = tiles.cogroup(offered.repartition(tasks, "tile").groupBy("tile")).applyInArrow(compare, _HITS_SCHEMA)
-        return _ranked(hits, k)
+        paged = self.postings.join(F.broadcast(self._spark.createDataFrame(self._layout)), "list_id")
+        paged = paged.withColumn("page", F.expr("first_page + pmod(xxhash64(vec_id), pages)")).join(crowds, "page")
+        tiles = "explode(transform(sequence(0, parties - 1), party -> xxhash64(page, party))) AS tile"
+        offered, tasks = paged.selectExpr("vec_id", "embedding", "list_id", tiles), task_count(self._spark)
+        both = asked.repartition(tasks, "asked_tile").groupBy("asked_tile")
+        both = both.cogroup(offered.repartition(tasks, "tile").groupBy("tile"))
+        return _ranked(both.applyInArrow(compare, _HITS_SCHEMA), k)
 
 
 def nearest_neighbours(

@@ -19,13 +19,14 @@ def write_lookup_csv(lookup: DataFrame, path: str) -> None:
 
 
 def read_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a lookup by the names in its header, in any order and letter case. Unknown columns are left out.
+    """Read a lookup by the names in its header, in any order and letter case, with or without underscores.
 
-    The zone name and the borough are optional. A malformed line, or files with differing headers, would silently lose
-    a zone's trips and a repeated id would multiply them, so each is an error.
+    The zone name and the borough are optional, and unknown columns are left out. A malformed line, or files with
+    differing headers, would silently lose a zone's trips and a repeated id would multiply them, so each is an error.
     """
     header = spark.read.csv(path, **_READING).columns or list(LOOKUP_COLUMNS)
-    names = [name.strip().lower() for name in header]
+    known = {name.replace("_", ""): name for name in LOOKUP_COLUMNS}
+    names = [known.get(name.strip().lower().replace("_", ""), name) for name in header]
     if missing := [name for name in ("location_id", "h3_res8") if name not in names]:
         raise ValueError(f"The lookup {path} lacks the column {' and '.join(missing)}.")
     kinds = [LongType() if name == "location_id" else StringType() for name in names]

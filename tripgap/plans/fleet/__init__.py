@@ -16,10 +16,10 @@ def fleet_steady_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fleet_rebalancing_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How to move spare vehicles to undersupplied cells with the least empty driving.
+    """How to move spare vehicles to undersupplied cells with nearly the least empty driving.
 
     One row per pair of cells between which vehicles should move. No cell sends more than its surplus or gets more
-    than its shortfall.
+    than its shortfall, and the driving is proven to be within 5% of the least possible.
     """
     inputs = Inputs(spark, data_dir)
     return rebalancing.rebalancing_moves(gap.classify_cells(inputs.cell_totals, inputs.rules.gap))

@@ -8,6 +8,7 @@ from tripgap.llm.batches import offsets_of, ranges, weighed_spans
 
 _DISTANCES_AT_ONCE = 1 << 21
 _REFINEMENTS = 8
+_BOUNDARY_RATIO = 1.01
 
 
 def _squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -33,7 +34,7 @@ def spread_neighbours(
     """Pairs of a point and up to ``most`` centroids, no further from it than ``ratio`` times the nearest.
 
     A centroid is passed over if one already chosen is nearer to it than the point is, so that the chosen ones lie in
-    different directions. The ``skip`` nearest are not considered.
+    different directions; but never if it all but ties with the nearest. The ``skip`` nearest are not considered.
     """
     width = min(len(centroids), 4 * most + skip)
     pairs = [(np.empty(0, np.int64),) * 2]
@@ -45,11 +46,13 @@ def spread_neighbours(
         nearest = np.take_along_axis(nearest, ranks, 1)
         distances, places = np.take_along_axis(distances, nearest, 1), centroids[nearest]
         left, rows = distances / ratio**2 <= distances[:, :1], np.arange(len(nearest))
+        on_boundary = distances < _BOUNDARY_RATIO**2 * distances[:, :1]
         for _ in range(most):
             pick = left.argmax(axis=1)
             found = left[rows, pick]
             pairs.append((span.start + rows[found], nearest[rows, pick][found]))
-            left &= np.square(places - places[rows, pick][:, None]).sum(axis=2) > distances
+            left &= on_boundary | (np.square(places - places[rows, pick][:, None]).sum(axis=2) > distances)
+            left[rows, pick] = False
     return tuple(map(np.concatenate, zip(*pairs)))
 
 

@@ -6,7 +6,7 @@ blocks. Every pass ends in a reliable checkpoint, so a lost executor costs at mo
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -51,7 +51,9 @@ def _distinct_links(edges: DataFrame) -> DataFrame:
     return edges.filter("src != dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
 
 
-def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
+def connected_components(
+    edges: DataFrame, block_edges: int = BLOCK_EDGES, after_pass: Callable[[], None] = lambda: None
+) -> DataFrame:
     """Each linked ``vertex`` of an undirected graph (``src``, ``dst``, longs) with its ``component``'s least vertex.
 
     A pass merges the vertices that some block connects and goes on with the edges left between the merged groups.
@@ -70,12 +72,14 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
         labels = cut_lineage(proposals.groupBy("vertex").agg(F.min_by("label", "rank").alias("label")).coalesce(blocks))
         passes.append((labels, blocks))
         for end in ("src", "dst"):
-            edges = edges.join(labels.withColumnRenamed("vertex", end), end).drop(end).withColumnRenamed("label", end)
+            of_end = labels.withColumnRenamed("vertex", end).hint("merge")
+            edges = edges.join(of_end, end).drop(end).withColumnRenamed("label", end).coalesce(blocks)
         links, size = cut_and_measure(_distinct_links(edges).coalesce(blocks))
+        after_pass()
 
     labels = passes.pop()[0] if passes else links.selectExpr("src AS vertex", "dst AS label")
     for earlier, blocks in reversed(passes):
-        merged = earlier.join(labels.selectExpr("vertex AS label", "label AS later_label"), "label", "left")
+        merged = earlier.join(labels.selectExpr("vertex AS label", "label AS later_label").hint("merge"), "label", "left")
         labels = cut_lineage(merged.selectExpr("vertex", "coalesce(later_label, label) AS label").coalesce(blocks))
     named = with_group_totals(labels, "label", F.col("vertex"), component=(F.min, F.col("vertex")))
     return named.select("vertex", "component")

@@ -47,9 +47,23 @@ def weighed_spans(weights: np.ndarray, budget: int) -> list[slice]:
     return _spans(run_starts(offsets_of(weights)[:-1] // budget), len(weights))
 
 
-def text_spans(texts: pa.Array, budget: int = SLICE_BYTES) -> list[slice]:
+def _worked_spans(sizes: pa.Array, budget: int) -> Iterator[slice]:
+    """Once all are done, the memory that they took goes back to the system, since a worker may idle for long."""
+    yield from weighed_spans(sizes.fill_null(0).to_numpy(), budget)
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def text_spans(texts: pa.Array, budget: int = SLICE_BYTES) -> Iterator[slice]:
     """Spans of whole texts with about ``budget`` bytes each."""
-    return weighed_spans(pc.binary_length(texts).fill_null(0).to_numpy(), budget)
+    return _worked_spans(pc.binary_length(texts), budget)
+
+
+def list_slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    """The same lists of 32-bit numbers in the same order, in arrays of bounded size."""
+    for lists in batches:
+        for span in _worked_spans(pc.list_value_length(lists), SLICE_BYTES // 4):
+            yield lists[span]
 
 
 def text_slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:

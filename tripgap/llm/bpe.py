@@ -21,21 +21,20 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tripgap.llm.batches import (
-    SLICE_BYTES,
     binary_array,
     binary_parts,
     list_array,
+    list_slices,
     offsets_of,
     once_per_worker,
     text_slices,
-    weighed_spans,
 )
 from tripgap.llm.tokens import ChunkedEncoder
 
 # The split pattern of the byte-level rank files. Each match is encoded by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_PAIRS = 1 << 18
+_REMEMBERED_PAIRS = 1 << 17
 
 
 def parse_ranks(rank_file: bytes) -> dict[bytes, int]:
@@ -112,7 +111,8 @@ def _token_table(ranks: dict[bytes, int]) -> pa.Array:
     return pa.array(tokens, pa.large_binary())
 
 
-def _decode(table: pa.Array, token_ids: pa.Array, lengths: np.ndarray) -> pa.Array:
+def _decode(table: pa.Array, token_ids: pa.Array) -> pa.Array:
+    lengths = pc.list_value_length(token_ids).fill_null(0).to_numpy()
     ids = token_ids.flatten().fill_null(-1).to_numpy()
     offsets, data = binary_parts(table.take(np.where((ids >= 0) & (ids < len(table)), ids, len(table) - 1)))
     return binary_array(offsets[offsets_of(lengths)], data)
@@ -146,9 +146,8 @@ class BytePairCodec:
         """The bytes that the ids stand for; none for a null array. A null or unknown id gives U+FFFD."""
         table = self._table
 
-        def bpe_decode(token_ids: pa.Array) -> pa.Array:
-            lengths = pc.list_value_length(token_ids).fill_null(0).to_numpy()
-            spans = weighed_spans(lengths, SLICE_BYTES // 4)
-            return pa.concat_arrays([_decode(table(), token_ids[span], lengths[span]) for span in spans])
+        def bpe_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for lists in list_slices(batches):
+                yield _decode(table(), lists)
 
         return F.arrow_udf(bpe_decode, "binary")(token_ids)

@@ -2,7 +2,7 @@
 
 import json
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -12,13 +12,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tripgap.llm.batches import binary_array, binary_parts, list_parts, offsets_of
+from tripgap.llm.batches import binary_array, binary_parts, list_parts, list_slices, offsets_of
 from tripgap.runtime import MAX_BROADCAST_BYTES
 
 ID_TYPE = np.dtype("<u4")
 
-# About 70 MB in a worker.
-CACHED_CHUNKS = 450_000
+# About 45 MB in a worker.
+CACHED_CHUNKS = 300_000
 LONGEST_CACHED_CHUNK = 64
 
 _CHUNKS_PER_CALL = 256
@@ -130,9 +130,9 @@ class LibraryEncoder:
         return self._chunked.encode(texts) if self._chunked else self._encode_whole(texts)
 
 
-def _pack(token_ids: pa.Array) -> pa.Array:
-    offsets, ids = list_parts(token_ids)
-    return binary_array(offsets * ID_TYPE.itemsize, ids.astype(ID_TYPE))
+def _pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for offsets, ids in map(list_parts, list_slices(batches)):
+        yield binary_array(offsets * ID_TYPE.itemsize, ids.astype(ID_TYPE))
 
 
 def packed_ids(token_ids: Column | str) -> Column:

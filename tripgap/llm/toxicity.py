@@ -207,7 +207,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     """Fit a model to the ``text`` of the documents whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
 
     At most ``training.max_examples`` documents of each label are used, chosen by a hash of their ids. Only the model
-    terms that they hold come to the driver. Null ids and other labels are ignored, a document with both labels is
+    terms that they hold are collected. Null ids and other labels are ignored, a document with both labels is
     toxic, and copies of a text count once per label. Without examples, every text scores one half.
     """
     known = labels.filter(F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1))

@@ -79,7 +79,8 @@ def connected_components(
 
     labels = passes.pop()[0] if passes else links.selectExpr("src AS vertex", "dst AS label")
     for earlier, blocks in reversed(passes):
-        merged = earlier.join(labels.selectExpr("vertex AS label", "label AS later_label").hint("merge"), "label", "left")
+        later = labels.selectExpr("vertex AS label", "label AS later_label").hint("merge")
+        merged = earlier.join(later, "label", "left")
         labels = cut_lineage(merged.selectExpr("vertex", "coalesce(later_label, label) AS label").coalesce(blocks))
     named = with_group_totals(labels, "label", F.col("vertex"), component=(F.min, F.col("vertex")))
     return named.select("vertex", "component")

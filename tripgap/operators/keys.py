@@ -1,4 +1,4 @@
-"""Picking one row per key, in a way that does not depend on partitioning and is safe for hot keys."""
+"""Picking rows by their key, in ways that do not depend on partitioning and are safe for hot keys."""
 
 from collections.abc import Sequence
 

@@ -24,10 +24,10 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that must not exist yet."""
+def make_folder(spark: SparkSession, path: str, may_exist: bool = False) -> None:
+    """Create a folder, which by default must not exist yet."""
     system, location = _hadoop(spark, path)
-    if system.exists(location):
+    if not may_exist and system.exists(location):
         raise FileExistsError(path)
     system.mkdirs(location)
 
@@ -70,8 +70,7 @@ def _draft_name(path: str) -> str:
 
 def hand_over(spark: SparkSession, folder: str, target: str) -> None:
     """Move the visible files of ``folder`` into ``target``, one by one. If it is interrupted, call it again."""
-    system, location = _hadoop(spark, target)
-    system.mkdirs(location)
+    system, _ = _hadoop(spark, target)
     for name in list_names(spark, folder):
         if not system.rename(_hadoop(spark, f"{folder}/{name}")[1], _hadoop(spark, f"{target}/{name}")[1]):
             raise OSError(f"Could not move {folder}/{name} to {target}.")

@@ -10,7 +10,7 @@ import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import reduce
+from functools import cache, partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -31,6 +31,8 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        # A load never changes once it is written, so it is listed at most once.
+        self._names_in = cache(partial(files.list_names, spark))
         commits = files.list_names(spark, f"{self.path}/_commits")
         self._state = {"version": 0, "parts": {}, "schema": None, "note": {}}
         if commits:
@@ -81,7 +83,7 @@ class StoredTable:
         """The rows of the given parts, by default of all."""
 
         def partitions(load: str, folders: list[str]) -> DataFrame:
-            whole = len(folders) == len(files.list_names(self.spark, load))
+            whole = len(folders) == len(self._names_in(load))
             rows = self.spark.read.schema(self.schema).option("basePath", load).parquet(*[load] if whole else folders)
             return rows.select(*self.schema.names)
 
@@ -120,7 +122,7 @@ class StoredTable:
     def write_partitions(self, rows: DataFrame, column: str) -> dict[str, list[str]]:
         """``write_load`` with a folder for each value of ``column``. Returns those as parts, to be committed."""
         load = self.write_load(rows, [column])
-        written = files.list_names(self.spark, f"{self.path}/{load}")
+        written = self._names_in(f"{self.path}/{load}")
         return {name.removeprefix(f"{column}="): [f"{load}/{name}"] for name in written}
 
     def commit(
@@ -143,7 +145,7 @@ class StoredTable:
         loads = [name for name in files.list_names(self.spark, self.path) if name.startswith("load-")]
         unused = [f"{self.path}/{name}" for name in loads if name not in in_use]
         for load, current in self.loads().items() if self.partition_column else ():
-            unused += sorted({f"{load}/{name}" for name in files.list_names(self.spark, load)} - set(current))
+            unused += sorted({f"{load}/{name}" for name in self._names_in(load)} - set(current))
         return unused
 
 

@@ -37,7 +37,9 @@ class Intake:
     def take_in(self) -> None:
         """Pass on every file that has not been taken in yet, oldest first."""
         taken = StoredTable(self.spark, f"{self.folder}/taken")
-        files.hand_over(self.spark, f"{taken.path}/{taken.note.get('trips')}", self.ready)
+        files.make_folder(self.spark, self.ready, may_exist=True)
+        if taken.exists:
+            self._hand_over(taken)
         listing = files.list_files(self.spark, self.locations)
         unseen = listing.join(taken.read(), "path", "left_anti") if taken.exists else listing
         batch, size = [], 0
@@ -55,4 +57,8 @@ class Intake:
         load = taken.write_load(trips.distinct() if self.distinct else trips)
         lists = taken.parts.get(WHOLE, []) + [taken.write_load(names.coalesce(1))]
         taken.commit({WHOLE: lists}, names.schema, {"trips": load})
-        files.hand_over(self.spark, f"{taken.path}/{load}", self.ready)
+        self._hand_over(taken)
+
+    def _hand_over(self, taken: StoredTable) -> None:
+        """Move the last commit's trips to ``ready``, or those of them that a stop left behind."""
+        files.hand_over(self.spark, f"{taken.path}/{taken.note['trips']}", self.ready)

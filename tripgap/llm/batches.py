@@ -12,6 +12,17 @@ from pyspark.sql import SparkSession
 # Kernels take some thirty times the size of their text as working memory.
 SLICE_BYTES = 1 << 20
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session hand Python 8 MB at a time instead of 64, unless the user has chosen a size.
+
+    Where Python steps follow each other, every one of them holds a batch in the JVM and another in a worker.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, str(8 * SLICE_BYTES))
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of the runs with these lengths starts, followed by where the last one ends."""

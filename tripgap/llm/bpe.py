@@ -27,6 +27,7 @@ from tripgap.llm.batches import (
     list_slices,
     offsets_of,
     once_per_worker,
+    prefer_small_batches,
     text_slices,
 )
 from tripgap.llm.tokens import ChunkedEncoder
@@ -123,10 +124,12 @@ class BytePairCodec:
 
     Both work row by row and shuffle nothing, so other columns, repeated rows and empty tables pass as they are.
     Texts of any length are encoded whole. What is a letter or a digit follows the Unicode version of ``regex``.
+    Making a codec calls ``prefer_small_batches`` on the session.
     """
 
     def __init__(self, spark: SparkSession, rank_file: bytes):
         ranks = parse_ranks(rank_file)
+        prefer_small_batches(spark)
         self._encoder = once_per_worker(spark, _chunked_encoder, ranks)
         self._table = once_per_worker(spark, _token_table, ranks)
 

@@ -9,6 +9,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripgap.llm.batches import prefer_small_batches
 from tripgap.llm.boilerplate import remove_boilerplate
 from tripgap.llm.bpe import BytePairCodec
 from tripgap.llm.decontamination import drop_contaminated
@@ -21,6 +22,7 @@ from tripgap.session import build_session
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows whose text scores as toxic. A null text is scored as an empty one, and repeated rows alike."""
+    prefer_small_batches(spark)
     return docs.filter(toxicity_model(spark, sf_dir).score(spark, docs["text"]) < TOXIC_FROM)
 
 

@@ -10,7 +10,7 @@ numbered by rank. Any other word stands as its hash, so the vocabulary has no li
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from enum import IntEnum
@@ -25,11 +25,22 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripgap.llm.batches import list_array, mixed, offsets_of, once_per_worker, run_starts, text_spans, whole_runs
+from tripgap.llm.batches import (
+    list_array,
+    mixed,
+    offsets_of,
+    once_per_worker,
+    ranges,
+    run_starts,
+    text_spans,
+    weighed_spans,
+    whole_runs,
+)
 from tripgap.llm.words import spaced_words, string_hashes
 from tripgap.operators.skew import task_count
 from tripgap.runtime import cut_and_measure
 
+_TOKENS_AT_ONCE = 1 << 17
 _START = 0
 _UNRANKED = np.uint64(1 << 63)
 
@@ -44,7 +55,7 @@ class Role(IntEnum):
 
 @dataclass(frozen=True)
 class Sizing:
-    """These bound the memory of tasks and driver and have no effect on any count."""
+    """These only bound memory, and have no effect on any count."""
 
     slice_bytes: int = 6 << 20
     shard_tokens: int = 1 << 20
@@ -119,8 +130,14 @@ def _slice_rows(batches: Iterator[pa.RecordBatch], lookup: Callable, sizing: Siz
         yield pa.record_batch([*lists, body], ["doc_ids", "roles", "lengths", "body"])
 
 
-def _gram_hashes(columns: list[np.ndarray]) -> np.ndarray:
-    return reduce(lambda rolled, codes: mixed(rolled ^ codes), columns, np.uint64(len(columns)))
+def _gram_hashes(columns: Iterable[np.ndarray]) -> np.ndarray:
+    return reduce(lambda rolled, codes: mixed(rolled ^ codes), columns, np.uint64(1 << 62))
+
+
+def _dense_ranks(keys: np.ndarray) -> np.ndarray:
+    order, ranks = np.argsort(keys), np.zeros(len(keys), np.int32)
+    ranks[order[1:]] = np.cumsum(np.diff(keys[order]) > 0, dtype=np.int32)
+    return ranks
 
 
 class _Slice:
@@ -136,43 +153,50 @@ class _Slice:
         # Of a document's start marks only the last is counted: it ends the context of the first word.
         self._roles[(self._codes == _START) & (np.roll(self._codes, -1) == _START)] = Role.UNSEEN
 
-    def _grams(self) -> Iterator[tuple[np.ndarray, list[np.ndarray], np.ndarray]]:
-        """Per order: which distinct n-gram ends at each position, their words in sorted order, and their shards."""
-        words, vocabulary = pd.factorize(self._codes, sort=True)
-        grams = words
+    def _grams(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Per order: which of the sorted distinct n-grams ends at each position, an end of each, and its shard."""
+        words, vocabulary = pd.factorize(self._codes, sort=True, size_hint=1 << 16)
+        grams = words = words.astype(np.int32)
         for order in range(1, self._order + 1):
             if order > 1:
-                _, grams = np.unique(np.roll(grams, 1) * len(vocabulary) + words, return_inverse=True)
-            ends = np.empty(grams.max() + 1, np.int64)
-            ends[grams] = np.arange(len(grams))
-            columns = [self._codes[ends - back] for back in reversed(range(order))]
-            yield grams, columns, (_gram_hashes(columns) % self._shards).astype(np.min_scalar_type(self._shards))
+                grams = _dense_ranks(np.roll(grams, 1) * np.int64(len(vocabulary)) + words)
+            ends = np.empty(grams.max() + 1, np.int32)
+            ends[grams] = np.arange(len(grams), dtype=np.int32)
+            shards = _gram_hashes(self._words_before(ends, order)) % self._shards
+            yield grams, ends, shards.astype(np.min_scalar_type(self._shards))
+
+    def _words_before(self, ends: np.ndarray, order: int) -> Iterator[np.ndarray]:
+        return (self._codes[ends - back] for back in reversed(range(order)))
 
     def requests(self) -> Iterator[tuple[int, int, bytes]]:
         """Order, shard and packed n-grams with their training and held counts. Each order has shards of its own."""
-        for order, (grams, columns, shards) in enumerate(self._grams(), 1):
-            for counted in (self._roles != Role.UNSEEN, self._roles == Role.HELD):
-                columns.append(np.bincount(grams[counted], minlength=len(shards)))
+        for order, (grams, ends, shards) in enumerate(self._grams(), 1):
+            roles = self._roles != Role.UNSEEN, self._roles == Role.HELD
+            training, held = (np.bincount(grams[counted], minlength=len(ends)) for counted in roles)
             dealt = np.argsort(shards, kind="stable")
             for own in np.split(dealt, run_starts(shards[dealt])[1:]):
-                steps = np.diff(columns[0][own], prepend=np.uint64(0))
-                body = pack_integers(steps, *[column[own] for column in columns[1:]])
+                first, *others = self._words_before(ends[own], order)
+                body = pack_integers(np.diff(first, prepend=np.uint64(0)), *others, training[own], held[own])
                 yield order, (order - 1) * self._shards + int(shards[own[0]]), body
 
-    def counts(self, replies: pa.RecordBatch, total: int, held: bool) -> TokenCounts:
-        docs = (self._doc_roles == Role.HELD) | (not held)
-        places = np.flatnonzero((self._codes != _START) & ((self._roles == Role.HELD) | (not held)))
-        matches, contexts = [], [np.full(len(places), float(total))]
+    def counts(self, replies: pa.RecordBatch, total: int, held: bool) -> Iterator[TokenCounts]:
+        """The counts of all documents, or of the held ones, a few documents at a time."""
+        by_position = []
         for order, (grams, _, shards) in enumerate(self._grams(), 1):
             bodies = replies["body"].filter(replies["order"].to_numpy() == order).to_pylist()
             counts = np.empty(len(shards))
             counts[np.argsort(shards, kind="stable")] = np.concatenate(
                 [unpack_integers(body).reshape(2, -1)[int(held)] for body in bodies]
             )
-            matches.append(counts[grams[places]])
-            contexts.append(counts[grams[places - 1]])
-        about = self._doc_ids.filter(docs), self._doc_roles[docs], self._lengths[docs]
-        return TokenCounts(*about, np.stack(matches), np.stack(contexts[:-1]))
+            by_position.append(counts[grams])
+        wanted = np.flatnonzero((self._doc_roles == Role.HELD) | (not held))
+        stops = np.cumsum(self._lengths + self._order - 1)
+        for docs in (wanted[span] for span in weighed_spans(self._lengths[wanted], _TOKENS_AT_ONCE)):
+            lengths = self._lengths[docs]
+            places = ranges(stops[docs] - lengths, lengths)
+            matches = np.stack([counts[places] for counts in by_position])
+            contexts = np.stack([np.full(len(places), total), *[counts[places - 1] for counts in by_position[:-1]]])
+            yield TokenCounts(self._doc_ids.take(docs), self._doc_roles[docs], lengths, matches, contexts)
 
 
 _MESSAGE = pa.schema({"slice_id": pa.int64(), "order": pa.int32(), "shard": pa.int64(), "body": pa.binary()})
@@ -221,7 +245,7 @@ class CountedCorpus:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows, slices in whole_runs(batches, "slice_id"):
                 for own in (rows[span] for span in slices):
-                    yield kernel(_Slice(own[:1], order, shards).counts(own[1:], total, held))
+                    yield from map(kernel, _Slice(own[:1], order, shards).counts(own[1:], total, held))
 
         return self.slices.mapInArrow(run, schema)
 

@@ -4,7 +4,8 @@ A chat service that logs the whole history with each request stores a conversati
 turn gets a rolling hash of the conversation up to it. A conversation whose last hash is an inner hash of another is
 only a snapshot of that one, and an anti-join removes it. Only the conversations that remain are rendered.
 
-Everything is a built-in Spark function, and no step gathers a conversation of unbounded length in one task.
+Everything is a built-in Spark function, and no step gathers a conversation of unbounded length in one task. Until the
+rendering, a turn travels as a digest and not as text.
 """
 
 from dataclasses import dataclass
@@ -35,24 +36,32 @@ class ChatTemplate:
         return text
 
 
+def _said(turns: DataFrame) -> DataFrame:
+    """The turns that belong to a conversation, each with a ``digest`` of its role and text and a ``turn_key``."""
+    rows = turns.filter("conv_id IS NOT NULL").selectExpr(
+        "conv_id", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text"
+    )
+    rows = rows.withColumn("digest", F.unhex(F.md5(F.concat_ws(" ", F.length("role"), "role", "text"))))
+    return rows.withColumn("turn_key", F.xxhash64("turn", "digest"))
+
+
 def with_prefix_hashes(turns: DataFrame) -> DataFrame:
-    """The distinct turns with their ``position`` from 1 and ``prefix_hash``, which covers roles and texts up to there.
+    """Each distinct turn's ``position`` from 1 and ``prefix_hash``, which covers the roles and texts up to there.
 
     Turns follow ``turn``, whose values need not be consecutive. Null numbers come last, and ties are ordered by role
     and a hash of the text. A null role or text counts as empty. Rows without a ``conv_id`` are left out.
     """
-    rows = turns.filter("conv_id IS NOT NULL").selectExpr(
-        "conv_id", "turn IS NULL AS unnumbered", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text"
-    )
     order = ["unnumbered", "turn", "role", "digest"]
-    ranged = in_ranges(rows.distinct().withColumn("digest", F.md5("text")), "conv_id", *order)
+    rows = _said(turns).withColumn("unnumbered", F.isnull("turn")).select("conv_id", "turn_key", *order)
+    ranged = in_ranges(rows.distinct(), "conv_id", *order)
     placed = with_running_total(ranged, "conv_id", order, "position", F.lit(1))
     # The hash rolls by addition: 84 bits for each turn at its position leave room for 10 ** 12 turns in a decimal.
-    digits = F.md5(F.concat_ws(" ", "position", "digest", "role"))
+    digits = F.md5(F.concat_ws(" ", "position", F.hex("digest")))
     high, low = (F.conv(F.substring(digits, *span), 16, 10).cast("decimal(18, 0)") for span in ((1, 10), (11, 11)))
-    placed = cut_lineage(placed.withColumn("step", high * 16**11 + low))
+    step = (high * 16**11 + low).alias("step")
+    placed = cut_lineage(placed.select("conv_id", "range_no", "turn_key", "position", step))
     rolled = with_running_total(placed, "conv_id", ["position"], "prefix_hash", F.col("step"))
-    return rolled.select("conv_id", "position", "role", "text", "prefix_hash")
+    return rolled.select("conv_id", "turn_key", "position", "prefix_hash")
 
 
 def maximal_conversations(hashed: DataFrame) -> DataFrame:
@@ -80,14 +89,15 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part
     is rendered as ``template.missing_role``. An empty table gives no rows. Other columns are ignored.
     """
     hashed = cut_lineage(with_prefix_hashes(turns))
-    kept = hashed.join(cut_lineage(maximal_conversations(hashed)), "conv_id")
+    places = hashed.drop("prefix_hash").join(cut_lineage(maximal_conversations(hashed)), "conv_id")
+    kept = _said(turns).join(places, ["conv_id", "turn_key"])
     role = template.defused(F.coalesce(F.nullif("role", F.lit("")), F.lit(template.missing_role)))
     header = F.concat(F.lit(template.opening), role, F.lit(template.separator))
     rendered = F.concat(header, template.defused(F.col("text")), F.lit(template.closing + template.gap))
     learned_from = F.when(F.col("role").isin(*template.trained_roles), F.length(header))
     piece = F.struct("position", rendered.alias("text"), learned_from.alias("learned_from"))
     part = F.expr(f"(position - 1) DIV {part_turns} AS part")
-    in_order = F.sort_array(F.collect_list(piece)).alias("pieces")
+    in_order = F.sort_array(F.collect_set(piece)).alias("pieces")
     parts = kept.groupBy("conv_id", part, "n_turns", "n_copies").agg(in_order)
 
     def add_span(so_far: Column, turn: Column) -> Column:

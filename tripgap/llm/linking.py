@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tripgap.llm.batches import whole_runs
 from tripgap.operators.skew import task_count
-from tripgap.runtime import cut_and_measure, cut_lineage
+from tripgap.runtime import cut_and_measure, cut_lineage, let_go
 
 ANCHORS = 16
 
@@ -81,6 +81,7 @@ def spanning_links(members: DataFrame, payload: list[str], matcher: Matcher) ->
     of a block that the row takes up.
     """
     members = cut_lineage(members)
+    let_go(members.sparkSession)
     groups = members.groupBy("group_id").agg(
         F.ceil(F.sum("load")).alias("blocks"), F.count("*").alias("size"), F.min("doc_id").alias("oldest")
     )

@@ -28,7 +28,7 @@ from tripgap.llm.linking import spanning_links
 from tripgap.llm.words import spaced_words, window_hashes
 from tripgap.operators.graphs import connected_components
 from tripgap.operators.skew import with_group_totals
-from tripgap.runtime import broadcast_if_small, cut_lineage
+from tripgap.runtime import broadcast_if_small, cut_lineage, let_go
 
 SAMPLES = 512
 SKETCH_BITS = 1024
@@ -138,16 +138,24 @@ def _set_matcher(rows: pa.RecordBatch, rules: Likeness) -> Callable[[int, np.nda
     return confirmed
 
 
-def _candidate_clusters(sets: DataFrame, rules: Likeness) -> DataFrame:
-    """``doc_id`` and ``group_id`` of the sets that a shared band and close sketches connect to another."""
+def _candidate_links(sets: DataFrame, rules: Likeness) -> DataFrame:
+    """Links that connect the sets that share a band and have close sketches."""
     banded = sets.select(F.explode("bands").alias("group_id"), "doc_id")
     buckets = banded.groupBy("group_id").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("roll"))
     # Close copies meet in most bands, and one of the buckets with the same members is enough.
     distinct = buckets.filter("size > 1").groupBy("size", "roll").agg(F.min("group_id").alias("group_id"))
     members = banded.join(cut_lineage(distinct.select("group_id")), "group_id", "left_semi")
     members = members.join(sets.select("doc_id", "sketch", F.lit(1 / rules.block_rows).alias("load")), "doc_id")
-    links = spanning_links(members, ["sketch"], partial(_sketch_matcher, rules=rules))
-    return connected_components(links).selectExpr("vertex AS doc_id", "component AS group_id")
+    return spanning_links(members, ["sketch"], partial(_sketch_matcher, rules=rules))
+
+
+def _components(links: DataFrame) -> DataFrame:
+    """Each linked ``doc_id`` with its ``component``. What each step up to here leaves behind is freed."""
+    free = partial(let_go, links.sparkSession)
+    free()
+    components = connected_components(links, after_pass=free).withColumnRenamed("vertex", "doc_id")
+    free()
+    return components
 
 
 def near_duplicate_groups(docs: DataFrame, rules: Likeness = Likeness()) -> DataFrame:
@@ -166,13 +174,13 @@ def near_duplicate_groups(docs: DataFrame, rules: Likeness = Likeness()) -> Data
     signed = cut_lineage(signed)
     sets = signed.filter("n_shingles > 0").groupBy("set_digest", "bands", "sketch").agg(F.min("doc_id").alias("doc_id"))
 
-    clusters = _candidate_clusters(cut_lineage(sets.drop("set_digest")), rules)
-    wanted = clusters.join(signed.select("doc_id", "text_hash", "sketch"), "doc_id")
+    clusters = _components(_candidate_links(cut_lineage(sets.drop("set_digest")), rules))
+    wanted = signed.join(clusters, "doc_id").selectExpr("doc_id", "text_hash", "sketch", "component AS group_id")
     members = texts.join(broadcast_if_small(wanted), ["doc_id", "text_hash"]).distinct()
     load = F.greatest(F.octet_length("text") / rules.block_bytes, F.lit(1 / rules.block_rows))
     links = spanning_links(members.withColumn("load", load), ["sketch", "text"], partial(_set_matcher, rules=rules))
 
-    linked = signed.join(connected_components(links).withColumnRenamed("vertex", "doc_id"), "doc_id", "left")
+    linked = signed.join(_components(links), "doc_id", "left")
     linked = linked.selectExpr(
         "doc_id",
         "n_shingles",

@@ -4,6 +4,7 @@ Everything is kept in the folder that the cluster names in ``spark.checkpoint.di
 """
 
 import gc
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -56,6 +57,16 @@ def cut_and_measure(df: DataFrame, *measures: Column) -> tuple:
     return kept, *(observed[name] or 0 for name in named)
 
 
+def cut_and_pack(df: DataFrame, task_rows: int, *measures: Column) -> tuple:
+    """``cut_lineage`` for a table that may turn out small, followed by its row count and any further ``measures``.
+
+    Its readers get a task for every ``task_rows`` rows, and one for every core, not one for each sparse partition.
+    """
+    kept, size, *measured = cut_and_measure(df, F.count("*"), *measures)
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(size / task_rows))
+    return kept.coalesce(tasks), size, *measured
+
+
 def let_go(spark: SparkSession) -> None:
     """Between the phases of a long job, have Spark free the shuffles and plans that no DataFrame needs any more.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tripgap.llm.batches import whole_runs
 from tripgap.operators.skew import task_count
-from tripgap.runtime import cut_and_measure, cut_lineage, let_go
+from tripgap.runtime import cut_and_pack
 
 ANCHORS = 16
 
@@ -57,12 +57,17 @@ def _link_tiles(tiled: DataFrame, payload: list[str], matcher: Matcher, only_lea
     return ordered.mapInArrow(link, rows.schema.toNullable().add("root", "long"))
 
 
-def _outsider_tiles(split: DataFrame) -> DataFrame:
-    """Pair every block of a group with every strip of the members that did not reach its most common root."""
+def _outsider_plans(split: DataFrame) -> DataFrame:
+    """The groups with members that did not reach the most common root, the ``core``, and the ``strips`` these fill."""
     loads = split.groupBy("group_id", "root").agg(F.sum("load").alias("load"))
     plans = loads.groupBy("group_id").agg(
         F.max_by("root", F.struct("load", "root")).alias("core"), F.ceil(F.sum("load") - F.max("load")).alias("strips")
     )
+    return plans.filter("strips > 0")
+
+
+def _outsider_tiles(split: DataFrame, plans: DataFrame) -> DataFrame:
+    """Pair every block of a group with every strip of its outsiders."""
     tile = "named_struct('tile', xxhash64(group_id, {strip}, {block}), 'leads', {leads})"
     as_member = tile.format(strip="strip", block=_OWN_BLOCK, leads="false")
     as_outsider = tile.format(strip="pmod(xxhash64(doc_id, 2), strips)", block="block", leads="true")
@@ -70,31 +75,27 @@ def _outsider_tiles(split: DataFrame) -> DataFrame:
         transform(sequence(0, strips - 1), strip -> {as_member}),
         transform(if(root = core, array(), sequence(0, blocks - 1)), block -> {as_outsider})
     ))"""
-    unsettled = split.drop("tile", "leads").join(cut_lineage(plans.filter("strips > 0")), "group_id")
+    unsettled = split.drop("tile", "leads").join(plans, "group_id")
     return unsettled.selectExpr("*", places).withColumn("open", F.lit(False))
 
 
-def spanning_links(members: DataFrame, payload: list[str], matcher: Matcher) -> DataFrame:
+def spanning_links(members: DataFrame, payload: list[str], matcher: Matcher, task_rows: int) -> DataFrame:
     """Links (``src``, ``dst``) that connect exactly the documents that a chain of alike pairs within groups connects.
 
     ``members`` has ``group_id``, ``doc_id``, the ``payload`` columns that the matcher reads, and ``load``, the share
-    of a block that the row takes up.
+    of a block that the row takes up. Each row also has its group's ``size``, ``group_load`` and ``oldest`` id, so that
+    no payload is shuffled just to be counted. A task reads about ``task_rows`` stored members.
     """
-    members = cut_lineage(members)
-    let_go(members.sparkSession)
-    groups = members.groupBy("group_id").agg(
-        F.ceil(F.sum("load")).alias("blocks"), F.count("*").alias("size"), F.min("doc_id").alias("oldest")
-    )
-    large, split_blocks = cut_and_measure(groups.filter("blocks > 1"), F.sum("blocks"))
-    sized = members.join(large.coalesce(max(1, split_blocks)), "group_id", "left").fillna(1, "blocks")
-
+    sized = members.withColumn("blocks", F.ceil("group_load"))
     anchor = f"doc_id = oldest OR pmod(xxhash64(doc_id, 1), greatest(size DIV {ANCHORS}, 4 * blocks)) = 0"
     marked = sized.withColumn("leads", F.expr(f"blocks > 1 AND ({anchor})"))
     blocks = marked.selectExpr("*", f"explode(if(leads, sequence(0, blocks - 1), array({_OWN_BLOCK}))) AS block")
     tiles = blocks.selectExpr("*", "xxhash64(group_id, block) AS tile", f"blocks > 1 AND block = {_OWN_BLOCK} AS open")
-    roots = _link_tiles(tiles, payload, matcher, only_leads_seek=False)
-    if split_blocks:
-        roots = cut_lineage(roots)
-        tiles = _outsider_tiles(roots.filter("open"))
-        roots = roots.union(_link_tiles(tiles, payload, matcher, only_leads_seek=True))
+    roots = _link_tiles(tiles, payload, matcher, only_leads_seek=False).filter("open OR root != doc_id")
+    roots, _, split_rows = cut_and_pack(roots, task_rows, F.count_if("open"))
+    if split_rows:
+        split = roots.filter("open")
+        plans, unsettled_groups = cut_and_pack(_outsider_plans(split), task_rows)
+        if unsettled_groups:
+            roots = roots.union(_link_tiles(_outsider_tiles(split, plans), payload, matcher, only_leads_seek=True))
     return roots.filter("root != doc_id").selectExpr("root AS src", "doc_id AS dst")

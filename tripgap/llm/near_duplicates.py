@@ -28,7 +28,7 @@ from tripgap.llm.linking import spanning_links
 from tripgap.llm.words import spaced_words, window_hashes
 from tripgap.operators.graphs import connected_components
 from tripgap.operators.skew import with_group_totals
-from tripgap.runtime import broadcast_if_small, cut_lineage, let_go
+from tripgap.runtime import broadcast_if_small, cut_and_pack
 
 SAMPLES = 512
 SKETCH_BITS = 1024
@@ -37,6 +37,10 @@ SKETCH_BITS = 1024
 _PERMUTATIONS = mixed(np.arange(1, SAMPLES + 1, dtype=np.uint64)).astype(np.uint32) | 1
 _SHINGLES_AT_ONCE = 128
 
+# Stored rows that one task reads: those with a text or a signature, and those of a few numbers.
+_WIDE_ROWS = 10_000
+_NARROW_ROWS = 250_000
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -108,6 +112,7 @@ def _signatures(batches: Iterator[pa.RecordBatch], rules: Likeness) -> Iterator[
                 {
                     "doc_id": batch["doc_id"][span],
                     "text_hash": batch["text_hash"][span],
+                    "n_bytes": batch["n_bytes"][span],
                     "n_shingles": pa.array(map(len, sets), pa.int64()),
                     "set_digest": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
                     "bands": list_array(rows * rules.bands, bands.view(np.int64)),
@@ -138,24 +143,39 @@ def _set_matcher(rows: pa.RecordBatch, rules: Likeness) -> Callable[[int, np.nda
     return confirmed
 
 
+def _signed_documents(texts: DataFrame, rules: Likeness) -> DataFrame:
+    """One signature per ``doc_id``, with the number of rows that have this id."""
+    signature = "n_shingles long, set_digest binary, bands array<long>, sketch binary"
+    schema = f"doc_id long, text_hash long, n_bytes int, {signature}"
+    rows = texts.withColumn("n_bytes", F.octet_length("text")).mapInArrow(partial(_signatures, rules=rules), schema)
+    chosen = F.min_by(F.struct(*rows.columns[1:]), "text_hash").alias("row")
+    return rows.groupBy("doc_id").agg(chosen, F.count("*").alias("n_rows")).select("doc_id", "n_rows", "row.*")
+
+
 def _candidate_links(sets: DataFrame, rules: Likeness) -> DataFrame:
     """Links that connect the sets that share a band and have close sketches."""
     banded = sets.select(F.explode("bands").alias("group_id"), "doc_id")
-    buckets = banded.groupBy("group_id").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("roll"))
+    buckets = banded.groupBy("group_id").agg(
+        F.count("*").alias("size"), F.min("doc_id").alias("oldest"), F.bit_xor(F.xxhash64("doc_id")).alias("roll")
+    )
     # Close copies meet in most bands, and one of the buckets with the same members is enough.
-    distinct = buckets.filter("size > 1").groupBy("size", "roll").agg(F.min("group_id").alias("group_id"))
-    members = banded.join(cut_lineage(distinct.select("group_id")), "group_id", "left_semi")
-    members = members.join(sets.select("doc_id", "sketch", F.lit(1 / rules.block_rows).alias("load")), "doc_id")
-    return spanning_links(members, ["sketch"], partial(_sketch_matcher, rules=rules))
+    distinct = buckets.filter("size > 1").groupBy("size", "oldest", "roll").agg(F.min("group_id").alias("group_id"))
+    members = banded.join(broadcast_if_small(distinct.drop("roll")), "group_id")
+    members = members.join(sets.select("doc_id", "sketch"), "doc_id").withColumns(
+        {"load": F.lit(1 / rules.block_rows), "group_load": F.col("size") / rules.block_rows}
+    )
+    return spanning_links(members, ["sketch"], partial(_sketch_matcher, rules=rules), _NARROW_ROWS)
 
 
-def _components(links: DataFrame) -> DataFrame:
-    """Each linked ``doc_id`` with its ``component``. What each step up to here leaves behind is freed."""
-    free = partial(let_go, links.sparkSession)
-    free()
-    components = connected_components(links, after_pass=free).withColumnRenamed("vertex", "doc_id")
-    free()
-    return components
+def _cluster_members(signed: DataFrame, clusters: DataFrame, rules: Likeness) -> DataFrame:
+    """The documents of the clusters, with all that ``spanning_links`` needs to know but their texts."""
+    load = F.greatest(F.col("n_bytes") / rules.block_bytes, F.lit(1 / rules.block_rows)).alias("load")
+    members = signed.join(clusters.selectExpr("vertex AS doc_id", "component AS group_id"), "doc_id")
+    members, _ = cut_and_pack(members.select("group_id", "doc_id", "text_hash", "sketch", load), _NARROW_ROWS)
+    doc_id = F.col("doc_id")
+    return with_group_totals(
+        members, "group_id", doc_id, size=(F.sum, F.lit(1)), group_load=(F.sum, F.col("load")), oldest=(F.min, doc_id)
+    )
 
 
 def near_duplicate_groups(docs: DataFrame, rules: Likeness = Likeness()) -> DataFrame:
@@ -167,20 +187,17 @@ def near_duplicate_groups(docs: DataFrame, rules: Likeness = Likeness()) -> Data
     """
     texts = docs.selectExpr("CAST(doc_id AS bigint) AS doc_id", "xxhash64(text) AS text_hash", "text")
     texts = texts.filter("doc_id IS NOT NULL")
-    schema = "doc_id bigint, text_hash bigint, n_shingles bigint, set_digest binary, bands array<bigint>, sketch binary"
-    rows = texts.mapInArrow(partial(_signatures, rules=rules), schema)
-    chosen = F.min_by(F.struct(*rows.columns[1:]), "text_hash").alias("row")
-    signed = rows.groupBy("doc_id").agg(chosen, F.count("*").alias("n_rows")).select("doc_id", "n_rows", "row.*")
-    signed = cut_lineage(signed)
+    signed, _, most_rows = cut_and_pack(_signed_documents(texts, rules), _WIDE_ROWS, F.max("n_rows"))
     sets = signed.filter("n_shingles > 0").groupBy("set_digest", "bands", "sketch").agg(F.min("doc_id").alias("doc_id"))
+    sets, _ = cut_and_pack(sets.drop("set_digest"), _WIDE_ROWS)
 
-    clusters = _components(_candidate_links(cut_lineage(sets.drop("set_digest")), rules))
-    wanted = signed.join(clusters, "doc_id").selectExpr("doc_id", "text_hash", "sketch", "component AS group_id")
-    members = texts.join(broadcast_if_small(wanted), ["doc_id", "text_hash"]).distinct()
-    load = F.greatest(F.octet_length("text") / rules.block_bytes, F.lit(1 / rules.block_rows))
-    links = spanning_links(members.withColumn("load", load), ["sketch", "text"], partial(_set_matcher, rules=rules))
+    clusters = connected_components(_candidate_links(sets, rules))
+    members = texts.join(broadcast_if_small(_cluster_members(signed, clusters, rules)), ["doc_id", "text_hash"])
+    if most_rows > 1:
+        members = members.distinct()
+    links = spanning_links(members, ["sketch", "text"], partial(_set_matcher, rules=rules), _WIDE_ROWS)
 
-    linked = signed.join(_components(links), "doc_id", "left")
+    linked = signed.join(connected_components(links).withColumnRenamed("vertex", "doc_id"), "doc_id", "left")
     linked = linked.selectExpr(
         "doc_id",
         "n_shingles",
@@ -188,7 +205,8 @@ def near_duplicate_groups(docs: DataFrame, rules: Likeness = Likeness()) -> Data
         "coalesce(component, doc_id) AS reached",
         "if(n_shingles > 0, set_digest, unhex(hex(doc_id))) AS copies",
     )
-    grouped = with_group_totals(cut_lineage(linked), "copies", F.col("doc_id"), component_id=(F.min, F.col("reached")))
+    linked, _ = cut_and_pack(linked, _NARROW_ROWS)
+    grouped = with_group_totals(linked, "copies", F.col("doc_id"), component_id=(F.min, F.col("reached")))
     return grouped.selectExpr("doc_id", "n_shingles", "component_id", "doc_id = component_id AS kept", "n_rows")
 
 

@@ -6,7 +6,7 @@ blocks. Every pass ends in a reliable checkpoint, so a lost executor costs at mo
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -51,31 +51,36 @@ def _distinct_links(edges: DataFrame) -> DataFrame:
     return edges.filter("src != dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
 
 
-def connected_components(
-    edges: DataFrame, block_edges: int = BLOCK_EDGES, after_pass: Callable[[], None] = lambda: None
-) -> DataFrame:
+def _proposals(blocks: DataFrame, seed: int) -> DataFrame:
+    """The ``label`` that each partition of edges gives each of its vertices, and that label's ``rank``."""
+    ranked = blocks.selectExpr("*", f"xxhash64(src, {seed}) AS src_rank", f"xxhash64(dst, {seed}) AS dst_rank")
+    return ranked.mapInArrow(_block_roots, "vertex bigint, label bigint, rank bigint")
+
+
+def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """Each linked ``vertex`` of an undirected graph (``src``, ``dst``, longs) with its ``component``'s least vertex.
 
     A pass merges the vertices that some block connects and goes on with the edges left between the merged groups.
     Groups are named by a fresh hash order in each pass, so that even a long chain shrinks by a constant factor.
+    The first pass uses every core. Later ones keep its block size, until what is left is a single such block.
     """
     links, size = cut_and_measure(_distinct_links(edges))
+    block_size = math.ceil(2 * size / block_count(links, 2 * size, block_edges))
     passes = []
-    while size:
-        # Later passes are far smaller than the first, so each is stored in no more parts than it has blocks.
-        blocks, seed = block_count(links, 2 * size, block_edges), len(passes)
+    while size > block_size:
+        blocks = math.ceil(2 * size / block_size)
         edges = links.coalesce(blocks)
         # Ranges over both columns keep a vertex's edges together, yet split those of a hot vertex.
         dealt = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)").repartitionByRange(blocks, "src", "dst")
-        ranked = dealt.selectExpr("*", f"xxhash64(src, {seed}) AS src_rank", f"xxhash64(dst, {seed}) AS dst_rank")
-        proposals = ranked.mapInArrow(_block_roots, "vertex bigint, label bigint, rank bigint")
-        labels = cut_lineage(proposals.groupBy("vertex").agg(F.min_by("label", "rank").alias("label")).coalesce(blocks))
+        best = _proposals(dealt, len(passes)).groupBy("vertex").agg(F.min_by("label", "rank").alias("label"))
+        labels = cut_lineage(best.coalesce(blocks))
         passes.append((labels, blocks))
         for end in ("src", "dst"):
             of_end = labels.withColumnRenamed("vertex", end).hint("merge")
             edges = edges.join(of_end, end).drop(end).withColumnRenamed("label", end).coalesce(blocks)
         links, size = cut_and_measure(_distinct_links(edges).coalesce(blocks))
-        after_pass()
+    if size:
+        passes.append((cut_lineage(_proposals(links.coalesce(1), len(passes)).drop("rank")), 1))
 
     labels = passes.pop()[0] if passes else links.selectExpr("src AS vertex", "dst AS label")
     for earlier, blocks in reversed(passes):

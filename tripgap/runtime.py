@@ -3,7 +3,6 @@
 Everything is kept in the folder that the cluster names in ``spark.checkpoint.dir``, so it outlives any executor.
 """
 
-import gc
 import math
 import tempfile
 import uuid
@@ -67,15 +66,6 @@ def cut_and_pack(df: DataFrame, task_rows: int, *measures: Column) -> tuple:
     return kept.coalesce(tasks), size, *measured
 
 
-def let_go(spark: SparkSession) -> None:
-    """Between the phases of a long job, have Spark free the shuffles and plans that no DataFrame needs any more.
-
-    Spark notices them only when garbage is collected, which by default may be half an hour later.
-    """
-    gc.collect()
-    spark._jvm.System.gc()
-
-
 def _bytes_sql(value: str, kind: DataType) -> str:
     if isinstance(kind, StructType):
         return " + ".join(["8L", *(_bytes_sql(f"{value}.{field.name}", field.dataType) for field in kind)])

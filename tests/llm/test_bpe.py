@@ -71,6 +71,17 @@ def test_odd_rows_round_trip_beside_their_other_columns(spark):
     assert documents(spark, []).select(codec.decode(codec.encode("text"))).collect() == []
 
 
+def test_a_round_trip_gives_what_encoding_and_decoding_give(spark):
+    codec = bpe.BytePairCodec(spark, tokens.read_vocabulary(queries.RANK_FILE))
+    both_forms = codec.round_trip("text"), codec.round_trip("text", packed=True)
+    rows = documents(spark, ODD_TEXTS * 2).coalesce(1).select("text", codec.encode("text"), *both_forms).collect()
+    assert len(rows) == 2 * len(ODD_TEXTS)
+    for text, ids, listed, packed in rows:
+        assert listed == (ids, (text or "").encode())
+        assert packed == (np.array(ids, "<u4").tobytes(), listed.decoded)
+    assert documents(spark, []).select(*both_forms).collect() == []
+
+
 def test_unknown_ids_decode_to_the_replacement_character(spark):
     codec = bpe.BytePairCodec(spark, tokens.read_vocabulary(queries.RANK_FILE))
     lists = spark.createDataFrame([([64, None, -5, 10**6],), (None,)], "ids array<int>")
@@ -86,4 +97,5 @@ def test_the_query_matches_the_library_without_a_shuffle(spark, small_data_dir):
         expected.append((row.doc_id, len(ids), *digests))
     result = queries.bpe_round_trip(spark, small_data_dir)
     assert sorted(result.collect()) == sorted(expected)
-    assert "Exchange" not in plan_of(result) and plan_of(result).count("bpe_encode(") == 1
+    assert "Exchange" not in plan_of(result) and plan_of(result).count("bpe_round_trip(") == 1
+    assert plan_of(result).count("ArrowEvalPython") == 1

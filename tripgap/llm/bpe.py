@@ -30,7 +30,7 @@ from tripgap.llm.batches import (
     prefer_small_batches,
     text_slices,
 )
-from tripgap.llm.tokens import ChunkedEncoder
+from tripgap.llm.tokens import ID_TYPE, ChunkedEncoder
 
 # The split pattern of the byte-level rank files. Each match is encoded by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -122,7 +122,7 @@ def _decode(table: pa.Array, token_ids: pa.Array) -> pa.Array:
 class BytePairCodec:
     """Column functions for one vocabulary, given as the contents of a ``.tiktoken`` rank file.
 
-    Both work row by row and shuffle nothing, so other columns, repeated rows and empty tables pass as they are.
+    All work row by row and shuffle nothing, so other columns, repeated rows and empty tables pass as they are.
     Texts of any length are encoded whole. What is a letter or a digit follows the Unicode version of ``regex``.
     Making a codec calls ``prefer_small_batches`` on the session.
     """
@@ -154,3 +154,20 @@ class BytePairCodec:
                 yield _decode(table(), lists)
 
         return F.arrow_udf(bpe_decode, "binary")(token_ids)
+
+    def round_trip(self, text: Column | str, packed: bool = False) -> Column:
+        """``encode`` and then ``decode`` in one Python worker: a struct of the ``token_ids`` and the ``decoded`` bytes.
+
+        With ``packed``, the ids come as one binary value of little-endian unsigned 32-bit integers.
+        """
+        encoder, table = self._encoder, self._table
+
+        def bpe_round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in text_slices(batches):
+                offsets, ids = encoder().encode(texts)
+                lists = list_array(offsets, ids.view(np.int32))
+                token_ids = binary_array(offsets * ID_TYPE.itemsize, ids) if packed else lists
+                yield pa.StructArray.from_arrays([token_ids, _decode(table(), lists)], ["token_ids", "decoded"])
+
+        result = f"struct<token_ids: {'binary' if packed else 'array<int>'}, decoded: binary>"
+        return F.arrow_udf(bpe_round_trip, result).asNondeterministic()(text)

@@ -15,7 +15,7 @@ from tripgap.llm.language_model import score_documents
 from tripgap.llm.near_duplicates import Likeness, near_duplicate_groups
 from tripgap.llm.neighbours import nearest_neighbours
 from tripgap.llm.sequence_files import SequenceLayout, read_documents, write_sequences
-from tripgap.llm.tokens import packed_ids, read_vocabulary
+from tripgap.llm.tokens import ID_TYPE, packed_ids, read_vocabulary
 from tripgap.llm.toxicity import FactorizationMachine, train_toxicity
 from tripgap.runtime import work_folder
 from tripgap.sources.tables import table_path
@@ -56,12 +56,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of their ids and of the bytes that they decode to."""
     codec = BytePairCodec(spark, read_vocabulary(RANK_FILE))
-    encoded = read_corpus_table(spark, data_dir, "documents").select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.select(
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return docs.select("doc_id", codec.round_trip("text", packed=True).alias("trip")).selectExpr(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(packed_ids("ids"), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        f"octet_length(trip.token_ids) DIV {ID_TYPE.itemsize} AS n_tokens",
+        "sha2(trip.token_ids, 256) AS ids_sha256",
+        "sha2(trip.decoded, 256) AS decoded_sha256",
     )
 
 

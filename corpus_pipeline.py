@@ -52,12 +52,11 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id``, ``token_ids``, ``n_tokens``, and whether the ids decode to its text (null: empty)."""
     codec = BytePairCodec(spark, read_vocabulary(RANK_FILE))
     digest = F.sha2(F.coalesce("text", F.lit("")), 256)
-    encoded = docs.select("doc_id", digest.alias("digest"), codec.encode("text").alias("token_ids"))
-    return encoded.select(
+    return docs.select("doc_id", digest.alias("digest"), codec.round_trip("text").alias("trip")).selectExpr(
         "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        (F.sha2(codec.decode("token_ids"), 256) == F.col("digest")).alias("round_trips"),
+        "trip.token_ids",
+        "CAST(size(trip.token_ids) AS bigint) AS n_tokens",
+        "sha2(trip.decoded, 256) = digest AS round_trips",
     )
 
 

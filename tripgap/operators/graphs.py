@@ -67,7 +67,7 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
     links, size = cut_and_measure(_distinct_links(edges))
     block_size = math.ceil(2 * size / block_count(links, 2 * size, block_edges))
     passes = []
-    while size > block_size:
+    while size > (block_size if passes else 0):
         blocks = math.ceil(2 * size / block_size)
         edges = links.coalesce(blocks)
         # Ranges over both columns keep a vertex's edges together, yet split those of a hot vertex.

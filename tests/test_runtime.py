@@ -34,6 +34,15 @@ def test_a_side_is_weighed_by_its_bytes_and_not_by_its_rows(spark, monkeypatch):
         runtime.broadcast_if_small(spark.range(1).selectExpr("array(id) AS ids"))
 
 
+def test_a_packed_table_is_read_by_as_many_tasks_as_its_rows_need(spark):
+    cores = spark.sparkContext.defaultParallelism
+    sparse = spark.range(0, 10 * cores, 1, 3 * cores)
+    for task_rows, tasks in [(1_000, cores), (5, 2 * cores)]:
+        packed, size, greatest = runtime.cut_and_pack(sparse, task_rows, F.max("id"))
+        assert (packed.count(), size, greatest) == (10 * cores, 10 * cores, 10 * cores - 1)
+        assert packed.rdd.getNumPartitions() == tasks
+
+
 def test_actions_run_side_by_side_and_all_finish_before_an_error_is_raised(spark):
     both_running, finished = Barrier(2, timeout=30), []
     assert sorted(runtime.run_together(spark, both_running.wait, both_running.wait)) == [0, 1]

@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding in time linear in the text.
 
 A sequence of tokens is what BPE makes of its bytes exactly if every two neighbours are *compatible*: BPE, given only
-their bytes, would return those two. So no merges have to be played out on the text. An Aho-Corasick automaton lists
-the tokens that start at each position, the longest compatible one is taken, and a dead end steps back to a shorter.
+their bytes, would return those two. So no merges have to be played out on the text. An Aho-Corasick automaton finds
+the longest token at each position. It is shortened until it is compatible, and a dead end steps back to the one before.
 """
 
 import base64
@@ -35,7 +35,9 @@ from tripgap.llm.tokens import ID_TYPE, ChunkedEncoder
 # The split pattern of the byte-level rank files. Each match is encoded by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Together about 70 MB in a worker.
 _REMEMBERED_PAIRS = 1 << 17
+_REMEMBERED_PIECES = 1 << 18
 
 
 def parse_ranks(rank_file: bytes) -> dict[bytes, int]:
@@ -54,11 +56,18 @@ class BacktrackingEncoder:
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._compatible = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
+        self._piece_ids = lru_cache(_REMEMBERED_PIECES)(self._encode_piece)
+        self._shorter = {token: self._longest_prefix(token) for token in self._ranks}
+        # The automaton reports matches by their ends, so it reads backwards to report them by their starts.
         self._automaton = ahocorasick.Automaton()
         for token in self._ranks:
-            self._automaton.add_word(token, token)
+            self._automaton.add_word(token[::-1], token)
         self._automaton.make_automaton()
 
+    def _longest_prefix(self, token: str) -> str:
+        """The longest other token that ``token`` begins with. It is empty for a single byte."""
+        return next((token[:size] for size in range(len(token) - 1, 0, -1) if token[:size] in self._ranks), "")
+
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging the bytes of two tokens, lowest rank first and then leftmost, ends in those two.
 
@@ -80,28 +89,30 @@ class BacktrackingEncoder:
         """Only one compatible sequence leads to a position, so a match that was tried is never needed again."""
         if piece in self._ranks:
             return [piece]
-        untried = [[] for _ in piece]
-        for end, token in self._automaton.iter(piece):
-            untried[end + 1 - len(token)].append(token)
-        tokens, position, size, compatible = [""], 0, len(piece), self._compatible
-        while position < size:
-            if not untried[position]:
-                position -= len(tokens.pop())
+        # Places count down to the last byte. Of the matches at one place, the longest is reported first.
+        untried = dict(reversed([*self._automaton.iter(piece[::-1])]))
+        tokens, place, shorter, compatible = [""], len(piece) - 1, self._shorter, self._compatible
+        while place >= 0:
+            if not (longest := untried[place]):
+                place += len(tokens.pop())
                 continue
-            longest = untried[position].pop()
+            untried[place] = shorter[longest]
             if compatible(tokens[-1], longest):
                 tokens.append(longest)
-                position += len(longest)
+                place -= len(longest)
         return tokens[1:]
 
-    def encode(self, text: str) -> list[int]:
-        pieces = (piece.encode().decode("latin-1") for piece in self._split(text))
-        return [self._ranks[token] for piece in pieces for token in self._tokens(piece)]
+    def _encode_piece(self, piece: str) -> bytes:
+        return array("I", [self._ranks[token] for token in self._tokens(piece.encode().decode("latin-1"))]).tobytes()
+
+    def encode(self, text: str) -> bytes:
+        """The ids of the tokens of ``text``, packed as unsigned 32-bit integers."""
+        return b"".join(map(self._piece_ids, self._split(text)))
 
 
 def _chunked_encoder(ranks: dict[bytes, int]) -> ChunkedEncoder:
     encode = BacktrackingEncoder(ranks).encode
-    return ChunkedEncoder(lambda chunks: [array("I", encode(chunk.decode())).tobytes() for chunk in chunks])
+    return ChunkedEncoder(lambda chunks: [encode(chunk.decode()) for chunk in chunks])
 
 
 def _token_table(ranks: dict[bytes, int]) -> pa.Array:

@@ -1,5 +1,6 @@
 """Shared folders, broadcast limits, concurrent actions and tasks that have to be tried again."""
 
+from contextlib import ExitStack
 from pathlib import Path
 from threading import Barrier
 
@@ -59,6 +60,16 @@ def test_temporary_settings_leave_the_choices_of_the_user_alone(spark):
     assert (spark.conf.get(chosen), spark.conf.get(open_setting)) == before
 
 
+def test_a_setting_lasts_until_the_last_of_two_overlapping_blocks_ends(spark):
+    name = "spark.sql.files.maxRecordsPerFile"
+    with ExitStack() as first:
+        first.enter_context(runtime.session_settings(spark, {name: "7"}))
+        with runtime.session_settings(spark, {name: "7"}):
+            first.close()
+            assert spark.conf.get(name) == "7"
+    assert spark.conf.get(name, None) is None
+
+
 def lost_on_first_attempt(rows: DataFrame) -> DataFrame:
     def pass_on_then_fail(batches):
         yield from batches

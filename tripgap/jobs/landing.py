@@ -7,19 +7,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripgap.operators.downloads import month_verdicts
-from tripgap.runtime import run_together
+from tripgap.runtime import run_together, session_settings
 from tripgap.settings import MIN_TRIP_FILE_BYTES
 from tripgap.sources import files
 from tripgap.sources.stored import StoredTable
 from tripgap.sources.trip_files import MonthRange, with_month_folders
 
+# By default a task sorts all its rows by folder before it writes any. With this, only one that meets 64 months does.
+_OPEN_FILE_PER_MONTH = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+
 
 def write_months(table: StoredTable, trips: DataFrame) -> dict[str, str]:
     """Write trips under ``year=YYYY/month=MM`` and return each month's folder, to be committed by the caller.
 
-    Nothing is shuffled: every task writes the months that it reads, so a large month is no larger a task.
+    Nothing is shuffled or sorted: every task writes the months as it reads them, so a large month is no larger a task.
     """
-    load = table.write_load(with_month_folders(trips), ["year", "month"])
+    with session_settings(table.spark, _OPEN_FILE_PER_MONTH):
+        load = table.write_load(with_month_folders(trips), ["year", "month"])
     return {
         f"{year.removeprefix('year=')}-{month.removeprefix('month=')}": f"{load}/{year}/{month}"
         for year in files.list_names(table.spark, f"{table.path}/{load}")

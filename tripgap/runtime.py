@@ -6,9 +6,11 @@ Everything is kept in the folder that the cluster names in ``spark.checkpoint.di
 import math
 import tempfile
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -21,6 +23,10 @@ MAX_BROADCAST_FILE_BYTES = 8 << 20
 
 _MAX_CONCURRENT_ACTIONS = 16
 
+# How many open ``session_settings`` blocks rely on each setting of a session.
+_SETTING_USERS = Counter()
+_CHANGING_SETTINGS = Lock()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may fall back to a temporary one."""
@@ -125,12 +131,25 @@ def run_together(spark: SparkSession, *actions: Callable) -> list:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of ``settings`` that the user has not chosen a value for."""
-    added = [name for name in settings if spark.conf.get(name, None) is None]
+    """Within the block, apply those of ``settings`` that the user has not chosen a value for.
+
+    Blocks in different threads may overlap. A setting then keeps its first value until the last of them has ended.
+    """
+    held = []
     try:
-        for name in added:
-            spark.conf.set(name, settings[name])
+        with _CHANGING_SETTINGS:
+            for name, value in settings.items():
+                if spark.conf.get(name, None) is None:
+                    spark.conf.set(name, value)
+                elif not _SETTING_USERS[spark, name]:
+                    continue
+                _SETTING_USERS[spark, name] += 1
+                held.append(name)
         yield
     finally:
-        for name in added:
-            spark.conf.unset(name)
+        with _CHANGING_SETTINGS:
+            for name in held:
+                _SETTING_USERS[spark, name] -= 1
+                if not _SETTING_USERS[spark, name]:
+                    del _SETTING_USERS[spark, name]
+                    spark.conf.unset(name)

@@ -23,6 +23,7 @@ from tests.builders import (
     write_parquet,
 )
 from tests.compare import assert_same_rows
+from tests.costs import costs_of, many_trips
 from tripgap.operators import timing
 from tripgap.settings import GapRules
 from tripgap.sources.stored import StoredTable
@@ -110,6 +111,15 @@ def test_a_record_that_makes_up_a_third_of_the_feed_reaches_the_stream_once(spar
     assert spark.read.parquet(f"{job.folder}/intake/ready").filter("vendorid < 0").count() == 1
 
 
+def test_copies_that_arrive_together_are_merged_without_shuffling_the_other_records(spark, feed, tmp_path):
+    records = many_trips(spark, 40_000).drop("file_month")
+    records.union(records.filter("vendorid % 100 = 0")).write.mode("append").parquet(str(feed.inbox))
+    job = StreamJob(spark, feed.job.folder)
+    costs = costs_of(spark, tmp_path, lambda: job.read_trips(feed.locations, distinct=True))
+    assert costs.shuffled_bytes < 18 * 40_000
+    assert_same_rows(spark.read.parquet(f"{job.folder}/intake/ready"), records)
+
+
 @pytest.mark.parametrize("hourly", [False, True])
 def test_state_is_kept_on_disk_without_changing_the_session(spark, feed, hourly):
     feed.send([trip()])

@@ -1,10 +1,18 @@
 """Picking rows by their key, in ways that do not depend on partitioning and are safe for hot keys."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripgap.runtime import cut_and_measure
+
+# In a search for repeats, a task gets about this many hashes to count, or this many whole rows to compare.
+TASK_HASHES = 1_000_000
+TASK_ROWS = 250_000
+
 
 def _pick(rows: DataFrame, keys: Sequence[str], order: str, choose) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
@@ -27,15 +35,42 @@ def upsert(stored: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFr
     return stored.join(changed, list(keys), "left_anti").unionByName(changed).select(*changed.columns)
 
 
-def possible_matches(rows: DataFrame, wanted: DataFrame, key: Sequence[str], words: int = 1 << 22) -> DataFrame:
+def possible_matches(
+    rows: DataFrame, wanted: DataFrame, key: Sequence[str], words: int = 1 << 22, how: str = "left_semi"
+) -> DataFrame:
     """All ``rows`` whose key is ``wanted`` and few others, found without a shuffle. The key types must agree.
 
     This is a Bloom filter in which a key sets four bits of one 64-bit word. Only the words are broadcast, and there
     are never more than ``words``. With the default, thirty million keys let three rows in a hundred pass in vain.
+    With ``how="left_anti"`` it gives exactly the other rows.
     """
     hashed = f"xxhash64({', '.join(key)})"
     mask = " | ".join(f"shiftleft(1L, int(shiftright(hashed, {shift}) & 63))" for shift in (40, 46, 52, 58))
     marks = wanted.selectExpr(f"{hashed} AS hashed").groupBy(F.expr(f"pmod(hashed, {words}) AS word"))
     bits = F.broadcast(marks.agg(F.expr(f"bit_or({mask}) AS bits")))
     marked = F.expr(f"word = pmod(hashed, {words}) AND ({mask}) & ~bits = 0")
-    return rows.withColumn("hashed", F.expr(hashed)).join(bits, marked, "left_semi").drop("hashed")
+    return rows.withColumn("hashed", F.expr(hashed)).join(bits, marked, how).drop("hashed")
+
+
+def _count_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.record_batch(batch["key_hash"].value_counts().flatten(), ["key_hash", "copies"])
+
+
+def split_off_repeats(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame, int]:
+    """Divide ``rows`` into those whose key surely occurs once and the suspects: all repeated keys and few others.
+
+    Only a hash of each key is shuffled. Hashes that collide merely add suspects, so the caller compares those in full.
+    The third result is the number of tasks that this comparison needs. ``rows`` are read several times.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    hashed = rows.withColumn("key_hash", F.xxhash64(*key))
+    # Counting within batches thins out a hot key, as a partial aggregate would, without holding a task's whole input.
+    counted = hashed.select("key_hash").mapInArrow(_count_in_batches, "key_hash bigint, copies bigint")
+    dealt = counted.repartition(max(cores, math.ceil(rows.count() / TASK_HASHES)), "key_hash")
+    totals = dealt.groupBy("key_hash").agg(F.sum("copies").alias("copies"))
+    repeated, copies = cut_and_measure(totals.filter("copies > 1"), F.sum("copies"))
+    single, suspects = (
+        possible_matches(hashed, repeated, ["key_hash"], how=how).drop("key_hash") for how in ("left_anti", "left_semi")
+    )
+    return single, suspects, max(cores, math.ceil(copies / TASK_ROWS))

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from tripgap.operators.keys import split_off_repeats
 from tripgap.sources import files
 from tripgap.sources.stored import WHOLE, StoredTable
 from tripgap.sources.trip_files import read_trip_files
@@ -54,7 +55,10 @@ class Intake:
     def _pass_on(self, taken: StoredTable, paths: list[str]) -> None:
         patterns = list(map(files.literal, paths))
         trips, names = read_trip_files(self.spark, patterns), files.list_files(self.spark, patterns).select("path")
-        load = taken.write_load(trips.distinct() if self.distinct else trips)
+        if self.distinct:
+            single, suspects, _ = split_off_repeats(trips, trips.columns)
+            trips = single.union(suspects.distinct())
+        load = taken.write_load(trips)
         lists = taken.parts.get(WHOLE, []) + [taken.write_load(names.coalesce(1))]
         taken.commit({WHOLE: lists}, names.schema, {"trips": load})
         self._hand_over(taken)

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from tests.costs import costs_of, trip_tables
 from tripgap import runtime
 from tripgap.operators import graphs
 from tripgap.plans.registry import all_queries
@@ -71,6 +72,18 @@ def test_only_trips_that_may_have_been_refunded_are_shuffled(plan_of, monkeypatc
     assert "SortMergeJoin" in above_scan and "LeftSemi" in above_scan[above_scan.rindex(" Exchange hash") :]
 
 
+def test_a_backfill_holds_no_more_raw_trips_in_memory_as_its_months_grow(spark, tmp_path):
+    def memory(count: int) -> int:
+        tables = trip_tables(spark, tmp_path / str(count), count)
+
+        def run() -> None:
+            assert sum(row.trip_count for row in all_queries()["enrichment_backfill"](spark, tables).collect()) == count
+
+        return costs_of(spark, tmp_path, run).writer_memory_bytes
+
+    assert memory(100) == memory(40_000)
+
+
 def test_the_data_tests_do_not_go_back_to_the_trips(plan_of):
     assert not trip_scans(plan_of("model_data_tests"))
 

@@ -24,6 +24,7 @@ from tests.builders import (
     write_parquet,
 )
 from tests.compare import assert_same_rows, run_sql
+from tests.costs import costs_of, many_trips
 from tripgap.jobs import enrichment, landing, monthly, refresh, warehouse
 from tripgap.operators import data_tests, gap, profiles
 from tripgap.plans import marts, sql, streets
@@ -102,6 +103,17 @@ def test_landing_replaces_only_the_sound_months_asked_for(spark, tmp_path):
     assert types == ["double", "int64"]
 
 
+def test_mixed_months_of_several_layouts_are_landed_without_a_sort(spark, tmp_path):
+    table, trips = StoredTable(spark, str(tmp_path / "landed")), many_trips(spark, 1_200, 12)
+    layouts = [trips, trips.withColumn("vendorid", F.col("vendorid").cast("int"))]
+    months = [f"2023-{number:02d}" for number in range(1, 13)]
+    log = frame(spark, "trip_files", [download(number, month, None) for number, month in enumerate(months)])
+    assert costs_of(spark, tmp_path, lambda: landing.land_months(table, layouts, log)).writer_memory_bytes == 0
+    for month in months:
+        landed = [pq.read_table(folder)["file_month"].to_pylist() for folder in table.folders([month])]
+        assert landed == [[month] * 100] * 2
+
+
 def test_the_trip_job_partitions_by_day_sorts_by_cell_and_replaces_everything(spark, tmp_path):
     write_lookup_csv(lookup(spark), str(tmp_path / "lookup"))
     may = write_parquet(tmp_path / "may.parquet", TRIP_SCHEMA, [trip(2, 1), trip(1, 2), trip(1, 3), trip(9), trip(264)])

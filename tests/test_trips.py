@@ -18,6 +18,7 @@ from tests.builders import (
     tuples,
     write_parquet,
 )
+from tests.costs import costs_of, many_trips
 from tripgap.operators import quality, trips
 from tripgap.settings import CleaningRules
 from tripgap.sources.trip_files import TRIP_COLUMNS, normalize_trips, read_trip_files, read_trip_months
@@ -152,6 +153,22 @@ def test_copies_may_hold_nulls_and_nans_but_refunds_are_not_copies(spark):
     ]
 
 
+def test_only_records_that_may_repeat_are_compared_in_full(spark, tmp_path):
+    records = many_trips(spark, 40_000)
+
+    def run() -> None:
+        found = quality.repeated_trips(records.union(records.filter("vendorid % 100 = 0")))
+        assert tuples(found, "vendorid", "copies") == [(number, 2) for number in range(0, 40_000, 100)]
+
+    assert costs_of(spark, tmp_path, run).shuffled_bytes < 18 * 40_000
+
+
+def test_records_with_equal_hashes_are_not_copies(spark):
+    # A hash skips nulls, so it cannot tell these two apart.
+    tipped, tolled = trip(tip_amount=1.0), trip(tolls_amount=1.0)
+    assert quality.repeated_trips(frame(spark, TRIP_SCHEMA, [tipped, tolled])).count() == 0
+
+
 def test_unmatched_ends_are_counted_per_end_and_per_route(spark):
     rows = frame(spark, TRIP_SCHEMA, [trip(8, 9), trip(8, 9), trip(1, 8), trip()])
     ends = tuples(quality.unmatched_location_ids(rows, lookup(spark)))

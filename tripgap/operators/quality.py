@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tripgap.functions.clock import month_start, month_text
 from tripgap.functions.numbers import array_sum, percent
+from tripgap.operators.keys import split_off_repeats
 from tripgap.operators.profiles import top_rows
 from tripgap.operators.trips import (
     DROPOFF_CELL,
@@ -146,8 +147,11 @@ def unexpected_codes(layouts: Iterable[DataFrame], accepted: dict[str, tuple] =
 
 def repeated_trips(trips: DataFrame) -> DataFrame:
     """The records delivered more than once, with their number of ``copies`` and their first and last file."""
-    # As a date the month fits a hash aggregate; the least of several strings would force a sort of all trips.
-    dated = trips.withColumn("month", F.col("file_month").cast("date"))
+    _, suspects, tasks = split_off_repeats(trips, list(TRIP_COLUMNS))
+    # Whole files may be repeats, so they are dealt out first. The task that read a row keeps a hot record spread.
+    dealt = suspects.repartition(tasks, F.spark_partition_id(), *TRIP_COLUMNS)
+    # As a date the month fits a hash aggregate; the least of several strings would force a sort.
+    dated = dealt.withColumn("month", F.col("file_month").cast("date"))
     records = dated.groupBy(*TRIP_COLUMNS).agg(
         F.count("*").alias("copies"), F.min("month").alias("first_file_month"), F.max("month").alias("last_file_month")
     )

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tests.builders import MONDAY, TRIP_SCHEMA, Stop, enriched, lookup, stop, trip, tuples, write_parquet
 from tests.compare import assert_same_rows, run_sql
+from tests.costs import costs_of, many_trips
 from tripgap.jobs import daily_trips
 from tripgap.jobs.enrichment import enrich_months
+from tripgap.operators.trips import DROPOFF_CELL, PICKUP_CELL, enrich_trips
 from tripgap.plans import sql
 from tripgap.plans.trips import enriched_table_compaction
 from tripgap.sources.catalog import Warehouse
@@ -61,6 +63,18 @@ def test_compaction_rewrites_only_scattered_days_and_survives_a_stop(spark, tabl
     assert table.parts == parts
 
 
+def test_a_day_that_fits_one_file_is_merged_without_a_shuffle(spark, table, tmp_path):
+    many = enrich_trips(many_trips(spark, 20_000), lookup(spark)).unionByName(enriched(spark, [trip(at=TUESDAY)]))
+    daily_trips.append(table, many)
+    daily_trips.append(table, many)
+    before = table.read()
+    assert costs_of(spark, tmp_path, lambda: daily_trips.compact(table)).shuffled_bytes < 40_000
+    assert tuples(daily_trips.day_sizes(table), "files") == [(1,), (1,)]
+    assert_same_rows(table.read(), before)
+    monday = pq.read_table(*table.folders(["2023-05-01"]), columns=[PICKUP_CELL, DROPOFF_CELL])
+    assert monday == monday.sort_by([(PICKUP_CELL, "ascending"), (DROPOFF_CELL, "ascending")])
+
+
 def test_a_day_that_is_too_large_is_split_evenly_even_if_a_third_is_one_record(spark, table):
     tips = F.expr("if(copy % 3 = 0, 1.0, xxhash64(copy) / 1e18)")
     many = enriched(spark, [trip()]).withColumn("copy", F.explode(F.expr("sequence(1, 120000)")))

@@ -9,6 +9,7 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripgap.operators.trips import DROPOFF_CELL, PICKUP_CELL, with_pickup_day
 from tripgap.sources.files import list_files
@@ -23,6 +24,8 @@ MAX_FILE_BYTES = 1 << 30
 
 _CLUSTERING = (DAY, PICKUP_CELL, DROPOFF_CELL)
 _MAX_REWRITES = 5
+# A smaller day is not worth a job of its own.
+_MIN_JOB_BYTES = 256 << 10
 
 
 def gathered(enriched: DataFrame) -> DataFrame:
@@ -72,7 +75,18 @@ def day_sizes(table: StoredTable, min_bytes: int = MIN_FILE_BYTES, max_bytes: in
     return days.agg(F.count("*").alias("files"), F.sum(size).alias("bytes"), compact_already.alias("compact"))
 
 
-def _rewrite(table: StoredTable, day_bytes: dict[str, int], file_bytes: float) -> None:
+def _merge(table: StoredTable, days: list[str]) -> dict[str, list[str]]:
+    """Have one task for each day read its files and write them as one. Nothing is shuffled."""
+    stored = StructType([field for field in table.schema if field.name != DAY])
+
+    def merged(day: str) -> DataFrame:
+        rows = table.spark.read.schema(stored).parquet(*table.folders([day]))
+        return rows.coalesce(1).sortWithinPartitions(PICKUP_CELL, DROPOFF_CELL)
+
+    return table.write_each(merged, DAY, days)
+
+
+def _deal(table: StoredTable, day_bytes: dict[str, int], file_bytes: float) -> dict[str, list[str]]:
     """Deal each day's rows evenly to as many tasks as it needs files. Days that follow each other use other tasks."""
     counts = [max(1, round(size / file_bytes)) for size in day_bytes.values()]
     cores = table.spark.sparkContext.defaultParallelism
@@ -82,7 +96,15 @@ def _rewrite(table: StoredTable, day_bytes: dict[str, int], file_bytes: float) -
     rows = table.read(day_bytes).join(F.broadcast(plan), F.col(DAY) == F.col("day").cast("date"))
     task = F.expr(f"int((last - monotonically_increasing_id() % files) % {tasks})")
     dealt = rows.withColumn("task", task).repartitionById(tasks, "task").select(*table.schema.names)
-    written = table.write_partitions(dealt.sortWithinPartitions(*_CLUSTERING), DAY)
+    return table.write_partitions(dealt.sortWithinPartitions(*_CLUSTERING), DAY)
+
+
+def _rewrite(table: StoredTable, day_bytes: dict[str, int], file_bytes: float) -> None:
+    """Rewrite days as files of about ``file_bytes``. Only tiny days, and those that must be split, are shuffled."""
+    whole = [day for day, size in day_bytes.items() if size >= _MIN_JOB_BYTES and round(size / file_bytes) <= 1]
+    written = _merge(table, whole)
+    if others := {day: size for day, size in day_bytes.items() if day not in written}:
+        written |= _deal(table, others, file_bytes)
     table.commit(table.parts | written, table.schema, table.note, DAY)
 
 

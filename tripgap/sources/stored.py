@@ -8,13 +8,14 @@ are left to the storage's own expiry rules. One job writes to a table at a time.
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cache, partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tripgap.runtime import run_together
 from tripgap.sources import files
 
 # The only part of an output that is always replaced whole.
@@ -125,6 +126,17 @@ class StoredTable:
         written = self._names_in(f"{self.path}/{load}")
         return {name.removeprefix(f"{column}="): [f"{load}/{name}"] for name in written}
 
+    def write_each(self, rows_of: Callable[[str], DataFrame], column: str, parts: list[str]) -> dict[str, list[str]]:
+        """``write_partitions`` for rows that are apart already: ``rows_of`` gives those of a part, less ``column``."""
+        load = _new_load()
+
+        def write(part: str) -> list[str]:
+            folder = f"{load}/{column}={part}"
+            rows_of(part).write.parquet(f"{self.path}/{folder}", compression="snappy")
+            return [folder]
+
+        return dict(zip(parts, run_together(self.spark, *[partial(write, part) for part in parts])))
+
     def commit(
         self,
         parts: dict[str, list[str]],

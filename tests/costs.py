@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tests.builders import LOOKUP, TRIP_SCHEMA, download, trip, write_parquet
 from tripgap.sources.trip_files import TRIP_COLUMNS
 
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 class Costs(NamedTuple):
     shuffled_bytes: int

@@ -1,5 +1,6 @@
 """Stored outputs: reruns, backfills, failed tests and stops in the middle."""
 
+from collections import Counter
 from datetime import datetime
 from pathlib import Path
 
@@ -24,10 +25,11 @@ from tests.builders import (
     write_parquet,
 )
 from tests.compare import assert_same_rows, run_sql
-from tests.costs import costs_of, many_trips
+from tests.costs import OPEN_FILES, costs_of, many_trips
 from tripgap.jobs import enrichment, landing, monthly, refresh, warehouse
 from tripgap.operators import data_tests, gap, profiles
 from tripgap.plans import marts, sql, streets
+from tripgap.runtime import session_settings
 from tripgap.sources.catalog import Warehouse
 from tripgap.sources.lookup_csv import write_lookup_csv
 from tripgap.sources.stored import StoredTable
@@ -114,6 +116,26 @@ def test_mixed_months_of_several_layouts_are_landed_without_a_sort(spark, tmp_pa
         assert landed == [[month] * 100] * 2
 
 
+@pytest.mark.parametrize("open_files, passes", [("0", [1, 1, 1]), ("1", [1, 1, 1]), ("3", [2, 2, 1]), (None, [63, 3])])
+def test_more_months_than_a_task_may_keep_open_are_landed_without_a_sort(spark, tmp_path, open_files, passes):
+    count = sum(passes)
+    months = [f"{2018 + number // 12}-{1 + number % 12:02d}" for number in range(count)]
+    table = StoredTable(spark, str(tmp_path / "landed"))
+    trips = many_trips(spark, 4 * count).withColumn("file_month", F.lit(months)[F.col("vendorid") % count])
+    log = frame(spark, "trip_files", [download(number, month, None) for number, month in enumerate(months)])
+    with session_settings(spark, {OPEN_FILES: open_files} if open_files else {}):
+        assert costs_of(spark, tmp_path, lambda: landing.land_months(table, [trips], log)).writer_memory_bytes == 0
+        assert spark.conf.get(OPEN_FILES, None) == open_files
+    # Spark's metrics leave out the sort that begins at the limit, so see that no write had that many months.
+    assert list(Counter(table.parts[month][0].split("/")[0] for month in months).values()) == passes
+    for number, month in enumerate(months):
+        (folder,) = table.folders([month])
+        landed = pq.read_table(folder)
+        assert folder.endswith(f"/year={month[:4]}/month={month[5:]}")
+        assert landed.column_names == trips.columns
+        assert sorted(landed["vendorid"].to_pylist()) == list(range(number, 4 * count, count))
+
+
 def test_the_trip_job_partitions_by_day_sorts_by_cell_and_replaces_everything(spark, tmp_path):
     write_lookup_csv(lookup(spark), str(tmp_path / "lookup"))
     may = write_parquet(tmp_path / "may.parquet", TRIP_SCHEMA, [trip(2, 1), trip(1, 2), trip(1, 3), trip(9), trip(264)])

@@ -13,17 +13,18 @@ from tripgap.sources import files
 from tripgap.sources.stored import StoredTable
 from tripgap.sources.trip_files import MonthRange, with_month_folders
 
-# By default a task sorts all its rows by folder before it writes any. With this, only one that meets 64 months does.
-_OPEN_FILE_PER_MONTH = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+# A task that has this many files open sorts the rest of its rows by folder. At Spark's default of 0 it sorts them all.
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
-def write_months(table: StoredTable, trips: DataFrame) -> dict[str, str]:
-    """Write trips under ``year=YYYY/month=MM`` and return each month's folder, to be committed by the caller.
-
-    Nothing is shuffled or sorted: every task writes the months as it reads them, so a large month is no larger a task.
-    """
-    with session_settings(table.spark, _OPEN_FILE_PER_MONTH):
-        load = table.write_load(with_month_folders(trips), ["year", "month"])
+def _write_pass(table: StoredTable, trips: DataFrame, months: list[str | None]) -> dict[str, str]:
+    """Write the trips of ``months`` in one scan. A lone month goes straight to its folder, so no limit applies."""
+    named = F.col("file_month")
+    chosen = trips.filter(named.isin(months) | (named.isNull() & F.lit(None in months)))
+    if len(months) == 1 and (only := months[0]):
+        load = table.write_load(chosen.drop("year", "month"), below=f"year={only[:4]}/month={only[5:7]}")
+    else:
+        load = table.write_load(with_month_folders(chosen), ["year", "month"])
     return {
         f"{year.removeprefix('year=')}-{month.removeprefix('month=')}": f"{load}/{year}/{month}"
         for year in files.list_names(table.spark, f"{table.path}/{load}")
@@ -31,6 +32,20 @@ def write_months(table: StoredTable, trips: DataFrame) -> dict[str, str]:
     }
 
 
+def write_months(table: StoredTable, trips: DataFrame) -> dict[str, str]:
+    """Write trips under ``year=YYYY/month=MM`` and return each month's folder, to be committed by the caller.
+
+    No trip is shuffled or sorted: every task writes the months as it reads them, so a large month is no larger a task.
+    If there are more months than the session lets a task keep files open, they are written in several passes.
+    """
+    months = sorted((month for (month,) in trips.select("file_month").distinct().collect()), key=str)
+    with session_settings(table.spark, {_OPEN_FILES: "64"}):
+        at_once = max(1, int(table.spark.conf.get(_OPEN_FILES)) - 1)
+        passes = [months[start : start + at_once] for start in range(0, len(months), at_once)]
+        written = run_together(table.spark, *[partial(_write_pass, table, trips, each) for each in passes])
+    return {month: folder for each in written for month, folder in each.items()}
+
+
 def land_months(
     landing: StoredTable,
     layouts: Sequence[DataFrame],

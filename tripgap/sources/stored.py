@@ -114,10 +114,13 @@ class StoredTable:
         yield f"{self.path}/{load}"
         self.commit({WHOLE: [load]}, note=note)
 
-    def write_load(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        """Write Snappy Parquet to a new folder and return its name. Readers ignore it until a commit lists it."""
+    def write_load(self, rows: DataFrame, partition_by: Sequence[str] = (), below: str = "") -> str:
+        """Write Snappy Parquet to a new folder and return its name. Readers ignore it until a commit lists it.
+
+        With ``below``, the rows go to that path within the folder.
+        """
         load = _new_load()
-        rows.write.parquet(f"{self.path}/{load}", partitionBy=list(partition_by), compression="snappy")
+        rows.write.parquet(f"{self.path}/{load}/{below}", partitionBy=list(partition_by), compression="snappy")
         return load
 
     def write_partitions(self, rows: DataFrame, column: str) -> dict[str, list[str]]:

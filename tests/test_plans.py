@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.costs import costs_of, trip_tables
+from tests.costs import OPEN_FILES, costs_of, trip_tables
 from tripgap import runtime
 from tripgap.operators import graphs
 from tripgap.plans.registry import all_queries
@@ -84,6 +84,20 @@ def test_a_backfill_holds_no_more_raw_trips_in_memory_as_its_months_grow(spark,
     assert memory(100) == memory(40_000)
 
 
+def test_a_backfill_holds_no_raw_months_in_a_session_with_one_open_file_per_task(spark, tmp_path):
+    def memory(count: int) -> int:
+        tables = trip_tables(spark, tmp_path / str(count), count)
+
+        def run() -> None:
+            months = all_queries()["enrichment_backfill"](spark, tables).groupBy("file_month").sum("trip_count")
+            assert dict(months.collect()) == {"2023-01": count // 2, "2023-02": count // 2}
+
+        return costs_of(spark, tmp_path, run).writer_memory_bytes
+
+    with runtime.session_settings(spark, {OPEN_FILES: "0"}):
+        assert memory(100) == memory(40_000)
+
+
 def test_the_data_tests_do_not_go_back_to_the_trips(plan_of):
     assert not trip_scans(plan_of("model_data_tests"))
 

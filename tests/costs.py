@@ -19,6 +19,8 @@ class Costs(NamedTuple):
     shuffled_bytes: int
     # The most held for sorting, grouping or joining by a task that wrote files with no shuffle before it.
     writer_memory_bytes: int
+    # The most rows that one task wrote.
+    writer_rows: int
 
 
 def costs_of(spark: SparkSession, scratch: Path, work: Callable[[], object]) -> Costs:
@@ -45,6 +47,7 @@ def costs_of(spark: SparkSession, scratch: Path, work: Callable[[], object]) ->
     return Costs(
         sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks),
         max((task["Peak Execution Memory"] for task in writers), default=0),
+        max(task["Output Metrics"]["Records Written"] for task in tasks),
     )
 
 

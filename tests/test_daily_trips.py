@@ -44,6 +44,30 @@ def test_a_backfill_replaces_its_own_months_and_keeps_others_of_the_same_day(spa
     assert list(table.parts) == ["2023-05-01"]
 
 
+def test_a_backfill_sorts_a_large_day_in_several_tasks_however_well_it_compresses(spark, table, tmp_path):
+    many = enrich_trips(many_trips(spark, 600_000), lookup(spark))
+    costs = costs_of(spark, tmp_path, lambda: daily_trips.replace_months(table, many, MonthRange()))
+    assert costs.writer_rows < 310_000
+    assert tuples(table.read().selectExpr("count(*)", "count(DISTINCT vendorid)")) == [(600_000, 600_000)]
+    files = [pq.read_table(file, columns=[PICKUP_CELL, DROPOFF_CELL]) for file in Path(table.folder).glob("*.parquet")]
+    assert len(files) == 2
+    assert all(file == file.sort_by([(PICKUP_CELL, "ascending"), (DROPOFF_CELL, "ascending")]) for file in files)
+
+
+def test_small_days_share_tasks_up_to_the_limit_and_keep_one_file_each(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(daily_trips, "TASK_TRIPS", 10, raising=False)
+    rows = enriched(spark, [trip(at=MONDAY + timedelta(days=day)) for day in range(30) for _ in range(1 + day % 10)])
+    assert costs_of(spark, tmp_path, lambda: daily_trips.append(table, rows)).writer_rows == 10
+    assert tuples(daily_trips.day_sizes(table), "files") == [(1,)] * 30
+    assert_same_rows(table.read().drop(daily_trips.DAY), rows)
+
+
+def test_trips_at_the_ends_of_the_calendar_or_without_a_day_are_laid_out_too(spark):
+    times = "array(TIMESTAMP_NTZ '0001-01-01 00:00:00', NULL, TIMESTAMP_NTZ '9999-12-31 23:00:00')"
+    rows = enriched(spark, [trip()]).withColumn("tpep_pickup_datetime", F.explode(F.expr(times)))
+    assert tuples(daily_trips.laid_out(rows).selectExpr("year(pickup_day)")) == [(1,), (9999,), (None,)]
+
+
 def test_compaction_rewrites_only_scattered_days_and_survives_a_stop(spark, table, monkeypatch):
     daily_trips.append(table, enriched(spark, [trip(2, 1), trip(at=TUESDAY)]))
     daily_trips.append(table, enriched(spark, [trip(1, 2), trip(2, 1)]))

@@ -7,11 +7,13 @@ import logging
 import math
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripgap.operators.trips import DROPOFF_CELL, PICKUP_CELL, with_pickup_day
+from tripgap.runtime import compute_once
 from tripgap.sources.files import list_files
 from tripgap.sources.stored import StoredTable
 from tripgap.sources.trip_files import MonthRange
@@ -21,11 +23,14 @@ log = logging.getLogger(__name__)
 DAY = "pickup_day"
 MIN_FILE_BYTES = 128 << 20
 MAX_FILE_BYTES = 1 << 30
+# A task is dealt up to about this many trips to sort, which take some 130 MB of its memory.
+TASK_TRIPS = 500_000
 
 _CLUSTERING = (DAY, PICKUP_CELL, DROPOFF_CELL)
 _MAX_REWRITES = 5
 # A smaller day is not worth a job of its own.
 _MIN_JOB_BYTES = 256 << 10
+_DAY_TASKS = pa.schema({"day_number": pa.int32(), "first_task": pa.int32(), "day_tasks": pa.int32()})
 
 
 def gathered(enriched: DataFrame) -> DataFrame:
@@ -36,9 +41,41 @@ def gathered(enriched: DataFrame) -> DataFrame:
     return with_pickup_day(enriched).hint("rebalance", DAY)
 
 
+def _tasks_by_day(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Count each day's trips and give it its tasks. Returns one row per day, and the number of tasks in all.
+
+    Small days share a task, and only a day of more than ``TASK_TRIPS`` gets several.
+    """
+    spark = rows.sparkSession
+    counts = rows.groupBy(F.unix_date(DAY).alias("day_number")).agg(F.count("*").alias("trips"))
+    # In calendar order, one task would have to create the files of all the stray days that misdated trips fall on.
+    days = sorted(counts.withColumn("turn", F.hash("day_number")).collect(), key=lambda day: day.turn)
+    share = min(TASK_TRIPS, math.ceil(sum(day.trips for day in days) / spark.sparkContext.defaultParallelism))
+    plan, tasks, room = [], 0, 0
+    for day in days:
+        needed = math.ceil(day.trips / TASK_TRIPS)
+        if day.trips > room:
+            tasks, room = tasks + needed, share
+        room -= day.trips
+        plan.append({"day_number": day.day_number, "first_task": tasks - needed, "day_tasks": needed})
+    return spark.createDataFrame(pa.Table.from_pylist(plan, _DAY_TASKS)), max(tasks, 1)
+
+
 def laid_out(enriched: DataFrame) -> DataFrame:
-    """``gathered`` and sorted by both cells, so that readers can skip row groups by cell."""
-    return gathered(enriched).sortWithinPartitions(*_CLUSTERING)
+    """Add ``DAY``, bring each day's trips together and sort them by both cells, so that readers can skip by cell.
+
+    The days are counted at once, in a narrow pass, so that no task sorts much more than ``TASK_TRIPS``. A rebalance
+    cannot promise that: it goes by compressed bytes, and rows take many times as much memory.
+    """
+    rows = with_pickup_day(enriched)
+    plan, tasks = _tasks_by_day(rows)
+    # A constant day would otherwise be folded into the join's condition, and leave it without a key.
+    planned = compute_once(rows, day_number=F.unix_date(DAY)).join(F.broadcast(plan), "day_number", "left")
+    # Unlike a row number, this is the same when a task is retried. The partition spreads the copies of one record.
+    place = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), "day_tasks")
+    task = F.col("first_task") + F.when(F.col("day_tasks") > 1, place).otherwise(0)
+    dealt = planned.withColumn("task", F.coalesce(task, F.lit(0))).repartitionById(tasks, "task")
+    return dealt.select(*rows.columns).sortWithinPartitions(*_CLUSTERING)
 
 
 def _add(table: StoredTable, kept: dict[str, list[str]], enriched: DataFrame) -> None:

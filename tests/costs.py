@@ -21,6 +21,7 @@ class Costs(NamedTuple):
     writer_memory_bytes: int
     # The most rows that one task wrote.
     writer_rows: int
+    rows_read: int
 
 
 def costs_of(spark: SparkSession, scratch: Path, work: Callable[[], object]) -> Costs:
@@ -48,6 +49,7 @@ def costs_of(spark: SparkSession, scratch: Path, work: Callable[[], object]) ->
         sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks),
         max((task["Peak Execution Memory"] for task in writers), default=0),
         max(task["Output Metrics"]["Records Written"] for task in tasks),
+        sum(task["Input Metrics"]["Records Read"] for task in tasks),
     )
 
 

@@ -23,8 +23,9 @@ from tests.builders import (
     write_parquet,
 )
 from tests.compare import assert_same_rows
-from tests.costs import costs_of, many_trips
+from tests.costs import OPEN_FILES, costs_of, many_trips
 from tripgap.operators import timing
+from tripgap.runtime import session_settings
 from tripgap.settings import GapRules
 from tripgap.sources.stored import StoredTable
 from tripgap.streaming import ingest, monitors
@@ -120,6 +121,37 @@ def test_copies_that_arrive_together_are_merged_without_shuffling_the_other_reco
     assert_same_rows(spark.read.parquet(f"{job.folder}/intake/ready"), records)
 
 
+@pytest.mark.parametrize("settings, scans", [({}, 2), ({OPEN_FILES: "0"}, 3)])
+def test_one_scan_parts_copies_from_other_records_unless_it_would_sort(spark, feed, tmp_path, settings, scans):
+    records = many_trips(spark, 10_000).drop("file_month")
+    records.union(records.filter("vendorid % 100 = 0")).write.mode("append").parquet(str(feed.inbox))
+    job = StreamJob(spark, feed.job.folder)
+    with session_settings(spark, settings):
+        costs = costs_of(spark, tmp_path, lambda: job.read_trips(feed.locations, distinct=True))
+    assert costs.rows_read == pytest.approx(scans * 10_100, abs=300)
+    assert_same_rows(spark.read.parquet(f"{job.folder}/intake/ready"), records)
+
+
+@pytest.mark.parametrize("copies", [0, 1, 3])
+def test_files_with_no_rows_no_copies_or_only_copies_are_taken_in(spark, feed, copies):
+    records = [trip(), trip(at=None), trip(extra=1.0), trip(mta_tax=1.0), {}]
+    sent = write_parquet(feed.inbox / "trips.parquet", TRIP_SCHEMA, records * copies)
+    feed.job.read_trips(feed.locations, distinct=True)
+    expected = spark.read.parquet(sent).drop("file_month").distinct()
+    assert tuples(spark.read.schema(expected.schema).parquet(f"{feed.job.folder}/intake/ready")) == tuples(expected)
+
+
+@pytest.mark.parametrize("committed", [False, True])
+def test_merged_copies_are_passed_on_once_after_a_stop(spark, feed, monkeypatch, committed):
+    commit = StoredTable.commit
+    write_parquet(feed.inbox / "trips.parquet", TRIP_SCHEMA, [trip(vendorid=number) for number in (1, 2, 2)])
+    with monkeypatch.context() as patched, pytest.raises(Stop):
+        patched.setattr(StoredTable, "commit", lambda *arguments: stop(committed and commit(*arguments)))
+        feed.job.read_trips(feed.locations, distinct=True)
+    feed.job.read_trips(feed.locations, distinct=True)
+    assert tuples(spark.read.parquet(f"{feed.job.folder}/intake/ready"), "vendorid") == [(1,), (2,)]
+
+
 @pytest.mark.parametrize("hourly", [False, True])
 def test_state_is_kept_on_disk_without_changing_the_session(spark, feed, hourly):
     feed.send([trip()])

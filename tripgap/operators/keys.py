@@ -13,6 +13,8 @@ from tripgap.runtime import cut_and_measure
 TASK_HASHES = 1_000_000
 TASK_ROWS = 250_000
 
+SUSPECT = "is_suspect"
+
 
 def _pick(rows: DataFrame, keys: Sequence[str], order: str, choose) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
@@ -42,14 +44,15 @@ def possible_matches(
 
     This is a Bloom filter in which a key sets four bits of one 64-bit word. Only the words are broadcast, and there
     are never more than ``words``. With the default, thirty million keys let three rows in a hundred pass in vain.
-    With ``how="left_anti"`` it gives exactly the other rows.
+    With ``how="left_anti"`` it gives exactly the other rows, and with ``how="left"`` both, told apart by ``SUSPECT``.
     """
     hashed = f"xxhash64({', '.join(key)})"
     mask = " | ".join(f"shiftleft(1L, int(shiftright(hashed, {shift}) & 63))" for shift in (40, 46, 52, 58))
     marks = wanted.selectExpr(f"{hashed} AS hashed").groupBy(F.expr(f"pmod(hashed, {words}) AS word"))
     bits = F.broadcast(marks.agg(F.expr(f"bit_or({mask}) AS bits")))
     marked = F.expr(f"word = pmod(hashed, {words}) AND ({mask}) & ~bits = 0")
-    return rows.withColumn("hashed", F.expr(hashed)).join(bits, marked, how).drop("hashed")
+    joined = rows.withColumn("hashed", F.expr(hashed)).join(bits, marked, how).drop("hashed")
+    return joined.withColumn(SUSPECT, F.isnotnull("bits")).drop("word", "bits") if how == "left" else joined
 
 
 def _count_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,20 +60,26 @@ def _count_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.record_batch(batch["key_hash"].value_counts().flatten(), ["key_hash", "copies"])
 
 
-def split_off_repeats(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame, int]:
+def split_off_repeats(
+    rows: DataFrame, key: Sequence[str], most_keys: int | None = None
+) -> tuple[DataFrame, DataFrame, int]:
     """Divide ``rows`` into those whose key surely occurs once and the suspects: all repeated keys and few others.
 
     Only a hash of each key is shuffled. Hashes that collide merely add suspects, so the caller compares those in full.
-    The third result is the number of tasks that this comparison needs. ``rows`` are read several times.
+    Returns all rows with ``SUSPECT``, the suspects alone, and the number of tasks that their comparison needs.
+
+    ``rows`` are read for their hashes, and again for each result that is used. They are also counted, to size the
+    tasks, unless ``most_keys`` gives a generous estimate of how many distinct keys there are.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
+    most_keys = rows.count() if most_keys is None else most_keys
     hashed = rows.withColumn("key_hash", F.xxhash64(*key))
     # Counting within batches thins out a hot key, as a partial aggregate would, without holding a task's whole input.
     counted = hashed.select("key_hash").mapInArrow(_count_in_batches, "key_hash bigint, copies bigint")
-    dealt = counted.repartition(max(cores, math.ceil(rows.count() / TASK_HASHES)), "key_hash")
+    dealt = counted.repartition(max(cores, math.ceil(most_keys / TASK_HASHES)), "key_hash")
     totals = dealt.groupBy("key_hash").agg(F.sum("copies").alias("copies"))
     repeated, copies = cut_and_measure(totals.filter("copies > 1"), F.sum("copies"))
-    single, suspects = (
-        possible_matches(hashed, repeated, ["key_hash"], how=how).drop("key_hash") for how in ("left_anti", "left_semi")
+    marked, suspects = (
+        possible_matches(hashed, repeated, ["key_hash"], how=how).drop("key_hash") for how in ("left", "left_semi")
     )
-    return single, suspects, max(cores, math.ceil(copies / TASK_ROWS))
+    return marked, suspects, max(cores, math.ceil(copies / TASK_ROWS))

@@ -23,6 +23,9 @@ MAX_BROADCAST_FILE_BYTES = 8 << 20
 
 _MAX_CONCURRENT_ACTIONS = 16
 
+# A task that has this many files open sorts the rest of its rows by folder. At Spark's default of 0 it sorts them all.
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 # How many open ``session_settings`` blocks rely on each setting of a session.
 _SETTING_USERS = Counter()
 _CHANGING_SETTINGS = Lock()
@@ -153,3 +156,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 if not _SETTING_USERS[spark, name]:
                     del _SETTING_USERS[spark, name]
                     spark.conf.unset(name)
+
+
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[int]:
+    """Within the block, a task can fill several folders without sorting its rows. Yields how many, at least one."""
+    with session_settings(spark, {_OPEN_FILES: "64"}):
+        yield max(1, int(spark.conf.get(_OPEN_FILES)) - 1)

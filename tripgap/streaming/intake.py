@@ -8,13 +8,17 @@ only then moved to the folder that the stream watches. A stop at any point neith
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tripgap.operators.keys import split_off_repeats
+from tripgap.operators.keys import SUSPECT, split_off_repeats
+from tripgap.runtime import session_settings, unsorted_writes
 from tripgap.sources import files
 from tripgap.sources.stored import WHOLE, StoredTable
 from tripgap.sources.trip_files import read_trip_files
 
+# A distinct trip is taken to fill at least as much of a file as its hash would. This only sizes tasks.
+_MIN_RECORD_BYTES = 8
+
 
 @dataclass(frozen=True)
 class Intake:
@@ -47,22 +51,38 @@ class Intake:
         for path, file_bytes, _ in sorted(unseen.collect(), key=lambda row: (row["modified_at"], row["path"])):
             batch, size = [*batch, path], size + file_bytes
             if size >= self.batch_bytes or len(batch) == self.batch_files:
-                self._pass_on(taken, batch)
+                self._pass_on(taken, batch, size)
                 batch, size = [], 0
         if batch:
-            self._pass_on(taken, batch)
+            self._pass_on(taken, batch, size)
 
-    def _pass_on(self, taken: StoredTable, paths: list[str]) -> None:
+    def _pass_on(self, taken: StoredTable, paths: list[str], file_bytes: int) -> None:
         patterns = list(map(files.literal, paths))
         trips, names = read_trip_files(self.spark, patterns), files.list_files(self.spark, patterns).select("path")
-        if self.distinct:
-            single, suspects, _ = split_off_repeats(trips, trips.columns)
-            trips = single.union(suspects.distinct())
-        load = taken.write_load(trips)
+        load = self._write_distinct(taken, trips, file_bytes) if self.distinct else taken.write_load(trips)
         lists = taken.parts.get(WHOLE, []) + [taken.write_load(names.coalesce(1))]
         taken.commit({WHOLE: lists}, names.schema, {"trips": load})
         self._hand_over(taken)
 
+    def _write_distinct(self, taken: StoredTable, trips: DataFrame, file_bytes: int) -> str:
+        """Write each record once, and return the folder within ``taken``.
+
+        The scan that writes the other records sets the possible copies aside, and only those are read back and merged.
+        If the session lets a task fill just one folder, that would sort all trips, so a second scan finds them instead.
+        """
+        marked, suspects, _ = split_off_repeats(trips, trips.columns, file_bytes // _MIN_RECORD_BYTES)
+        with unsorted_writes(self.spark) as at_once:
+            if at_once == 1:
+                return taken.write_load(marked.filter(f"NOT {SUSPECT}").drop(SUSPECT).union(suspects.distinct()))
+            load = taken.write_load(marked, [SUSPECT])
+        records, aside = f"{load}/{SUSPECT}=false", f"{taken.path}/{load}/{SUSPECT}=true"
+        if written := files.list_names(self.spark, aside):
+            # With a task for each file, none has to hold the suspects of many input splits.
+            with session_settings(self.spark, {"spark.sql.files.minPartitionNum": str(len(written))}):
+                merged = self.spark.read.schema(trips.schema).parquet(aside).distinct()
+                merged.write.parquet(f"{taken.path}/{records}", mode="append", compression="snappy")
+        return records
+
     def _hand_over(self, taken: StoredTable) -> None:
         """Move the last commit's trips to ``ready``, or those of them that a stop left behind."""
         files.hand_over(self.spark, f"{taken.path}/{taken.note['trips']}", self.ready)

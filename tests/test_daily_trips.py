@@ -1,5 +1,6 @@
 """The enriched table under backfills, appends and compaction, and as a named table."""
 
+from collections import Counter
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -44,6 +45,51 @@ def test_a_backfill_replaces_its_own_months_and_keeps_others_of_the_same_day(spa
     assert list(table.parts) == ["2023-05-01"]
 
 
+@pytest.fixture
+def backfill(spark, table, tmp_path):
+    """Runs a range of May to July, each with 100 copies of a Monday trip, and counts the table by month and day."""
+    write_lookup_csv(lookup(spark), str(tmp_path / "lookup"))
+    for month in (5, 6, 7):
+        write_parquet(tmp_path / f"raw/year=2023/month={month}/a.parquet", TRIP_SCHEMA, [trip()] * 100)
+
+    def run(first: int, last: int) -> list:
+        opened, months = StoredTable(spark, table.path), MonthRange(f"2023-0{first}", f"2023-0{last}")
+        enrich_months(opened, str(tmp_path / "raw"), str(tmp_path / "lookup"), months)
+        rows = [row for folder in opened.folders() for row in pq.read_table(folder).to_pylist()]
+        return sorted(Counter((int(row["file_month"][5:]), row["day_of_week"]) for row in rows).items())
+
+    return run
+
+
+def test_a_backfill_that_splits_no_earlier_range_reads_no_stored_trip(spark, tmp_path, backfill):
+    backfill(5, 6)
+    backfill(7, 7)
+    july = tmp_path / "raw/year=2023/month=7/a.parquet"
+    write_parquet(july, TRIP_SCHEMA, [trip(at=TUESDAY), trip(at=None), trip(None)])
+    assert costs_of(spark, tmp_path, lambda: backfill(7, 7)).rows_read < 100
+    assert backfill(7, 8) == [((5, 0), 100), ((6, 0), 100), ((7, 1), 1)]
+    write_parquet(july, TRIP_SCHEMA, [])
+    assert backfill(7, 9) == [((5, 0), 100), ((6, 0), 100)]
+
+
+def test_months_that_an_overlap_or_a_compaction_mixed_are_still_replaced_apart(spark, table, backfill):
+    whole = [((month, 0), 100) for month in (5, 6, 7)]
+    backfill(5, 6)
+    assert backfill(6, 7) == backfill(6, 7) == backfill(5, 7) == whole
+    daily_trips.append(StoredTable(spark, table.path), enriched(spark, [trip(file_month="2023-08")]))
+    daily_trips.compact(StoredTable(spark, table.path))
+    assert backfill(5, 7) == [*whole, ((8, 0), 1)]
+    assert backfill(8, 8) == whole
+
+
+def test_trips_stored_with_a_range_that_is_not_theirs_go_by_their_own_month(spark, table):
+    may = MonthRange("2023-05", "2023-05")
+    strays = [trip(file_month="2023-06"), trip(at=TUESDAY, file_month=None)]
+    daily_trips.replace_months(table, enriched(spark, strays), may)
+    daily_trips.replace_months(table, enriched(spark, [trip()]), may)
+    assert tuples(table.read(), "file_month") == [("2023-05",), ("2023-06",), (None,)]
+
+
 def test_a_backfill_sorts_a_large_day_in_several_tasks_however_well_it_compresses(spark, table, tmp_path):
     many = enrich_trips(many_trips(spark, 600_000), lookup(spark))
     costs = costs_of(spark, tmp_path, lambda: daily_trips.replace_months(table, many, MonthRange()))

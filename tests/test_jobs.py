@@ -116,6 +116,18 @@ def test_mixed_months_of_several_layouts_are_landed_without_a_sort(spark, tmp_pa
         assert landed == [[month] * 100] * 2
 
 
+def test_landing_reads_each_trip_once_and_makes_no_folder_for_a_month_without_any(spark, tmp_path):
+    table, months = StoredTable(spark, str(tmp_path / "landed")), ["2023-01", "2023-02", "2023-03"]
+    sent = [trip(at=None, file_month=month) for month in ("2023-01", "2023-02", "2023-04", None)] * 100
+    trips = spark.read.parquet(write_parquet(tmp_path / "trips.parquet", TRIP_SCHEMA, sent))
+    log = frame(spark, "trip_files", [download(number, month, None) for number, month in enumerate(months)])
+    assert costs_of(spark, tmp_path, lambda: landing.land_months(table, [trips], log)).rows_read == len(sent)
+    landed = [[pq.read_table(folder).num_rows for folder in table.folders([month])] for month in months]
+    assert landed == [[100], [100], []]
+    landing.land_months(table, [trips], log, "2023-03")
+    assert table.folders(["2023-03"]) == []
+
+
 @pytest.mark.parametrize("open_files, passes", [("0", [1, 1, 1]), ("1", [1, 1, 1]), ("3", [2, 2, 1]), (None, [63, 3])])
 def test_more_months_than_a_task_may_keep_open_are_landed_without_a_sort(spark, tmp_path, open_files, passes):
     count = sum(passes)

Stop scanning trips just to learn their months, in enrichment_backfill

Symptom: enrichment_backfill read the raw trips twice to land them, and each later run opened every file of the enriched table.
Evidence: On 6.0 M trips, listing the months read 5,999,043 rows and the searches for days to replace 1,407,121 in 531 tasks. The repeated quarter then rewrote 699,764 trips of other months that shared its days.
Fix: The landing takes its months from the download log. A backfill notes its range with its commit, so later runs keep or drop whole loads unread. A table with a split range or with loads of unknown months is searched as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1601 -> 1340 s, shuffle 5.02 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 4.80 -> 4.54 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 6922 -> 4855 s, shuffle 30.43 -> 27.98 GB, spill 22.83 -> 19.47 GB, read 28.16 -> 26.82 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 1678 -> 1234 s, shuffle 4.99 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 4.80 -> 4.53 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -27,6 +27,8 @@ MAX_FILE_BYTES = 1 << 30
 TASK_TRIPS = 500_000
 
 _CLUSTERING = (DAY, PICKUP_CELL, DROPOFF_CELL)
+# In the table's note: for each load of which it is known, the range that all its trips' ``file_month`` lie in.
+_LOAD_MONTHS = "load_months"
 _MAX_REWRITES = 5
 # A smaller day is not worth a job of its own.
 _MIN_JOB_BYTES = 256 << 10
@@ -78,11 +80,20 @@ def laid_out(enriched: DataFrame) -> DataFrame:
     return dealt.select(*rows.columns).sortWithinPartitions(*_CLUSTERING)
 
 
-def _add(table: StoredTable, kept: dict[str, list[str]], enriched: DataFrame) -> None:
+def _load_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
+def _add(table: StoredTable, kept: dict[str, list[str]], enriched: DataFrame, months: MonthRange | None = None) -> None:
+    """Commit the folders ``kept`` and a new load of ``enriched``, with the ``months`` it is known to lie in."""
     rows = laid_out(enriched)
     written = table.write_partitions(rows, DAY)
     days = kept | {day: kept.get(day, []) + folders for day, folders in written.items()}
-    table.commit(days, rows.schema, partition_column=DAY)
+    in_use = {_load_of(folder) for folders in kept.values() for folder in folders}
+    known = {load: held for load, held in table.note.get(_LOAD_MONTHS, {}).items() if load in in_use}
+    if months:
+        known |= {_load_of(folder): months for (folder,) in written.values()}
+    table.commit(days, rows.schema, {_LOAD_MONTHS: known} if known else None, DAY)
 
 
 def append(table: StoredTable, enriched: DataFrame) -> None:
@@ -90,18 +101,38 @@ def append(table: StoredTable, enriched: DataFrame) -> None:
     _add(table, table.parts, enriched)
 
 
-def replace_months(table: StoredTable, enriched: DataFrame, months: MonthRange) -> None:
+def _folders_outside(table: StoredTable, months: MonthRange) -> dict[str, list[str]] | None:
+    """Each day's folders that lie outside ``months``. None unless every load is known to be all outside or inside."""
+    known, outside = table.note.get(_LOAD_MONTHS, {}), {}
+    for day, folders in table.parts.items():
+        for folder in folders:
+            if _load_of(folder) not in known:
+                return None
+            first, last = known[_load_of(folder)]
+            if last < months.first or first > months.last:
+                outside.setdefault(day, []).append(folder)
+            elif first < months.first or last > months.last:
+                return None
+    return outside
+
+
+def replace_months(table: StoredTable, enriched: DataFrame, months: MonthRange, in_range: bool = False) -> None:
     """Put ``enriched`` in the place of the stored trips whose ``file_month`` lies in ``months``.
 
-    Only the days that hold such trips are rewritten. File statistics rule out nearly all others without a read.
+    With ``in_range`` the caller promises that ``enriched`` holds only trips of ``months``, and the commit says so.
+    While each stored load is thus known to lie all outside or all inside a range, it is kept or dropped unread.
+    Otherwise the table is searched, and only the days that hold such trips are rewritten. File statistics rule out
+    nearly all others without a read.
     """
-    replaced, stale = months.covers(F.col("file_month")), set()
-    if table.parts:
+    if (kept := _folders_outside(table, months)) is None:
         if "file_month" not in table.schema.names:
             raise ValueError(f"{table.path} does not record the month that each trip came in.")
+        replaced = months.covers(F.col("file_month"))
         stale = {day for (day,) in table.read().filter(replaced).select(F.col(DAY).cast("string")).distinct().collect()}
-        enriched = enriched.unionByName(table.read(stale).filter(~replaced).drop(DAY))
-    _add(table, {day: folders for day, folders in table.parts.items() if day not in stale}, enriched)
+        kept = {day: folders for day, folders in table.parts.items() if day not in stale}
+        if stale:
+            enriched, in_range = enriched.unionByName(table.read(stale).filter(~replaced).drop(DAY)), False
+    _add(table, kept, enriched, months if in_range else None)
 
 
 def day_sizes(table: StoredTable, min_bytes: int = MIN_FILE_BYTES, max_bytes: int = MAX_FILE_BYTES) -> DataFrame:

@@ -61,7 +61,7 @@ def enrich_months(
     run in any order, overlap, or be run again.
     """
     trips, lookup = read_trip_months(table.spark, root, months), read_lookup_csv(table.spark, lookup_csv)
-    daily_trips.replace_months(table, trip_ops.enrich_trips(trips, lookup, rules), months)
+    daily_trips.replace_months(table, trip_ops.enrich_trips(trips, lookup, rules), months, in_range=True)
 
 
 def quarantine_trips(

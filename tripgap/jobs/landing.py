@@ -7,15 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripgap.operators.downloads import month_verdicts
-from tripgap.runtime import run_together, session_settings
+from tripgap.runtime import run_together, unsorted_writes
 from tripgap.settings import MIN_TRIP_FILE_BYTES
 from tripgap.sources import files
 from tripgap.sources.stored import StoredTable
 from tripgap.sources.trip_files import MonthRange, with_month_folders
 
-# A task that has this many files open sorts the rest of its rows by folder. At Spark's default of 0 it sorts them all.
-_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
-
 
 def _write_pass(table: StoredTable, trips: DataFrame, months: list[str | None]) -> dict[str, str]:
     """Write the trips of ``months`` in one scan. A lone month goes straight to its folder, so no limit applies."""
@@ -32,15 +29,19 @@ def _write_pass(table: StoredTable, trips: DataFrame, months: list[str | None])
     }
 
 
-def write_months(table: StoredTable, trips: DataFrame) -> dict[str, str]:
+def write_months(table: StoredTable, trips: DataFrame, possible: Sequence[str] = ()) -> dict[str, str]:
     """Write trips under ``year=YYYY/month=MM`` and return each month's folder, to be committed by the caller.
 
     No trip is shuffled or sorted: every task writes the months as it reads them, so a large month is no larger a task.
     If there are more months than the session lets a task keep files open, they are written in several passes.
+    A scan lists the months first, unless the caller names all that are ``possible`` and they fit one pass.
     """
-    months = sorted((month for (month,) in trips.select("file_month").distinct().collect()), key=str)
-    with session_settings(table.spark, {_OPEN_FILES: "64"}):
-        at_once = max(1, int(table.spark.conf.get(_OPEN_FILES)) - 1)
+    with unsorted_writes(table.spark) as at_once:
+        # A lone month is still looked for, since it would get a folder even if it had no trips.
+        if 1 < len(possible) <= at_once:
+            months = list(possible)
+        else:
+            months = sorted((month for (month,) in trips.select("file_month").distinct().collect()), key=str)
         passes = [months[start : start + at_once] for start in range(0, len(months), at_once)]
         written = run_together(table.spark, *[partial(_write_pass, table, trips, each) for each in passes])
     return {month: folder for each in written for month, folder in each.items()}
@@ -63,7 +64,7 @@ def land_months(
     verdicts = month_verdicts(log.filter(period), min_bytes)
     sound = [row["file_month"] for row in verdicts.filter("landed_download_id IS NOT NULL").collect()]
     accepted = [trips.filter(F.col("file_month").isin(sound)) for trips in layouts if sound]
-    written = run_together(landing.spark, *[partial(write_months, landing, trips) for trips in accepted])
+    written = run_together(landing.spark, *[partial(write_months, landing, trips, sound) for trips in accepted])
     landing.commit(landing.parts | {month: [each[month] for each in written if month in each] for month in sound})
 
     read_back = landing.spark.read.schema("file_month string").parquet(*landing.folders())

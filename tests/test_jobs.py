@@ -27,7 +27,7 @@ from tests.builders import (
 from tests.compare import assert_same_rows, run_sql
 from tests.costs import OPEN_FILES, costs_of, many_trips
 from tripgap.jobs import enrichment, landing, monthly, refresh, warehouse
-from tripgap.operators import data_tests, gap, profiles
+from tripgap.operators import data_tests, gap, profiles, quality
 from tripgap.plans import marts, sql, streets
 from tripgap.runtime import session_settings
 from tripgap.sources.catalog import Warehouse
@@ -166,6 +166,32 @@ def test_the_trip_job_partitions_by_day_sorts_by_cell_and_replaces_everything(sp
     assert rerun.read().count() == 1
 
 
+def test_the_trip_job_counts_days_and_losses_in_one_pass(spark, tmp_path):
+    raw, lookup_csv, output = (str(tmp_path / name) for name in ("raw", "lookup", "out"))
+    write_lookup_csv(lookup(spark), lookup_csv)
+    many_trips(spark, 600_000).write.parquet(raw)
+    costs = costs_of(spark, tmp_path, lambda: enrichment.enrich_trip_files(spark, [raw], lookup_csv, output))
+    assert costs.rows_read == pytest.approx(2 * 600_000, abs=100)
+    assert costs.writer_rows < 310_000
+    assert StoredTable(spark, output).read().count() == 600_000
+
+
+@pytest.mark.parametrize(
+    "sent",
+    [
+        [],
+        [{}, trip(at=None), trip(9)],
+        [trip(), trip(), trip(None), trip(1, 9), trip(fare_amount=None), trip(264, at=datetime(1, 1, 1)), {}],
+    ],
+)
+def test_the_trip_job_reports_the_funnel_of_empty_null_and_repeated_trips(spark, tmp_path, sent):
+    write_lookup_csv(lookup(spark), str(tmp_path / "lookup"))
+    raw = write_parquet(tmp_path / "raw.parquet", TRIP_SCHEMA, sent)
+    table = enrichment.enrich_trip_files(spark, [raw], str(tmp_path / "lookup"), str(tmp_path / "out"))
+    assert table.note == quality.row_funnel(spark.read.parquet(raw), lookup(spark)).first().asDict()
+    assert tuples(table.read().drop("pickup_day")) == tuples(enriched(spark, sent).drop("file_month"))
+
+
 def test_a_month_delivered_again_replaces_its_earlier_contribution(spark, tmp_path, monkeypatch):
     def deliver(month: str, trips: list) -> None:
         monthly.merge_delivery(

@@ -8,7 +8,7 @@ import math
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,34 +43,42 @@ def gathered(enriched: DataFrame) -> DataFrame:
     return with_pickup_day(enriched).hint("rebalance", DAY)
 
 
-def _tasks_by_day(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Count each day's trips and give it its tasks. Returns one row per day, and the number of tasks in all.
+def collect_days(per_day: DataFrame) -> list[Row]:
+    """Fetch a table of one row per ``DAY``, with ``day_number`` in its place, in the order in which days get tasks."""
+    numbered = per_day.withColumn("day_number", F.unix_date(DAY)).drop(DAY)
+    # In calendar order, one task would have to create the files of all the stray days that misdated trips fall on.
+    return sorted(numbered.withColumn("turn", F.hash("day_number")).collect(), key=lambda day: day.turn)
+
+
+def _tasks_by_day(rows: DataFrame, day_trips: dict[int, int] | None) -> tuple[DataFrame, int]:
+    """Give each day its tasks, by its count of trips. Returns one row per day, and the number of tasks in all.
 
     Small days share a task, and only a day of more than ``TASK_TRIPS`` gets several.
     """
     spark = rows.sparkSession
-    counts = rows.groupBy(F.unix_date(DAY).alias("day_number")).agg(F.count("*").alias("trips"))
-    # In calendar order, one task would have to create the files of all the stray days that misdated trips fall on.
-    days = sorted(counts.withColumn("turn", F.hash("day_number")).collect(), key=lambda day: day.turn)
-    share = min(TASK_TRIPS, math.ceil(sum(day.trips for day in days) / spark.sparkContext.defaultParallelism))
+    if day_trips is None:
+        counts = rows.groupBy(DAY).agg(F.count("*").alias("trips"))
+        day_trips = {day.day_number: day.trips for day in collect_days(counts)}
+    share = min(TASK_TRIPS, math.ceil(sum(day_trips.values()) / spark.sparkContext.defaultParallelism))
     plan, tasks, room = [], 0, 0
-    for day in days:
-        needed = math.ceil(day.trips / TASK_TRIPS)
-        if day.trips > room:
+    for day_number, trips in day_trips.items():
+        needed = math.ceil(trips / TASK_TRIPS)
+        if trips > room:
             tasks, room = tasks + needed, share
-        room -= day.trips
-        plan.append({"day_number": day.day_number, "first_task": tasks - needed, "day_tasks": needed})
+        room -= trips
+        plan.append({"day_number": day_number, "first_task": tasks - needed, "day_tasks": needed})
     return spark.createDataFrame(pa.Table.from_pylist(plan, _DAY_TASKS)), max(tasks, 1)
 
 
-def laid_out(enriched: DataFrame) -> DataFrame:
+def laid_out(enriched: DataFrame, day_trips: dict[int, int] | None = None) -> DataFrame:
     """Add ``DAY``, bring each day's trips together and sort them by both cells, so that readers can skip by cell.
 
     The days are counted at once, in a narrow pass, so that no task sorts much more than ``TASK_TRIPS``. A rebalance
-    cannot promise that: it goes by compressed bytes, and rows take many times as much memory.
+    cannot promise that: it goes by compressed bytes, and rows take many times as much memory. A caller that has
+    counted already saves that pass with ``day_trips``: the trips by ``day_number``, in the order of ``collect_days``.
     """
     rows = with_pickup_day(enriched)
-    plan, tasks = _tasks_by_day(rows)
+    plan, tasks = _tasks_by_day(rows, day_trips)
     # A constant day would otherwise be folded into the join's condition, and leave it without a key.
     planned = compute_once(rows, day_number=F.unix_date(DAY)).join(F.broadcast(plan), "day_number", "left")
     # Unlike a row number, this is the same when a task is retried. The partition spreads the copies of one record.

@@ -18,16 +18,19 @@ from tripgap.sources.trip_files import MonthRange, read_trip_files, read_trip_mo
 log = logging.getLogger(__name__)
 
 
-def count_losses(trips: DataFrame, lookup: DataFrame, rules: CleaningRules) -> dict:
-    """Log and return the raw, clean, enriched and unmapped counts.
+def count_losses(trips: DataFrame, lookup: DataFrame, rules: CleaningRules) -> tuple[dict, dict[int, int]]:
+    """Log and return the raw, clean, enriched and unmapped counts, followed by the enriched trips of each day.
 
-    They take a narrow pass of their own: metrics observed during the write would count retried tasks twice.
+    Both come from one narrow pass: metrics observed during the write would count retried tasks twice.
     """
-    counts = row_funnel(trips, lookup, rules).first().asDict()
+    days = daily_trips.collect_days(row_funnel(trip_ops.with_pickup_day(trips), lookup, rules, by=[DAY]))
+    names = "raw_rows", "clean_rows", "enriched_rows", "dropped_rows", "unmapped_rows"
+    counts = {name: sum(day[name] for day in days) for name in names}
+    counts["dropped_pct"] = counts["dropped_rows"] * 100.0 / counts["raw_rows"] if days else None
     log.info(
         "Trips: %(raw_rows)d raw, %(clean_rows)d clean, %(enriched_rows)d enriched, %(unmapped_rows)d unmapped", counts
     )
-    return counts
+    return counts, {day.day_number: day.enriched_rows for day in days if day.enriched_rows}
 
 
 def enrich_trip_files(
@@ -40,11 +43,10 @@ def enrich_trip_files(
     trips, lookup = run_together(
         spark, lambda: read_trip_files(spark, inputs), lambda: read_lookup_csv(spark, lookup_csv)
     )
-    table, enriched = StoredTable(spark, output), daily_trips.laid_out(trip_ops.enrich_trips(trips, lookup, rules))
-    days, counts = run_together(
-        spark, lambda: table.write_partitions(enriched, DAY), lambda: count_losses(trips, lookup, rules)
-    )
-    table.commit(days, enriched.schema, counts, DAY)
+    table = StoredTable(spark, output)
+    counts, day_trips = count_losses(trips, lookup, rules)
+    enriched = daily_trips.laid_out(trip_ops.enrich_trips(trips, lookup, rules), day_trips)
+    table.commit(table.write_partitions(enriched, DAY), enriched.schema, counts, DAY)
     return table
 
 

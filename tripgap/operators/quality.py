@@ -1,6 +1,6 @@
 """Audits of the raw trips: what is lost on the way to the enriched table, and what looks wrong."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -41,13 +41,22 @@ SHIFTED_FROM = 0.1
 CHANGED_FROM = 0.25
 
 
-def row_funnel(trips: DataFrame, lookup: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
-    """One row that accounts for the trips lost to cleaning and to the lookup, which is joined only to their routes."""
-    routes = trips.groupBy(*ROUTE).agg(F.count("*").alias("raw"), F.count_if(is_clean(rules)).alias("clean"))
+def row_funnel(
+    trips: DataFrame, lookup: DataFrame, rules: CleaningRules = CleaningRules(), by: Sequence[str] = ()
+) -> DataFrame:
+    """One row that accounts for the trips lost to cleaning and to the lookup, which is joined only to their routes.
+
+    With ``by``, each group gets such a row. The lookup is then joined to the trips themselves, since a task would
+    otherwise hold every route once for each group.
+    """
+    if by:
+        counted = trips.select(*by, *ROUTE, F.lit(1).alias("raw"), is_clean(rules).cast("int").alias("clean"))
+    else:
+        counted = trips.groupBy(*ROUTE).agg(F.count("*").alias("raw"), F.count_if(is_clean(rules)).alias("clean"))
     raw, clean, enriched = (
         F.expr(f"coalesce(sum({count}), 0)") for count in ("raw", "clean", f"if({HAS_BOTH_CELLS}, clean, 0)")
     )
-    return add_cells(routes, lookup, "left").agg(
+    return add_cells(counted, lookup, "left").groupBy(*by).agg(
         raw.alias("raw_rows"),
         clean.alias("clean_rows"),
         enriched.alias("enriched_rows"),

@@ -152,6 +152,26 @@ def test_merged_copies_are_passed_on_once_after_a_stop(spark, feed, monkeypatch,
     assert tuples(spark.read.parquet(f"{feed.job.folder}/intake/ready"), "vendorid") == [(1,), (2,)]
 
 
+def test_the_stream_shuffles_records_once_and_without_their_digests(spark, feed, tmp_path):
+    records = many_trips(spark, 20_000).drop("file_month")
+    records.write.mode("append").parquet(str(feed.inbox))
+    job = StreamJob(spark, feed.job.folder)
+    job.read_trips(feed.locations, distinct=True)
+    plain = costs_of(spark, tmp_path, lambda: records.repartition("vendorid").write.parquet(str(tmp_path / "plain")))
+    stream = costs_of(spark, tmp_path, lambda: trip_streams.store_distinct_trips(job, feed.locations))
+    assert stream.shuffled_bytes < plain.shuffled_bytes + 4 * 20_000
+
+
+def test_copies_are_recognised_after_a_restart_with_other_shuffle_partitions(spark, feed):
+    records = [trip(at=None), *[trip(vendorid=number) for number in (None, *range(30))]]
+    for partitions in (3, 5):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        feed.send(records)
+        stored = trip_streams.store_distinct_trips(StreamJob(session, feed.job.folder), feed.locations)
+        assert stored.count() == len(records)
+
+
 @pytest.mark.parametrize("hourly", [False, True])
 def test_state_is_kept_on_disk_without_changing_the_session(spark, feed, hourly):
     feed.send([trip()])

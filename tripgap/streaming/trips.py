@@ -36,6 +36,8 @@ def store_distinct_trips(job: StreamJob, locations: Sequence[str]) -> DataFrame:
     """
     trips = job.read_trips(locations, distinct=True)
     digests = _digests(trips)
-    fresh = trips.withColumns(digests).dropDuplicates(list(digests)).drop(*digests)
+    # This is the one shuffle that the state needs. Digests do not compress, so they are added only after it.
+    dealt = trips.repartition(*digests.values())
+    fresh = dealt.withColumns(digests).dropDuplicates(list(digests)).drop(*digests)
     job.append(fresh, "distinct_trips")
     return job.read_appended(fresh, "distinct_trips")
